@@ -19,15 +19,15 @@ def sql_definition(name: str) -> str:
     return self_contained("SELECT * FROM {{" + name + "}}")
 
 
-def self_contained(statement: str) -> str:
-    """The statement with everything it builds on put before it as common table expressions."""
+def self_contained(statement: str, **own_parts: str) -> str:
+    """The statement with all it builds on, from files or `own_parts`, in a `WITH` clause."""
     aliases: dict[str, str] = {}
 
     def include(part: str, swaps: dict[str, str]) -> str:
         if part in swaps:
             earlier = takewhile(lambda swap: swap[0] != part, swaps.items())
             return include(swaps[part], dict(earlier))
-        body = expand(_read(part), swaps)
+        body = expand(own_parts.get(part) or _read(part), swaps)
         return aliases.setdefault(body, f"{part}_{len(aliases)}")
 
     def expand(text: str, swaps: dict[str, str]) -> str:
