@@ -19,7 +19,9 @@ _HOST = r"\A(?:[a-z]+://)?+(?:www\.)?+([^/?#.]*+\.[^/?#]*)"
 
 def clean_text(text: str) -> str:
     """The text without surrounding spaces of any width; null if nothing is left."""
-    return f"nullif(btrim({text}, {literal(SPACE_SEPARATORS)}), '')"
+    # Trimming a set of characters is slow, and nearly every value is ASCII and needs none of it.
+    is_clean = f"{text} >= '!' AND NOT endswith({text}, ' ') AND length({text}) = octet_length({text})"
+    return f"IF({is_clean}, {text}, nullif(btrim({text}, {literal(SPACE_SEPARATORS)}), ''))"
 
 
 def domain_key(website: str) -> str:
@@ -47,6 +49,15 @@ def is_marked_duplicate(name: str) -> str:
     return f"contains(lower({name}), {literal(DUPLICATE_MARK)})"
 
 
+def ordered_list(item: str, order: str, separator: str) -> str:
+    """An aggregate joining a small group's non-null items in ascending `order`; null for none.
+
+    It does what `listagg ... WITHIN GROUP` does, at a fraction of the cost per group.
+    """
+    entries = f"sort_array(collect_list(struct({order}, {item} AS item)))"
+    return f"nullif(array_join({entries}.item, {literal(separator)}), '')"
+
+
 def repeated(item: str, times: str, separator: str) -> str:
     """`item` written `times` times, at least once, with a separator in between."""
     return f"concat({item}, repeat(concat({literal(separator)}, {item}), int({times} - 1)))"

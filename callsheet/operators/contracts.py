@@ -6,7 +6,7 @@ lasts while any app stays on it, and renews on each anniversary of its start.
 
 from pyspark.sql import DataFrame
 
-from callsheet.functions.dates import OPEN_END, next_anniversary
+from callsheet.functions.dates import next_anniversary
 from callsheet.functions.expressions import literal, named
 from callsheet.operators.skew import HotKeys, salted_join
 from callsheet.params import Params
@@ -39,7 +39,7 @@ def spans_by_start_day(spans: DataFrame) -> DataFrame:
         *named(
             span_end="max(span_end)",
             span_count="sum(copies)",
-            open_spans=f"count_if(span_end = {OPEN_END})",
+            open_spans="count_if(recency_rank = 1)",
         )
     )
 
@@ -66,7 +66,7 @@ def contract_periods(spans: DataFrame) -> DataFrame:
 
 def current_contracts(periods: DataFrame) -> DataFrame:
     """The start of the running contract of each publisher and vendor that has one."""
-    running = periods.where(f"contract_end_date = {OPEN_END}")
+    running = periods.where("current_app_count > 0")
     return running.select("publisher_id", "mmp", "contract_start_date")
 
 

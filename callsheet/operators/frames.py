@@ -19,3 +19,13 @@ def constant_rows(
     """A few fixed rows, such as the lines a report must show even when nothing falls under them."""
     values = ", ".join(f"({literals(row)})" for row in rows)
     return spark.sql(f"SELECT * FROM VALUES {values} AS constants({', '.join(columns)})")
+
+
+def evaluated_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with their columns worked out before any later filter looks at them.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. For
+    parsed or hashed columns that prunes nothing and multiplies the work. Filters stop at a
+    generator, but so does column pruning: use this only where every column is needed.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

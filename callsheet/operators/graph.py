@@ -1,6 +1,6 @@
 """Graph searches whose number of steps grows with the logarithm of the longest chain.
 
-Every step is checkpointed, so plans stay short and a lost executor costs one step at most.
+Every step is stored, so plans stay short and a lost executor costs one step at most.
 """
 
 from itertools import count
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from callsheet.functions.expressions import named
 from callsheet.operators.frames import union_all
 from callsheet.operators.skew import find_hot_keys, salted_join
-from callsheet.sources.scratch import materialize
+from callsheet.sources.scratch import store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,11 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lowest hash, the graph shrinks by a constant factor, and finished components drop out.
     """
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    remaining = materialize(both_ways.where("node <> other").distinct())
+    remaining = store(both_ways.where("node <> other").distinct())
     contractions = []
     for step in count():
         nominees = remaining.selectExpr("node", "explode(array(node, other)) AS nominee")
-        leaders = materialize(
+        leaders = store(
             nominees.groupBy("node").agg(
                 *named(leader=f"min(struct(xxhash64({step}, nominee), nominee)).nominee")
             )
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for _ in ("near end", "far end"):
             relabelled = salted_join(remaining, leaders, ["node"], spread_by="other", hot=hot)
             remaining = relabelled.selectExpr("other AS node", "leader AS other").distinct()
-        remaining = materialize(remaining.where("node <> other"))
+        remaining = store(remaining.where("node <> other"))
         if remaining.isEmpty():
             break
 
@@ -55,9 +55,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Both are null for a node in, or leading into, a ring. Each step doubles the distance that
     unfinished paths have covered. A step that finishes none proves that only rings are left.
     """
-    hops = materialize(pointers.selectExpr("node", "target", "1L AS hops"))
+    hops = store(pointers.selectExpr("node", "target", "1L AS hops"))
     onward = hops.selectExpr("node AS target", "true AS points_on")
-    paths = materialize(
+    paths = store(
         salted_join(hops, onward, ["target"], "left", spread_by="node").selectExpr(
             "node", "target", "hops", "points_on IS NULL AS has_ended"
         )
@@ -72,7 +72,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             "node AS target", "target AS next_target", "hops AS next_hops", "has_ended"
         )
         extended = salted_join(unfinished.drop("has_ended"), jumps, ["target"], spread_by="node")
-        paths = materialize(
+        paths = store(
             extended.selectExpr(
                 "node", "next_target AS target", "hops + next_hops AS hops", "has_ended"
             )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.dates import OPEN_END
 from callsheet.functions.expressions import literal, named
-from callsheet.functions.text import repeated
+from callsheet.functions.text import ordered_list, repeated
 from callsheet.operators.staging import IS_COMPLETE_INSTALL
 from callsheet.params import Params
 
@@ -80,7 +80,7 @@ def app_switches(timeline: DataFrame, params: Params) -> DataFrame:
         *named(
             latest=f"max(IF(recency_rank = 1, {current}, NULL))",
             mmp_count="sum(copies)",
-            mmp_history=f"listagg({step}, ' → ') WITHIN GROUP (ORDER BY recency_rank DESC)",
+            mmp_history=ordered_list(step, "-recency_rank", " → "),
         )
     )
     switch_date = "IF(mmp_count > 1, latest.install_date, NULL)"

@@ -1,22 +1,19 @@
 """Projecting a population forward through observed rates of moving between states."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import named
-from callsheet.operators.frames import union_all
-from callsheet.sources.scratch import materialize
+from callsheet.sources.scratch import store
 
-# Up to this many rates, a few megabytes, are multiplied out in one task rather than by joins.
-MAX_RATES_IN_ONE_TASK = 100_000
+# Planning time grows faster than a chain of joins, so the chain is cut this often.
+_STEPS_PER_PLAN = 6
 
 
-def project(flows: DataFrame, steps: int, max_in_one_task: int = MAX_RATES_IN_ONE_TASK) -> DataFrame:
+def project(flows: DataFrame, steps: int) -> DataFrame:
     """The expected `amount` in each `state` after each `step`, from 0.
 
+    A step is one sparse matrix-vector product: a join and a sum over the moves that were seen.
+
     Args:
         flows: One row per `source` and `target` state with the number of moves `observed`. Every
             state has a row to itself, which counts those that stayed and holds the amount
@@ -24,33 +21,13 @@ def project(flows: DataFrame, steps: int, max_in_one_task: int = MAX_RATES_IN_ON
     """
     seen = "sum(observed) OVER (PARTITION BY source)"
     rate = f"coalesce(try_divide(observed, {seen}), double(source = target))"
-    rates = materialize(flows.selectExpr("source", "target", "present", f"{rate} AS rate"))
-    if rates.count() <= max_in_one_task:
-        return _project_in_one_task(rates, steps)
-    return _project_by_joins(rates, steps)
-
-
-def _project_in_one_task(rates: DataFrame, steps: int) -> DataFrame:
-    def multiply_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (parts := list(chunks)):
-            return
-        table = pd.concat(parts).sort_values(["source", "target"])
-        states = pd.Index(table["source"].unique())
-        source, target = states.get_indexer(table["source"]), states.get_indexer(table["target"])
-        amounts = np.bincount(source, table["present"], len(states))
-        for step in range(steps + 1):
-            yield pd.DataFrame({"step": step, "state": states, "amount": amounts})
-            amounts = np.bincount(target, amounts[source] * table["rate"], len(states))
-
-    return rates.coalesce(1).mapInPandas(multiply_out, "step INT, state STRING, amount DOUBLE")
-
-
-def _project_by_joins(rates: DataFrame, steps: int) -> DataFrame:
-    levels = [rates.where("source = target").selectExpr("source", "double(present) AS amount")]
-    for _ in range(steps):
-        moved = rates.join(levels[-1], "source").groupBy("target")
-        levels.append(materialize(moved.agg(*named(total="sum(amount * rate)")).toDF("source", "amount")))
-    return union_all(
-        level.selectExpr(f"{step} AS step", "source AS state", "amount")
-        for step, level in enumerate(levels)
-    )
+    rates = store(flows.selectExpr("source", "target", "present", f"{rate} AS rate"))
+
+    levels = rates.where("source = target").selectExpr("source", "array(double(present)) AS amounts")
+    own_past = "max(IF(source = target, amounts, NULL))"
+    extended = named(amounts=f"array_append({own_past}, sum(element_at(amounts, -1) * rate))")
+    for step in range(1, steps + 1):
+        levels = rates.join(levels, "source").groupBy("target").agg(*extended).toDF(*levels.columns)
+        if step % _STEPS_PER_PLAN == 0:
+            levels = store(levels)
+    return levels.selectExpr("posexplode(amounts) AS (step, amount)", "source AS state")

@@ -12,6 +12,7 @@ reduced to the one key it can match on, so a single join serves all three tiers.
 from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import first_match, literal, named
+from callsheet.operators.frames import evaluated_once
 from callsheet.operators.skew import find_hot_keys, salted_join
 from callsheet.sources.scratch import materialize
 
@@ -31,13 +32,18 @@ def both_keys(domain: str, name_key: str) -> str:
     return f"stack(2, 'domain', {domain}, 'name', nullif({name_key}, '')) AS (key_kind, match_key)"
 
 
+def app_keys(apps: DataFrame) -> DataFrame:
+    """The domain key and the name key that each app gives its publisher."""
+    return apps.selectExpr("publisher_id", both_keys("publisher_domain", "publisher_name_key"))
+
+
 def publisher_keys(apps: DataFrame) -> DataFrame:
     """Every distinct domain and name key on a publisher's apps.
 
     Null keys match nothing but are kept, so that every publisher has a row.
     """
-    keyed = apps.selectExpr("publisher_id", both_keys("publisher_domain", "publisher_name_key"))
-    return keyed.distinct()
+    # The tiers filter these keys in different ways and should still share one scan and shuffle.
+    return evaluated_once(app_keys(apps).distinct())
 
 
 def with_match_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from callsheet.functions.expressions import literal, named
+from callsheet.functions.expressions import literal, literals, named
 from callsheet.functions.text import repeated
 
 # The three measures and the types of their sums.
@@ -20,19 +20,36 @@ def app_totals(performance: DataFrame) -> DataFrame:
 
 
 def platform_pivot(performance: DataFrame) -> DataFrame:
-    """The totals per app, its list of platforms, and the measures for iOS and Android."""
-    per_platform = (
-        performance.where("app_id IS NOT NULL")
-        .groupBy("app_id", "system")
-        .agg(*named(copies="count(*)", **MEASURE_SUMS))
-    )
-    listing = f"listagg({repeated('system', 'copies', ', ')}, ', ') WITHIN GROUP (ORDER BY system)"
+    """The totals per app, its platforms with one entry per row, and iOS and Android measures.
+
+    Rows of those two platforms are only counted, so the bulk of the table needs one shuffle. The
+    rare other platforms are counted by name on the side.
+    """
+    rows = performance.where("app_id IS NOT NULL")
+    on_platform = {name: f"FILTER (WHERE system = {literal(s)})" for name, s in PLATFORMS.items()}
     split = {
-        f"{prefix}_{measure}": f"max(IF(system = {literal(system)}, {measure}, NULL))"
-        for prefix, system in PLATFORMS.items()
-        for measure in MEASURES
+        f"{platform}_{measure}": f"CAST(sum({measure}) {only} AS {kind})"
+        for platform, only in on_platform.items()
+        for measure, kind in MEASURE_TYPES.items()
     }
-    return per_platform.groupBy("app_id").agg(*named(platforms=listing, **MEASURE_SUMS, **split))
+    counts = {f"{platform}_rows": f"count(*) {only}" for platform, only in on_platform.items()}
+    totals = rows.groupBy("app_id").agg(*named(**MEASURE_SUMS, **split, **counts))
+    others = (
+        rows.where(f"system NOT IN ({literals(PLATFORMS.values())})")
+        .groupBy("app_id", "system")
+        .agg(*named(copies="count(*)"))
+        .groupBy("app_id")
+        .agg(*named(others="collect_list(struct(system, copies))"))
+    )
+    usual = ", ".join(
+        f"struct({literal(system)} AS system, {platform}_rows AS copies)"
+        for platform, system in PLATFORMS.items()
+    )
+    entry = f"IF(seen.copies > 0, {repeated('seen.system', 'seen.copies', ', ')}, NULL)"
+    entries = f"transform(sort_array(array({usual}) || coalesce(others, array())), seen -> {entry})"
+    return totals.join(others, "app_id", "left").selectExpr(
+        "app_id", f"nullif(array_join({entries}, ', '), '') AS platforms", *MEASURES, *split
+    )
 
 
 def publisher_totals(apps: DataFrame, totals: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ more than any other after that first, map-side combined, step.
 from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import literal, named, rounded_ratio
+from callsheet.functions.text import ordered_list
 from callsheet.operators.contracts import with_renewal
 from callsheet.operators.performance import MEASURE_SUMS
 from callsheet.params import Params
@@ -39,6 +40,24 @@ VENDOR_WEIGHT = "IF(mmp IS NULL, NULL, struct(coalesce(downloads, 0), app_count,
 
 _TOP_EARNER = "min(struct(revenue IS NULL, -revenue, app_id))"
 
+_MIX_ITEM = """concat(
+    mmp, ' ', downloads_share_pct, '% (', app_count, ' app', IF(app_count > 1, 's', ''), ')'
+)"""
+
+_MAIN_VENDOR = {
+    "main_mmp": f"max_by(mmp, {VENDOR_WEIGHT})",
+    "mmp_mix": ordered_list(_MIX_ITEM, "~coalesce(downloads, 0), mmp", ", "),
+    "current_mmp_count": "count(mmp)",
+}
+
+_LATEST_SWITCH = {
+    "last_switch_date": "max(latest_switch).switch_date",
+    "switched_from": "max(latest_switch).previous_mmp",
+    "switched_to": "max(latest_switch).current_mmp",
+}
+
+MAIN_VENDOR_COLUMNS = tuple(_MAIN_VENDOR)
+
 
 def primary_apps(apps: DataFrame, totals: DataFrame) -> DataFrame:
     """Each publisher's top-earning app, for when nothing else of the rollup is needed."""
@@ -54,7 +73,7 @@ def vendor_footprints(apps: DataFrame, params: Params) -> DataFrame:
     """
     came_from_home = f"previous_mmp = {literal(params.home_vendor)}"
     switch = "struct(switch_date, downloads IS NULL, downloads, app_id, previous_mmp, current_mmp)"
-    footprints = apps.groupBy("publisher_id", *named(mmp="current_mmp")).agg(
+    return apps.groupBy("publisher_id", *named(mmp="current_mmp")).agg(
         *named(
             publisher_name="min(publisher_name)",
             publisher_domain="min(publisher_domain)",
@@ -69,16 +88,11 @@ def vendor_footprints(apps: DataFrame, params: Params) -> DataFrame:
             top_earner=_TOP_EARNER,
         )
     )
-    total = "sum(IF(mmp IS NULL, 0, coalesce(downloads, 0))) OVER (PARTITION BY publisher_id)"
-    share = rounded_ratio("coalesce(downloads, 0)", "attributed_downloads", 100)
-    return footprints.selectExpr("*", f"{total} AS attributed_downloads").selectExpr(
-        "*", f"{share} AS downloads_share_pct"
-    )
 
 
 def vendor_share(footprints: DataFrame) -> DataFrame:
     """How each publisher's downloads and apps split among the vendors it is on."""
-    return footprints.where("mmp IS NOT NULL").selectExpr(
+    return _with_share(footprints.where("mmp IS NOT NULL")).selectExpr(
         "publisher_id",
         "mmp",
         "coalesce(downloads, 0) AS downloads",
@@ -102,7 +116,7 @@ def publisher_rollup(footprints: DataFrame, contracts: DataFrame, params: Params
     renewing = with_renewal(footprints.join(contracts, ["publisher_id", "mmp"], "left"), params)
     soonest = "IF(mmp IS NULL, NULL, struct(next_renewal_date, most_downloaded))"
     contract = "IF(mmp IS NULL, NULL, struct(mmp, contract_start_date))"
-    return renewing.groupBy("publisher_id").agg(
+    return _with_share(renewing).groupBy("publisher_id").agg(
         *named(
             publisher_name="min(publisher_name)",
             publisher_domain="min(publisher_domain)",
@@ -130,7 +144,8 @@ def publisher_rollup(footprints: DataFrame, contracts: DataFrame, params: Params
 
 def main_vendor(footprints: DataFrame) -> DataFrame:
     """Each publisher's main vendor, and its whole mix, as in `A 88% (1 app), B 13% (3 apps)`."""
-    return footprints.where("mmp IS NOT NULL").groupBy("publisher_id").agg(*named(**_MAIN_VENDOR))
+    shares = _with_share(footprints.where("mmp IS NOT NULL"))
+    return shares.groupBy("publisher_id").agg(*named(**_MAIN_VENDOR))
 
 
 def latest_switch(footprints: DataFrame) -> DataFrame:
@@ -139,20 +154,9 @@ def latest_switch(footprints: DataFrame) -> DataFrame:
     return switched.groupBy("publisher_id").agg(*named(**_LATEST_SWITCH))
 
 
-_MIX_ITEM = """concat(
-    mmp, ' ', downloads_share_pct, '% (', app_count, ' app', IF(app_count > 1, 's', ''), ')'
-)"""
-
-_MAIN_VENDOR = {
-    "main_mmp": f"max_by(mmp, {VENDOR_WEIGHT})",
-    "mmp_mix": f"listagg({_MIX_ITEM}, ', ') WITHIN GROUP (ORDER BY coalesce(downloads, 0) DESC, mmp)",
-    "current_mmp_count": "count(mmp)",
-}
-
-_LATEST_SWITCH = {
-    "last_switch_date": "max(latest_switch).switch_date",
-    "switched_from": "max(latest_switch).previous_mmp",
-    "switched_to": "max(latest_switch).current_mmp",
-}
-
-MAIN_VENDOR_COLUMNS = tuple(_MAIN_VENDOR)
+def _with_share(footprints: DataFrame) -> DataFrame:
+    """Add each footprint's whole percentage of the downloads that have a vendor at all."""
+    total = "sum(IF(mmp IS NULL, 0, coalesce(downloads, 0))) OVER (PARTITION BY publisher_id)"
+    share = rounded_ratio("coalesce(downloads, 0)", "attributed_downloads", 100)
+    with_total = footprints.selectExpr("*", f"{total} AS attributed_downloads")
+    return with_total.selectExpr("*", f"{share} AS downloads_share_pct")

@@ -21,6 +21,7 @@ DEFAULT_ROWS_PER_PIECE = 25_000
 MAX_HOT_KEYS = 1_000
 
 _PROBES_PER_PIECE = 50
+_BYTES_PER_ROW = 100
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,8 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Estimate which values of these columns, null included, are too big for one task."""
     settings = rows.sparkSession.conf
     rows_per_piece = int(settings.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
+    if _estimated_bytes(rows) < rows_per_piece * _BYTES_PER_ROW:
+        return HotKeys(columns, {})
     # Several pieces per partition even out the collisions of hash partitioning.
     most_pieces = 4 * int(settings.get("spark.sql.shuffle.partitions"))
     probes_per_piece = min(_PROBES_PER_PIECE, rows_per_piece)
@@ -84,3 +87,8 @@ def salted_join(
     salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {hot.piece_count})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {hot.piece_count} - 1)) AS _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, from file sizes; it spares tiny inputs a job to look for hot keys."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import named
 from callsheet.functions.text import clean_text, company_name_key, domain_key
+from callsheet.operators.frames import evaluated_once
 from callsheet.sources.schemas import COLUMN_FORMATS
 
 # An install can be placed in an app's history only if all three of its parts are known.
@@ -39,7 +40,7 @@ def stage_performance(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def stage_installs(raw: DataFrame) -> DataFrame:
     """One row per install. The vendor-wide total that the source repeats on each is left out."""
-    return _typed(raw.selectExpr(*_cleaned("app_id", "mmp", "install_date")))
+    return evaluated_once(_typed(raw.selectExpr(*_cleaned("app_id", "mmp", "install_date"))))
 
 
 def stage_accounts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -149,7 +149,7 @@ class Market:
     @cached_property
     def publisher_keys(self) -> DataFrame:
         """The domains and names by which publishers can be matched."""
-        return materialize(matching.publisher_keys(self.apps))
+        return matching.publisher_keys(self.apps)
 
     @cached_property
     def matches(self) -> DataFrame:

@@ -14,7 +14,7 @@ from callsheet.operators.signal_history import signals_on_dates
 from callsheet.operators.signals import sales_motion
 from callsheet.plans.market import Market
 from callsheet.session import concurrently
-from callsheet.sources.scratch import materialize, scratch_folder
+from callsheet.sources.scratch import materialize, store
 from callsheet.sources.tables import StoredTable
 
 SNAPSHOT_COLUMNS = (
@@ -56,9 +56,7 @@ class CallListHistory:
             profiles = materialize(_undated_facts(market))
             for step in batched(days, DATES_PER_STEP):
                 # Stored in date order, so that each date's write reads only its own row groups.
-                lists = StoredTable(self.spark, scratch_folder(self.spark, "snapshots")).replace(
-                    _call_lists(market, profiles, step).sortWithinPartitions("as_of_date")
-                )
+                lists = store(_call_lists(market, profiles, step).sortWithinPartitions("as_of_date"))
                 concurrently(self.spark, *(partial(self._store, lists, day) for day in step))
         return days
 

@@ -17,6 +17,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size Spark then knows.
+
+    Loops need this. A checkpoint inherits the estimated size of its plan, each join multiplies
+    those estimates, and after a few dozen steps Spark spends its time on the arithmetic.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder under this application's checkpoint folder."""
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
