@@ -65,9 +65,9 @@ def contract_periods(spans: DataFrame) -> DataFrame:
 
 
 def current_contracts(periods: DataFrame) -> DataFrame:
-    """The start of the running contract of each publisher and vendor that has one."""
+    """The running contract of each publisher and vendor that has one."""
     running = periods.where("current_app_count > 0")
-    return running.select("publisher_id", "mmp", "contract_start_date")
+    return running.select("publisher_id", "mmp", "current_app_count", "contract_start_date")
 
 
 def with_renewal(contracts: DataFrame, params: Params) -> DataFrame:

@@ -5,7 +5,7 @@
 3. `possible`: the account is "X Holdings", the publisher is "X", and neither has a match above.
    Such a pair is shown for a person to confirm and is never treated as a link.
 
-Nothing is fuzzy, because a wrong link sends a rep to the wrong company. Each account is first
+Keys must be equal; mere likeness is left to the reports that ask a person. Each account is first
 reduced to the one key it can match on, so a single join serves all three tiers.
 """
 
@@ -27,14 +27,9 @@ def is_holding_company(name_key: str) -> str:
     return f"endswith({name_key}, {literal(HOLDINGS_SUFFIX)})"
 
 
-def both_keys(domain: str, name_key: str) -> str:
-    """A generator of a record's two (`key_kind`, `match_key`) rows; a missing key is null."""
-    return f"stack(2, 'domain', {domain}, 'name', nullif({name_key}, '')) AS (key_kind, match_key)"
-
-
-def app_keys(apps: DataFrame) -> DataFrame:
-    """The domain key and the name key that each app gives its publisher."""
-    return apps.selectExpr("publisher_id", both_keys("publisher_domain", "publisher_name_key"))
+def account_keys(accounts: DataFrame) -> DataFrame:
+    """The domain key and the name key of each account, as two rows."""
+    return accounts.selectExpr("crm_id", _both_keys("company_domain", "account_name_key"))
 
 
 def publisher_keys(apps: DataFrame) -> DataFrame:
@@ -42,8 +37,9 @@ def publisher_keys(apps: DataFrame) -> DataFrame:
 
     Null keys match nothing but are kept, so that every publisher has a row.
     """
+    keyed = apps.selectExpr("publisher_id", _both_keys("publisher_domain", "publisher_name_key"))
     # The tiers filter these keys in different ways and should still share one scan and shuffle.
-    return evaluated_once(app_keys(apps).distinct())
+    return evaluated_once(keyed.distinct())
 
 
 def with_match_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -109,3 +105,8 @@ def account_matches(accounts: DataFrame, keys: DataFrame) -> DataFrame:
         pairs.where("NOT is_confirmed"), linked, ["publisher_id"], "left_anti", spread_by="crm_id"
     )
     return confirmed.unionByName(possible)
+
+
+def _both_keys(domain: str, name_key: str) -> str:
+    """A generator of a record's two (`key_kind`, `match_key`) rows; a missing key is null."""
+    return f"stack(2, 'domain', {domain}, 'name', nullif({name_key}, '')) AS (key_kind, match_key)"

@@ -14,6 +14,7 @@ from callsheet.operators.frames import evaluated_once
 from callsheet.sources.schemas import COLUMN_FORMATS
 
 # An install can be placed in an app's history only if all three of its parts are known.
+INSTALL = ("app_id", "mmp", "install_date")
 IS_COMPLETE_INSTALL = "(app_id IS NOT NULL AND mmp IS NOT NULL AND install_date IS NOT NULL)"
 
 

@@ -66,6 +66,12 @@ class Market:
             lambda name: extracts[name] if name in extracts else self.staged(name), self.params
         )
 
+    def narrowed_to(self, apps: DataFrame) -> Self:
+        """A market of only these staged apps, in which no other app's installs are sorted."""
+        narrowed = self.with_staged(app_identification=apps)
+        narrowed.timeline = self.timeline.join(apps, "app_id", "left_semi")
+        return narrowed
+
     @property
     def apps(self) -> DataFrame:
         """The staged apps."""
@@ -104,7 +110,7 @@ class Market:
 
     @cached_property
     def current_contracts(self) -> DataFrame:
-        """The start of every running contract."""
+        """The running contracts."""
         return contracts.current_contracts(self.contract_periods)
 
     @cached_property

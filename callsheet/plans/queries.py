@@ -5,20 +5,17 @@ store something do so in a fresh scratch folder and return what they read back.
 """
 
 from datetime import date, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsheet.operators import duplicates, history, marts, performance, rollup, staging
+from callsheet.operators import contracts, duplicates, history, marts, performance, rollup, staging
 from callsheet.params import DEFAULTS, Params
 from callsheet.plans.incremental import AccountLoader, InstallLoader, refresh_vendor_state
 from callsheet.plans.market import Market
 from callsheet.plans.snapshots import CallListHistory
-from callsheet.plans.warehouse import Warehouse, build_warehouse
+from callsheet.plans.warehouse import Warehouse
 from callsheet.session import concurrently
-from callsheet.sources.csv_files import write_csv
 from callsheet.sources.inputs import read_table
-from callsheet.sources.schemas import EXTRACT_COLUMNS
 from callsheet.sources.scratch import scratch_folder
 from callsheet.sources.tables import KeyedTable, StoredTable
 
@@ -85,6 +82,11 @@ def contract_periods(spark: SparkSession, folder: str, params: Params = DEFAULTS
     return Market.from_parquet(spark, folder, params).contract_periods
 
 
+def current_contracts(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
+    """Every running contract with the number of apps it covers and its next renewal."""
+    return contracts.with_renewal(Market.from_parquet(spark, folder, params).current_contracts, params)
+
+
 def app_renewals(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """The contract covering each app, its next renewal, and whether that is approaching."""
     return Market.from_parquet(spark, folder, params).renewals.selectExpr(
@@ -104,6 +106,11 @@ def app_vendor_state(spark: SparkSession, folder: str, params: Params = DEFAULTS
     return Market.from_parquet(spark, folder, params).vendor_state
 
 
+def publisher_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every domain and name by which a CRM account can be matched to each publisher."""
+    return Market.from_parquet(spark, folder).publisher_keys.where("match_key IS NOT NULL")
+
+
 def account_matches(spark: SparkSession, folder: str) -> DataFrame:
     """CRM accounts paired with publishers by domain, by name, or as a probable parent company."""
     return Market.from_parquet(spark, folder).matches
@@ -190,17 +197,6 @@ def publisher_opportunities(
     return table.replace(Market.from_parquet(spark, folder, params).call_list())
 
 
-def warehouse_build(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
-    """Hand the extracts over as CSV, rebuild the warehouse from those, and count its rows."""
-    scratch = scratch_folder(spark, "warehouse")
-
-    def hand_over(extract: str) -> None:
-        write_csv(read_table(spark, folder, extract), f"{scratch}/sources/{extract}.csv")
-
-    concurrently(spark, *(partial(hand_over, extract) for extract in EXTRACT_COLUMNS))
-    return build_warehouse(spark, f"{scratch}/sources", scratch, params=params).row_counts()
-
-
 def call_list_snapshots(
     spark: SparkSession, folder: str, last: date = DEFAULTS.as_of_date, days: int = 7
 ) -> DataFrame:

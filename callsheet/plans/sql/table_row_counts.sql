@@ -1,3 +1,4 @@
+-- The rows in each table of the warehouse, and in its export if it has one.
 SELECT table_name, row_count, if(is_exported, row_count, NULL) AS exported_rows
 FROM (
     SELECT 'stg_app_identification', count(*), false FROM {{stage_apps}}

@@ -30,6 +30,11 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return check_warehouse(scratch_warehouse(spark, Market.from_parquet(spark, folder))).report()
 
 
+def quality_gate_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record that fails a check, as JSON, for whoever has to put it right."""
+    return check_warehouse(scratch_warehouse(spark, Market.from_parquet(spark, folder))).offenders
+
+
 def check_grain_and_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Whether keys are unique and ranks follow the score."""
     return _check(spark, folder, invariants.grain_and_ranking)

@@ -1,5 +1,5 @@
 -- The figures by which one build is compared with the next.
-SELECT 'rows_' || table_name AS metric, row_count::DOUBLE AS value FROM {{warehouse_build}}
+SELECT 'rows_' || table_name AS metric, row_count::DOUBLE AS value FROM {{table_row_counts}}
 UNION ALL
 SELECT 'match_rate', count(crm_id) / greatest(count(*), 1) FROM {{publisher_crm}}
 UNION ALL

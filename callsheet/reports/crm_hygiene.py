@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import literal, named
-from callsheet.operators.frames import union_all
 from callsheet.operators.graph import connected_components
-from callsheet.operators.matching import both_keys, is_holding_company
+from callsheet.operators.matching import account_keys, is_holding_company
 from callsheet.operators.skew import salted_join
 from callsheet.sources.scratch import materialize
 
@@ -129,19 +128,11 @@ def company_clusters(accounts: DataFrame, keys: DataFrame) -> DataFrame:
     The search runs over keys, not over pairs of members. A key ties its holders if both an account
     and a publisher hold it, and a member holding several such keys connects them.
     """
-    account_keys = accounts.selectExpr("crm_id", both_keys("company_domain", "account_name_key"))
-    holdings = materialize(
-        union_all(
-            rows.selectExpr(
-                f"'{kind}' AS member_kind", f"{id_column} AS member_id", "key_kind || ':' || match_key AS node"
-            )
-            for kind, id_column, rows in (
-                ("account", "crm_id", account_keys),
-                ("publisher", "publisher_id", keys),
-            )
-        )
-    )
+    node = "key_kind || ':' || match_key AS node"
+    of_accounts = account_keys(accounts).selectExpr("'account'", "crm_id", node)
+    of_publishers = keys.selectExpr("'publisher'", "publisher_id", node)
     member = ["member_kind", "member_id"]
+    holdings = materialize(of_accounts.union(of_publishers).toDF(*member, "node"))
     is_account = "member_kind = 'account'"
     tying = (
         holdings.where("node IS NOT NULL")

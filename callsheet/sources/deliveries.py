@@ -13,7 +13,6 @@ from callsheet.sources.schemas import COLUMN_FORMATS, EXTRACT_COLUMNS
 
 # What can be wrong with a file, the most fundamental first.
 FAULTS = ("unknown_source", "missing_column", "malformed_line", "bad_value")
-ACCEPTED = "accepted"
 
 _FILE = ("file_id", "source_name")
 _RECORD = "map_from_arrays(needed, transform(positions, at -> nullif(get(fields, at), '')))"
@@ -70,26 +69,32 @@ def find_faults(files: DataFrame) -> DataFrame:
     return in_lines.unionByName(in_files, allowMissingColumns=True)
 
 
-def validate_files(files: DataFrame, faults: DataFrame) -> DataFrame:
-    """One verdict per file from its `find_faults` rows. Any fault rejects the file as a whole."""
-    lacking = "IF(fault = 'missing_column', column_name, NULL)"
-    counted = faults.groupBy("file_id").agg(
+def rejected_files(faults: DataFrame) -> DataFrame:
+    """Per file that has any `find_faults` rows: its worst fault as `status`, and their counts."""
+    counts = {fault: f"count_if(fault = {literal(fault)})" for fault in FAULTS}
+    lacking = "collect_list(IF(fault = 'missing_column', column_name, NULL))"
+    return faults.groupBy("file_id").agg(
         *named(
-            **{fault: f"count_if(fault = {literal(fault)})" for fault in FAULTS},
-            missing_columns=f"listagg({lacking}, ', ') WITHIN GROUP (ORDER BY column_name)",
+            status=first_match({fault: f"{count} > 0" for fault, count in counts.items()}),
+            missing_columns=f"nullif(array_join(sort_array({lacking}), ', '), '')",
+            malformed_lines=counts["malformed_line"],
+            bad_values=counts["bad_value"],
         )
     )
+
+
+def validate_files(files: DataFrame, faults: DataFrame) -> DataFrame:
+    """One verdict per file from its `find_faults` rows. Any fault rejects the file as a whole."""
     sized = files.selectExpr(*_FILE, f"{csv_lines.lines('csv_text')} AS lines").selectExpr(
         *_FILE, "bigint(size(array_remove(slice(lines, 2, size(lines)), ''))) AS data_lines"
     )
-    status = first_match({**{fault: f"{fault} > 0" for fault in FAULTS}, ACCEPTED: "true"})
-    return sized.join(counted, "file_id", "left").selectExpr(
+    return sized.join(rejected_files(faults), "file_id", "left").selectExpr(
         *_FILE,
-        f"{status} AS status",
+        "coalesce(status, 'accepted') AS status",
         "missing_columns",
         "data_lines",
-        "coalesce(malformed_line, 0) AS malformed_lines",
-        "coalesce(bad_value, 0) AS bad_values",
+        "coalesce(malformed_lines, 0) AS malformed_lines",
+        "coalesce(bad_values, 0) AS bad_values",
     )
 
 

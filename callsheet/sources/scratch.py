@@ -20,8 +20,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size Spark then knows.
 
-    Loops need this. A checkpoint inherits the estimated size of its plan, each join multiplies
-    those estimates, and after a few dozen steps Spark spends its time on the arithmetic.
+    Spark can then broadcast the rows if, and only if, they are few, before it shuffles the other
+    side of a join. Loops need this too: a checkpoint inherits the estimated size of its plan, each
+    join multiplies those estimates, and soon Spark spends its time on the arithmetic.
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)

@@ -60,6 +60,17 @@ class StoredTable:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return self._combine(writes)
 
+    def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of the rows, which are read twice, whose keys the table does not hold yet.
+
+        The table is first narrowed to the rows' keys. If the rows are few and come from files,
+        Spark knows it and scans the table without shuffling it.
+        """
+        if not self.exists():
+            return rows
+        held = self.read().select(*keys).distinct().join(rows, list(keys), "left_semi")
+        return rows.join(held, list(keys), "left_anti").select(*rows.columns)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as stored."""
         return self._load([self._write(rows, self._next_version(), is_full=True)])

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.operators.account_changes import last_changes, upserted_accounts
-from callsheet.operators.matching import account_links
+from callsheet.operators.matching import MATCH_KEY, account_keys, account_links
+from callsheet.operators.skew import salted_join
 from callsheet.plans.market import Market
-from callsheet.sources.scratch import materialize
+from callsheet.sources.scratch import store
 from callsheet.sources.tables import KeyedTable, StoredTable
 from callsheet.streaming.job import StreamJob
 
@@ -21,7 +22,7 @@ class AccountLinks(StreamJob):
             when the folder is new.
     """
 
-    output_mode = "update"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, build: Market) -> None:
         super().__init__(spark, folder)
@@ -37,6 +38,10 @@ class AccountLinks(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Drop those accounts' links, and match the ones that still exist again."""
-        latest = materialize(batch)
-        links = account_links(upserted_accounts(latest), self._keys.read())
-        self.table.upsert(links, remove=latest.where("change_kind <> 'upsert'"), version=version)
+        accounts = upserted_accounts(batch)
+        wanted = account_keys(accounts).select(*MATCH_KEY).distinct()
+        keys = salted_join(
+            self._keys.read(), wanted, MATCH_KEY, "left_semi", spread_by="publisher_id"
+        )
+        links = account_links(accounts, store(keys))
+        self.table.upsert(links, remove=batch.where("change_kind <> 'upsert'"), version=version)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callsheet.functions.dates import hour_start, seconds_between
 from callsheet.functions.expressions import literal, named
 from callsheet.operators.staging import IS_COMPLETE_INSTALL, stage_reports
-from callsheet.sources.scratch import materialize
+from callsheet.sources.scratch import store
 from callsheet.sources.tables import MergingTable, StoredTable
 from callsheet.streaming.job import StreamJob
 
@@ -32,11 +32,16 @@ class ReportLedger:
         if not self._table.exists():
             return self._table.append(arrived.selectExpr("*", "true AS is_new"), version)
 
-        arrived = materialize(arrived)
+        arrived = store(arrived)
         first, last = arrived.selectExpr("min(report_day)", "max(report_day)").first()
         same_days = f"report_day BETWEEN {literal(first)} AND {literal(last)}" if first else "false"
-        seen = self._table.read().where(f"is_new AND {same_days}")
-        marked = arrived.join(seen.selectExpr("report_id", "true AS was_seen"), "report_id", "left")
+        seen = (
+            self._table.read()
+            .where(f"is_new AND {same_days}")
+            .join(arrived, "report_id", "left_semi")
+            .selectExpr("report_id", "true AS was_seen")
+        )
+        marked = arrived.join(seen, "report_id", "left")
         return self._table.append(
             marked.selectExpr(*arrived.columns, "was_seen IS NULL AS is_new"), version
         )

@@ -37,11 +37,9 @@ class PerformanceFiles(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Validate the files, set the faulty ones aside, and upsert the lines of the others."""
         faults = self.faults.append(deliveries.find_faults(batch), version)
-        verdicts = deliveries.validate_files(batch, faults).select("file_id", "status")
-        rejected = self.rejected.append(
-            verdicts.where(f"status <> {literal(deliveries.ACCEPTED)}").join(batch, "file_id"), version
-        )
-        lines = deliveries.read_records(batch.join(rejected, "file_id", "left_anti"), _SOURCE)
+        verdicts = deliveries.rejected_files(faults).select("file_id", "status")
+        self.rejected.append(batch.join(verdicts, "file_id"), version)
+        lines = deliveries.read_records(batch.join(verdicts, "file_id", "left_anti"), _SOURCE)
         figures = stage_performance(lines, keep=_PROVENANCE)
         self.table.merge(figures.where("app_id IS NOT NULL AND system IS NOT NULL"), version)
 

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from callsheet.sources.scratch import store
 from callsheet.sources.tables import StoredTable
 
 
@@ -15,10 +16,11 @@ class StreamJob(ABC):
     that number as its version and a table stores a version once, so nothing is lost or doubled.
 
     Attributes:
+        is_stateful: Whether `prepare` aggregates, so that a micro-batch holds the updated groups.
         table: The job's result.
     """
 
-    output_mode = "append"
+    is_stateful = False
     table: StoredTable
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -30,11 +32,10 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.is_stateful else "append")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            # Version 0 is left for the rows that a table starts from.
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            .foreachBatch(self._on_batch)
             .start()
         )
 
@@ -50,3 +51,8 @@ class StreamJob(ABC):
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Write one micro-batch of prepared rows to the job's tables."""
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Reading a batch is what saves its state, so that must happen once, even in a replay that
+        # finds all its writes done. Version 0 is left for the rows that a table starts from.
+        self.apply(store(batch) if self.is_stateful else batch, batch_id + 1)

@@ -5,54 +5,62 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.functions.expressions import literal, named
-from callsheet.operators.history import install_timeline
 from callsheet.operators.skew import salted_join
-from callsheet.operators.staging import IS_COMPLETE_INSTALL, stage_reports
+from callsheet.operators.staging import INSTALL, IS_COMPLETE_INSTALL, stage_reports
 from callsheet.plans.market import Market
-from callsheet.sources.scratch import materialize
+from callsheet.sources.scratch import store
 from callsheet.sources.tables import KeyedTable, StoredTable
 from callsheet.streaming.job import StreamJob
 
 # Installs of one vendor that follow each other within this many days belong to one wave.
 WAVE_GAP_DAYS = 45
 
-_INSTALL = ["app_id", "mmp", "install_date"]
-
 
 class CurrentVendor(StreamJob):
     """Every app's current and previous vendor, by install date and not by order of arrival.
 
+    The streaming state holds each app's distinct installs, at most one per vendor and day, so a
+    micro-batch touches only the apps that it mentions.
+
     Args:
-        history: The staged installs to start from; used only when the folder is new.
+        history: The staged installs to start from. They are stored when the folder is new, and
+            enter the state through the first micro-batch.
         horizon: Installs dated later are taken for mistakes and left out.
     """
 
+    is_stateful = True
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, horizon: date) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/current_vendor", ["app_id"])
-        self._installs = StoredTable(spark, f"{folder}/installs")
-        self._counts = f"{IS_COMPLETE_INSTALL} AND install_date <= {literal(horizon)}"
-        if not self.table.exists():
-            self.apply(history.where(self._counts).select(*_INSTALL), version=0)
+        self._horizon = horizon
+        self._history = StoredTable(spark, f"{folder}/history")
+        if not self._history.exists():
+            self._history.replace(history.select(*INSTALL))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Keep the reported installs that count."""
-        return stage_reports(stream).where(self._counts).select(*_INSTALL)
+        """Emit the vendors, given all installs so far, of every app in a micro-batch."""
+        reported = stage_reports(stream).select(*INSTALL)
+        history = self.spark.readStream.schema(reported.schema).parquet(*self._history.folders())
+        newest_first = "struct(-unix_date(install_date), mmp, install_date)"
+        return (
+            reported.union(history)
+            .where(f"{IS_COMPLETE_INSTALL} AND install_date <= {literal(self._horizon)}")
+            .groupBy("app_id")
+            .agg(*named(installs=f"sort_array(collect_set({newest_first}))"))
+            .selectExpr(
+                "app_id",
+                "installs[0].mmp AS current_mmp",
+                "installs[0].install_date AS current_mmp_install_date",
+                "get(installs, 1).mmp AS previous_mmp",
+                "get(installs, 1).install_date AS previous_mmp_install_date",
+                "bigint(size(installs)) AS install_count",
+            )
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Work out the vendors afresh for just those apps that gained an install."""
-        apps = _add_unseen(self._installs, batch, version).select("app_id").distinct()
-        installs = self._installs.read().join(apps, "app_id", "left_semi")
-        latest = install_timeline(installs, as_of=None).where("recency_rank = 1")
-        vendors = latest.selectExpr(
-            "app_id",
-            "mmp AS current_mmp",
-            "install_date AS current_mmp_install_date",
-            "previous_mmp",
-            "previous_date AS previous_mmp_install_date",
-            "mmp_count AS install_count",
-        )
-        self.table.upsert(vendors, version=version)
+        """Replace those apps' rows."""
+        self.table.upsert(batch, version=version)
 
 
 class HomeLossAlerts(StreamJob):
@@ -81,63 +89,63 @@ class HomeLossAlerts(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep the reported installs of competitors."""
         is_rival = f"{IS_COMPLETE_INSTALL} AND mmp <> {literal(self._home_vendor)}"
-        return stage_reports(stream).where(is_rival).select(*_INSTALL)
+        return stage_reports(stream).where(is_rival).select(*INSTALL)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Append the losses that have not raised an alert yet."""
-        losses = batch.distinct().join(self._watched.read(), "app_id")
-        _add_unseen(self.table, losses.where("install_date > home_since"), version, _INSTALL)
+        sightings = batch.distinct().join(self._watched.read(), "app_id")
+        losses = store(sightings.where("install_date > home_since"))
+        self.table.append(self.table.lacking(losses, INSTALL), version)
 
 
 class RolloutWaves(StreamJob):
-    """Bursts in which a publisher put several apps on one vendor, the mark of a new contract."""
+    """Bursts in which a publisher put several apps on one vendor, the mark of a new contract.
+
+    The streaming state is keyed by app and not by publisher, so no entry grows with a publisher.
+    """
+
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/waves", ["publisher_id", "mmp"])
-        self._sightings = StoredTable(spark, f"{folder}/sightings")
+        self._adoptions = KeyedTable(spark, f"{folder}/adoptions", [*self.table.keys, "app_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Keep the reported installs that name their publisher."""
+        """Emit all install dates so far of every publisher, vendor and app in a micro-batch."""
         usable = stage_reports(stream).where(f"{IS_COMPLETE_INSTALL} AND publisher_id IS NOT NULL")
-        return usable.select("publisher_id", *_INSTALL)
+        dates = named(dates="sort_array(collect_set(install_date))")
+        return usable.groupBy(*self._adoptions.keys).agg(*dates)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Replace all waves of each publisher and vendor with a new install, which may join two."""
-        touched = _add_unseen(self._sightings, batch, version).select(*self.table.keys).distinct()
-        sightings = salted_join(
-            self._sightings.read(), touched, self.table.keys, "left_semi", spread_by="app_id"
+        """Replace all waves of those publishers and vendors, since one install may join two."""
+        self._adoptions.upsert(batch, version=version)
+        touched = batch.select(*self.table.keys).distinct()
+        adoptions = salted_join(
+            self._adoptions.read(), touched, self.table.keys, "left_semi", spread_by="app_id"
         )
-        self.table.upsert(rollout_waves(materialize(sightings)), version=version)
+        self.table.upsert(rollout_waves(adoptions), version=version)
 
 
-def rollout_waves(sightings: DataFrame, gap_days: int = WAVE_GAP_DAYS) -> DataFrame:
+def rollout_waves(adoptions: DataFrame, gap_days: int = WAVE_GAP_DAYS) -> DataFrame:
     """Cut each publisher's installs of a vendor at long gaps, and keep the runs of several apps.
 
-    The cuts are found among distinct days, so no window grows with the number of apps.
+    Installs are counted by their day and the day of the same app's install before. An install
+    adds an app to its wave unless that earlier day lies in the wave too, so apps are counted
+    exactly although no window ever holds them.
+
+    Args:
+        adoptions: The sorted, distinct install `dates` of each publisher, vendor and app.
     """
-    day = ["publisher_id", "mmp", "install_date"]
-    in_order = "OVER (PARTITION BY publisher_id, mmp ORDER BY install_date)"
-    continues = f"datediff(install_date, lag(install_date) {in_order}) <= {gap_days}"
-    wave_of_day = (
-        sightings.select(*day)
-        .distinct()
-        .selectExpr("*", f"IF({continues}, NULL, install_date) AS opens_on")
-        .selectExpr(*day, f"max(opens_on) {in_order} AS wave_start")
-    )
+    in_order = "OVER (PARTITION BY publisher_id, mmp ORDER BY day)"
+    continues = f"datediff(day, lag(day) {in_order}) <= {gap_days}"
     return (
-        salted_join(sightings, wave_of_day, day, spread_by="app_id")
+        adoptions.selectExpr("*", "posexplode(dates) AS (at, day)")
+        .groupBy("publisher_id", "mmp", "day", *named(day_before="get(dates, at - 1)"))
+        .agg(*named(installs="count(*)"))
+        .selectExpr("*", f"IF({continues}, NULL, day) AS opens_on")
+        .selectExpr("*", f"max(opens_on) {in_order} AS wave_start")
         .groupBy("publisher_id", "mmp", "wave_start")
-        .agg(*named(wave_end="max(install_date)", apps="count(DISTINCT app_id)"))
+        .agg(*named(wave_end="max(day)", apps="sum(IF(day_before >= wave_start, 0, installs))"))
         .where("apps > 1")
     )
-
-
-def _add_unseen(
-    table: StoredTable, rows: DataFrame, version: int, keys: list[str] | None = None
-) -> DataFrame:
-    """Append the distinct rows that the table lacks, and return them."""
-    unseen = rows.distinct()
-    if table.exists():
-        unseen = unseen.join(table.read(), keys or rows.columns, "left_anti")
-    return table.append(unseen.select(*rows.columns), version)
