@@ -42,10 +42,18 @@ def first_match(rules: Mapping[str, str]) -> str:
 def rounded_ratio(numerator: str, denominator: str, scale: int) -> str:
     """`scale * numerator / denominator` to the nearest whole number, halves away from zero.
 
-    Whole-number arithmetic keeps exact halves exact, which doubles do not. A zero denominator
-    gives null.
+    Both are whole numbers, and so is all the arithmetic, which keeps exact halves exact. Decimals
+    are slow and used only where 64 bits could overflow. A zero denominator gives null.
     """
-    top = f"CAST({numerator} AS DECIMAL(30, 0))"
-    bottom = f"CAST({denominator} AS DECIMAL(30, 0))"
-    size = f"({2 * scale} * abs({top}) + abs({bottom})) DIV (2 * abs({bottom}))"
-    return f"IF({bottom} = 0, NULL, IF(({top} < 0) = ({bottom} < 0), 1, -1) * ({size}))"
+
+    def half_up(top: str, bottom: str) -> str:
+        return f"(({2 * scale} * {top} + {bottom}) DIV (2 * {bottom}))"
+
+    top, bottom = f"({numerator})", f"({denominator})"
+    safe = 2**63 // (2 * scale + 2)
+    narrow = half_up(f"bigint{top}", f"bigint{bottom}")
+    wide = half_up(*(f"abs(CAST({number} AS DECIMAL(30, 0)))" for number in (top, bottom)))
+    return f"""CASE
+        WHEN {top} >= 0 AND {bottom} > 0 AND greatest({top}, {bottom}) < {safe} THEN {narrow}
+        WHEN {bottom} <> 0 THEN int(sign{top} * sign{bottom}) * {wide}
+    END"""

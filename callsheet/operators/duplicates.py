@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import literals, named
 from callsheet.functions.text import is_marked_duplicate
-from callsheet.operators.matching import MATCH_KEY, with_match_key
+from callsheet.operators.matching import (
+    MATCH_KEY,
+    hot_publisher_keys,
+    publisher_keys,
+    with_match_key,
+)
 from callsheet.operators.ordering import number_rows
 from callsheet.operators.skew import salted_join
 
@@ -43,7 +48,7 @@ def rank_duplicate_accounts(matches: DataFrame, accounts: DataFrame) -> DataFram
     return ranked.select("publisher_id", "crm_id", "is_confirmed", "record_rank")
 
 
-def publisher_crm(accounts: DataFrame, keys: DataFrame) -> DataFrame:
+def publisher_crm(accounts: DataFrame, apps: DataFrame) -> DataFrame:
     """One row per publisher: its merged CRM account, or else a probable one shown apart.
 
     Id, name, type and territory come from the first-ranked record, and the owner from the most
@@ -53,8 +58,9 @@ def publisher_crm(accounts: DataFrame, keys: DataFrame) -> DataFrame:
     Records are merged per match key before they meet publishers, so a domain or name shared by
     many of each never turns into all their pairs.
     """
+    keys, hot = publisher_keys(apps), hot_publisher_keys(apps)
     offers = salted_join(
-        keys, _merged_by_key(accounts, keys), MATCH_KEY, "left", spread_by="publisher_id"
+        keys, _merged_by_key(accounts, keys), MATCH_KEY, "left", spread_by="publisher_id", hot=hot
     )
     confirmed = "FILTER (WHERE match_method <> 'possible')"
     possible = "FILTER (WHERE match_method = 'possible')"

@@ -8,6 +8,7 @@ from callsheet.operators.performance import MEASURES, PLATFORMS
 from callsheet.operators.scoring import publisher_scores
 from callsheet.operators.skew import HotKeys, salted_join
 from callsheet.params import Params
+from callsheet.sources.scratch import materialize
 
 _LINKED_ACCOUNT = (
     "crm_id",
@@ -135,15 +136,15 @@ def allocate_arr(apps: DataFrame, publishers: DataFrame, hot: HotKeys | None = N
     )
 
 
-def publisher_opportunities(listed: DataFrame, params: Params) -> DataFrame:
-    """The call list: publishers with a signal, ranked by size among themselves.
+def publisher_opportunities(publishers: DataFrame, params: Params) -> DataFrame:
+    """The call list: the publishers that have a signal, ranked by size among themselves.
 
     Args:
-        listed: Those publishers' rollups with CRM status. It is read more than once, so it should
-            be stored or checkpointed.
+        publishers: The rollup with CRM status.
     """
-    ranked = listed.join(publisher_scores(listed, params.exact_weight), "publisher_id")
-    dated = ranked.select(
+    shown = [name for name in publishers.columns if name in (*CALL_LIST_COLUMNS, "active_arr")]
+    listed = materialize(publishers.where("signal IS NOT NULL").selectExpr(*shown))
+    dated = publisher_scores(listed, params.exact_weight).select(
         "*", *named(as_of_date=literal(params.as_of_date), publisher_active_arr="active_arr")
     )
     return with_renewal_window(dated, params).selectExpr(*CALL_LIST_COLUMNS)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import first_match, literal, named
 from callsheet.operators.frames import evaluated_once
-from callsheet.operators.skew import find_hot_keys, salted_join
-from callsheet.sources.scratch import materialize
+from callsheet.operators.skew import HotKeys, find_hot_keys, salted_join
+from callsheet.sources.scratch import store
 
 # The ending of a name key that marks a probable parent company.
 HOLDINGS_SUFFIX = " holdings"
@@ -42,6 +42,13 @@ def publisher_keys(apps: DataFrame) -> DataFrame:
     return evaluated_once(keyed.distinct())
 
 
+def hot_publisher_keys(apps: DataFrame) -> HotKeys:
+    """The match keys that so many apps have that their publishers may be too many for one task."""
+    domains = find_hot_keys(apps, "publisher_domain")
+    names = find_hot_keys(apps, "nullif(publisher_name_key, '')")
+    return HotKeys(("match_key",), {**domains.pieces, **names.pieces})
+
+
 def with_match_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
     """Give each account the one publisher key it may match, and the tier such a match has."""
     domains = keys.where("key_kind = 'domain'").selectExpr(
@@ -86,15 +93,15 @@ def account_links(accounts: DataFrame, keys: DataFrame) -> DataFrame:
         "key_kind",
         "IF(match_method = 'possible', NULL, match_key) AS match_key",
     )
-    return salted_join(materialize(keyed), keys, MATCH_KEY, "left", spread_by="crm_id").selectExpr(
+    return salted_join(store(keyed), keys, MATCH_KEY, "left", spread_by="crm_id").selectExpr(
         "crm_id", "publisher_id", "IF(publisher_id IS NULL, 'unmatched', match_method) AS match_method"
     )
 
 
 def account_matches(accounts: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per matched account and publisher, with its tier and whether it is confirmed."""
-    keyed = materialize(with_match_key(accounts, keys).select("crm_id", "match_method", *MATCH_KEY))
-    pairs = materialize(
+    keyed = store(with_match_key(accounts, keys).select("crm_id", "match_method", *MATCH_KEY))
+    pairs = store(
         salted_join(keyed, keys, MATCH_KEY, spread_by="crm_id").selectExpr(
             "crm_id", "publisher_id", "match_method", "match_method <> 'possible' AS is_confirmed"
         )

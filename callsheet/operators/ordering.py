@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.expressions import literal, named
+from callsheet.functions.expressions import named
 from callsheet.sources.scratch import materialize
 
 
@@ -39,7 +39,17 @@ def number_rows(
         # Without groups there is one row per shuffle partition, whatever the size of the data.
         shifts = F.broadcast(shifts)
     numbered = sliced.join(shifts, ["_group", "_slice"])
-    return numbered.select(*rows.columns, *named(**{name: "_serial + _shift"}))
+    return numbered.selectExpr(*rows.columns, f"_serial + _shift AS {name}")
+
+
+def sort_keys(number: str) -> tuple[str, str]:
+    """Two expressions that together sort exactly as a whole number or an amount of money does.
+
+    Wide decimals are slow to compare. A double tells all values of up to fifteen digits apart, so
+    the decimal is kept only beyond that.
+    """
+    rough = f"double({number})"
+    return rough, f"IF(abs({rough}) < 1e13, NULL, CAST({number} AS DECIMAL(38, 2)))"
 
 
 def standings(
@@ -47,71 +57,81 @@ def standings(
 ) -> DataFrame:
     """Place every row among the others of its group, on several metrics in one pass.
 
-    Metrics are whole numbers or money, and `key` is unique in a group. `within` is for a fixed
-    handful of groups, such as the dates of one backfill step.
+    Adds the group's `population` and, per metric, `<metric>_below` (rows with a smaller value) and
+    `<metric>_above` (rows with a larger one). Nulls tie with each other, have every number below
+    them, and are never counted as above.
 
-    Returns:
-        `within`, `key`, the group's `population` and, per metric, its value, `<metric>_below`
-        (rows with a smaller value) and `<metric>_above` (rows with a larger one). Nulls tie with
-        each other, have every number below them, and are never counted as above.
+    Args:
+        rows: Read more than once, so they should be stored or checkpointed.
+        key: A column that is unique in a group and never null.
+        metrics: Columns of whole numbers or money.
+        within: Columns that form a fixed handful of groups, such as the dates of a backfill step.
     """
-    unpivot = ", ".join(f"{literal(m)}, CAST({m} AS DECIMAL(38, 2))" for m in metrics)
-    order = [*within, "_metric", F.asc_nulls_last("_value"), key]
-    in_slice = "OVER (PARTITION BY _slice, _group ORDER BY _value NULLS LAST)"
+    grouped = rows.selectExpr("*", f"{_group_key(within)} AS _group")
+    unpivot = ", ".join(", ".join((str(at), *sort_keys(name))) for at, name in enumerate(metrics))
+    values = rows.selectExpr(
+        *within, key, f"stack({len(metrics)}, {unpivot}) AS (_metric, _value, _exact)"
+    )
+    run = ", ".join(("_slice", "_metric", *within))
+    in_run = f"OVER (PARTITION BY {run} ORDER BY _value NULLS LAST, _exact)"
     # A row and its ties take up the positions from _start to just before _end in their slice.
     ranked = materialize(
-        rows.selectExpr(*within, key, f"stack({len(metrics)}, {unpivot}) AS (_metric, _value)")
-        .repartitionByRange(*order)
-        .select("*", *named(_slice="spark_partition_id()", _group=_group_key([*within, "_metric"])))
-        .select("*", *named(_start=f"rank() {in_slice} - 1L", _end=f"count(*) {in_slice}"))
-    )
-    # Groups are contiguous, so there are at most as many summary rows as slices plus groups.
-    placed = ranked.join(F.broadcast(_slice_bounds(ranked)), ["_group", "_slice"])
-
-    below = "IF(_start = 0, _first_start, _offset + _start)"
-    above = "greatest(_known - IF(_end = _size, _last_end, _offset + _end), 0)"
-    columns = {"population": "max(_population)"}
-    for metric in metrics:
-        for suffix, value in (("", "_value"), ("_below", below), ("_above", above)):
-            columns[metric + suffix] = f"max(IF(_metric = {literal(metric)}, {value}, NULL))"
-    return placed.groupBy(*within, key).agg(*named(**columns))
+        values.repartitionByRange("_metric", *within, F.asc_nulls_last("_value"), "_exact", key)
+        .selectExpr("*", "spark_partition_id() AS _slice")
+        .select("*", *named(_start=f"rank() {in_run} - 1L", _end=f"count(*) {in_run}"))
+    ).selectExpr("*", f"{_group_key(within)} AS _group")
+    # Each group and metric is one stretch of the order, so the summary has at most as many rows as
+    # there are slices and stretches together.
+    placed = ranked.join(F.broadcast(_slice_bounds(ranked)), ["_group", "_metric", "_slice"])
+
+    counts = {
+        "below": "IF(_start = 0, _first_start, _offset + _start)",
+        "above": "greatest(_known - IF(_end = _size, _last_end, _offset + _end), 0)",
+    }
+    pivot = {
+        f"{metric}_{side}": f"max(IF(_metric = {at}, {count}, NULL))"
+        for at, metric in enumerate(metrics)
+        for side, count in counts.items()
+    }
+    places = placed.groupBy(key, "_group").agg(*named(population="max(_population)", **pivot))
+    return grouped.join(places, [key, "_group"]).drop("_group")
 
 
 def _slice_bounds(ranked: DataFrame) -> DataFrame:
-    """Where each slice lies in its group, and how far the ties on its two edges really reach."""
-    slices = ranked.groupBy("_group", "_slice").agg(
+    """Where each slice lies in its order, and how far the ties on its two edges really reach."""
+    slices = ranked.groupBy("_group", "_metric", "_slice").agg(
         *named(
             _size="count(*)",
             filled="count(_value)",
-            first_value="min(_value)",
+            first_value="struct(min_by(_value, _start), min_by(_exact, _start))",
             first_end="min(_end)",
-            last_value="IF(count(_value) = count(*), max(_value), NULL)",
+            last_value="struct(max_by(_value, _start), max_by(_exact, _start))",
             last_start="max(_start)",
         )
     )
+    whole_order = "PARTITION BY _group, _metric"
     located = slices.select(
         "*",
         *named(
-            _offset="sum(_size) OVER (PARTITION BY _group ORDER BY _slice) - _size",
-            _population="sum(_size) OVER (PARTITION BY _group)",
-            _known="sum(filled) OVER (PARTITION BY _group)",
+            _offset=f"sum(_size) OVER ({whole_order} ORDER BY _slice) - _size",
+            _population=f"sum(_size) OVER ({whole_order})",
+            _known=f"sum(filled) OVER ({whole_order})",
         ),
     )
     edges = located.selectExpr(
         "*",
         "stack(2, first_value, 0L, first_end, last_value, last_start, _size) AS (value, low, high)",
     )
-    across_slices = "OVER (PARTITION BY _group, value)"
     reaches = edges.select(
         "*",
         *named(
-            tie_start=f"min(_offset + low) {across_slices}",
-            tie_end=f"max(_offset + high) {across_slices}",
+            tie_start=f"min(_offset + low) OVER ({whole_order}, value)",
+            tie_end=f"max(_offset + high) OVER ({whole_order}, value)",
         ),
     )
-    return reaches.groupBy("_group", "_slice", "_size", "_offset", "_population", "_known").agg(
-        *named(_first_start="min(tie_start)", _last_end="max(tie_end)")
-    )
+    return reaches.groupBy(
+        "_group", "_metric", "_slice", "_size", "_offset", "_population", "_known"
+    ).agg(*named(_first_start="min(tie_start)", _last_end="max(tie_end)"))
 
 
 def _group_key(columns: Sequence[str]) -> str:

@@ -11,11 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import named, rounded_ratio
-from callsheet.operators.ordering import number_rows, standings
+from callsheet.operators.ordering import number_rows, sort_keys, standings
 from callsheet.operators.performance import MEASURES
 
+SCORE_COLUMNS = (
+    "rank",
+    "performance_score",
+    "volume_percentile",
+    "revenue_percentile",
+    *(f"{measure}_rank" for measure in MEASURES),
+)
+
 _FOUR_PLACES = 10_000
 
+# A weight in finer parts than this, times a count of publishers, might not fit 64 bits.
+_MAX_NARROW_PARTS = 1_000_000
+
 
 def blended_percentile(volume_parts: int | str, all_parts: int | str) -> str:
     """An expression for the score of a `standings` row at a weight of `volume_parts / all_parts`.
@@ -23,24 +34,30 @@ def blended_percentile(volume_parts: int | str, all_parts: int | str) -> str:
     The score is an exact fraction until it is rounded to four places, so ties and ranks never
     depend on floating-point error.
     """
-    volume, whole = (f"CAST({parts} AS DECIMAL(10, 0))" for parts in (volume_parts, all_parts))
-    points = f"{volume} * (downloads_below + users_below) + 2 * ({whole} - {volume}) * revenue_below"
-    best = f"2 * {whole} * greatest(population - 1, 1)"
+    if isinstance(all_parts, int) and all_parts > _MAX_NARROW_PARTS:
+        volume_parts, all_parts = f"{volume_parts}BD", f"{all_parts}BD"
+    volume = f"{volume_parts} * (downloads_below + users_below)"
+    points = f"{volume} + 2 * ({all_parts} - {volume_parts}) * revenue_below"
+    best = f"2 * {all_parts} * greatest(population - 1, 1)"
     return f"{rounded_ratio(points, best, _FOUR_PLACES)} / {_FOUR_PLACES}D"
 
 
 def rank_by_score(scored: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add `rank`, from 1 without ties: by score, then revenue, then publisher id."""
-    order = [F.desc("performance_score"), F.desc_nulls_last("revenue"), "publisher_id"]
-    return number_rows(scored, order, "rank", within)
+    rough, exact = sort_keys("revenue")
+    keyed = scored.select("*", *named(_revenue=rough, _exact_revenue=exact))
+    descending = map(F.desc_nulls_last, ("performance_score", "_revenue", "_exact_revenue"))
+    ranked = number_rows(keyed, [*descending, "publisher_id"], "rank", within)
+    return ranked.drop("_revenue", "_exact_revenue")
 
 
 def publisher_scores(
     publishers: DataFrame, volume_weight: Fraction, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Score and rank publishers against each other, with the figures that explain each rank.
+    """Add `SCORE_COLUMNS`: each publisher's rank among the others, and the figures behind it.
 
-    An unknown measure gets the highest percentile but the last measure rank.
+    An unknown measure gets the highest percentile but the last measure rank. The publishers are
+    read more than once, so they should be stored or checkpointed.
     """
     measure_ranks = {
         f"{measure}_rank": f"1 + IF({measure} IS NULL, {measure}_below, {measure}_above)"
@@ -53,5 +70,4 @@ def publisher_scores(
         **measure_ranks,
     }
     placed = standings(publishers, "publisher_id", MEASURES, within)
-    scored = placed.select(*within, "publisher_id", "revenue", *named(**figures))
-    return rank_by_score(scored, within).select(*within, "publisher_id", "rank", *figures)
+    return rank_by_score(placed.select(*publishers.columns, *named(**figures)), within)

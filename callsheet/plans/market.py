@@ -23,7 +23,7 @@ from callsheet.operators.skew import HotKeys, find_hot_keys
 from callsheet.operators.staging import STAGE_EXTRACT
 from callsheet.params import DEFAULTS, Params
 from callsheet.sources.inputs import read_table
-from callsheet.sources.scratch import materialize
+from callsheet.sources.scratch import materialize, store
 
 
 class BusinessTables(NamedTuple):
@@ -155,7 +155,7 @@ class Market:
     @cached_property
     def publisher_keys(self) -> DataFrame:
         """The domains and names by which publishers can be matched."""
-        return matching.publisher_keys(self.apps)
+        return store(matching.publisher_keys(self.apps))
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -165,7 +165,7 @@ class Market:
     @cached_property
     def crm(self) -> DataFrame:
         """Each publisher's merged CRM account."""
-        return duplicates.publisher_crm(self.accounts, self.publisher_keys)
+        return duplicates.publisher_crm(self.accounts, self.apps)
 
     @cached_property
     def publishers(self) -> DataFrame:
@@ -180,7 +180,7 @@ class Market:
 
     @cached_property
     def scores(self) -> DataFrame:
-        """The scores and ranks of `listed`."""
+        """`listed` with scores and ranks."""
         return scoring.publisher_scores(self.listed, self.params.exact_weight)
 
     def apps_with(self, *details: DataFrame) -> DataFrame:
@@ -202,9 +202,8 @@ class Market:
 
     def call_list(self, publishers: DataFrame | None = None) -> DataFrame:
         """The ranked call list; `publishers` may be a stored copy of that table."""
-        if publishers is None:
-            publishers = materialize(self.publishers.where("signal IS NOT NULL").drop(*_APP_FACING))
-        return marts.publisher_opportunities(publishers.where("signal IS NOT NULL"), self.params)
+        publishers = self.publishers if publishers is None else publishers
+        return marts.publisher_opportunities(publishers, self.params)
 
     def business_tables(self) -> BusinessTables:
         """Both business tables, from one computation of the publishers."""
@@ -214,7 +213,3 @@ class Market:
     @cached_property
     def _switches_of_any_app(self) -> DataFrame:
         return history.app_switches(self.timeline, self.params)
-
-
-# Publisher columns that only the golden table shows, and that are not worth computing without it.
-_APP_FACING = ("crm_duplicate_ids", "contract_starts", "primary_app_id")

@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.operators import contracts, duplicates, history, marts, performance, rollup, staging
+from callsheet.operators.scoring import SCORE_COLUMNS
 from callsheet.params import DEFAULTS, Params
 from callsheet.plans.incremental import AccountLoader, InstallLoader, refresh_vendor_state
 from callsheet.plans.market import Market
@@ -180,7 +181,7 @@ def publisher_signals(spark: SparkSession, folder: str, params: Params = DEFAULT
 
 def publisher_scores(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """The exact percentiles, score and rank of every publisher with a signal."""
-    return Market.from_parquet(spark, folder, params).scores
+    return Market.from_parquet(spark, folder, params).scores.select("publisher_id", *SCORE_COLUMNS)
 
 
 def golden_apps(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:

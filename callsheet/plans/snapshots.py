@@ -90,4 +90,4 @@ def _call_lists(market: Market, profiles: DataFrame, days: Sequence[date]) -> Da
         .join(profiles, "publisher_id")
     )
     scores = publisher_scores(listed, market.params.exact_weight, within=["as_of_date"])
-    return listed.join(scores, ["as_of_date", "publisher_id"]).select(*SNAPSHOT_COLUMNS)
+    return scores.select(*SNAPSHOT_COLUMNS)

@@ -93,7 +93,6 @@ def tune_ranking_weight(
     judged = materialize(totals.dropna(subset=MEASURES).join(outcomes, "publisher_id"))
     bins = (
         standings(judged, "publisher_id", MEASURES)
-        .join(judged.select("publisher_id", *_OUTCOMES), "publisher_id")
         .selectExpr("*", f"explode(array({literals(percentages)})) AS weight_pct")
         .groupBy("weight_pct", *named(score=blended_percentile("weight_pct", 100)))
         .agg(*named(won="sum(won)", lost="sum(lost)"))

@@ -6,7 +6,7 @@ from callsheet.functions.expressions import literal, named
 from callsheet.operators.graph import connected_components
 from callsheet.operators.matching import account_keys, is_holding_company
 from callsheet.operators.skew import salted_join
-from callsheet.sources.scratch import materialize
+from callsheet.sources.scratch import store
 
 # The ending of websites that were typed in only to fill the field.
 PLACEHOLDER_ENDING = ".example"
@@ -54,7 +54,7 @@ def near_miss_domains(accounts: DataFrame, keys: DataFrame, matches: DataFrame)
     one position. Joining on those two parts meets only true near misses, unlike blocking on a
     prefix or suffix, which a popular host would turn into all pairs.
     """
-    strays = materialize(
+    strays = store(
         accounts.where("company_domain IS NOT NULL")
         .join(matches.select("crm_id").distinct(), "crm_id", "left_anti")
         .selectExpr("crm_id", "company_domain", "xxhash64(company_domain) AS stray_id")
@@ -79,7 +79,7 @@ def near_miss_domains(accounts: DataFrame, keys: DataFrame, matches: DataFrame)
     correct = f"""IF(
         at < length(publisher_domain), {around("publisher_domain", 1, "?")}, known_id
     )"""
-    neighbours = materialize(
+    neighbours = store(
         patterns(strays, "stray_id", "company_domain", mistyped, missing, surplus)
         .join(patterns(known, "known_id", "publisher_domain", correct).hint("merge"), "pattern")
         .select("stray_id", "known_id")
@@ -132,7 +132,7 @@ def company_clusters(accounts: DataFrame, keys: DataFrame) -> DataFrame:
     of_accounts = account_keys(accounts).selectExpr("'account'", "crm_id", node)
     of_publishers = keys.selectExpr("'publisher'", "publisher_id", node)
     member = ["member_kind", "member_id"]
-    holdings = materialize(of_accounts.union(of_publishers).toDF(*member, "node"))
+    holdings = store(of_accounts.union(of_publishers).toDF(*member, "node"))
     is_account = "member_kind = 'account'"
     tying = (
         holdings.where("node IS NOT NULL")
@@ -140,17 +140,17 @@ def company_clusters(accounts: DataFrame, keys: DataFrame) -> DataFrame:
         .agg(*named(ties=f"bool_or({is_account}) AND NOT bool_and({is_account})"))
         .where("ties")
     )
-    ties = materialize(
+    ties = store(
         salted_join(holdings, tying, ["node"], "left", spread_by="member_id").selectExpr(
             *member, "IF(ties, node, NULL) AS other"
         )
     )
-    anchors = materialize(ties.groupBy(*member).agg(*named(node="min(other)")))
+    anchors = store(ties.groupBy(*member).agg(*named(node="min(other)")))
     edges = salted_join(ties.where("other IS NOT NULL"), anchors, member, spread_by="other")
 
     components = connected_components(edges)
     label = "member_kind || ':' || member_id"
-    members = materialize(
+    members = store(
         salted_join(anchors, components, ["node"], "left", spread_by="member_id").selectExpr(
             *member, f"coalesce(component, node, {label}) AS component"
         )

@@ -1,7 +1,6 @@
 """Ready-made reports. Each takes a session and the folder of input tables."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,13 +41,8 @@ def call_list_changes(
     spark: SparkSession, folder: str, old: date = DEFAULTS.as_of_date, new: date = FOLLOW_UP_DATE
 ) -> DataFrame:
     """Who entered or left the call list between two dates, and whose signal or rank moved."""
-    sources = Market.from_parquet(spark, folder)
-
-    def call_list(day: date) -> DataFrame:
-        market = sources.as_of(day)
-        return market.listed.join(market.scores, "publisher_id")
-
-    lists = concurrently(spark, partial(call_list, old), partial(call_list, new))
+    market = Market.from_parquet(spark, folder)
+    lists = concurrently(spark, lambda: market.as_of(old).scores, lambda: market.as_of(new).scores)
     return sales.call_list_changes(*lists)
 
 

@@ -14,6 +14,7 @@ from callsheet.operators.rollup import VENDOR_WEIGHT
 from callsheet.operators.scoring import blended_percentile, rank_by_score
 from callsheet.operators.signals import SIGNAL
 from callsheet.params import Params
+from callsheet.sources.scratch import materialize
 
 # The volume weight of each way to rank; the first is the one in use.
 RANKING_RULES = {
@@ -113,7 +114,7 @@ def metric_correlation(totals: DataFrame) -> DataFrame:
     unpivot = ", ".join(
         f"'{a}', '{b}', CAST({a} AS DECIMAL(38, 2)), CAST({b} AS DECIMAL(38, 2))" for a, b in pairs
     )
-    observed = totals.selectExpr(
+    observed = materialize(totals).selectExpr(
         "publisher_id", f"stack({len(pairs)}, {unpivot}) AS (metric_a, metric_b, a, b)"
     ).where("a IS NOT NULL AND b IS NOT NULL")
     placed = standings(observed, "publisher_id", ["a", "b"], within=pair)

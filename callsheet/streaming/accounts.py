@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.operators.account_changes import last_changes, upserted_accounts
-from callsheet.operators.matching import MATCH_KEY, account_keys, account_links
+from callsheet.operators.matching import MATCH_KEY, account_keys, account_links, publisher_keys
 from callsheet.operators.skew import salted_join
 from callsheet.plans.market import Market
 from callsheet.sources.scratch import store
@@ -29,7 +29,7 @@ class AccountLinks(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/links", ["crm_id"])
         self._keys = StoredTable(spark, f"{folder}/publisher_keys")
         if not self.table.exists():
-            keys = self._keys.replace(build.publisher_keys)
+            keys = self._keys.replace(publisher_keys(build.apps))
             self.table.replace(account_links(build.accounts, keys))
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -9,12 +9,21 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet import Market, Params
+from callsheet.operators.skew import ROWS_PER_PIECE_SETTING
 from callsheet.operators.staging import STAGE_EXTRACT
 from callsheet.params import DEFAULTS
 from callsheet.sources.schemas import TABLE_SCHEMAS
 
 HOME = DEFAULTS.home_vendor
 
+# Settings that make a few rows take the paths of a large table: salted keys, many slices, and no
+# broadcasts that Spark would choose for small tables only.
+AS_AT_SCALE = {
+    ROWS_PER_PIECE_SETTING: 3,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _ARROW_TYPES = {
     "STRING": pa.string(),
     "BIGINT": pa.int64(),

@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from callsheet.operators.skew import ROWS_PER_PIECE_SETTING
 from callsheet.session import session_builder
 from tests.awkward_tables import awkward_tables
-from tests.builders import write_tables
+from tests.builders import AS_AT_SCALE, write_tables
+
+# On a few rows, the JVM's optimising compiler costs far more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
 
 
 @pytest.fixture(scope="session")
@@ -19,9 +21,10 @@ def spark() -> Iterator[SparkSession]:
         session_builder("tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        # On a few rows, the JVM's optimising compiler costs far more time than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.ui.retainedExecutions", "1")
+        .config("spark.sql.maxPlanStringLength", "1000")
         # No result may depend on the time zone, least of all around a change of clocks.
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.ui.enabled", "false")
@@ -49,10 +52,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_at_scale(configure: Callable[[str, object], None]) -> None:
-    """Makes a few rows take the paths of a large table: salted keys, many slices, no broadcast."""
-    configure(ROWS_PER_PIECE_SETTING, 3)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for setting in AS_AT_SCALE.items():
+        configure(*setting)
 
 
 @pytest.fixture(scope="session")

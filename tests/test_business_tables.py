@@ -5,9 +5,10 @@ from fractions import Fraction
 import pytest
 
 from callsheet import Params
+from callsheet.functions.expressions import rounded_ratio
 from callsheet.operators.performance import platform_pivot
 from callsheet.operators.rollup import main_vendor
-from callsheet.operators.scoring import blended_percentile, publisher_scores
+from callsheet.operators.scoring import SCORE_COLUMNS, blended_percentile, publisher_scores
 from callsheet.reports.revenue import arr_under_app_filter, publisher_profile
 from tests.builders import HOME, account, app, frame, market_of, rows_of
 
@@ -113,7 +114,7 @@ def test_arr_is_safe_to_sum_in_one_column_and_to_filter_in_the_other(spark):
 def test_ties_share_a_percentile_and_unknowns_count_as_largest(spark):
     sizes = [("a", 10, 10, 10), ("b", 10, 10, 10), ("c", 30, 30, 30), ("d", None, 5, None)]
     scores = publisher_scores(frame(spark, SIZES, sizes), Fraction(1, 2))
-    assert rows_of(scores) == [
+    assert rows_of(scores, "publisher_id", *SCORE_COLUMNS) == [
         ("a", 3, 0.0833, 0.1667, 0.0, 2, 2, 2),
         ("b", 4, 0.0833, 0.1667, 0.0, 2, 2, 2),
         ("c", 1, 0.75, 0.8333, 0.6667, 1, 1, 1),
@@ -123,7 +124,7 @@ def test_ties_share_a_percentile_and_unknowns_count_as_largest(spark):
 
 def test_a_lone_publisher_scores_zero(spark):
     scores = publisher_scores(frame(spark, SIZES, [("a", 1, 1, 1)]), Fraction(1, 2))
-    assert rows_of(scores) == [("a", 1, 0.0, 0.0, 0.0, 1, 1, 1)]
+    assert rows_of(scores, "publisher_id", *SCORE_COLUMNS) == [("a", 1, 0.0, 0.0, 0.0, 1, 1, 1)]
 
 
 def test_exact_halves_are_rounded_up_at_any_size(spark):
@@ -136,6 +137,22 @@ def test_exact_halves_are_rounded_up_at_any_size(spark):
     assert rows_of(places.selectExpr(f"{score} AS score")) == [(0.0713,), (0.0713,)]
 
 
+def test_ratios_round_halves_away_from_zero_whatever_their_size_and_sign(spark):
+    pairs = [
+        (top * size, bottom * size)
+        for top in (-7, -1, 0, 1, 3, 7)
+        for bottom in (-8, 0, 3, 8)
+        for size in (1, 10**15, 10**18)
+    ]
+
+    def percent(top, bottom):
+        exact = Fraction(100 * top, bottom)
+        return int(exact + Fraction(1 if exact > 0 else -1, 2))
+
+    ratios = frame(spark, "a BIGINT, b BIGINT", pairs).selectExpr("*", rounded_ratio("a", "b", 100))
+    assert ratios.collect() == [(a, b, percent(a, b) if b else None) for a, b in pairs]
+
+
 @pytest.mark.parametrize(
     "settings", [{"volume_weight": 1.5}, {"renewal_window_days": -1}, {"home_vendor": ""}]
 )

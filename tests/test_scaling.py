@@ -18,14 +18,14 @@ SCHEMA = "id BIGINT, team STRING, x BIGINT, y BIGINT"
 
 
 def skewed_rows(size, seed=0):
-    """Rows with one dominant team, and runs of ties and of nulls that span several slices."""
+    """Rows with one dominant team, long runs of ties and nulls, and values too close for a double."""
     rng = random.Random(seed)
     return [
         (
             number,
             rng.choice(["big"] * 6 + [None, "small"]),
             rng.choice([None, None, 0, 0, 0, rng.randrange(-20, 20)]),
-            rng.randrange(size),
+            2**62 + rng.randrange(size),
         )
         for number in range(size)
     ]

@@ -1,6 +1,7 @@
 """Every query with an exact result returns what its plain SQL statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +12,7 @@ from callsheet.sources import queries as sources
 from callsheet.sql_definitions import has_sql_definition, sql_definition
 from callsheet.streaming import queries as streaming
 from callsheet.sync import queries as sync
+from tests.builders import AS_AT_SCALE
 from tests.comparison import assert_matches_sql
 
 QUERIES = {
@@ -21,11 +23,25 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), sql_definition(name), sample)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward):
+    """Starts all selected comparisons, a few at a time, since one alone leaves most cores idle."""
+    split_as_at_scale = spark.newSession()
+    for setting in AS_AT_SCALE.items():
+        split_as_at_scale.conf.set(*setting)
+    setups = {"sample": (spark, sample), "awkward": (split_as_at_scale, awkward)}
+
+    def compare(name, tables):
+        session, folder = setups[tables]
+        assert_matches_sql(QUERIES[name](session, folder), sql_definition(name), folder)
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    selected = [item for item in request.session.items if item.module is request.module]
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables_split_as_at_scale(spark, awkward, as_at_scale, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), sql_definition(name), awkward)
+def test_the_query_agrees_with_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
