@@ -110,7 +110,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = parser.parse_args(arguments)
     try:
         params = Params(
-            args.as_of, args.renewal_window, args.recent_switch, args.volume_weight, args.home_vendor
+            as_of_date=args.as_of,
+            renewal_window_days=args.renewal_window,
+            recent_switch_days=args.recent_switch,
+            volume_weight=args.volume_weight,
+            home_vendor=args.home_vendor,
         )
     except ValueError as error:
         parser.error(str(error))
@@ -151,7 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first", type=date.fromisoformat, help="the first date to store")
     backfill.add_argument("--redo", action="store_true", help="also replace dates that are stored")
     add(profile, "warehouse", "name")
-    add(freshness, "inputs").add_argument("--at", type=datetime.fromisoformat, help="UTC time (now)")
+    add(freshness, "inputs").add_argument(
+        "--at", type=datetime.fromisoformat, help="the UTC time to check at (now)"
+    )
     return parser
 
 

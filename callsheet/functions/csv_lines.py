@@ -19,8 +19,9 @@ def lines(text: str) -> str:
 def fields(line: str) -> str:
     """The unquoted fields of one line, or null if its quoting is broken."""
     raw_fields = f"regexp_extract_all({line} || ',', {literal(f'({_FIELD}),')}, 1)"
-    unquote = """IF(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
+    inside_quotes = """replace(substr(raw, 2, length(raw) - 2), '""', '"')"""
+    unquoted = f"""transform({raw_fields}, raw -> IF(startswith(raw, '"'), {inside_quotes}, raw))"""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE {literal(_WELL_QUOTED_LINE)} THEN transform({raw_fields}, raw -> {unquote})
+        WHEN {line} RLIKE {literal(_WELL_QUOTED_LINE)} THEN {unquoted}
     END"""

@@ -20,7 +20,8 @@ _HOST = r"\A(?:[a-z]+://)?+(?:www\.)?+([^/?#.]*+\.[^/?#]*)"
 def clean_text(text: str) -> str:
     """The text without surrounding spaces of any width; null if nothing is left."""
     # Trimming a set of characters is slow, and nearly every value is ASCII and needs none of it.
-    is_clean = f"{text} >= '!' AND NOT endswith({text}, ' ') AND length({text}) = octet_length({text})"
+    is_ascii = f"length({text}) = octet_length({text})"
+    is_clean = f"{text} >= '!' AND NOT endswith({text}, ' ') AND {is_ascii}"
     return f"IF({is_clean}, {text}, nullif(btrim({text}, {literal(SPACE_SEPARATORS)}), ''))"
 
 

@@ -43,7 +43,7 @@ FEATURES = Features(
 
 
 def predict_matches(market: Market, reviews: DataFrame, cutoff: datetime) -> Predictions:
-    """Learn from the verdicts given before the cut-off, and score the pairs reviewed from then on."""
+    """Learn from the verdicts given before the cut-off, and score the pairs reviewed since."""
     pair = ["crm_id", "publisher_id"]
     described = materialize(
         salted_join(reviews, _describe(reviews.select(*pair), market), pair, spread_by="review_id")
@@ -74,10 +74,13 @@ def _describe(pairs: DataFrame, market: Market) -> DataFrame:
         .agg(*named(usual=f"max(struct({completeness}, count, {', '.join(spelling)}))"))
         .select("publisher_id", *(f"usual.{column}" for column in spelling))
     )
-    accounts = market.accounts.select("crm_id", "account_name", "account_name_key", "company_domain")
+    accounts = market.accounts.select(
+        "crm_id", "account_name", "account_name_key", "company_domain"
+    )
+    sides = (("crm_id", "publisher_id", accounts), ("publisher_id", "crm_id", usual))
 
     described = pairs.distinct()
-    for side, key, other in ((accounts, "crm_id", "publisher_id"), (usual, "publisher_id", "crm_id")):
+    for key, other, side in sides:
         hot = find_hot_keys(pairs, key)
         described = salted_join(described, side, [key], spread_by=other, hot=hot)
     for kind, column in (("name", "account_name_key"), ("domain", "company_domain")):

@@ -35,7 +35,7 @@ class Features:
             **{f"_number{at}": f"double({number})" for at, number in enumerate(self.numeric)},
             **{f"_label{at}": f"coalesce(string({label}), '')" for at, label in enumerate(labels)},
         }
-        hasher = FeatureHasher(numFeatures=HASHED_SLOTS, inputCols=list(inputs), outputCol="features")
+        hasher = FeatureHasher(numFeatures=HASHED_SLOTS, inputCols=[*inputs], outputCol="features")
         return hasher.transform(rows.select("*", *named(**inputs))).drop(*inputs)
 
 
@@ -60,11 +60,12 @@ def log_size(measure: str) -> str:
 def classify(
     training: DataFrame, unseen: DataFrame, features: Features, label: str, out: str
 ) -> DataFrame:
-    """Add the probability that the boolean `label` is true; one half if there is nothing to learn from."""
+    """Add the probability that the boolean `label` is true; one half without any training rows."""
     examples = _examples(training, features, label)
     if examples.isEmpty():
         return unseen.selectExpr("*", f"0.5D AS {out}")
-    scored = LogisticRegression(family="binomial", **_SOLVER).fit(examples).transform(features.encode(unseen))
+    model = LogisticRegression(family="binomial", **_SOLVER).fit(examples)
+    scored = model.transform(features.encode(unseen))
     return scored.select(*unseen.columns, vector_to_array("probability")[1].alias(out))
 
 
@@ -95,4 +96,5 @@ def judge_classifier(scored: DataFrame, label: str, probability: str) -> Predict
 
 def _examples(training: DataFrame, features: Features, label: str) -> DataFrame:
     labelled = training.where(f"{label} IS NOT NULL")
-    return materialize(features.encode(labelled).selectExpr("features", f"double({label}) AS label"))
+    encoded = features.encode(labelled)
+    return materialize(encoded.selectExpr("features", f"double({label}) AS label"))

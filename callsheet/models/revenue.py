@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from callsheet.functions.expressions import named
+from callsheet.functions.expressions import first_match, named
 from callsheet.models.learning import Features, Predictions, log_size, regress
 from callsheet.operators.skew import HotKeys, salted_join
 from callsheet.sources.scratch import materialize
@@ -35,11 +35,15 @@ def estimate_revenue(apps: DataFrame, hot: HotKeys | None = None) -> Predictions
     Args:
         apps: Staged apps joined with their category and platform pivot.
     """
-    kind = f"CASE WHEN revenue IS NULL THEN 'missing' WHEN {IS_HELD_OUT} THEN 'test' ELSE 'train' END"
+    kind = first_match({"missing": "revenue IS NULL", "test": IS_HELD_OUT, "train": "true"})
     inputs = ("app_category", "downloads", "users", "ios_downloads", "android_downloads")
     rows = materialize(
         apps.where("revenue IS NULL OR revenue >= 0").select(
-            "app_id", "publisher_id", "revenue", *inputs, *named(row_kind=kind, actual="log1p(revenue)")
+            "app_id",
+            "publisher_id",
+            "revenue",
+            *inputs,
+            *named(row_kind=kind, actual="log1p(revenue)"),
         )
     )
     is_training = "row_kind = 'train'"
@@ -49,8 +53,9 @@ def estimate_revenue(apps: DataFrame, hot: HotKeys | None = None) -> Predictions
         .groupBy("publisher_id")
         .agg(*named(deviation=f"sum(actual - expected) / (count(*) + {PUBLISHER_PRIOR_APPS})"))
     )
+    unseen = fitted.where(f"NOT {is_training}")
     corrected = salted_join(
-        fitted.where(f"NOT {is_training}"), deviations, ["publisher_id"], "left", spread_by="app_id", hot=hot
+        unseen, deviations, ["publisher_id"], "left", spread_by="app_id", hot=hot
     )
     estimate = f"expm1(least(greatest(expected + coalesce(deviation, 0), 0), {_MAX_LOG_REVENUE}))"
     estimates = materialize(

@@ -12,7 +12,8 @@ from callsheet.sources.scratch import materialize
 
 FEATURES = Features(
     numeric=[
-        log_size(value) for value in ("downloads", "revenue", "days_on_vendor", "installs", "siblings")
+        log_size(value)
+        for value in ("downloads", "revenue", "days_on_vendor", "installs", "siblings")
     ],
     categorical=["current_mmp", "app_category"],
 )
@@ -51,6 +52,7 @@ def _app_years(spans: DataFrame, cutoff: date, training_years: int) -> DataFrame
     by_then = f"FILTER (WHERE span_start <= {start})"
     during = f"FILTER (WHERE span_start > {start} AND span_start <= {end})"
     current = f"max(mmp) FILTER (WHERE span_start <= {start} AND {start} < span_end)"
+    saw_another_vendor = f"min(mmp) {during} < {current} OR max(mmp) {during} > {current}"
     return (
         spans.selectExpr("*", f"explode(sequence(0, {training_years})) AS years_back")
         .groupBy("app_id", "years_back")
@@ -59,7 +61,7 @@ def _app_years(spans: DataFrame, cutoff: date, training_years: int) -> DataFrame
                 current_mmp=current,
                 days_on_vendor=f"min(datediff({start}, span_start)) {by_then}",
                 installs=f"count(*) {by_then}",
-                switched=f"(min(mmp) {during} < {current} OR max(mmp) {during} > {current}) IS TRUE",
+                switched=f"({saw_another_vendor}) IS TRUE",
             )
         )
         .where("current_mmp IS NOT NULL")

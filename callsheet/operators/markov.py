@@ -23,7 +23,8 @@ def project(flows: DataFrame, steps: int) -> DataFrame:
     rate = f"coalesce(try_divide(observed, {seen}), double(source = target))"
     rates = store(flows.selectExpr("source", "target", "present", f"{rate} AS rate"))
 
-    levels = rates.where("source = target").selectExpr("source", "array(double(present)) AS amounts")
+    states = rates.where("source = target")
+    levels = states.selectExpr("source", "array(double(present)) AS amounts")
     own_past = "max(IF(source = target, amounts, NULL))"
     extended = named(amounts=f"array_append({own_past}, sum(element_at(amounts, -1) * rate))")
     for step in range(1, steps + 1):

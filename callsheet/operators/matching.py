@@ -54,13 +54,16 @@ def with_match_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
     domains = keys.where("key_kind = 'domain'").selectExpr(
         "match_key AS company_domain", "true AS domain_is_known"
     )
-    holding_names = keys.where(f"key_kind = 'name' AND {is_holding_company('match_key')}").selectExpr(
+    names = keys.where("key_kind = 'name'")
+    holding_names = names.where(is_holding_company("match_key")).selectExpr(
         "match_key AS account_name_key", "true AS name_is_known"
     )
     probed = accounts
     for column, known in (("company_domain", domains), ("account_name_key", holding_names)):
         hot = find_hot_keys(accounts, column)
-        probed = salted_join(probed, known.distinct(), [column], "left", spread_by="crm_id", hot=hot)
+        probed = salted_join(
+            probed, known.distinct(), [column], "left", spread_by="crm_id", hot=hot
+        )
 
     tier = first_match(
         {
@@ -94,7 +97,9 @@ def account_links(accounts: DataFrame, keys: DataFrame) -> DataFrame:
         "IF(match_method = 'possible', NULL, match_key) AS match_key",
     )
     return salted_join(store(keyed), keys, MATCH_KEY, "left", spread_by="crm_id").selectExpr(
-        "crm_id", "publisher_id", "IF(publisher_id IS NULL, 'unmatched', match_method) AS match_method"
+        "crm_id",
+        "publisher_id",
+        "IF(publisher_id IS NULL, 'unmatched', match_method) AS match_method",
     )
 
 

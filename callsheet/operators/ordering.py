@@ -28,7 +28,8 @@ def number_rows(
 
     End `order` with a unique column: rows that tie throughout cannot be split between tasks.
     """
-    sliced = range_slices(rows.selectExpr("*", f"{_group_key(within)} AS _group"), [*within, *order])
+    grouped = rows.selectExpr("*", f"{_group_key(within)} AS _group")
+    sliced = range_slices(grouped, [*within, *order])
     earlier_rows = "sum(size) OVER (PARTITION BY _group ORDER BY _slice) - size"
     shifts = (
         sliced.groupBy("_group", "_slice")

@@ -36,7 +36,9 @@ ROLLUP_COLUMNS = (
 
 # The greatest footprint in this order is the main vendor. Downloads lead because they are what a
 # vendor measures and bills on; counting apps would let small ones outvote the flagship.
-VENDOR_WEIGHT = "IF(mmp IS NULL, NULL, struct(coalesce(downloads, 0), app_count, latest_install, mmp))"
+VENDOR_WEIGHT = """IF(
+    mmp IS NULL, NULL, struct(coalesce(downloads, 0), app_count, latest_install, mmp)
+)"""
 
 _TOP_EARNER = "min(struct(revenue IS NULL, -revenue, app_id))"
 

@@ -85,7 +85,8 @@ def contract_periods(spark: SparkSession, folder: str, params: Params = DEFAULTS
 
 def current_contracts(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """Every running contract with the number of apps it covers and its next renewal."""
-    return contracts.with_renewal(Market.from_parquet(spark, folder, params).current_contracts, params)
+    market = Market.from_parquet(spark, folder, params)
+    return contracts.with_renewal(market.current_contracts, params)
 
 
 def app_renewals(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
@@ -156,7 +157,8 @@ def publisher_rollup(spark: SparkSession, folder: str, params: Params = DEFAULTS
 def allocate_arr(spark: SparkSession, folder: str) -> DataFrame:
     """Each publisher's ARR on its top app, safe to sum, and on all its apps, safe to filter."""
     market = Market.from_parquet(spark, folder)
-    publishers = rollup.primary_apps(market.apps, market.app_totals).join(market.crm, "publisher_id")
+    top_apps = rollup.primary_apps(market.apps, market.app_totals)
+    publishers = top_apps.join(market.crm, "publisher_id")
     return marts.allocate_arr(market.apps, publishers).select(
         "app_id",
         "publisher_id",

@@ -40,7 +40,8 @@ class CallListHistory:
 
     def read(self, first: date, last: date) -> DataFrame:
         """The stored snapshots of a range of dates, both ends included."""
-        folders = [folder for day in _days(first, last) for folder in self._partition(day).folders()]
+        partitions = map(self._partition, _days(first, last))
+        folders = [folder for partition in partitions for folder in partition.folders()]
         if not folders:
             raise FileNotFoundError(f"no snapshot from {first} to {last} in {self.folder}")
         return self.spark.read.parquet(*folders)
@@ -56,7 +57,8 @@ class CallListHistory:
             profiles = materialize(_undated_facts(market))
             for step in batched(days, DATES_PER_STEP):
                 # Stored in date order, so that each date's write reads only its own row groups.
-                lists = store(_call_lists(market, profiles, step).sortWithinPartitions("as_of_date"))
+                in_order = _call_lists(market, profiles, step).sortWithinPartitions("as_of_date")
+                lists = store(in_order)
                 concurrently(self.spark, *(partial(self._store, lists, day) for day in step))
         return days
 

@@ -32,7 +32,7 @@ EXPORT_ORDER = {"golden_apps": ("publisher_id", "app_id"), "publisher_opportunit
 
 
 class Warehouse:
-    """The tables under one folder, as `tables/<name>`, and their CSV copies, as `exports/<name>`."""
+    """The tables in one folder, as `tables/<name>`, and their CSV copies, as `exports/<name>`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

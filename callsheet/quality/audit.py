@@ -24,7 +24,8 @@ def source_key_audit(staged: Callable[[str], DataFrame]) -> DataFrame:
     totals = {"is_known": "count(is_known) > 0"}
     findings = []
     for source, grain in SOURCE_GRAIN.items():
-        sightings.append(staged(source).groupBy("app_id", *grain).agg(*named(**{source: "count(*)"})))
+        per_key = staged(source).groupBy("app_id", *grain).count()
+        sightings.append(per_key.withColumnRenamed("count", source))
         rows, keys = f"{source}_rows", f"{source}_keys"
         totals |= {rows: f"coalesce(sum({source}), 0)", keys: f"count({source})"}
         row_counts = {
@@ -39,4 +40,5 @@ def source_key_audit(staged: Callable[[str], DataFrame]) -> DataFrame:
         "app_id",
         f"stack({len(findings)}, {', '.join(findings)}) AS (source_name, finding, row_count)",
     )
-    return listed.where("row_count IS NOT NULL").select("source_name", "finding", "app_id", "row_count")
+    found = listed.where("row_count IS NOT NULL")
+    return found.select("source_name", "finding", "app_id", "row_count")

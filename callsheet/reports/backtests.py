@@ -50,15 +50,16 @@ def threshold_sensitivity(
     recent_switches: Sequence[int] = RECENT_SWITCHES,
 ) -> DataFrame:
     """The size and make-up of today's call list under every pair of thresholds."""
-    today = market.apps.selectExpr("publisher_id", f"{literal(market.params.as_of_date)} AS as_of_date")
+    today = market.apps.select("publisher_id", *named(as_of_date=literal(market.params.as_of_date)))
     signals = signals_on_dates(
         today, market.spans, market.apps, market.params, renewal_windows, recent_switches
     )
     counts = {signal: f"count_if(signal = {literal(signal)})" for signal in SIGNAL_RULES}
     unpivot = ", ".join(f"{literal(signal)}, {signal}" for signal in SIGNAL_RULES)
+    per_signal = f"stack({len(counts)}, {unpivot}) AS (signal, publishers)"
     return _per_setting(
         signals, renewal_windows, recent_switches, list_size="count(signal)", **counts
-    ).selectExpr(*_THRESHOLDS, f"stack({len(counts)}, {unpivot}) AS (signal, publishers)", "list_size")
+    ).selectExpr(*_THRESHOLDS, per_signal, "list_size")
 
 
 def threshold_backtest(
@@ -67,11 +68,12 @@ def threshold_backtest(
     renewal_windows: Sequence[int] = RENEWAL_WINDOWS,
     recent_switches: Sequence[int] = RECENT_SWITCHES,
 ) -> DataFrame:
-    """Under every pair of thresholds: how often listed deals were won, and the share of wins listed."""
+    """For each pair of thresholds: how often listed deals were won, and how many wins it lists."""
+    decided = deals.where("won IS NOT NULL")
     listed_deals = "coalesce(sum(IF(signal IS NULL, 0, won + lost)), 0)"
     listed_won = "coalesce(sum(IF(signal IS NULL, 0, won)), 0)"
     return _per_setting(
-        _deals_with_signals(market, deals.where("won IS NOT NULL"), renewal_windows, recent_switches),
+        _deals_with_signals(market, decided, renewal_windows, recent_switches),
         renewal_windows,
         recent_switches,
         listed_deals=listed_deals,
@@ -87,7 +89,7 @@ def tune_ranking_weight(
     """How well the score tells won deals from lost ones (`auc`) at each volume weight.
 
     Scores have four decimals, so deals are counted into at most 10,001 bins per weight and the
-    won-lost pairs are counted from those, never formed. Ties go to the weight nearest an even split.
+    won-lost pairs are counted from those, never formed. Ties go to the weight nearest one half.
     """
     outcomes = deals.where("won IS NOT NULL").groupBy("publisher_id").agg(*named(**_OUTCOMES))
     judged = materialize(totals.dropna(subset=MEASURES).join(outcomes, "publisher_id"))
@@ -98,7 +100,8 @@ def tune_ranking_weight(
         .agg(*named(won="sum(won)", lost="sum(lost)"))
     )
     # A win earns two points for each loss scored lower, and one for each scored the same.
-    points = "CAST(won AS DECIMAL(18, 0)) * (2 * sum(lost) OVER (PARTITION BY weight_pct ORDER BY score) - lost)"
+    lost_so_far = "sum(lost) OVER (PARTITION BY weight_pct ORDER BY score)"
+    points = f"CAST(won AS DECIMAL(18, 0)) * (2 * {lost_so_far} - lost)"
     every_weight = constant_rows(
         totals.sparkSession, ["weight_pct", *_OUTCOMES], [[pct, 0, 0] for pct in percentages]
     )
@@ -141,5 +144,6 @@ def _per_setting(
     rows: DataFrame, renewal_windows: Sequence[int], recent_switches: Sequence[int], **figures: str
 ) -> DataFrame:
     """Aggregate per pair of thresholds, also those under which there are no rows."""
-    settings = constant_rows(rows.sparkSession, _THRESHOLDS, product(renewal_windows, recent_switches))
+    pairs = product(renewal_windows, recent_switches)
+    settings = constant_rows(rows.sparkSession, _THRESHOLDS, pairs)
     return union_all([rows, settings]).groupBy(*_THRESHOLDS).agg(*named(**figures))

@@ -6,6 +6,7 @@ from callsheet.functions.expressions import literal, named
 from callsheet.operators.graph import connected_components
 from callsheet.operators.matching import account_keys, is_holding_company
 from callsheet.operators.skew import salted_join
+from callsheet.operators.typos import one_edit_candidates
 from callsheet.sources.scratch import store
 
 # The ending of websites that were typed in only to fill the field.
@@ -48,55 +49,28 @@ def cleanup_list(accounts: DataFrame, matches: DataFrame, crm: DataFrame) -> Dat
 
 
 def near_miss_domains(accounts: DataFrame, keys: DataFrame, matches: DataFrame) -> DataFrame:
-    """Publishers whose domain is one typo away from the website of an unmatched account.
-
-    Two domains differ by one character exactly when they agree on all that stands before and after
-    one position. Joining on those two parts meets only true near misses, unlike blocking on a
-    prefix or suffix, which a popular host would turn into all pairs.
-    """
+    """Publishers whose domain is one typo away from the website of an unmatched account."""
     strays = store(
         accounts.where("company_domain IS NOT NULL")
         .join(matches.select("crm_id").distinct(), "crm_id", "left_anti")
-        .selectExpr("crm_id", "company_domain", "xxhash64(company_domain) AS stray_id")
+        .selectExpr("crm_id", "company_domain", "xxhash64(company_domain) AS typed_hash")
     )
     known = keys.where("key_kind = 'domain' AND match_key IS NOT NULL").selectExpr(
-        "publisher_id", "match_key AS publisher_domain", "xxhash64(match_key) AS known_id"
-    )
-
-    def around(domain: str, skipped: int, glue: str) -> str:
-        """A hash of the domain with `skipped` characters after position `at` swapped for `glue`."""
-        return f"xxhash64(left({domain}, at) || '{glue}' || substr({domain}, at + {1 + skipped}))"
-
-    def patterns(rows: DataFrame, domain_id: str, domain: str, *forms: str) -> DataFrame:
-        positions = rows.select(domain_id, domain).distinct().selectExpr(
-            "*", f"explode(sequence(0, length({domain}))) AS at"
-        )
-        return positions.selectExpr(domain_id, f"explode(array({', '.join(forms)})) AS pattern")
-
-    # A domain key never holds "?", which can therefore stand for any one character.
-    mistyped, missing = around("company_domain", 1, "?"), around("company_domain", 0, "?")
-    surplus = around("company_domain", 1, "")
-    correct = f"""IF(
-        at < length(publisher_domain), {around("publisher_domain", 1, "?")}, known_id
-    )"""
-    neighbours = store(
-        patterns(strays, "stray_id", "company_domain", mistyped, missing, surplus)
-        .join(patterns(known, "known_id", "publisher_domain", correct).hint("merge"), "pattern")
-        .select("stray_id", "known_id")
-        .distinct()
+        "publisher_id", "match_key AS publisher_domain", "xxhash64(match_key) AS known_hash"
     )
-    linked = matches.where("is_confirmed").selectExpr("publisher_id", "true AS is_linked").distinct()
-    candidates = salted_join(known, neighbours, ["known_id"], spread_by="publisher_id")
-    candidates = salted_join(candidates, linked, ["publisher_id"], "left", spread_by="stray_id")
+    close = store(one_edit_candidates(strays, "company_domain", known, "publisher_domain"))
+    linked = matches.groupBy("publisher_id").agg(*named(is_linked="bool_or(is_confirmed)"))
+    candidates = salted_join(known, close, ["known_hash"], spread_by="publisher_id")
+    candidates = salted_join(candidates, linked, ["publisher_id"], "left", spread_by="typed_hash")
     return (
-        salted_join(strays, candidates, ["stray_id"], spread_by="crm_id")
+        salted_join(strays, candidates, ["typed_hash"], spread_by="crm_id")
         .where("levenshtein(company_domain, publisher_domain, 1) = 1")
         .selectExpr(
             "crm_id",
             "publisher_id",
             "publisher_domain",
             "company_domain",
-            "is_linked IS NOT NULL AS publisher_is_linked",
+            "is_linked IS TRUE AS publisher_is_linked",
         )
     )
 

@@ -49,7 +49,7 @@ def call_list_changes(
 def signal_motion_summary(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """The call list's size, ARR and unowned rows by signal and sales motion."""
     listed = Market.from_parquet(spark, folder, params).publishers.where("signal IS NOT NULL")
-    return sales.signal_motion_summary(listed.withColumnRenamed("active_arr", "publisher_active_arr"))
+    return sales.signal_motion_summary(listed.selectExpr("*", "active_arr AS publisher_active_arr"))
 
 
 def prospecting_list(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
@@ -169,8 +169,9 @@ def approx_publisher_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_vendor_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many apps and publishers the feed shows on each vendor, by day, week and overall."""
-    return estimates.approx_vendor_reach(stage_reports(read_table(spark, folder, "sdk_install_feed")))
+    """About how many apps and publishers the feed shows per vendor, by day, week and overall."""
+    reports = stage_reports(read_table(spark, folder, "sdk_install_feed"))
+    return estimates.approx_vendor_reach(reports)
 
 
 def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:

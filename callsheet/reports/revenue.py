@@ -16,7 +16,8 @@ def publisher_profile(golden: DataFrame, name: str | None = None) -> DataFrame:
     """What is known about the publisher with this name, or about all of them."""
     if name is not None:
         golden = golden.where(golden.publisher_name == name)
-    return golden.groupBy("publisher_name", "publisher_main_mmp", "account_type", "account_owner").agg(
+    identity = ("publisher_name", "publisher_main_mmp", "account_type", "account_owner")
+    return golden.groupBy(*identity).agg(
         *named(
             categories="nullif(array_join(sort_array(collect_set(app_category)), ', '), '')",
             apps="count(*)",

@@ -63,7 +63,7 @@ def main_vendor_rule_comparison(footprints: DataFrame) -> DataFrame:
         "by_revenue": "coalesce(revenue, 0)",
         "by_latest": "latest_install",
     }
-    choices = {name: f"max_by(mmp, struct({key}, {VENDOR_WEIGHT}))" for name, key in criteria.items()}
+    choices = {rule: f"max_by(mmp, struct({by}, {VENDOR_WEIGHT}))" for rule, by in criteria.items()}
     every_choice = ", ".join(choices)
     return (
         footprints.where("mmp IS NOT NULL")
@@ -71,7 +71,9 @@ def main_vendor_rule_comparison(footprints: DataFrame) -> DataFrame:
         .agg(*named(vendors="count(*)", **choices))
         .where("vendors > 1")
         .selectExpr(
-            "publisher_id", *choices, f"least({every_choice}) = greatest({every_choice}) AS rules_agree"
+            "publisher_id",
+            *choices,
+            f"least({every_choice}) = greatest({every_choice}) AS rules_agree",
         )
     )
 

@@ -16,10 +16,11 @@ _DAYS_PER_CONTRACT_YEAR = 365
 
 def vendor_switch_flows(spans: DataFrame, totals: DataFrame) -> DataFrame:
     """The apps and downloads that moved from each vendor to each other one, month by month."""
+    flow = named(switch_month="trunc(span_start, 'month')", from_mmp="replaced_mmp", to_mmp="mmp")
     return (
         spans.where("replaced_mmp <> mmp")
         .join(totals, "app_id", "left")
-        .groupBy(*named(switch_month="trunc(span_start, 'month')", from_mmp="replaced_mmp", to_mmp="mmp"))
+        .groupBy(*flow)
         .agg(
             *named(
                 moves="count(*)",
@@ -89,9 +90,10 @@ def contract_retention(periods: DataFrame, as_of: date, years: int = 5) -> DataF
     by_length = periods.groupBy("mmp", *named(length=length)).agg(
         *named(total="count(*)", endings=f"count_if(contract_end_date <> {OPEN_END})")
     )
+    at_risk = "sum(total) OVER (PARTITION BY mmp ORDER BY length DESC)"
     reached = f"length <= {_DAYS_PER_CONTRACT_YEAR} * contract_year"
     return (
-        by_length.selectExpr("*", "sum(total) OVER (PARTITION BY mmp ORDER BY length DESC) AS at_risk")
+        by_length.selectExpr("*", f"{at_risk} AS at_risk")
         .selectExpr("*", f"explode(sequence(1, {years})) AS contract_year")
         .groupBy("mmp", "contract_year")
         .agg(

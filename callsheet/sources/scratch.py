@@ -17,7 +17,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size Spark then knows.
 
     Spark can then broadcast the rows if, and only if, they are few, before it shuffles the other
@@ -26,7 +26,7 @@ def store(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

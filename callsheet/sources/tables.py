@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from callsheet.functions.expressions import named
 from callsheet.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
@@ -38,7 +39,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._schemas = {}
+        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -102,7 +103,7 @@ class StoredTable:
         reader = self.spark.read.schema(known) if known else self.spark.read
         return reader.parquet(*(write.folder for write in writes))
 
-    def _save(self, writer, folder: str) -> None:
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder)
 
     def _write(self, rows: DataFrame, version: int, is_full: bool) -> _Write:
@@ -120,15 +121,11 @@ class StoredTable:
         return _since_last_full(self._writes())
 
     def _writes(self) -> list[_Write]:
-        """The finished writes, oldest first, listed through Hadoop so any file system works."""
-        context = self.spark.sparkContext
-        markers = getattr(context._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/v*/_SUCCESS")
-        found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
-        matches = (_FINISHED.search(marker.getPath().toString()) for marker in found or ())
+        """The finished writes, oldest first."""
         return sorted(
-            _Write(int(match[2]), match[3] == "full", f"{self.path}/{match[1]}")
-            for match in matches
-            if match
+            _Write(int(version), kind == "full", f"{self.path}/{name}")
+            for marker in _matching_paths(self.spark, f"{self.path}/v*/_SUCCESS")
+            for name, version, kind in _FINISHED.findall(marker)
         )
 
 
@@ -200,9 +197,17 @@ class CsvExport(StoredTable):
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         return self.spark.read.options(**CSV_READ_OPTIONS).csv([write.folder for write in writes])
 
-    def _save(self, writer, folder: str) -> None:
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.options(**CSV_WRITE_OPTIONS).csv(folder)
 
 
 def _since_last_full(writes: list[_Write]) -> list[_Write]:
     return writes[max((at for at, write in enumerate(writes) if write.is_full), default=0) :]
+
+
+def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths matching a pattern, on any file system that Spark can read."""
+    context = spark.sparkContext
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or ()]

@@ -86,10 +86,11 @@ class FeedHealth(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Reduce each report to what its health depends on."""
+        delay = seconds_between("updated_at", "received_at")
         return stage_reports(stream).select(
             "report_id",
             "updated_at",
-            *named(is_usable=IS_COMPLETE_INSTALL, delay=seconds_between("updated_at", "received_at")),
+            *named(is_usable=IS_COMPLETE_INSTALL, delay=delay),
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -101,9 +102,11 @@ class FeedHealth(StreamJob):
             late=f"bigint(is_new AND delay > {LATE_AFTER_SECONDS})",
             max_delay_seconds="bigint(floor(delay))",
         )
-        self.table.merge(self._ledger.register(batch, version).select("deliveries", *counts), version)
+        reports = self._ledger.register(batch, version)
+        self.table.merge(reports.select("deliveries", *counts), version)
 
     @staticmethod
     def _per_hour(rows: DataFrame) -> DataFrame:
         sums = {count: f"sum({count})" for count in ("deliveries", "reports", "unusable", "late")}
-        return rows.groupBy("hour_start").agg(*named(**sums, max_delay_seconds="max(max_delay_seconds)"))
+        merged = named(**sums, max_delay_seconds="max(max_delay_seconds)")
+        return rows.groupBy("hour_start").agg(*merged)

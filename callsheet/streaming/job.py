@@ -53,6 +53,10 @@ class StreamJob(ABC):
         """Write one micro-batch of prepared rows to the job's tables."""
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Reading a batch is what saves its state, so that must happen once, even in a replay that
-        # finds all its writes done. Version 0 is left for the rows that a table starts from.
-        self.apply(store(batch) if self.is_stateful else batch, batch_id + 1)
+        if self.is_stateful:
+            # Reading a batch is what saves its state, so that must happen exactly once, even in a
+            # replay that finds all its writes done. The job's own session reads it back, because
+            # a stateful stream's session has adaptive execution switched off.
+            batch = store(batch, read_with=self.spark)
+        # Version 0 is left for the rows that a table starts from.
+        self.apply(batch, batch_id + 1)

@@ -3,13 +3,13 @@
 Those that send anything work on scratch copies of the folder's sync state and CRM table.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.functions.expressions import literal, named
 from callsheet.operators.frames import constant_rows, union_all
-from callsheet.params import FOLLOW_UP_DATE
+from callsheet.params import DEFAULTS, FOLLOW_UP_DATE
 from callsheet.plans.market import BusinessTables, Market
 from callsheet.plans.queries import scratch_warehouse
 from callsheet.plans.release import POLICIES, Publication, release_build
@@ -95,7 +95,8 @@ def sync_next_run(spark: SparkSession, folder: str) -> DataFrame:
     later = Market.from_parquet(spark, folder).as_of(FOLLOW_UP_DATE)
     run, later_tables = concurrently(spark, first_run, later.business_tables)
     changes = payload.sync_changes(payload.sync_payload(*later_tables), run.state.read())
-    rejected = run.batches.read().join(run.pending(), "batch_id").selectExpr("id AS crm_id", "attempt")
+    unsent = run.batches.read().join(run.pending(), "batch_id")
+    rejected = unsent.selectExpr("id AS crm_id", "attempt")
     return changes.join(rejected, "crm_id", "left").selectExpr(
         "crm_id",
         "change_kind",
@@ -107,9 +108,11 @@ def sync_next_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def gated_release(spark: SparkSession, folder: str) -> DataFrame:
+def gated_release(
+    spark: SparkSession, folder: str, run_date: date = DEFAULTS.as_of_date
+) -> DataFrame:
     """Build and check once, then show what each release policy publishes and sends."""
-    warehouse = scratch_warehouse(spark, Market.from_parquet(spark, folder))
+    warehouse = scratch_warehouse(spark, Market.from_parquet(spark, folder).as_of(run_date))
     verdict = check_warehouse(warehouse)
     counts = ("published_apps", "published_opportunities", "records_sent", "records_accepted")
 
