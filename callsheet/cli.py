@@ -1,7 +1,7 @@
 """Build, check, publish and sync the golden table and the call list.
 
 The exit status is 1 if a gate fails, a release is blocked, a batch is not accepted, or a source
-is stale, so that a scheduler can act on it.
+is stale, so that a scheduler can act on it. It is 2 if a table or a column is missing.
 """
 
 import argparse
@@ -21,7 +21,8 @@ from callsheet.quality.gate import run_gate
 from callsheet.quality.queries import source_freshness
 from callsheet.reports.revenue import publisher_profile
 from callsheet.session import session_builder
-from callsheet.sources.tables import KeyedTable
+from callsheet.sources.csv_files import MissingColumnError
+from callsheet.sources.tables import KeyedTable, StoredTable
 from callsheet.sync.destinations import TableDestination
 from callsheet.sync.run import run_sync, sync_state
 
@@ -44,6 +45,12 @@ def gate(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     return verdict.passed
 
 
+def seed(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
+    """Fill a CRM table, or a sync state, from an existing Parquet copy."""
+    StoredTable(spark, args.table).replace(spark.read.parquet(args.parquet))
+    return True
+
+
 def sync(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Push a build's changes into a CRM table; give the same run folder again to resume."""
     tables = Warehouse(spark, args.warehouse).business_tables()
@@ -98,6 +105,8 @@ _OPERANDS = {
     "releases": "folder for builds, the published tables and sync runs",
     "state": "folder of the sync state",
     "crm": "folder of the CRM's account table",
+    "parquet": "Parquet file or folder to copy",
+    "table": "folder of the stored table",
     "run": "folder for this run's batches and receipts",
     "history": "folder of the snapshot history",
     "name": "the publisher's name, exactly",
@@ -119,7 +128,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
-    return 0 if args.command(spark or session_builder().getOrCreate(), args, params) else 1
+    try:
+        return 0 if args.command(spark or session_builder().getOrCreate(), args, params) else 1
+    except (FileNotFoundError, MissingColumnError) as error:
+        logging.getLogger("callsheet").error("%s", error)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -147,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(build, "sources", "warehouse")
     add(gate, "warehouse", "offenders")
+    add(seed, "parquet", "table")
     add(sync, "warehouse", "state", "crm", "run")
     add(release, "sources", "releases", "state", "crm").add_argument(
         "--policy", choices=POLICIES, default="strict", help="lenient lets untidy sources through"

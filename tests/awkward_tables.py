@@ -1,7 +1,7 @@
 """Small input tables, made up at random from few values so that rare collisions are common.
 
 They keep only the promises of the real inputs: ids that must be unique are, and rows with the same
-message id are copies. Everything else may be null, padded, repeated, tied or deliberately corrupted.
+message id are copies. Everything else may be null, padded, repeated, tied or corrupted on purpose.
 """
 
 import random
@@ -18,7 +18,15 @@ INSTALL_DATES = [
     *("2026-09-10", "2026-09-14", "2026-09-15", "2026-10-02", "2026-10-03", "2062-01-01"),
 ]
 ACCOUNT_TYPES = ["Prospect", "Prospect", "Customer", "Customer", "Churned", "Partner", "customer"]
-AWKWARD_TEXT = ['say "hi", twice', "line\nbreak", "carriage\r\nreturn", "back\\slash\\", "#1", "\t", "😀"]
+AWKWARD_TEXT = [
+    'say "hi", twice',
+    "line\nbreak",
+    "carriage\r\nreturn",
+    "back\\slash\\",
+    "#1",
+    "\t",
+    "😀",
+]
 CSV_FIELDS = ["7", "7", "7", "", " 12 ", '"3"', "-4", "2026-02-28"]
 BROKEN_CSV_FIELDS = ["1e3", '"1,2"', "2026-02-30", "9" * 19, '"a""b"', 'a"b', '"open', "x,y", "1."]
 
@@ -40,7 +48,10 @@ class _Generator(random.Random):
         return {
             "app_identification": [self.app(app_id) for app_id in self.app_ids],
             "app_category": [
-                {"app_id": self.padded(app_id), "app_category": self.dirty("Puzzle", "puzzle", "A, B")}
+                {
+                    "app_id": self.padded(app_id),
+                    "app_category": self.dirty("Puzzle", "puzzle", "A, B"),
+                }
                 for app_id in [*self.app_ids[5:], "stranger"]
             ],
             "app_performance": self.with_copies([self.performance() for _ in range(2 * size)]),
@@ -54,18 +65,25 @@ class _Generator(random.Random):
                 {"id": crm_id, "notes": self.dirty(*AWKWARD_TEXT), "product_signal__c": "stale"}
                 for crm_id in self.crm_ids
             ],
-            "sdk_install_feed": self.with_copies([self.report(number) for number in range(3 * size)]),
-            "crm_account_changes": self.with_copies([self.change(number) for number in range(size)]),
+            "sdk_install_feed": self.with_copies(
+                [self.report(number) for number in range(3 * size)]
+            ),
+            "crm_account_changes": self.with_copies(
+                [self.change(number) for number in range(size)]
+            ),
             "source_files": [self.file(number) for number in range(self.publishers)],
             "crm_deals": [self.deal(number) for number in range(size)],
             "match_reviews": [self.review(number) for number in range(2 * size)],
         }
 
     def padded(self, text: str) -> str:
-        return self.choice(["{}"] * 8 + [" {} ", "\N{NO-BREAK SPACE}{}\N{IDEOGRAPHIC SPACE}"]).format(text)
+        forms = ["{}"] * 8 + [" {} ", "\N{NO-BREAK SPACE}{}\N{IDEOGRAPHIC SPACE}"]
+        return self.choice(forms).format(text)
 
     def dirty(self, *values: str) -> str | None:
-        return self.choice([None, "", " "]) if self.random() < 0.08 else self.padded(self.choice(values))
+        if self.random() < 0.08:
+            return self.choice([None, "", " "])
+        return self.padded(self.choice(values))
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows += self.choices(rows, k=len(rows) // 8)
@@ -83,7 +101,12 @@ class _Generator(random.Random):
 
     def website(self, company: int) -> str | None:
         company = self.randrange(self.publishers) if self.random() < 0.05 else company
-        forms = ["firm{}.test"] * 5 + ["HTTPS://www.Firm{}.test/?a=b", "fïrm{}.test", "f{}.example", "N/A"]
+        forms = ["firm{}.test"] * 5 + [
+            "HTTPS://www.Firm{}.test/?a=b",
+            "fïrm{}.test",
+            "f{}.example",
+            "N/A",
+        ]
         return self.dirty(*(form.format(company) for form in forms))
 
     def app_id(self) -> str | None:
@@ -167,7 +190,10 @@ class _Generator(random.Random):
         self.shuffle(header)
         values = CSV_FIELDS[:-1] if self.random() < 0.6 else CSV_FIELDS * 3 + BROKEN_CSV_FIELDS
         lines = [header[self.random() < 0.1 :]]
-        lines += [self.choices(values, k=len(header) * (self.random() > 0.1)) for _ in range(self.randrange(6))]
+        lines += [
+            self.choices(values, k=len(header) * (self.random() > 0.1))
+            for _ in range(self.randrange(6))
+        ]
         line_end = self.choice(["\n", "\r\n"])
         text = line_end.join(map(",".join, lines)) + self.choice(["", line_end])
         return {

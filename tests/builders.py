@@ -36,7 +36,9 @@ _ARROW_TYPES = {
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows given as dicts, or as tuples in column order; what is left out is null."""
-    layout = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in re.findall(r"(\w+) (\w+)", schema))
+    layout = pa.schema(
+        (name, _ARROW_TYPES[kind]) for name, kind in re.findall(r"(\w+) (\w+)", schema)
+    )
     records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
     return pa.Table.from_pylist(records, layout)
 
@@ -63,10 +65,14 @@ def write_tables(folder: Path, **tables: list) -> str:
 
 def market_of(spark: SparkSession, params: Params = DEFAULTS, **extracts: list) -> Market:
     """A market over raw rows; extracts not given are empty."""
-    return Market(lambda name: STAGE_EXTRACT[name](frame(spark, name, extracts.get(name, []))), params)
+    return Market(
+        lambda name: STAGE_EXTRACT[name](frame(spark, name, extracts.get(name, []))), params
+    )
 
 
-def app(app_id: str, publisher_id: str = "P", name: str | None = None, domain: str | None = None) -> dict:
+def app(
+    app_id: str, publisher_id: str = "P", name: str | None = None, domain: str | None = None
+) -> dict:
     return {
         "app_id": app_id,
         "publisher_id": publisher_id,

@@ -39,7 +39,9 @@ def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
 
 
 def _order(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [
+        (value is None, round(value, 6) if isinstance(value, float) else value) for value in row
+    ]
 
 
 def _agree(got: object, wanted: object) -> bool:

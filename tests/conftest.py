@@ -11,9 +11,6 @@ from callsheet.session import session_builder
 from tests.awkward_tables import awkward_tables
 from tests.builders import AS_AT_SCALE, write_tables
 
-# On a few rows, the JVM's optimising compiler costs far more time than it saves.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -22,7 +19,6 @@ def spark() -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.ui.retainedExecutions", "1")
         .config("spark.sql.maxPlanStringLength", "1000")
         # No result may depend on the time zone, least of all around a change of clocks.

@@ -37,7 +37,9 @@ def test_a_flagship_outweighs_several_small_apps(spark):
 
 
 def test_the_pivot_lists_every_row_and_leaves_a_missing_platform_null(spark):
-    rows = [("a", "iOS", "1"), ("a", "iOS", "2"), ("a", "ios", "4"), ("a", "Web", "8"), ("a", None, "16")]
+    rows = [
+        ("a", "iOS", "1"), ("a", "iOS", "2"), ("a", "ios", "4"), ("a", "Web", "8"), ("a", None, "16"),
+    ]
     staged = market_of(spark, app_performance=[*rows, ("b",), (None, "iOS", "1")]).staged
     columns = ("app_id", "platforms", "downloads", "ios_downloads", "android_downloads")
     assert rows_of(platform_pivot(staged("app_performance")), *columns) == [
@@ -74,11 +76,22 @@ def test_each_publisher_gets_its_most_urgent_signal(spark):
 
 
 def test_motion_comes_from_the_crm_and_the_mismatch_compares_it_with_installs(spark):
-    vendors = {"a": "Alpha", "b": HOME, "c.1": HOME, "c.2": HOME, "d": HOME, "e": None, "f": "Alpha"}
+    vendors = {
+        "a": "Alpha",
+        "b": HOME,
+        "c.1": HOME,
+        "c.2": HOME,
+        "d": HOME,
+        "e": None,
+        "f": "Alpha",
+    }
     types = {"a": "Customer", "b": "Prospect", "c": "Prospect", "d": "Churned", "e": "Customer"}
     market = market_with(
         spark,
-        [*((app_id, mmp, LONG_AGO) for app_id, mmp in vendors.items()), ("c.2", "Alpha", "2023-04-01")],
+        [
+            *((app_id, mmp, LONG_AGO) for app_id, mmp in vendors.items()),
+            ("c.2", "Alpha", "2023-04-01"),
+        ],
         crm_accounts=[
             *(account(name, name, type=kind) for name, kind in types.items()),
             account("f", "F Holdings", type="Customer"),

@@ -50,7 +50,9 @@ def test_the_home_vendor_may_have_any_name(spark):
 
 def test_every_copy_of_a_much_repeated_install_is_numbered(spark):
     installs = [("a", "Alpha", "2026-01-01")] * 25_001 + [("a", "Beta", "2025-01-01")]
-    spans = rows_of(with_every_copy(siblings(spark, installs).spans), "recency_rank", "mmp", "span_end")
+    spans = rows_of(
+        with_every_copy(siblings(spark, installs).spans), "recency_rank", "mmp", "span_end"
+    )
     assert spans == [
         (1, "Alpha", "9999-12-31"),
         *((rank, "Alpha", "2026-01-01") for rank in range(2, 25_002)),
@@ -59,8 +61,16 @@ def test_every_copy_of_a_much_repeated_install_is_numbered(spark):
 
 
 def test_only_a_day_without_any_app_ends_a_contract(spark):
-    touching = [("t1", "Alpha", "2023-01-01"), ("t1", "Beta", "2024-01-01"), ("t2", "Alpha", "2024-01-01")]
-    gap = [("g1", "Alpha", "2023-01-01"), ("g1", "Beta", "2024-01-01"), ("g2", "Alpha", "2024-01-02")]
+    touching = [
+        ("t1", "Alpha", "2023-01-01"),
+        ("t1", "Beta", "2024-01-01"),
+        ("t2", "Alpha", "2024-01-01"),
+    ]
+    gap = [
+        ("g1", "Alpha", "2023-01-01"),
+        ("g1", "Beta", "2024-01-01"),
+        ("g2", "Alpha", "2024-01-02"),
+    ]
     nested = [
         ("n1", "Alpha", "2021-01-01"),
         ("n1", "Beta", "2025-01-01"),
@@ -79,7 +89,11 @@ def test_only_a_day_without_any_app_ends_a_contract(spark):
 
 def test_an_app_renews_with_its_publishers_contract_even_if_the_founding_app_has_left(spark):
     just_renewed = [("j1", "Alpha", "2025-08-20"), ("j2", "Alpha", "2025-09-30")]
-    founder_left = [("f1", "Alpha", "2022-08-15"), ("f1", "Beta", "2026-07-01"), ("f2", "Alpha", "2022-10-01")]
+    founder_left = [
+        ("f1", "Alpha", "2022-08-15"),
+        ("f1", "Beta", "2026-07-01"),
+        ("f2", "Alpha", "2022-10-01"),
+    ]
     state = siblings(spark, just_renewed + founder_left).vendor_state.where("current_mmp = 'Alpha'")
     assert rows_of(state, "app_id", "next_renewal_date", "is_in_renewal_window") == [
         ("f2", "2027-08-15", False),
@@ -116,5 +130,7 @@ def test_anniversaries_agree_with_a_walk_through_the_calendar(spark):
         for shift in (-2, -1, 0)
     ]
     pairs = [(start, today) for start in days for today in days if start <= today]
-    found = frame(spark, "start DATE, today DATE", pairs).selectExpr("*", next_anniversary("start", "today"))
+    found = frame(spark, "start DATE, today DATE", pairs).selectExpr(
+        "*", next_anniversary("start", "today")
+    )
     assert sorted(map(tuple, found.collect())) == [(*pair, walk(*pair)) for pair in pairs]

@@ -12,7 +12,8 @@ def delivered(spark, *files):
 
 
 def test_fields_are_found_by_name_and_unquoted_but_not_trimmed(spark):
-    text = '\N{BYTE ORDER MARK}"APP_CATEGORY",app_id,App_Id\r\n\r\n"a, ""b""", 1 ,2\n"",3,4\nragged\n'
+    header = '\N{BYTE ORDER MARK}"APP_CATEGORY",app_id,App_Id'
+    text = header + '\r\n\r\n"a, ""b""", 1 ,2\n"",3,4\nragged\n'
     fields = deliveries.read_fields(delivered(spark, ("app_category", text)))
     assert rows_of(fields, "line_no", "column_name", "field_value") == [
         (3, "app_category", 'a, "b"'),

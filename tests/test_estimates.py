@@ -33,8 +33,12 @@ def assert_close_to_true_percentiles(pairs):
 
 
 def test_publisher_percentiles(spark, folder):
-    scores = {row.publisher_id: row for row in queries.approx_publisher_scores(spark, folder).collect()}
-    totals = exact("SELECT publisher_id, downloads, users, revenue FROM {{publisher_rollup}}", folder)
+    scores = {
+        row.publisher_id: row for row in queries.approx_publisher_scores(spark, folder).collect()
+    }
+    totals = exact(
+        "SELECT publisher_id, downloads, users, revenue FROM {{publisher_rollup}}", folder
+    )
     assert len(scores) == len(totals)
     for at, measure in enumerate(MEASURES, 1):
         assert_close_to_true_percentiles(
@@ -59,7 +63,8 @@ def test_percentiles_among_few_publishers(spark, size):
 def test_vendor_reach(spark, folder):
     counts = exact(
         """
-        SELECT mmp, period[1], period[2], count(*), count(DISTINCT app_id), count(DISTINCT publisher_id)
+        SELECT mmp, period[1], period[2],
+               count(*), count(DISTINCT app_id), count(DISTINCT publisher_id)
         FROM {{staged_reports}},
              unnest([('day', updated_at::DATE), ('week', date_trunc('week', updated_at)::DATE),
                      ('all', NULL)]) periods (period)

@@ -10,7 +10,9 @@ from callsheet.plans.snapshots import SNAPSHOT_COLUMNS, CallListHistory
 from callsheet.sources.tables import KeyedTable
 from tests.builders import account, app, frame, market_of, rows_of
 
-MARK, LATER, LATEST = datetime(2026, 9, 15), datetime(2026, 9, 16), datetime(2026, 9, 17, 0, 0, 0, 1)
+MARK = datetime(2026, 9, 15)
+LATER = datetime(2026, 9, 16)
+LATEST = datetime(2026, 9, 17, microsecond=1)
 
 
 def test_account_changes_apply_once_and_in_source_order(spark, tmp_path):
@@ -42,12 +44,16 @@ def test_account_changes_apply_once_and_in_source_order(spark, tmp_path):
 
 
 def test_a_load_that_stopped_before_moving_its_mark_adds_nothing_twice(spark, tmp_path):
-    extract = market_of(spark, sdk_installs=[("a", "Alpha", "2026-01-01")] * 2).staged("sdk_installs")
+    repeated = [("a", "Alpha", "2026-01-01")] * 2
+    extract = market_of(spark, sdk_installs=repeated).staged("sdk_installs")
     reports = [("a", LATER), ("b", LATER), ("b ", LATEST), ("c", MARK), (None, LATER)]
     feed = frame(
         spark,
         "sdk_install_feed",
-        [(at, app_id, "P", "Alpha", date(2026, 1, 1), time) for at, (app_id, time) in enumerate(reports)],
+        [
+            (at, app_id, "P", "Alpha", date(2026, 1, 1), time)
+            for at, (app_id, time) in enumerate(reports)
+        ],
     )
     loader = InstallLoader(spark, str(tmp_path))
     loader.start_from(extract, MARK)
@@ -56,7 +62,11 @@ def test_a_load_that_stopped_before_moving_its_mark_adds_nothing_twice(spark, tm
 
     loader.mark.write(MARK)
     assert loader.load(feed).isEmpty()
-    assert rows_of(loader.table.read(), "app_id", "is_new") == [("a", False), ("a", False), ("b", True)]
+    assert rows_of(loader.table.read(), "app_id", "is_new") == [
+        ("a", False),
+        ("a", False),
+        ("b", True),
+    ]
 
 
 def test_a_late_install_corrects_its_siblings_contract_once(spark, tmp_path):

@@ -48,9 +48,12 @@ def test_a_holding_company_is_suggested_only_while_neither_side_is_linked(spark)
 
 
 def test_a_suggested_account_is_shown_but_not_linked(spark):
-    row = merged(spark, [account("1", "Acme Holdings", "parent.test", type="Customer", active_arr="900")])
+    row = merged(
+        spark, [account("1", "Acme Holdings", "parent.test", type="Customer", active_arr="900")]
+    )
     assert (row.crm_match_method, row.crm_id, row.active_arr) == ("unmatched", None, None)
-    assert (row.possible_crm_id, row.possible_account_type, row.possible_active_arr) == ("1", "Customer", 900)
+    suggested = (row.possible_crm_id, row.possible_account_type, row.possible_active_arr)
+    assert suggested == ("1", "Customer", 900)
 
 
 def test_a_merge_keeps_what_only_the_losing_records_know(spark):
@@ -91,7 +94,15 @@ def test_records_rank_by_mark_type_arr_activity_and_id(spark, as_at_scale):
 
 
 def test_near_misses_are_exactly_one_character_away(spark):
-    near = ["xacmé.test", "cmé.test", "bcmé.test", "acme.test", "acm😀.test", "acmé.tes", "acmé.tests"]
+    near = [
+        "xacmé.test",
+        "cmé.test",
+        "bcmé.test",
+        "acme.test",
+        "acm😀.test",
+        "acmé.tes",
+        "acmé.tests",
+    ]
     far = ["camé.test", "acmé.te", "xacme.test"]
     market = market_of(
         spark,

@@ -4,15 +4,18 @@ import numpy as np
 import pytest
 
 from callsheet.models import queries
+from callsheet.sql_definitions import sql_definition
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
+from tests.comparison import assert_matches_sql
 
-MODELS = [
-    queries.deal_win_model,
-    queries.switch_propensity_model,
-    queries.account_match_model,
-    queries.revenue_estimate_model,
-]
+# Each model, and the rows that it has to score.
+MODELS = {
+    queries.deal_win_model: "scored_deals",
+    queries.switch_propensity_model: "scored_apps",
+    queries.account_match_model: "scored_reviews",
+    queries.revenue_estimate_model: "estimated_apps",
+}
 
 
 @pytest.fixture
@@ -29,7 +32,9 @@ def decided(scored):
 
 def auc(outcomes, probabilities):
     negatives = np.sort(probabilities[~outcomes])
-    beaten = sum(np.searchsorted(negatives, probabilities[outcomes], side) for side in ("left", "right"))
+    beaten = sum(
+        np.searchsorted(negatives, probabilities[outcomes], side) for side in ("left", "right")
+    )
     return beaten.mean() / (2 * len(negatives))
 
 
@@ -37,6 +42,12 @@ def predictions(model, spark, folder):
     return {row[0]: row[-1] for row in model(spark, folder).collect()}
 
 
+@pytest.mark.parametrize("model", MODELS)
+def test_exactly_the_unseen_rows_are_scored(spark, awkward, as_at_scale, model):
+    scored = model(spark, awkward)
+    assert_matches_sql(scored.select(scored.columns[:-1]), sql_definition(MODELS[model]), awkward)
+
+
 def test_deal_wins_are_ranked_and_calibrated(spark, large):
     won, probabilities = decided(queries.deal_win_model(spark, large))
     assert auc(won, probabilities) >= 0.68
@@ -76,13 +87,19 @@ def other_future(tmp_path_factory):
             outcome="Won",
         ),
         queries.switch_propensity_model: altered(
-            "sdk_installs", lambda row: text(row, "install_date") > str(queries.SWITCH_CUTOFF), mmp=None
+            "sdk_installs",
+            lambda row: text(row, "install_date") > str(queries.SWITCH_CUTOFF),
+            mmp=None,
         ),
         queries.account_match_model: altered(
-            "match_reviews", lambda row: row["reviewed_at"] >= queries.REVIEW_CUTOFF, is_same_company=False
+            "match_reviews",
+            lambda row: row["reviewed_at"] >= queries.REVIEW_CUTOFF,
+            is_same_company=False,
         ),
         queries.revenue_estimate_model: altered(
-            "app_performance", lambda row: text(row, "app_id").endswith(("0", "5")), revenue="123456"
+            "app_performance",
+            lambda row: text(row, "app_id").endswith(("0", "5")),
+            revenue="123456",
         ),
     }
 
@@ -97,7 +114,7 @@ def test_held_out_outcomes_do_not_reach_the_model(spark, awkward, other_future,
     assert {key: altered[key] for key in original} == pytest.approx(original, rel=1e-6)
 
 
-@pytest.mark.parametrize("model", MODELS[::2])
+@pytest.mark.parametrize("model", [queries.deal_win_model, queries.account_match_model])
 def test_without_anything_to_learn_from_every_probability_is_one_half(spark, awkward, model):
     scored = model(spark, awkward, cutoff=queries.REVIEW_CUTOFF.replace(year=2000))
     assert {row[-1] for row in scored.collect()} == {0.5}

@@ -92,23 +92,32 @@ def test_a_blocked_release_changes_nothing_that_others_read(spark, tmp_path, crm
     assert visible() == before
     assert len(alerts) == 1
 
-    assert release("lenient", app_identification=without_install).warnings == ("vendor_and_renewal",)
+    lenient = release("lenient", app_identification=without_install)
+    assert lenient.warnings == ("vendor_and_renewal",)
     assert visible()[:2] == (5, [(2,), (2,), (None,)])
 
 
-def test_the_commands_work_on_one_build_and_report_through_their_status(spark, tmp_path, crm, capsys):
+def test_the_commands_work_on_one_build_and_report_through_their_status(
+    spark, tmp_path, crm, capsys
+):
     def status(*arguments):
         return main([str(argument) for argument in arguments], spark)
 
     warehouse, offenders = tmp_path / "warehouse", tmp_path / "offenders"
-    assert status("build", write_sources(tmp_path / "sources"), warehouse, "--as-of", "2026-09-20") == 0
+    sources = write_sources(tmp_path / "sources")
+    assert status("build", sources, warehouse, "--as-of", "2026-09-20") == 0
     assert status("gate", warehouse, offenders) == 0
     assert status("gate", warehouse, offenders, "--renewal-window", 20) == 1
     (record,) = rows_of(StoredTable(spark, f"{offenders}/golden_rows").read(), "record")
     assert json.loads(*record)["days_to_renewal"] == 25
 
-    assert status("sync", warehouse, tmp_path / "state", crm.path, tmp_path / "run") == 0
-    assert rows_of(crm.read(), "id", "product_priority_rank__c") == [("001", 2), ("002", 1), ("003", None)]
+    copy = KeyedTable(spark, str(tmp_path / "copy"), ["id"])
+    sync = ("sync", warehouse, tmp_path / "state", copy.path, tmp_path / "run")
+    assert status(*sync) == 2
+    assert status("seed", *crm.folders(), copy.path) == 0
+    assert status(*sync) == 0
+    ranks = rows_of(copy.read(), "id", "product_priority_rank__c")
+    assert ranks == [("001", 2), ("002", 1), ("003", None)]
 
     capsys.readouterr()
     assert status("snapshots", warehouse, tmp_path / "history", "--first", "2026-09-13") == 0

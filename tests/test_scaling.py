@@ -18,7 +18,7 @@ SCHEMA = "id BIGINT, team STRING, x BIGINT, y BIGINT"
 
 
 def skewed_rows(size, seed=0):
-    """Rows with one dominant team, long runs of ties and nulls, and values too close for a double."""
+    """One dominant team, long runs of ties and nulls, and values too close for a double."""
     rng = random.Random(seed)
     return [
         (

@@ -33,7 +33,8 @@ def test_only_outer_spaces_are_trimmed(spark):
         "": None,
         None: None,
     }
-    assert applied(spark, lambda rows, name: rows.selectExpr(name, clean_text(name)), cases) == cases
+    cleaned = applied(spark, lambda rows, name: rows.selectExpr(name, clean_text(name)), cases)
+    assert cleaned == cases
 
 
 def test_domain_keys(spark):
@@ -101,7 +102,9 @@ def test_the_raw_website_is_kept_untouched(spark):
         ("crm_accounts", "last_activity_date", "2026-09-14T00:00"),
     ],
 )
-def test_a_value_that_does_not_convert_fails_the_job(spark, configure, ansi, extract, column, value):
+def test_a_value_that_does_not_convert_fails_the_job(
+    spark, configure, ansi, extract, column, value
+):
     configure("spark.sql.ansi.enabled", ansi)
     with pytest.raises(SparkRuntimeException, match=f"{column} does not convert"):
         staging.STAGE_EXTRACT[extract](frame(spark, extract, [{column: value}])).collect()

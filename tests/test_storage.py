@@ -30,8 +30,9 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path, pairs):
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path))
     table.replace(pairs(("a", 1), ("b", 2)))
+    failing = table.read().selectExpr("key", "IF(key = 'b', raise_error('stop'), 0) AS value")
     with pytest.raises(SparkRuntimeException):
-        table.replace(table.read().selectExpr("key", "IF(key = 'b', raise_error('stop'), 0) AS value"))
+        table.replace(failing)
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
@@ -55,13 +56,21 @@ def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, pairs, compact_after
     table.replace(pairs(("kept", 1), ("swapped", 1), ("swapped", 2), ("gone", 1), ("back", 1)))
     table.upsert(pairs(("swapped", 3), ("new", 1)), remove=pairs(("gone",), ("back",)))
     table.upsert(pairs(("swapped", None), ("back", 2), ("back", 3)))
-    assert rows_of(table.read()) == [("back", 2), ("back", 3), ("kept", 1), ("new", 1), ("swapped", None)]
+    assert rows_of(table.read()) == [
+        ("back", 2),
+        ("back", 3),
+        ("kept", 1),
+        ("new", 1),
+        ("swapped", None),
+    ]
     assert len(table.folders()) == (2 if compact_after == 1 else 3)
 
 
 @pytest.mark.parametrize("compact_after", [1, 100])
 def test_merges_combine_with_stored_rows(spark, tmp_path, pairs, compact_after):
-    table = MergingTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").sum().toDF(*rows.columns))
+    table = MergingTable(
+        spark, str(tmp_path), lambda rows: rows.groupBy("key").sum().toDF(*rows.columns)
+    )
     table.compact_after = compact_after
     for rows in (pairs(("a", 1), ("a", 2)), pairs(("a", 4), ("b", 1)), pairs(("a", 8))):
         table.merge(rows)
@@ -70,7 +79,9 @@ def test_merges_combine_with_stored_rows(spark, tmp_path, pairs, compact_after):
 
 def test_awkward_text_survives_a_trip_through_csv(spark, tmp_path):
     texts = [*AWKWARD_TEXT, " padded ", "lone\rreturn", '""', '\\"', "null", "x" * 100_000, None]
-    rows = frame(spark, "text STRING, id STRING", [(text, str(at)) for at, text in enumerate(texts)])
+    rows = frame(
+        spark, "text STRING, id STRING", [(text, str(at)) for at, text in enumerate(texts)]
+    )
     write_csv(rows, str(tmp_path / "texts"))
     assert rows_of(read_raw_csv(spark, str(tmp_path / "texts"), ["text", "id"])) == rows_of(rows)
 

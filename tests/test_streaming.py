@@ -78,7 +78,9 @@ def test_shuffled_arrival_with_crashes_and_restarts(spark, awkward, tmp_path, na
 
 def test_a_late_report_joins_two_waves(spark, tmp_path):
     def report(number, day):
-        return (number, f"app{number}", "P", "Alpha", day, datetime(2026, 9, 1), datetime(2026, 9, 1))
+        return (
+            number, f"app{number}", "P", "Alpha", day, datetime(2026, 9, 1), datetime(2026, 9, 1)
+        )
 
     def waves_after(reports):
         land(tmp_path, FEED, reports)
@@ -105,5 +107,7 @@ def test_a_faulty_file_is_set_aside_whole(spark, tmp_path):
     job = PerformanceFiles(spark, str(tmp_path / "job"))
     figures = job.catch_up(stream_table(spark, str(tmp_path), "source_files"))
     assert rows_of(figures, "app_id", "downloads") == [("a", 1)]
-    assert rows_of(job.rejected.read(), "file_id", "status", "csv_text") == [(2, "bad_value", files[1])]
+    assert rows_of(job.rejected.read(), "file_id", "status", "csv_text") == [
+        (2, "bad_value", files[1]),
+    ]
     assert rows_of(job.faults.read(), "line_no", "column_name") == [(3, "downloads")]
