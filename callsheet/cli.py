@@ -33,7 +33,9 @@ _SHOWN_ROWS = 100
 
 def build(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Rebuild the ten tables and both exports from CSV extracts."""
-    warehouse = build_warehouse(spark, args.sources, args.warehouse, params=params)
+    warehouse = build_warehouse(
+        spark, args.sources, args.warehouse, params=params, multiline=not args.split_files
+    )
     warehouse.row_counts().orderBy("table_name").show(truncate=False)
     return True
 
@@ -69,6 +71,7 @@ def release(spark: SparkSession, args: argparse.Namespace, params: Params) -> bo
         _crm(spark, args),
         POLICIES[args.policy],
         params,
+        multiline=not args.split_files,
     )
     return outcome.published and outcome.sync.pending().isEmpty()
 
@@ -158,13 +161,20 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(operand, help=_OPERANDS[operand])
         return subparser
 
-    add(build, "sources", "warehouse")
+    building = add(build, "sources", "warehouse")
     add(gate, "warehouse", "offenders")
     add(seed, "parquet", "table")
     add(sync, "warehouse", "state", "crm", "run")
-    add(release, "sources", "releases", "state", "crm").add_argument(
+    releasing = add(release, "sources", "releases", "state", "crm")
+    releasing.add_argument(
         "--policy", choices=POLICIES, default="strict", help="lenient lets untidy sources through"
     )
+    for reads_csv in (building, releasing):
+        reads_csv.add_argument(
+            "--split-files",
+            action="store_true",
+            help="read each CSV file with many tasks; no value may then hold a line break",
+        )
     backfill = add(snapshots, "warehouse", "history")
     backfill.add_argument("--first", type=date.fromisoformat, help="the first date to store")
     backfill.add_argument("--redo", action="store_true", help="also replace dates that are stored")

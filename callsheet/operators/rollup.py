@@ -34,8 +34,8 @@ ROLLUP_COLUMNS = (
     "main_mmp_next_renewal_date",
 )
 
-# The greatest footprint in this order is the main vendor. Downloads lead because they are what a
-# vendor measures and bills on; counting apps would let small ones outvote the flagship.
+# The greatest footprint in this order is the main vendor: most downloads, then most apps, then the
+# latest install. The name settles what is still tied, so the choice never depends on row order.
 VENDOR_WEIGHT = """IF(
     mmp IS NULL, NULL, struct(coalesce(downloads, 0), app_count, latest_install, mmp)
 )"""

@@ -206,9 +206,15 @@ class Market:
         return marts.publisher_opportunities(publishers, self.params)
 
     def business_tables(self) -> BusinessTables:
-        """Both business tables, from one computation of the publishers."""
-        publishers = materialize(self.publishers)
-        return BusinessTables(self.golden_apps(publishers), self.call_list(publishers))
+        """Both business tables, from one computation of the publishers.
+
+        The lists of duplicate ids can be very long and the sync never reads them, so they are left
+        out of that and worked out only if they are selected.
+        """
+        publishers = materialize(self.publishers.drop("crm_duplicate_ids"))
+        duplicate_ids = self.crm.select("publisher_id", "crm_duplicate_ids")
+        golden = self.golden_apps(publishers.join(duplicate_ids, "publisher_id", "left"))
+        return BusinessTables(golden, self.call_list(publishers))
 
     @cached_property
     def _switches_of_any_app(self) -> DataFrame:

@@ -23,6 +23,9 @@ def store(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     Spark can then broadcast the rows if, and only if, they are few, before it shuffles the other
     side of a join. Loops need this too: a checkpoint inherits the estimated size of its plan, each
     join multiplies those estimates, and soon Spark spends its time on the arithmetic.
+
+    Args:
+        read_with: The session that the result belongs to, if not that of the rows.
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)

@@ -18,9 +18,9 @@ def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tu
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        described = connection.execute(f"DESCRIBE {statement}").fetchall()
-        rows = connection.execute(statement).fetchall()
-    types = [(name, kind.lower()) for name, kind, *_ in described]
+        result = connection.execute(statement)
+        types = [(name, str(kind).lower()) for name, kind, *_ in result.description]
+        rows = result.fetchall()
     return [(name, SPARK_TYPE_OF.get(kind, kind)) for name, kind in types], rows
 
 

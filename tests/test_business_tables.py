@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from callsheet import Params
+from callsheet import Market, Params
 from callsheet.functions.expressions import rounded_ratio
 from callsheet.operators.performance import platform_pivot
 from callsheet.operators.rollup import main_vendor
@@ -38,7 +38,11 @@ def test_a_flagship_outweighs_several_small_apps(spark):
 
 def test_the_pivot_lists_every_row_and_leaves_a_missing_platform_null(spark):
     rows = [
-        ("a", "iOS", "1"), ("a", "iOS", "2"), ("a", "ios", "4"), ("a", "Web", "8"), ("a", None, "16"),
+        ("a", "iOS", "1"),
+        ("a", "iOS", "2"),
+        ("a", "ios", "4"),
+        ("a", "Web", "8"),
+        ("a", None, "16"),
     ]
     staged = market_of(spark, app_performance=[*rows, ("b",), (None, "iOS", "1")]).staged
     columns = ("app_id", "platforms", "downloads", "ios_downloads", "android_downloads")
@@ -124,6 +128,18 @@ def test_arr_is_safe_to_sum_in_one_column_and_to_filter_in_the_other(spark):
     assert publisher_profile(golden, "nobody").isEmpty()
 
 
+def test_long_lists_are_gathered_only_when_they_are_selected(spark, awkward, configure, capsys):
+    configure("spark.sql.maxPlanStringLength", 10**7)
+    golden = Market.from_parquet(spark, awkward).business_tables().golden_apps
+
+    def gathers(rows):
+        rows.explain()
+        return "collect_list" in capsys.readouterr().out
+
+    assert gathers(golden.select("crm_duplicate_ids"))
+    assert not gathers(golden.drop("crm_duplicate_ids", "mmp_history", "platforms"))
+
+
 def test_ties_share_a_percentile_and_unknowns_count_as_largest(spark):
     sizes = [("a", 10, 10, 10), ("b", 10, 10, 10), ("c", 30, 30, 30), ("d", None, 5, None)]
     scores = publisher_scores(frame(spark, SIZES, sizes), Fraction(1, 2))
