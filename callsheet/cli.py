@@ -127,6 +127,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             recent_switch_days=args.recent_switch,
             volume_weight=args.volume_weight,
             home_vendor=args.home_vendor,
+            unknown_is_smallest=args.unknown_is_smallest,
         )
     except ValueError as error:
         parser.error(str(error))
@@ -148,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
         ("--home-vendor", str, DEFAULTS.home_vendor, "the vendor whose sales team this is for"),
     ):
         settings.add_argument(flag, type=kind, default=default, help=f"{meaning} ({default})")
+    settings.add_argument(
+        "--unknown-is-smallest", action="store_true", help="score unknown measures lowest"
+    )
 
     parser = argparse.ArgumentParser(prog="callsheet", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -144,7 +144,7 @@ def publisher_opportunities(publishers: DataFrame, params: Params) -> DataFrame:
     """
     shown = [name for name in publishers.columns if name in (*CALL_LIST_COLUMNS, "active_arr")]
     listed = materialize(publishers.where("signal IS NOT NULL").selectExpr(*shown))
-    dated = publisher_scores(listed, params.exact_weight).select(
+    dated = publisher_scores(listed, params).select(
         "*", *named(as_of_date=literal(params.as_of_date), publisher_active_arr="active_arr")
     )
     return with_renewal_window(dated, params).selectExpr(*CALL_LIST_COLUMNS)

@@ -58,9 +58,9 @@ def standings(
 ) -> DataFrame:
     """Place every row among the others of its group, on several metrics in one pass.
 
-    Adds the group's `population` and, per metric, `<metric>_below` (rows with a smaller value) and
-    `<metric>_above` (rows with a larger one). Nulls tie with each other, have every number below
-    them, and are never counted as above.
+    Adds the group's `population` and, per metric, the rows with a smaller value (`<metric>_below`),
+    a larger one (`<metric>_above`) and none (`<metric>_unknown`). Nulls tie with each other, have
+    every number below them, and are never counted as above.
 
     Args:
         rows: Read more than once, so they should be stored or checkpointed.
@@ -88,6 +88,7 @@ def standings(
     counts = {
         "below": "IF(_start = 0, _first_start, _offset + _start)",
         "above": "greatest(_known - IF(_end = _size, _last_end, _offset + _end), 0)",
+        "unknown": "_population - _known",
     }
     pivot = {
         f"{metric}_{side}": f"max(IF(_metric = {at}, {count}, NULL))"

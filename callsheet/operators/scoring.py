@@ -5,7 +5,6 @@ thing, so they are averaged into one *volume* figure before it is weighed agains
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from callsheet.functions.expressions import named, rounded_ratio
 from callsheet.operators.ordering import number_rows, sort_keys, standings
 from callsheet.operators.performance import MEASURES
+from callsheet.params import Params
 
 SCORE_COLUMNS = (
     "rank",
@@ -52,22 +52,24 @@ def rank_by_score(scored: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def publisher_scores(
-    publishers: DataFrame, volume_weight: Fraction, within: Sequence[str] = ()
+    publishers: DataFrame, params: Params, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add `SCORE_COLUMNS`: each publisher's rank among the others, and the figures behind it.
 
-    An unknown measure gets the highest percentile but the last measure rank. The publishers are
-    read more than once, so they should be stored or checkpointed.
+    An unknown measure gets the last measure rank, and by default the highest percentile. The
+    publishers are read more than once, so they should be stored or checkpointed.
     """
     measure_ranks = {
-        f"{measure}_rank": f"1 + IF({measure} IS NULL, {measure}_below, {measure}_above)"
-        for measure in MEASURES
+        f"{m}_rank": f"1 + IF({m} IS NULL, population - {m}_unknown, {m}_above)" for m in MEASURES
     }
     figures = {
-        "performance_score": blended_percentile(*volume_weight.as_integer_ratio()),
+        "performance_score": blended_percentile(*params.exact_weight.as_integer_ratio()),
         "volume_percentile": blended_percentile(1, 1),
         "revenue_percentile": blended_percentile(0, 1),
         **measure_ranks,
     }
     placed = standings(publishers, "publisher_id", MEASURES, within)
+    if params.unknown_is_smallest:
+        below = {f"{m}_below": f"IF({m} IS NULL, 0, {m}_below + {m}_unknown)" for m in MEASURES}
+        placed = placed.select(*placed.drop(*below).columns, *named(**below))
     return rank_by_score(placed.select(*publishers.columns, *named(**figures)), within)

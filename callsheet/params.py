@@ -16,6 +16,8 @@ class Params:
         volume_weight: The share of the score that comes from downloads and users;
             revenue supplies the rest.
         home_vendor: The vendor whose sales team reads the results.
+        unknown_is_smallest: Whether an unknown measure gets the lowest percentile instead of the
+            highest.
     """
 
     as_of_date: date = date(2026, 9, 14)
@@ -23,6 +25,7 @@ class Params:
     recent_switch_days: int = 120
     volume_weight: float | Fraction = 0.5
     home_vendor: str = "Velmoro"
+    unknown_is_smallest: bool = False
 
     def __post_init__(self) -> None:
         if self.renewal_window_days < 0 or self.recent_switch_days < 0:

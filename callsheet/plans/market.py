@@ -181,7 +181,7 @@ class Market:
     @cached_property
     def scores(self) -> DataFrame:
         """`listed` with scores and ranks."""
-        return scoring.publisher_scores(self.listed, self.params.exact_weight)
+        return scoring.publisher_scores(self.listed, self.params)
 
     def apps_with(self, *details: DataFrame) -> DataFrame:
         """Every staged app, joined with tables that have at most one row for it."""

@@ -91,5 +91,5 @@ def _call_lists(market: Market, profiles: DataFrame, days: Sequence[date]) -> Da
         .select("as_of_date", "publisher_id", "signal", "next_renewal_date")
         .join(profiles, "publisher_id")
     )
-    scores = publisher_scores(listed, market.params.exact_weight, within=["as_of_date"])
+    scores = publisher_scores(listed, market.params, within=["as_of_date"])
     return scores.select(*SNAPSHOT_COLUMNS)

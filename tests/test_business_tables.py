@@ -142,7 +142,7 @@ def test_long_lists_are_gathered_only_when_they_are_selected(spark, awkward, con
 
 def test_ties_share_a_percentile_and_unknowns_count_as_largest(spark):
     sizes = [("a", 10, 10, 10), ("b", 10, 10, 10), ("c", 30, 30, 30), ("d", None, 5, None)]
-    scores = publisher_scores(frame(spark, SIZES, sizes), Fraction(1, 2))
+    scores = publisher_scores(frame(spark, SIZES, sizes), Params())
     assert rows_of(scores, "publisher_id", *SCORE_COLUMNS) == [
         ("a", 3, 0.0833, 0.1667, 0.0, 2, 2, 2),
         ("b", 4, 0.0833, 0.1667, 0.0, 2, 2, 2),
@@ -151,8 +151,19 @@ def test_ties_share_a_percentile_and_unknowns_count_as_largest(spark):
     ]
 
 
+def test_unknowns_can_be_scored_lowest_and_the_weight_changed(spark):
+    sizes = [("a", 1, 1, 9), ("b", 2, 2, 8), ("c", None, None, None)]
+    params = Params(volume_weight=0.1, unknown_is_smallest=True)
+    scores = publisher_scores(frame(spark, SIZES, sizes), params)
+    assert rows_of(scores, "rank", "publisher_id", "performance_score", "revenue_rank") == [
+        (1, "a", 0.95, 1),
+        (2, "b", 0.55, 2),
+        (3, "c", 0.0, 3),
+    ]
+
+
 def test_a_lone_publisher_scores_zero(spark):
-    scores = publisher_scores(frame(spark, SIZES, [("a", 1, 1, 1)]), Fraction(1, 2))
+    scores = publisher_scores(frame(spark, SIZES, [("a", 1, 1, 1)]), Params())
     assert rows_of(scores, "publisher_id", *SCORE_COLUMNS) == [("a", 1, 0.0, 0.0, 0.0, 1, 1, 1)]
 
 
