@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These affect speed and housekeeping only; results are the same in any session.
 RECOMMENDED_SETTINGS = {
@@ -29,6 +30,16 @@ def session_builder(app_name: str = "callsheet") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a table's size, which comes from file sizes and costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the rows' session deals a shuffle out to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings to the jobs started inside the block, and put the old ones back."""
@@ -50,5 +61,5 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = [pool.submit(in_callers_job_group(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, in_callers_job_group(task)) for task in tasks]
     return [future.result() for future in futures]

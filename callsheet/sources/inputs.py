@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.sources.files import escaped
 from callsheet.sources.schemas import TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(escaped(f"{folder}/{name}.parquet"))
 
 
 def stream_table(
@@ -19,5 +20,5 @@ def stream_table(
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # A file stream takes a plain path for a folder; as a pattern it may also name a single file.
-    pattern = f"{folder}/{{{name}.parquet}}"
+    pattern = f"{escaped(folder)}/{{{name}.parquet}}"
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

@@ -3,12 +3,18 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.sources.files import Location, escaped
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,8 +34,22 @@ def store(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
         read_with: The session that the result belongs to, if not that of the rows.
     """
     folder = scratch_folder(rows.sparkSession, "table")
+    _made_in_scope.get([]).append(folder)
     rows.write.parquet(folder)
-    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(escaped(folder))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, delete the tables that `store` made inside it, and nothing else."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            Location(spark, folder).remove()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -6,18 +6,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from callsheet.sources.schemas import TABLE_SCHEMAS
-
 SPARK_TYPE_OF = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.execute(statement)
         types = [(name, str(kind).lower()) for name, kind, *_ in result.description]
         rows = result.fetchall()
