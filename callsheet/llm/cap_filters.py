@@ -13,6 +13,7 @@ import numpy as np
 
 _MAX_CODEWORDS = 2048
 _TRIAL_PAIRS = 600
+_LIST_SIZES = (4, 6, 8, 11, 15, 20, 26, 34, 45, 60, 80, 110, 150, 200)
 
 
 class CapFilters(NamedTuple):
@@ -31,21 +32,26 @@ def design_filters(
     The code is random, so the simulation holds for any data, and closer pairs fare better.
 
     Args:
-        cap_share: The share of the sphere in one cap.
+        cap_share: The share of the sphere in one cap. Caps are made wider if they would otherwise
+            too seldom hold both ends of a pair, as happens in few dimensions.
     """
     random = np.random.default_rng([seed, dimension])
     vectors, aside = unit_rows(random.normal(size=(2, _TRIAL_PAIRS, dimension)))
     across = unit_rows(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
     partners = unit_rows(cosine * vectors + math.sqrt(1 - cosine**2) * across)
-    least = 4
-    while True:
-        codewords = _product_code(random, dimension, least / cap_share)
+
+    def passing(least: int, share: float) -> CapFilters | None:
+        codewords = _product_code(random, dimension, least / share)
         height = np.quantile(_best_filters(vectors, codewords, least)[1][:, -1], 0.75)
         filters = CapFilters(codewords, height, least)
         lists = zip(list_decode(vectors, filters), list_decode(partners, filters))
-        if np.mean([not set(own).isdisjoint(other) for own, other in lists]) >= recall:
-            return filters
-        least = math.ceil(least * 1.3)
+        found = np.mean([not set(own.tolist()).isdisjoint(other.tolist()) for own, other in lists])
+        return filters if found >= recall else None
+
+    # A cap that covers the sphere holds every pair, so this ends.
+    while not (largest := passing(_LIST_SIZES[-1], cap_share)):
+        cap_share = min(3 * cap_share, 1)
+    return next(filter(None, (passing(least, cap_share) for least in _LIST_SIZES[:-1])), largest)
 
 
 def list_decode(vectors: np.ndarray, filters: CapFilters) -> list[np.ndarray]:
