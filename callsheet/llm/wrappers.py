@@ -6,16 +6,16 @@ wrappers are generalised by aligning them and resolving each mismatch:
 
 - texts that differ become a slot;
 - a term that one side lacks becomes optional;
-- if such a term also occurs elsewhere among its siblings, the stretch becomes a repeated group.
+- if such a term is like the nearest sibling of its label, their stretch becomes a repeated group.
 
 The result accepts all that either did, so wrappers of separate pages can be combined in any order.
 """
 
 import json
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from difflib import SequenceMatcher
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from operator import add
 from typing import NamedTuple
 
@@ -31,7 +31,8 @@ class Term(NamedTuple):
     """An element, a text or a repeated group, with what the `pages` that have it held there.
 
     A text has `prose` characters outside links and `linked` ones inside, summed over pages. Its
-    `constant` is a checksum while it has always been the same, and None once it is a slot.
+    `constant` is a checksum while it has always been the same, and None once it is a slot. Terms
+    inside a repeated `group` have its number, and all others 0.
     """
 
     label: str
@@ -41,6 +42,7 @@ class Term(NamedTuple):
     prose: int = 0
     linked: int = 0
     constant: int | None = None
+    group: int = 0
 
 
 def wrapper_of(node: Node) -> Term:
@@ -59,14 +61,14 @@ def generalise(one: Term, other: Term, pages: Callable[[int, int], int] = add) -
     """
     body = ()
     if one.body or other.body:
-        terms = [
-            generalise(left, right, pages)
-            if left and right
-            else (left or right)._replace(optional=True)
-            for left, right in _align(members(one), members(other))
-        ]
-        groups = [term for term in (*one.body, *other.body) if term.label == REPEAT]
-        body = _fold(terms, [{term.label for term in group.body} for group in groups])
+        terms, groups = [], defaultdict(list)
+        for left, right in _align(members(one), members(other)):
+            for side, term in enumerate((left, right)):
+                if term and term.group:
+                    groups[side, term.group].append(len(terms))
+            both = left and right and generalise(left, right, pages)
+            terms.append(both or (left or right)._replace(optional=True))
+        body = _fold(terms, list(groups.values()))
     return Term(
         one.label,
         body,
@@ -75,6 +77,7 @@ def generalise(one: Term, other: Term, pages: Callable[[int, int], int] = add) -
         one.prose + other.prose,
         one.linked + other.linked,
         one.constant if one.constant == other.constant else None,
+        one.group or other.group,
     )
 
 
@@ -86,15 +89,21 @@ def members(term: Term) -> list[Term]:
 def match_children(node: Node, term: Term) -> Iterator[tuple[Node, Term]]:
     """Pair each child of a node with the term that accepts it.
 
-    Among siblings a label is either in one term or in a fixed number of required ones, so no
-    backtracking is needed. A child that the wrapper does not know is its own wrapper.
+    Only a label with several terms needs aligning. A child that the wrapper does not know is its
+    own wrapper.
     """
-    waiting = defaultdict(list)
-    for member in reversed(members(term)):
-        waiting[member.label].append(member)
-    for child in node.children:
-        terms = waiting.get(child.label) or [wrapper_of(child)]
-        yield child, terms.pop() if len(terms) > 1 else terms[0]
+    terms, matched = members(term), {}
+    known = _places_by_label(terms)
+    for label, places in _places_by_label(node.children).items():
+        offered = [terms[at] for at in known.get(label, ())]
+        if len(offered) == 1:
+            matched |= dict.fromkeys(places, offered[0])
+        elif offered:
+            found = [wrapper_of(node.children[at]) for at in places]
+            pairs = _matches(found, offered, repeating=True)
+            matched |= {places[own]: offered[other] for own, other in pairs}
+    for at, child in enumerate(node.children):
+        yield child, matched.get(at) or wrapper_of(child)
 
 
 def size(term: Term) -> int:
@@ -142,46 +151,88 @@ def from_bytes(stored: bytes) -> Term:
 
 def _align(lefts: list[Term], rights: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
     """Both sequences side by side, with None facing a term that the other side lacks."""
-    labels = [term.label for term in lefts], [term.label for term in rights]
-    if labels[0] == labels[1]:
-        yield from zip(lefts, rights)
-        return
-    for kind, *bounds in SequenceMatcher(None, *labels, autojunk=False).get_opcodes():
-        left, right = lefts[slice(*bounds[:2])], rights[slice(*bounds[2:])]
-        if kind == "equal":
-            yield from zip(left, right)
-        else:
-            yield from ((term, None) for term in left)
-            yield from ((None, term) for term in right)
+    left_done = right_done = 0
+    for left, right in [*_matches(lefts, rights), (len(lefts), len(rights))]:
+        yield from ((term, None) for term in lefts[left_done:left])
+        yield from ((None, term) for term in rights[right_done:right])
+        if left < len(lefts):
+            yield lefts[left], rights[right]
+        left_done, right_done = left + 1, right + 1
+
 
+def _matches(lefts: list[Term], rights: list[Term], repeating: bool = False) -> list[tuple]:
+    """The places of the common subsequence of labels whose terms are most alike.
 
-def _fold(terms: list[Term], groups: list[set[str]]) -> tuple[Term, ...]:
-    """Turn each stretch over which a label recurs, or a known group extends, into a group."""
+    Args:
+        repeating: Whether a right term inside a group may match several left ones.
+    """
+    places = _places_by_label(rights)
+    if len(places) == len(rights) and list(places) == [term.label for term in lefts]:
+        return [(at, at) for at in range(len(lefts))]
+    # For each number of right terms, the best score within them and its chain of matches.
+    best = [(0.0, None)] * (len(rights) + 1)
+    for left, term in enumerate(lefts):
+        for right in reversed(places.get(term.label, ())):
+            score, chain = best[right + 1 if repeating and rights[right].group else right]
+            score += 0.1 + _likeness(term, rights[right])
+            chain, end = (left, right, chain), right + 1
+            while end < len(best) and best[end][0] < score:
+                best[end], end = (score, chain), end + 1
+    matches, chain = [], best[-1][1]
+    while chain:
+        matches.append(chain[:2])
+        chain = chain[2]
+    return matches[::-1]
+
+
+def _likeness(one: Term, other: Term) -> float:
+    """The share of the labels directly inside either term that both have."""
+    own, others = ({inner.label for inner in members(term)} for term in (one, other))
+    return len(own & others) / len(own | others) if own or others else 1.0
+
+
+def _places_by_label(siblings: Sequence[Term | Node]) -> dict[str, list[int]]:
+    places = defaultdict(list)
+    for at, sibling in enumerate(siblings):
+        places[sibling.label].append(at)
+    return places
+
+
+def _repeats(terms: list[Term]) -> Iterator[Sequence[int]]:
+    """The places of siblings that are items of one list, rather than fixed parts."""
+    for label, places in _places_by_label(terms).items():
+        if label == TEXT or label in PROSE_TAGS or len(places) > _MAX_FIXED_SIBLINGS:
+            yield from pairwise(places)
+            continue
+        for pair in pairwise(places):
+            neighbours = [terms[at] for at in pair]
+            if any(t.optional or t.group for t in neighbours) and _likeness(*neighbours) > 0.5:
+                yield pair
+
+
+def _fold(terms: list[Term], groups: list[list[int]]) -> tuple[Term, ...]:
+    """Turn each stretch over which a list, or a group known by its places, extends into a group."""
     if len(terms) < 2 and not groups:
         return tuple(terms)
-    may_repeat = {TEXT, *PROSE_TAGS, *(term.label for term in terms if term.optional)}
-    last = {term.label: at for at, term in enumerate(terms)}
-    reach = {
-        label: last[label]
-        for label, count in Counter(term.label for term in terms).items()
-        if count > (1 if label in may_repeat else _MAX_FIXED_SIBLINGS)
-    }
-    for labels in groups:
-        end = max(map(last.get, labels))
-        reach |= {label: max(end, reach.get(label, 0)) for label in labels}
-
+    reach = dict(sorted((places[0], places[-1]) for places in (*groups, *_repeats(terms))))
     folded, stretch, end = [], {}, -1
     for at, term in enumerate(terms):
-        end = max(end, reach.get(term.label, -1))
+        end = max(end, reach.get(at, -1))
         if at > end:
             folded.append(term)
             continue
-        earlier = stretch.get(term.label)
-        stretch[term.label] = generalise(earlier, term, max) if earlier else term
+        if earlier := stretch.get(term.label):
+            both = generalise(earlier, term, max)
+            stretch[term.label] = both._replace(optional=earlier.optional and term.optional)
+        else:
+            stretch[term.label] = term
         if at == end:
             # Without unions, a group of unlike terms admits any order by making each optional.
             mixed = len(stretch) > 1
-            body = tuple(t._replace(optional=True) if mixed else t for t in stretch.values())
+            body = tuple(
+                inner._replace(optional=inner.optional or mixed, group=1 + len(folded))
+                for inner in stretch.values()
+            )
             folded.append(Term(REPEAT, body, pages=max(t.pages for t in body)))
             stretch = {}
     return tuple(folded)
