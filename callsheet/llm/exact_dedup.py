@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import named
-from callsheet.llm.selection import Selection, shuffle_partitions, with_whole_row
+from callsheet.llm.selection import Selection, with_whole_row
 from callsheet.llm.words import single_spaced
+from callsheet.session import shuffle_partitions
 
 _DIGEST = "sha2(content, 256)"
 

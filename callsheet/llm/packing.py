@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import literals, named
-from callsheet.llm.selection import shuffle_partitions
+from callsheet.session import shuffle_partitions
 from callsheet.sources.scratch import store
 
 # Many shards to a partition even out the collisions of hash partitioning.

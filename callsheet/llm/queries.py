@@ -24,6 +24,7 @@ from callsheet.llm.substring_dedup import remove_repeated_passages
 from callsheet.llm.tokenizing import tokenize_pieces
 from callsheet.llm.words import single_spaced
 from callsheet.operators.ordering import number_rows
+from callsheet.sources.files import escaped
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -32,7 +33,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 def read_input(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """An input table with all the columns that it has."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(escaped(f"{folder}/{name}.parquet"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,8 +28,3 @@ def uniform_draw(purpose: str, seed: int) -> str:
     """
     bits = f"shiftrightunsigned(xxhash64('{purpose}', {seed}L, doc_id, text), 12)"
     return f"({bits} + 0.5D) / {2**52}D"
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session deals a shuffle out to."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
