@@ -1,20 +1,30 @@
 """Headed CSV files, read and written so that every value survives unchanged."""
 
+import math
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callsheet.operators.frames import union_all
+from callsheet.session import estimated_bytes
+from callsheet.sources.files import escaped
 
 _DIALECT = {"header": True, "escape": '"'}
 
 # With `enforceSchema` off, a file whose header differs from the first file's fails the read
 # instead of being taken by position.
-CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_READ_OPTIONS = {**_DIALECT, "enforceSchema": False}
+
 CSV_WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+BYTES_PER_TASK = 2**26
+
 
 class MissingColumnError(ValueError):
     """A source lacks a column that the build needs."""
@@ -25,17 +35,58 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read these columns of a CSV file or folder as text, finding them by header name.
 
-    Quoted line breaks oblige Spark to read each file in one task. For very large single files
-    that hold none, pass `multiline=False` and Spark splits them.
+    Records may end in LF or CRLF, in any mix, and quoted line breaks are kept as they are. The one
+    exception is a last value that is quoted only for ending in CR; that CR counts as line end.
+
+    Quoted line breaks oblige Spark to parse each file in one task, so the rows of large files are
+    dealt out to many before any work is done on them. If the files hold no such breaks, pass
+    `multiline=False` and Spark splits the parsing too.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multiline).csv(path)
-    header = {name.lower(): name for name in raw.columns}
-    missing = [column for column in columns if column not in header]
+    lines = spark.read.text(escaped(path), lineSep="\n")
+    files = len(lines.inputFiles())
+    groups = _by_header_end(lines) if multiline and files > 1 else []
+    parts = [read_records(spark, group, multiline) for group in groups or [[path]]]
+    missing = [column for column in columns if any(column not in part.columns for part in parts)]
     if missing:
         raise MissingColumnError(f"{path} lacks the columns: {', '.join(missing)}")
-    return raw.selectExpr(*(f"`{header[column]}` AS `{column}`" for column in columns))
+    rows = union_all(part.select(*columns) for part in parts)
+    tasks = math.ceil(estimated_bytes(lines) / BYTES_PER_TASK)
+    return rows.repartition(tasks) if multiline and tasks > files else rows
+
+
+def read_records(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
+    """The records under lower-cased names. Blank lines are skipped and malformed ones fail."""
+    # Left to guess, the multiline parser takes the first line's end for all and rewrites quoted ones.
+    options = {**_READ_OPTIONS, "lineSep": "\n"} if multiline else _READ_OPTIONS
+    patterns = [escaped(path) for path in paths]
+    header = spark.read.options(**options).csv(patterns).schema
+    names = [name.removesuffix("\r").lower() for name in header.names]
+    if not names:
+        return spark.range(0).select()
+    reader = spark.read.options(**options, multiLine=multiline, columnNameOfCorruptRecord="_raw")
+    places = [f"_{at}" for at in range(len(names) + 1)]
+    raw = reader.schema(header.add("_raw", "string")).csv(patterns).toDF(*places)
+    *values, malformed = map(F.col, places)
+    refusal = F.raise_error(F.concat(F.lit("malformed CSV record: "), malformed))
+    is_record = F.when(values[0] == "\r", False).when(malformed.isNull(), True).otherwise(refusal)
+    if multiline:
+        # The parser drops a CR after a closing quote, but leaves it on an unquoted value.
+        bare = F.nullif(F.rtrim(values[-1], F.lit("\r")), F.lit(""))
+        values[-1] = F.when(values[-1].rlike(r"\A[^,\r\n]*\r\z"), bare).otherwise(values[-1])
+    return raw.where(is_record).select(*values).toDF(*names)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, nulls as empty fields."""
     rows.write.options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def _by_header_end(lines: DataFrame) -> list[list[str]]:
+    """The files in at most two groups, since the parser takes a CR for part of the last name."""
+    headers = (
+        lines.where("_metadata.file_block_start = 0")
+        .groupBy("_metadata.file_path")
+        .agg(F.first(F.col("value").endswith("\r")).alias("has_cr"))
+    )
+    groups = headers.groupBy("has_cr").agg(F.collect_list("file_path")).collect()
+    return [list(map(unquote, files)) for _, files in groups]

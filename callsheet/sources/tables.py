@@ -6,60 +6,104 @@ Nothing is ever deleted here: `superseded` names what a retention policy may exp
 has one writer at a time.
 """
 
+import json
+import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterator, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from callsheet.functions.expressions import named
-from callsheet.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from callsheet.sources.csv_files import CSV_WRITE_OPTIONS, read_records
+from callsheet.sources.files import Location, escaped
 
-_FINISHED = re.compile(r"/(v(\d+)-(full|part)-[0-9a-f]+)/_SUCCESS")
+_WRITE_NAME = r"v(\d+)-(?:(full)|part|fold(\d+))-[0-9a-f]+"
+_FULL = math.inf
+
+# With room for a few of them in a page, a value of megabytes that many rows share is stored once
+# per row group. Sizes are checked often, so that such rows cannot pile up in the writer.
+_PARQUET_OPTIONS = {
+    "parquet.page.size": 2**25,
+    "parquet.dictionary.page.size": 2**24,
+    "parquet.page.size.row.check.min": 2,
+    "parquet.page.size.row.check.max": 100,
+}
 
 
 class _Write(NamedTuple):
+    """An append has level 0, and any other write stands for the lower ones just before it."""
+
     version: int
-    is_full: bool
-    folder: str
+    level: float
+    name: str
+
+    @classmethod
+    def called(cls, name: str) -> Self:
+        version, is_full, level = re.fullmatch(_WRITE_NAME, name).groups()
+        return cls(int(version), _FULL if is_full else int(level or 0), name)
 
 
 class StoredTable:
     """A table that is replaced in full or appended to.
 
+    Args:
+        partition_by: An expression with few values, all numbers or dates. Each write gets a
+            subfolder per value, so that `read_near` can leave the others unopened.
+
     Attributes:
-        compact_after: Once this many partial writes have piled up, the next one first folds
-            them into a full copy, so that reads stay cheap.
+        fold_size: This many appends are folded into one write, this many folds into a larger one,
+            and so on. Reads stay cheap, a row is rewritten only a logarithmic number of times, and
+            a full copy never is.
     """
 
-    compact_after = 100
+    fold_size = 16
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.partition_by = partition_by
+        self._pinned: set[str] | None = None
         self._schemas: dict[str, StructType] = {}
 
+    def pin(self, snapshot: Collection[str]) -> Self:
+        """From now on, see only the writes of this snapshot and those made through this object."""
+        self._pinned = set(snapshot)
+        return self
+
+    def snapshot(self) -> list[str]:
+        """The names of the writes that make up the table now. Their contents never change."""
+        return [write.name for write in self._live_writes()]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return bool(self._live_writes())
+
+    def version(self) -> int:
+        """The number of the last finished write, or -1."""
+        return max((write.version for write in self._live_writes()), default=-1)
 
     def folders(self) -> list[str]:
-        """The folders that make up the table now. Their contents never change."""
-        return [write.folder for write in self._live_writes()]
+        """The folders of the current snapshot."""
+        return [f"{self.path}/{name}" for name in self.snapshot()]
 
     def superseded(self) -> list[str]:
-        """The folders that a later full copy has made redundant."""
-        live = set(self.folders())
-        return [write.folder for write in self._writes() if write.folder not in live]
+        """The folders that later writes have made redundant."""
+        live, version = self._live_writes(), self.version()
+        older = (write for write in self._listed() if write.version < version)
+        return [f"{self.path}/{write.name}" for write in older if write not in live]
 
     def read(self) -> DataFrame:
         """The table's rows at this moment, unaffected by later writes."""
-        writes = self._live_writes()
-        if not writes:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._combine(writes)
+        return self._combine(self._required_writes(), self._load)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The table's rows in the partitions that these other rows would fall into."""
+        values = rows.selectExpr(f"string({self.partition_by})").distinct().collect()
+        wanted = {f"part={value}" for (value,) in values}
+        return self._combine(self._required_writes(), lambda writes: self._load(writes, wanted))
 
     def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of the rows, which are read twice, whose keys the table does not hold yet.
@@ -74,7 +118,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as stored."""
-        return self._load([self._write(rows, self._next_version(), is_full=True)])
+        return self._load([self._write(rows, self._next_version(), _FULL)])
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add rows, and return them as stored.
@@ -82,61 +126,104 @@ class StoredTable:
         A caller that may repeat itself, such as a restarted stream, numbers its writes. A version
         that is stored already is returned instead of being written again.
         """
-        writes = self._writes()
-        for write in writes:
-            if write.version == version and not write.is_full:
+        for write in self._visible():
+            if (write.version, write.level) == (version, 0) and self._is_finished(write):
                 return self._load([write])
-        if len(_since_last_full(writes)) > self.compact_after:
-            self.compact()
+        self._fold_recent()
         number = self._next_version() if version is None else version
-        return self._load([self._write(rows, number, is_full=False)])
-
-    def compact(self) -> None:
-        """Store the current rows as one full copy."""
-        self._write(self.read(), self._writes()[-1].version, is_full=True)
-
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._load(writes)
-
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        known = self._schemas.get(writes[-1].folder)
-        reader = self.spark.read.schema(known) if known else self.spark.read
-        return reader.parquet(*(write.folder for write in writes))
+        return self._load([self._write(rows, number, level=0)])
+
+    def _fold_recent(self) -> None:
+        while True:
+            recent = self._live_writes()[-self.fold_size :]
+            if len(recent) < self.fold_size or recent[0].level != recent[-1].level:
+                return
+            self._write(self._fold(self._load(recent)), recent[-1].version, recent[-1].level + 1)
+
+    def _fold(self, appended: DataFrame) -> DataFrame:
+        """What several appends amount to."""
+        return appended
+
+    def _combine(self, writes: Sequence[_Write], load: Callable[..., DataFrame]) -> DataFrame:
+        return self._fold(load(writes)) if len(writes) > 1 else load(writes)
+
+    def _load(self, writes: Sequence[_Write], parts: Collection[str] | None = None) -> DataFrame:
+        folders = [f"{self.path}/{write.name}" for write in writes]
+        schema = self._schemas.get(writes[-1].name)
+        if self.partition_by and not schema:
+            stated = Location(self.spark, f"{folders[-1]}/_schema.json").read()
+            schema = StructType.fromJson(json.loads(stated))
+        if parts is not None:
+            folders = [
+                f"{folder}/{part}"
+                for folder in folders
+                for part in Location(self.spark, folder).names(r"part=[\w-]+")
+                if part in parts
+            ]
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.option("recursiveFileLookup", True).parquet(*map(escaped, folders))
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.parquet(folder)
-
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> _Write:
-        name = f"v{version:08d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:12]}"
-        write = _Write(version, is_full, f"{self.path}/{name}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        self._save(writer, write.folder)
-        self._schemas[write.folder] = rows.schema
-        return write
+        writer.options(**_PARQUET_OPTIONS).parquet(folder)
+
+    def _write(self, rows: DataFrame, version: int, level: float) -> _Write:
+        kind = {0: "part", _FULL: "full"}.get(level, f"fold{level}")
+        name = f"v{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        self._schemas[name] = rows.schema
+        if self.partition_by:
+            # A partitioned write of no rows leaves no file that could tell the schema.
+            Location(self.spark, f"{self.path}/{name}/_schema.json").write(rows.schema.json())
+            parted = rows.selectExpr("*", f"{self.partition_by} AS part").hint("rebalance", "part")
+            writer = parted.write.mode("append").partitionBy("part")
+        else:
+            writer = rows.write
+        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        self._save(marking, f"{self.path}/{name}")
+        if self._pinned is not None:
+            self._pinned.add(name)
+        return _Write(version, level, name)
 
     def _next_version(self) -> int:
-        return max((write.version + 1 for write in self._writes()), default=0)
+        finished = filter(self._is_finished, sorted(self._listed(), reverse=True))
+        return next((write.version + 1 for write in finished), 0)
+
+    def _required_writes(self) -> list[_Write]:
+        if writes := self._live_writes():
+            return writes
+        raise FileNotFoundError(f"no finished table at {self.path}")
 
     def _live_writes(self) -> list[_Write]:
-        return _since_last_full(self._writes())
+        """The finished writes that no later one stands for, oldest first."""
+        live, level = [], 0
+        for write in sorted(self._visible(), reverse=True):
+            if level < _FULL and write.level >= level and self._is_finished(write):
+                live.append(write)
+                level = write.level
+        return live[::-1]
+
+    def _visible(self) -> Iterator[_Write]:
+        return self._listed() if self._pinned is None else map(_Write.called, self._pinned)
+
+    def _listed(self) -> Iterator[_Write]:
+        return map(_Write.called, Location(self.spark, self.path).names(_WRITE_NAME))
 
-    def _writes(self) -> list[_Write]:
-        """The finished writes, oldest first."""
-        return sorted(
-            _Write(int(version), kind == "full", f"{self.path}/{name}")
-            for marker in _matching_paths(self.spark, f"{self.path}/v*/_SUCCESS")
-            for name, version, kind in _FINISHED.findall(marker)
-        )
+    def _is_finished(self, write: _Write) -> bool:
+        if write.name in (self._pinned or ()):
+            return True
+        return Location(self.spark, f"{self.path}/{write.name}/_SUCCESS").exists()
 
 
 class KeyedTable(StoredTable):
     """A table whose rows are replaced or removed by key, at the cost of writing only the change.
 
-    Keys are never null. A key may have several rows; they are replaced together.
+    A key may have several rows; they are replaced together. The keys of a change are never null,
+    and partitions must follow from the key alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None
+    ) -> None:
+        super().__init__(spark, path, partition_by)
         self.keys = list(keys)
 
     def upsert(
@@ -150,19 +237,19 @@ class KeyedTable(StoredTable):
             change = change.unionByName(removals, allowMissingColumns=True)
         self.append(change.selectExpr("*", f"{number}L AS _version"), number)
 
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        parts = [write for write in writes if not write.is_full]
+    def _fold(self, appended: DataFrame) -> DataFrame:
+        newest = appended.groupBy(*self.keys).agg(*named(_version="max(_version)"))
+        return appended.join(newest, newest.columns, "left_semi").select(*appended.columns)
+
+    def _combine(self, writes: Sequence[_Write], load: Callable[..., DataFrame]) -> DataFrame:
+        parts = [write for write in writes if write.level < _FULL]
         if not parts:
-            return self._load(writes)
-        changes = self._load(parts)
-        newest = changes.groupBy(*self.keys).agg(*named(_version="max(_version)"))
-        if len(parts) > 1:
-            changes = changes.join(newest, newest.columns, "left_semi").select(*changes.columns)
-        rows = changes.where("_is_row").drop("_is_row", "_version")
-        if not writes[0].is_full:
+            return load(writes)
+        rows = super()._combine(parts, load).where("_is_row").drop("_is_row", "_version")
+        if len(parts) == len(writes):
             return rows
-        base = self._load(writes[:1])
-        return base.join(newest, self.keys, "left_anti").select(*base.columns).unionByName(rows)
+        base, changed = load(writes[:1]), load(parts).select(*self.keys)
+        return base.join(changed, self.keys, "left_anti").select(*base.columns).unionByName(rows)
 
 
 class MergingTable(StoredTable):
@@ -178,36 +265,22 @@ class MergingTable(StoredTable):
         super().__init__(spark, path)
         self.rule = rule
 
-    def merge(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert rows with new keys and combine the others with the stored ones."""
-        self.append(self.rule(rows), version)
+    def merge(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Insert rows with new keys and combine the others; return the rows that were stored."""
+        return self.append(self.rule(rows), version)
 
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        rows = self._load(writes)
-        return self.rule(rows) if len(writes) > 1 else rows
+    def _fold(self, appended: DataFrame) -> DataFrame:
+        return self.rule(appended)
 
 
 class CsvExport(StoredTable):
-    """A table handed to spreadsheet users as headed CSV files, and read back as text."""
+    """A table handed to spreadsheet users as headed CSV files, and read back as text.
 
-    def export(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-        """Replace the export; taken by file name, its files hold the rows in this order."""
-        return self.replace(rows.orderBy(*order_by))
+    Taken by name, the files hold the rows in the order in which they were given.
+    """
 
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        return self.spark.read.options(**CSV_READ_OPTIONS).csv([write.folder for write in writes])
+    def _load(self, writes: Sequence[_Write], parts: Collection[str] | None = None) -> DataFrame:
+        return read_records(self.spark, [f"{self.path}/{write.name}" for write in writes])
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.options(**CSV_WRITE_OPTIONS).csv(folder)
-
-
-def _since_last_full(writes: list[_Write]) -> list[_Write]:
-    return writes[max((at for at, write in enumerate(writes) if write.is_full), default=0) :]
-
-
-def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths matching a pattern, on any file system that Spark can read."""
-    context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]

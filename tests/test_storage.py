@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from callsheet.sources import csv_files
 from callsheet.sources.csv_files import MissingColumnError, read_raw_csv, write_csv
+from callsheet.sources.files import Notes
 from callsheet.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from callsheet.sources.tables import KeyedTable, MergingTable, StoredTable
 from tests.awkward_tables import AWKWARD_TEXT
@@ -43,19 +45,63 @@ def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
 
 def test_a_numbered_write_is_stored_once(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path))
-    table.append(pairs(("a", 1)), version=1)
-    table.compact()
+    table.fold_size = 2
+    for version in (1, 2, 3):
+        table.append(pairs(("a", version)), version)
     assert rows_of(table.append(pairs(("a", 99)), version=1)) == [("a", 1)]
-    assert rows_of(table.read()) == [("a", 1)]
+    assert rows_of(table.read()) == [("a", 1), ("a", 2), ("a", 3)]
 
 
-@pytest.mark.parametrize("compact_after", [1, 100])
-def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, pairs, compact_after):
+def test_a_hundred_appends_never_rewrite_the_base_or_an_earlier_fold(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(-1_000, 0))
+    for number in range(101):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert rows_of(table.read()) == [(number,) for number in range(-1_000, 101)]
+    assert (len(table.folders()), len(table.superseded())) == (1 + 6 + 5, 96)
+    assert spark.read.parquet(f"{tmp_path}/*").count() == 1_000 + 101 + 96
+
+
+def test_a_lookup_opens_only_the_partitions_that_it_needs(spark, tmp_path, pairs):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), ["key"], partition_by="length(key)")
+
+    for rows in (pairs(("a", 1), ("bb", 1), ("cc", 1)), pairs(("bb", 2), ("ddd", 2)), pairs()):
+        opened().upsert(rows)
+    near = opened().read_near(pairs(("xx",)))
+    assert rows_of(near) == [("bb", 2), ("cc", 1)]
+    assert all("part=2" in file for file in near.inputFiles())
+    assert rows_of(opened().read_near(pairs())) == []
+    assert opened().read().count() == 4
+
+
+def test_a_path_is_never_taken_for_a_pattern(spark, tmp_path, pairs):
+    folder = str(tmp_path / "run[1] {a, b}*")
+    StoredTable(spark, folder).replace(pairs(("a", 1)))
+    assert rows_of(StoredTable(spark, folder).read()) == [("a", 1)]
+    write_csv(pairs(("a", 1)), f"{folder}/pairs")
+    assert rows_of(read_raw_csv(spark, f"{folder}/pairs", ["key"])) == [("a",)]
+
+
+def test_a_note_counts_once_it_is_whole_and_a_number_is_taken_once(spark, tmp_path):
+    notes = Notes(spark, str(tmp_path))
+    assert notes.latest() is None
+    notes.add({"said": "first"})
+    # Cut short on purpose, as by a crash.
+    notes.file(1).write('{"said": "sec')
+    assert notes.latest() == {"said": "first", "number": 0}
+    with pytest.raises(FileExistsError):
+        notes.add({}, number=1)
+
+
+@pytest.mark.parametrize("fold_size", [2, 16])
+def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, pairs, fold_size):
     table = KeyedTable(spark, str(tmp_path), ["key"])
-    table.compact_after = compact_after
+    table.fold_size = fold_size
     table.replace(pairs(("kept", 1), ("swapped", 1), ("swapped", 2), ("gone", 1), ("back", 1)))
     table.upsert(pairs(("swapped", 3), ("new", 1)), remove=pairs(("gone",), ("back",)))
     table.upsert(pairs(("swapped", None), ("back", 2), ("back", 3)))
+    table.upsert(pairs())
     assert rows_of(table.read()) == [
         ("back", 2),
         ("back", 3),
@@ -63,15 +109,15 @@ def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, pairs, compact_after
         ("new", 1),
         ("swapped", None),
     ]
-    assert len(table.folders()) == (2 if compact_after == 1 else 3)
+    assert len(table.folders()) == (3 if fold_size == 2 else 4)
 
 
-@pytest.mark.parametrize("compact_after", [1, 100])
-def test_merges_combine_with_stored_rows(spark, tmp_path, pairs, compact_after):
+@pytest.mark.parametrize("fold_size", [2, 16])
+def test_merges_combine_with_stored_rows(spark, tmp_path, pairs, fold_size):
     table = MergingTable(
         spark, str(tmp_path), lambda rows: rows.groupBy("key").sum().toDF(*rows.columns)
     )
-    table.compact_after = compact_after
+    table.fold_size = fold_size
     for rows in (pairs(("a", 1), ("a", 2)), pairs(("a", 4), ("b", 1)), pairs(("a", 8))):
         table.merge(rows)
     assert rows_of(table.read()) == [("a", 15), ("b", 1)]
@@ -86,6 +132,36 @@ def test_awkward_text_survives_a_trip_through_csv(spark, tmp_path):
     assert rows_of(read_raw_csv(spark, str(tmp_path / "texts"), ["text", "id"])) == rows_of(rows)
 
 
+@pytest.mark.parametrize("ends", ["\n \n \n", "\r\n \r\n \r\n", "\n \r\n \r\n", "\r\n \n \r\n"])
+def test_both_line_ends_are_accepted_and_quoted_ones_are_kept(spark, tmp_path, ends):
+    def read(quoted, multiline):
+        lines = ["a,b", "1,plain ", f'2,"{quoted}"']
+        file = tmp_path / f"{multiline}.csv"
+        file.write_text("".join(map(str.__add__, lines, ends.split(" "))), newline="")
+        return rows_of(read_raw_csv(spark, str(file), ["a", "b"], multiline))
+
+    assert read("x, y", multiline=False) == [("1", "plain "), ("2", "x, y")]
+    assert read("x\r\ny\nz\r", multiline=True) == [("1", "plain "), ("2", "x\r\ny\nz\r")]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_blank_lines_pass_and_ragged_ones_fail_whatever_the_line_ends(spark, tmp_path, multiline):
+    (tmp_path / "with lf.csv").write_text("a,b\n1,\n\n", newline="")
+    (tmp_path / "with crlf.csv").write_text("a,b\r\n\r\n2,\r\n\r\n", newline="")
+    rows = read_raw_csv(spark, str(tmp_path), ["a", "b"], multiline)
+    assert rows_of(rows) == [("1", None), ("2", None)]
+    (tmp_path / "ragged.csv").write_text("a,b\n1,2,3\n")
+    with pytest.raises(Exception, match="malformed CSV record: 1,2,3"):
+        read_raw_csv(spark, str(tmp_path), ["a", "b"], multiline).collect()
+
+
+def test_the_rows_of_one_large_file_are_dealt_out_to_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 100)
+    (tmp_path / "one.csv").write_text("a\n" + "value\n" * 100)
+    rows = read_raw_csv(spark, str(tmp_path / "one.csv"), ["a"])
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == 7
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_csv_columns_are_found_by_name(spark, tmp_path, multiline):
     file = tmp_path / "one.csv"
