@@ -11,8 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from callsheet.functions.expressions import named
-from callsheet.sources.scratch import materialize
+from callsheet.functions.expressions import literal, named
+from callsheet.sources.scratch import materialize, scratch_folder
+from callsheet.sources.tables import StoredTable
 
 # Features are hashed into this many slots, so no list of category values is ever gathered, and a
 # value first met after training simply has no effect.
@@ -46,9 +47,23 @@ class Predictions:
     rows: DataFrame
     quality: Mapping[str, float | None]
 
-    def logged(self, model: str) -> DataFrame:
-        """Write the quality to the log and return the rows."""
-        logging.getLogger("callsheet").info("%s on held-out rows: %s", model, dict(self.quality))
+    def reported(self, model: str, folder: str | None = None) -> DataFrame:
+        """Store the quality as a table of one row, log it, and return the scored rows.
+
+        Args:
+            folder: Where to store the quality; by default a scratch folder, named in the log.
+        """
+        spark = self.rows.sparkSession
+        table = StoredTable(spark, folder or scratch_folder(spark, "model-quality"))
+        figures = {
+            name: "double(NULL)" if value is None else literal(value)
+            for name, value in self.quality.items()
+        }
+        table.replace(spark.range(1).select(*named(model=literal(model), **figures)))
+        # A warning, because it is the lowest level that shows without any logging set up.
+        logging.getLogger("callsheet").warning(
+            "%s on held-out rows: %s, stored in %s", model, dict(self.quality), table.path
+        )
         return self.rows
 
 

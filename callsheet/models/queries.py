@@ -1,6 +1,7 @@
 """Ready-made model runs. Each takes a session and the folder of input tables.
 
-They return the scored rows and write the held-out quality to the `callsheet` log.
+They return the scored rows. The held-out quality goes to the `callsheet` log and to a stored table
+of one row, in `quality_folder` if that is given.
 """
 
 from datetime import date, datetime
@@ -22,31 +23,43 @@ SWITCH_CUTOFF = date(2025, 9, 14)
 REVIEW_CUTOFF = datetime(2026, 7, 1)
 
 
-def deal_win_model(spark: SparkSession, folder: str, cutoff: date = DEAL_CUTOFF) -> DataFrame:
+def deal_win_model(
+    spark: SparkSession, folder: str, cutoff: date = DEAL_CUTOFF, quality_folder: str | None = None
+) -> DataFrame:
     """The probability of winning each deal opened since the cut-off."""
     deals = stage_deals(read_table(spark, folder, "crm_deals"))
-    return predict_deal_wins(Market.from_parquet(spark, folder), deals, cutoff).logged("deal wins")
+    predictions = predict_deal_wins(Market.from_parquet(spark, folder), deals, cutoff)
+    return predictions.reported("deal wins", quality_folder)
 
 
 def switch_propensity_model(
-    spark: SparkSession, folder: str, cutoff: date = SWITCH_CUTOFF
+    spark: SparkSession,
+    folder: str,
+    cutoff: date = SWITCH_CUTOFF,
+    quality_folder: str | None = None,
 ) -> DataFrame:
     """The probability that each app changes vendor in the year after the cut-off."""
-    return predict_switches(Market.from_parquet(spark, folder), cutoff).logged("vendor switches")
+    predictions = predict_switches(Market.from_parquet(spark, folder), cutoff)
+    return predictions.reported("vendor switches", quality_folder)
 
 
 def account_match_model(
-    spark: SparkSession, folder: str, cutoff: datetime = REVIEW_CUTOFF
+    spark: SparkSession,
+    folder: str,
+    cutoff: datetime = REVIEW_CUTOFF,
+    quality_folder: str | None = None,
 ) -> DataFrame:
     """The probability that each pair reviewed since the cut-off is one company."""
     reviews = stage_reviews(read_table(spark, folder, "match_reviews"))
-    market = Market.from_parquet(spark, folder)
-    return predict_matches(market, reviews, cutoff).logged("account matches")
+    predictions = predict_matches(Market.from_parquet(spark, folder), reviews, cutoff)
+    return predictions.reported("account matches", quality_folder)
 
 
-def revenue_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_estimate_model(
+    spark: SparkSession, folder: str, quality_folder: str | None = None
+) -> DataFrame:
     """Estimated revenue for the apps that report none, and for a held-out fifth of the others."""
     market = Market.from_parquet(spark, folder)
     pivot = platform_pivot(market.staged("app_performance"))
     apps = market.apps_with(market.staged("app_category"), pivot)
-    return estimate_revenue(apps, market.hot_publishers).logged("app revenue")
+    return estimate_revenue(apps, market.hot_publishers).reported("app revenue", quality_folder)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from callsheet.models import queries
+from callsheet.sources.tables import StoredTable
 from callsheet.sql_definitions import sql_definition
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
@@ -19,8 +20,16 @@ MODELS = {
 
 
 @pytest.fixture
-def large(data_root):
-    return str(data_root / "sf0.1")
+def run_large(spark, data_root, tmp_path, caplog):
+    """Runs a model on the largest sample, and gives its rows and the quality that it stored."""
+
+    def run(model):
+        scored = model(spark, str(data_root / "sf0.1"), quality_folder=str(tmp_path))
+        (quality,) = StoredTable(spark, str(tmp_path)).read().collect()
+        assert f"{quality.model} on held-out rows" in caplog.text
+        return scored, quality
+
+    return run
 
 
 def decided(scored):
@@ -48,24 +57,33 @@ def test_exactly_the_unseen_rows_are_scored(spark, awkward, as_at_scale, model):
     assert_matches_sql(scored.select(scored.columns[:-1]), sql_definition(MODELS[model]), awkward)
 
 
-def test_deal_wins_are_ranked_and_calibrated(spark, large):
-    won, probabilities = decided(queries.deal_win_model(spark, large))
-    assert auc(won, probabilities) >= 0.68
-    assert probabilities.mean() == pytest.approx(won.mean(), abs=0.05)
-
-
-def test_switches_are_ranked(spark, large):
-    assert auc(*decided(queries.switch_propensity_model(spark, large))) >= 0.64
-
-
-def test_matches_are_ranked(spark, large):
-    assert auc(*decided(queries.account_match_model(spark, large))) >= 0.93
+@pytest.mark.parametrize(
+    ("model", "least_auc"),
+    [
+        (queries.deal_win_model, 0.68),
+        (queries.switch_propensity_model, 0.64),
+        (queries.account_match_model, 0.93),
+    ],
+)
+def test_outcomes_are_ranked_as_well_as_reported(run_large, model, least_auc):
+    scored, quality = run_large(model)
+    outcomes, probabilities = decided(scored)
+    assert auc(outcomes, probabilities) >= least_auc
+    assert (quality.rows, quality.observed_rate, quality.predicted_rate) == pytest.approx(
+        (len(outcomes), outcomes.mean(), probabilities.mean())
+    )
+    assert quality.auc == pytest.approx(auc(outcomes, probabilities), abs=1e-3)
+    if model is queries.deal_win_model:
+        assert probabilities.mean() == pytest.approx(outcomes.mean(), abs=0.05)
 
 
-def test_revenue_estimates_beat_the_mean(spark, large):
-    tested = queries.revenue_estimate_model(spark, large).where("row_kind = 'test'").collect()
+def test_revenue_estimates_beat_the_mean_as_reported(run_large):
+    scored, quality = run_large(queries.revenue_estimate_model)
+    tested = scored.where("row_kind = 'test'").collect()
     actual, estimated = np.log1p([(float(row.revenue), row.estimated_revenue) for row in tested]).T
-    assert np.sqrt(np.mean((estimated - actual) ** 2)) <= 0.75 * actual.std()
+    error = np.sqrt(np.mean((estimated - actual) ** 2))
+    assert error <= 0.75 * actual.std()
+    assert (quality.log_rmse, quality.log_spread) == pytest.approx((error, actual.std()))
 
 
 @pytest.fixture(scope="module")
