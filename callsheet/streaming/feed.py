@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.functions.dates import hour_start, seconds_between
-from callsheet.functions.expressions import literal, named
+from callsheet.functions.expressions import named
 from callsheet.operators.staging import IS_COMPLETE_INSTALL, stage_reports
 from callsheet.sources.scratch import store
 from callsheet.sources.tables import MergingTable, StoredTable
@@ -15,29 +15,23 @@ LATE_AFTER_SECONDS = 600
 class ReportLedger:
     """Which reports have been seen, kept in files because that list may never be forgotten.
 
-    Copies of a report share its `updated_at`, so a micro-batch is compared only with the part of
-    the ledger that covers its own days, which Parquet statistics let the scan skip to.
+    Copies of a report share its `updated_at`, so a micro-batch is compared only with the
+    partitions of its own days.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path)
+        self._table = StoredTable(spark, path, partition_by="to_date(updated_at)")
 
     def register(self, reports: DataFrame, version: int) -> DataFrame:
         """Store and return a micro-batch's distinct reports, with `deliveries` and `is_new`."""
-        arrived = (
-            reports.groupBy(*reports.columns)
-            .agg(*named(deliveries="count(*)"))
-            .selectExpr("*", "to_date(updated_at) AS report_day")
-        )
+        arrived = reports.groupBy(*reports.columns).agg(*named(deliveries="count(*)"))
         if not self._table.exists():
             return self._table.append(arrived.selectExpr("*", "true AS is_new"), version)
 
         arrived = store(arrived)
-        first, last = arrived.selectExpr("min(report_day)", "max(report_day)").first()
-        same_days = f"report_day BETWEEN {literal(first)} AND {literal(last)}" if first else "false"
         seen = (
-            self._table.read()
-            .where(f"is_new AND {same_days}")
+            self._table.read_near(arrived)
+            .where("is_new")
             .join(arrived, "report_id", "left_semi")
             .selectExpr("report_id", "true AS was_seen")
         )

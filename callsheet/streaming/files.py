@@ -12,6 +12,8 @@ from callsheet.streaming.job import StreamJob
 _SOURCE = "app_performance"
 _PROVENANCE = ("delivered_at", "file_id", "line_no")
 
+IS_PERFORMANCE_FILE = f"source_name = {literal(_SOURCE)}"
+
 
 class PerformanceFiles(StreamJob):
     """The most recently delivered figures for every app and platform.
@@ -26,24 +28,29 @@ class PerformanceFiles(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = MergingTable(spark, f"{folder}/performance", self._newest)
+        self.table = MergingTable(spark, f"{folder}/performance", newest_figures)
         self.rejected = StoredTable(spark, f"{folder}/rejected_files")
         self.faults = StoredTable(spark, f"{folder}/faults")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep the performance deliveries."""
-        return stream.where(f"source_name = {literal(_SOURCE)}")
+        return stream.where(IS_PERFORMANCE_FILE)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Validate the files, set the faulty ones aside, and upsert the lines of the others."""
         faults = self.faults.append(deliveries.find_faults(batch), version)
         verdicts = deliveries.rejected_files(faults).select("file_id", "status")
         self.rejected.append(batch.join(verdicts, "file_id"), version)
-        lines = deliveries.read_records(batch.join(verdicts, "file_id", "left_anti"), _SOURCE)
-        figures = stage_performance(lines, keep=_PROVENANCE)
-        self.table.merge(figures.where("app_id IS NOT NULL AND system IS NOT NULL"), version)
-
-    @staticmethod
-    def _newest(rows: DataFrame) -> DataFrame:
-        newest = named(newest=f"max(struct({', '.join(_PROVENANCE + MEASURES)}))")
-        return rows.groupBy("app_id", "system").agg(*newest).select("app_id", "system", "newest.*")
+        self.table.merge(delivered_figures(batch.join(verdicts, "file_id", "left_anti")), version)
+
+
+def delivered_figures(files: DataFrame) -> DataFrame:
+    """The staged lines of sound performance files, each with its time, file and line number."""
+    figures = stage_performance(deliveries.read_records(files, _SOURCE), keep=_PROVENANCE)
+    return figures.where("app_id IS NOT NULL AND system IS NOT NULL")
+
+
+def newest_figures(figures: DataFrame) -> DataFrame:
+    """For each app and platform, the figures delivered last."""
+    newest = named(newest=f"max(struct({', '.join(_PROVENANCE + MEASURES)}))")
+    return figures.groupBy("app_id", "system").agg(*newest).select("app_id", "system", "newest.*")

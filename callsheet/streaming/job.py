@@ -5,15 +5,19 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from callsheet.sources.scratch import store
+from callsheet.sources.scratch import scratch_scope, store
 from callsheet.sources.tables import StoredTable
 
+# A job's stored tables are laid out by this number, so it cannot change under a running job.
+BUCKETS = 32
+
 
 class StreamJob(ABC):
     """A stream applied, micro-batch by micro-batch, to tables under one folder.
 
     After a stop Spark replays the unfinished micro-batch under its old number. Each write carries
     that number as its version and a table stores a version once, so nothing is lost or doubled.
+    Scratch tables last only as long as their micro-batch.
 
     Attributes:
         is_stateful: Whether `prepare` aggregates, so that a micro-batch holds the updated groups.
@@ -53,10 +57,16 @@ class StreamJob(ABC):
         """Write one micro-batch of prepared rows to the job's tables."""
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.is_stateful:
-            # Reading a batch is what saves its state, so that must happen exactly once, even in a
-            # replay that finds all its writes done. The job's own session reads it back, because
-            # a stateful stream's session has adaptive execution switched off.
-            batch = store(batch, read_with=self.spark)
-        # Version 0 is left for the rows that a table starts from.
-        self.apply(batch, batch_id + 1)
+        with scratch_scope(self.spark):
+            if self.is_stateful:
+                # Reading a batch is what saves its state, so that must happen exactly once, even
+                # in a replay that finds all its writes done. The job's own session reads it back,
+                # because a stateful stream's session has adaptive execution switched off.
+                batch = store(batch, read_with=self.spark)
+            # Version 0 is left for the rows that a table starts from.
+            self.apply(batch, batch_id + 1)
+
+
+def bucket_of(column: str) -> str:
+    """A partition for tables that a micro-batch looks into by this column."""
+    return f"pmod(xxhash64({column}), {BUCKETS})"

@@ -10,7 +10,7 @@ from callsheet.operators.staging import INSTALL, IS_COMPLETE_INSTALL, stage_repo
 from callsheet.plans.market import Market
 from callsheet.sources.scratch import store
 from callsheet.sources.tables import KeyedTable, StoredTable
-from callsheet.streaming.job import StreamJob
+from callsheet.streaming.job import StreamJob, bucket_of
 
 # Installs of one vendor that follow each other within this many days belong to one wave.
 WAVE_GAP_DAYS = 45
@@ -19,12 +19,11 @@ WAVE_GAP_DAYS = 45
 class CurrentVendor(StreamJob):
     """Every app's current and previous vendor, by install date and not by order of arrival.
 
-    The streaming state holds each app's distinct installs, at most one per vendor and day, so a
-    micro-batch touches only the apps that it mentions.
+    The streaming state holds the distinct installs reported for each app, at most one per vendor
+    and day. The history stays in files, and a micro-batch opens only its own apps' buckets.
 
     Args:
-        history: The staged installs to start from. They are stored when the folder is new, and
-            enter the state through the first micro-batch.
+        history: The staged installs to start from. They are stored when the folder is new.
         horizon: Installs dated later are taken for mistakes and left out.
     """
 
@@ -34,33 +33,39 @@ class CurrentVendor(StreamJob):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/current_vendor", ["app_id"])
         self._horizon = horizon
-        self._history = StoredTable(spark, f"{folder}/history")
-        if not self._history.exists():
-            self._history.replace(history.select(*INSTALL))
+        self._history = StoredTable(spark, f"{folder}/history", bucket_of("app_id"))
+        if not self.table.exists():
+            self.table.replace(self._vendors(self._history.replace(self._per_app(history))))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Emit the vendors, given all installs so far, of every app in a micro-batch."""
-        reported = stage_reports(stream).select(*INSTALL)
-        history = self.spark.readStream.schema(reported.schema).parquet(*self._history.folders())
-        newest_first = "struct(-unix_date(install_date), mmp, install_date)"
+        """Emit all installs reported so far for every app in a micro-batch."""
+        return self._per_app(stage_reports(stream))
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        """Add those apps' history, and replace their rows."""
+        history = self._history.read_near(batch).join(batch, "app_id", "left_semi")
+        known = batch.join(history.withColumnRenamed("installs", "earlier"), "app_id", "left")
+        installs = named(installs="sort_array(array_union(installs, coalesce(earlier, array())))")
+        self.table.upsert(self._vendors(known.select("app_id", *installs)), version=version)
+
+    def _per_app(self, installs: DataFrame) -> DataFrame:
+        newest_first = "struct(-unix_date(install_date) AS age, mmp, install_date)"
         return (
-            reported.union(history)
-            .where(f"{IS_COMPLETE_INSTALL} AND install_date <= {literal(self._horizon)}")
+            installs.where(f"{IS_COMPLETE_INSTALL} AND install_date <= {literal(self._horizon)}")
             .groupBy("app_id")
             .agg(*named(installs=f"sort_array(collect_set({newest_first}))"))
-            .selectExpr(
-                "app_id",
-                "installs[0].mmp AS current_mmp",
-                "installs[0].install_date AS current_mmp_install_date",
-                "get(installs, 1).mmp AS previous_mmp",
-                "get(installs, 1).install_date AS previous_mmp_install_date",
-                "bigint(size(installs)) AS install_count",
-            )
         )
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        """Replace those apps' rows."""
-        self.table.upsert(batch, version=version)
+    @staticmethod
+    def _vendors(apps: DataFrame) -> DataFrame:
+        return apps.selectExpr(
+            "app_id",
+            "installs[0].mmp AS current_mmp",
+            "installs[0].install_date AS current_mmp_install_date",
+            "get(installs, 1).mmp AS previous_mmp",
+            "get(installs, 1).install_date AS previous_mmp_install_date",
+            "bigint(size(installs)) AS install_count",
+        )
 
 
 class HomeLossAlerts(StreamJob):
@@ -102,6 +107,7 @@ class RolloutWaves(StreamJob):
     """Bursts in which a publisher put several apps on one vendor, the mark of a new contract.
 
     The streaming state is keyed by app and not by publisher, so no entry grows with a publisher.
+    Adoptions are stored in buckets of publishers, and a micro-batch reads only its own.
     """
 
     is_stateful = True
@@ -109,7 +115,9 @@ class RolloutWaves(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/waves", ["publisher_id", "mmp"])
-        self._adoptions = KeyedTable(spark, f"{folder}/adoptions", [*self.table.keys, "app_id"])
+        self._adoptions = KeyedTable(
+            spark, f"{folder}/adoptions", [*self.table.keys, "app_id"], bucket_of("publisher_id")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Emit all install dates so far of every publisher, vendor and app in a micro-batch."""
@@ -120,10 +128,9 @@ class RolloutWaves(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Replace all waves of those publishers and vendors, since one install may join two."""
         self._adoptions.upsert(batch, version=version)
-        touched = batch.select(*self.table.keys).distinct()
-        adoptions = salted_join(
-            self._adoptions.read(), touched, self.table.keys, "left_semi", spread_by="app_id"
-        )
+        touched = store(batch.select(*self.table.keys).distinct())
+        nearby = self._adoptions.read_near(touched)
+        adoptions = salted_join(nearby, touched, self.table.keys, "left_semi", spread_by="app_id")
         self.table.upsert(rollout_waves(adoptions), version=version)
 
 

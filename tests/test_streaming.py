@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from callsheet import Market
 from callsheet.params import FOLLOW_UP_DATE
+from callsheet.sources.files import Location
 from callsheet.sources.inputs import stream_table
+from callsheet.sources.scratch import scratch_folder
 from callsheet.sql_definitions import sql_definition
 from callsheet.streaming.accounts import AccountLinks
 from callsheet.streaming.feed import FeedHealth, InstallIngest
@@ -69,7 +71,10 @@ def test_shuffled_arrival_with_crashes_and_restarts(spark, awkward, tmp_path, na
             crashing(restarted(), after_writing).catch_up(file_by_file())
     land(tmp_path, table, [])
     land(tmp_path, table, rows[2::3])
-    result = restarted().catch_up(file_by_file())
+    job, scratch = restarted(), Location(spark, scratch_folder(spark, "any").rpartition("/")[0])
+    left_before = set(scratch.names(r"table-\w+"))
+    result = job.catch_up(file_by_file())
+    assert set(scratch.names(r"table-\w+")) == left_before
 
     columns, expected = run_sql(sql_definition(name), awkward)
     assert expected
