@@ -3,7 +3,7 @@
 Those that send anything work on scratch copies of the folder's sync state and CRM table.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +11,7 @@ from callsheet.functions.expressions import literal, named
 from callsheet.operators.frames import constant_rows, union_all
 from callsheet.params import DEFAULTS, FOLLOW_UP_DATE
 from callsheet.plans.market import BusinessTables, Market
-from callsheet.plans.queries import scratch_warehouse
-from callsheet.plans.release import POLICIES, Publication, release_build
-from callsheet.quality.gate import check_warehouse
+from callsheet.plans.release import POLICIES, Publication, run_release
 from callsheet.session import concurrently
 from callsheet.sources.inputs import read_table
 from callsheet.sources.scratch import scratch_folder
@@ -25,6 +23,9 @@ from callsheet.sync.run import SyncRun, run_sync
 # When the sync runs on the default as-of date.
 RUN_TIME = datetime(2026, 9, 14, 6)
 
+# A copy of the CRM has no outage to wait out.
+NO_DELAY = timedelta(0)
+
 
 class Sandbox:
     """Scratch copies of a sync state and a CRM table, on which a sync can be tried safely."""
@@ -42,7 +43,9 @@ class Sandbox:
 
     def sync(self, tables: BusinessTables) -> SyncRun:
         """Push the business tables into the copy of the CRM."""
-        return run_sync(*tables, self.state, self.crm, self.run_folder, RUN_TIME)
+        return run_sync(
+            *tables, self.state, self.crm, self.run_folder, RUN_TIME, retry_delay=NO_DELAY
+        )
 
 
 def sync_inputs(spark: SparkSession, folder: str) -> tuple[Sandbox, BusinessTables]:
@@ -112,18 +115,19 @@ def gated_release(
     spark: SparkSession, folder: str, run_date: date = DEFAULTS.as_of_date
 ) -> DataFrame:
     """Build and check once, then show what each release policy publishes and sends."""
-    warehouse = scratch_warehouse(spark, Market.from_parquet(spark, folder).as_of(run_date))
-    verdict = check_warehouse(warehouse)
+    sources = Market.from_parquet(spark, folder).as_of(run_date)
+    releases = scratch_folder(spark, "releases")
     counts = ("published_apps", "published_opportunities", "records_sent", "records_accepted")
 
     def outcome(policy: str) -> DataFrame:
         sandbox = Sandbox(spark, folder)
-        release = release_build(
-            warehouse, verdict, sandbox.folder, sandbox.state, sandbox.crm, POLICIES[policy]
+        target = sandbox.state, sandbox.crm
+        release = run_release(
+            sources, releases, *target, POLICIES[policy], resume=True, retry_delay=NO_DELAY
         )
         tallies = [constant_rows(spark, counts, [[0] * len(counts)])]
         if release.published:
-            golden, call_list = Publication(spark, sandbox.folder).read()
+            golden, call_list = Publication(spark, releases).read()
             tallies += [
                 golden.selectExpr("1 AS published_apps"),
                 call_list.selectExpr("1 AS published_opportunities"),
