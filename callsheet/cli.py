@@ -1,85 +1,103 @@
 """Build, check, publish and sync the golden table and the call list.
 
 The exit status is 1 if a gate fails, a release is blocked, a batch is not accepted, or a source
-is stale, so that a scheduler can act on it. It is 2 if a table or a column is missing.
+is stale, so that a scheduler can act on it. It is 2 if a table or a column is missing, and 3 if
+a sync is refused because another is running or a newer one has begun.
 """
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.params import DEFAULTS, Params
-from callsheet.plans.market import Market
+from callsheet.plans.refresh import ARRIVALS, refresh_warehouse
 from callsheet.plans.release import POLICIES, run_release
 from callsheet.plans.snapshots import CallListHistory
-from callsheet.plans.warehouse import Warehouse, build_warehouse
+from callsheet.plans.warehouse import Warehouse, build_warehouse, csv_market
 from callsheet.quality.gate import run_gate
 from callsheet.quality.queries import source_freshness
 from callsheet.reports.revenue import publisher_profile
 from callsheet.session import session_builder
 from callsheet.sources.csv_files import MissingColumnError
+from callsheet.sources.files import escaped
+from callsheet.sources.inputs import read_table
 from callsheet.sources.tables import KeyedTable, StoredTable
-from callsheet.sync.destinations import TableDestination
-from callsheet.sync.run import run_sync, sync_state
+from callsheet.sync.destinations import Destination, SenderDestination, TableDestination
+from callsheet.sync.run import RETRY_DELAY, run_sync, sync_state
+from callsheet.sync.turns import SyncRefusedError
 
 Command = Callable[[SparkSession, argparse.Namespace, Params], bool]
 
-_SHOWN_ROWS = 100
-
 
 def build(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Rebuild the ten tables and both exports from CSV extracts."""
     warehouse = build_warehouse(
         spark, args.sources, args.warehouse, params=params, multiline=not args.split_files
     )
-    warehouse.row_counts().orderBy("table_name").show(truncate=False)
+    _print_all(warehouse.row_counts().orderBy("table_name"))
+    return True
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
+    """Load new CRM changes, installs and performance files into a finished build."""
+    warehouse = Warehouse(spark, args.warehouse)
+    arrivals = (read_table(spark, args.inputs, name) for name in ARRIVALS)
+    changed = refresh_warehouse(warehouse, *arrivals, args.extracted_at)
+    warehouse.export()
+    kinds = ["table_name", "change_kind"]
+    _print_all(changed.groupBy(kinds).count().orderBy(kinds))
     return True
 
 
 def gate(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Check a finished build and store the offending rows."""
     verdict = run_gate(spark, args.warehouse, args.offenders, params)
-    verdict.report().orderBy("passed", "check_name").show(_SHOWN_ROWS, truncate=False)
+    _print_all(verdict.report().orderBy("passed", "check_name"))
     return verdict.passed
 
 
 def seed(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Fill a CRM table, or a sync state, from an existing Parquet copy."""
-    StoredTable(spark, args.table).replace(spark.read.parquet(args.parquet))
+    StoredTable(spark, args.table).replace(spark.read.parquet(escaped(args.parquet)))
     return True
 
 
 def sync(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
-    """Push a build's changes into a CRM table; give the same run folder again to resume."""
-    tables = Warehouse(spark, args.warehouse).business_tables()
-    run = run_sync(*tables, sync_state(spark, args.state), _crm(spark, args), args.run)
+    """Push a build's changes into the CRM; give the same run folder again to resume."""
+    warehouse = Warehouse(spark, args.warehouse)
+    run = run_sync(
+        *warehouse.business_tables(),
+        sync_state(spark, args.state),
+        _crm(spark, args),
+        args.run,
+        run_date=warehouse.params.as_of_date,
+        retry_delay=args.retry_delay,
+    )
     return run.pending().isEmpty()
 
 
 def release(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Build and check, then publish and sync only if the gate allows it."""
     outcome = run_release(
-        spark,
-        params.as_of_date,
-        args.sources,
+        csv_market(spark, args.sources, params, multiline=not args.split_files),
         args.releases,
         sync_state(spark, args.state),
         _crm(spark, args),
         POLICIES[args.policy],
-        params,
-        multiline=not args.split_files,
+        resume=args.resume,
+        retry_delay=args.retry_delay,
     )
     return outcome.published and outcome.sync.pending().isEmpty()
 
 
 def snapshots(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Backfill daily call lists, up to the as-of date, from a build's staged extracts."""
-    warehouse = Warehouse(spark, args.warehouse)
-    market = Market(lambda extract: warehouse.read(f"stg_{extract}"), params)
+    market = Warehouse(spark, args.warehouse).market(params)
     history = CallListHistory(spark, args.history)
     stored = history.backfill(market, args.first or params.as_of_date, params.as_of_date, args.redo)
     print(f"stored {len(stored)} snapshots")
@@ -89,14 +107,14 @@ def snapshots(spark: SparkSession, args: argparse.Namespace, params: Params) ->
 def profile(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Show what a build knows about a publisher."""
     golden = Warehouse(spark, args.warehouse).read("golden_apps")
-    publisher_profile(golden, args.name).show(_SHOWN_ROWS, truncate=False, vertical=True)
+    _print_all(publisher_profile(golden, args.name))
     return True
 
 
 def freshness(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Show when each file source and feed was last heard from."""
     report = source_freshness(spark, args.inputs, args.at or datetime.now(UTC).replace(tzinfo=None))
-    report.show(_SHOWN_ROWS, truncate=False)
+    _print_all(report)
     return report.where("is_stale").isEmpty()
 
 
@@ -105,9 +123,8 @@ _OPERANDS = {
     "inputs": "folder holding the feeds and source_files as <table>.parquet",
     "warehouse": "folder of a build",
     "offenders": "folder for the rows that fail a check",
-    "releases": "folder for builds, the published tables and sync runs",
+    "releases": "folder for builds and the published tables",
     "state": "folder of the sync state",
-    "crm": "folder of the CRM's account table",
     "parquet": "Parquet file or folder to copy",
     "table": "folder of the stored table",
     "run": "folder for this run's batches and receipts",
@@ -134,9 +151,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         return 0 if args.command(spark or session_builder().getOrCreate(), args, params) else 1
-    except (FileNotFoundError, MissingColumnError) as error:
+    except (FileNotFoundError, MissingColumnError, SyncRefusedError) as error:
         logging.getLogger("callsheet").error("%s", error)
-        return 2
+        return 3 if isinstance(error, SyncRefusedError) else 2
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -166,10 +183,31 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     building = add(build, "sources", "warehouse")
+    add(refresh, "inputs", "warehouse").add_argument(
+        "--extracted-at",
+        type=datetime.fromisoformat,
+        required=True,
+        help="the UTC time up to which the build's extracts hold the feeds",
+    )
     add(gate, "warehouse", "offenders")
     add(seed, "parquet", "table")
-    add(sync, "warehouse", "state", "crm", "run")
-    releasing = add(release, "sources", "releases", "state", "crm")
+    syncing = add(sync, "warehouse", "state", "run")
+    releasing = add(release, "sources", "releases", "state")
+    for sends in (syncing, releasing):
+        crm = sends.add_mutually_exclusive_group(required=True)
+        crm.add_argument("--crm", help="folder of the CRM's account table")
+        crm.add_argument(
+            "--sender", type=pkgutil.resolve_name, help="module:function that sends one batch"
+        )
+        sends.add_argument(
+            "--retry-delay",
+            type=lambda seconds: timedelta(seconds=float(seconds)),
+            default=RETRY_DELAY,
+            help=f"seconds to wait before a failed batch is retried ({RETRY_DELAY.seconds})",
+        )
+    releasing.add_argument(
+        "--resume", action="store_true", help="go on with the date's checked build and its sync"
+    )
     releasing.add_argument(
         "--policy", choices=POLICIES, default="strict", help="lenient lets untidy sources through"
     )
@@ -189,5 +227,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _crm(spark: SparkSession, args: argparse.Namespace) -> TableDestination:
+def _crm(spark: SparkSession, args: argparse.Namespace) -> Destination:
+    if args.sender:
+        return SenderDestination(args.sender)
     return TableDestination(KeyedTable(spark, args.crm, ["id"]))
+
+
+def _print_all(rows: DataFrame) -> None:
+    """Print a header and every row, separated by tabs, fetching one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")

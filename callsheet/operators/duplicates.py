@@ -7,14 +7,9 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import literals, named
 from callsheet.functions.text import is_marked_duplicate
-from callsheet.operators.matching import (
-    MATCH_KEY,
-    hot_publisher_keys,
-    publisher_keys,
-    with_match_key,
-)
+from callsheet.operators.matching import MATCH_KEY, with_match_key
 from callsheet.operators.ordering import number_rows
-from callsheet.operators.skew import salted_join
+from callsheet.operators.skew import HotKeys, salted_join
 
 # Account types from the weakest relationship to the strongest. Any other type is weaker still.
 RELATIONSHIP_STRENGTH = ("Prospect", "Churned", "Partner", "Customer")
@@ -31,7 +26,7 @@ _PRECEDENCE = f"""struct(
 )"""
 
 # How records are merged. The rules also merge the results of earlier merges.
-_MERGE = {
+MERGE_RULES = {
     "survivor": "min(survivor)",
     "last_worked": "max(last_worked)",
     "active_arr": "max(active_arr)",
@@ -48,7 +43,7 @@ def rank_duplicate_accounts(matches: DataFrame, accounts: DataFrame) -> DataFram
     return ranked.select("publisher_id", "crm_id", "is_confirmed", "record_rank")
 
 
-def publisher_crm(accounts: DataFrame, apps: DataFrame) -> DataFrame:
+def publisher_crm(accounts: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per publisher: its merged CRM account, or else a probable one shown apart.
 
     Id, name, type and territory come from the first-ranked record, and the owner from the most
@@ -56,9 +51,9 @@ def publisher_crm(accounts: DataFrame, apps: DataFrame) -> DataFrame:
     one company entered twice.
 
     Records are merged per match key before they meet publishers, so a domain or name shared by
-    many of each never turns into all their pairs.
+    many of each never turns into all their pairs. Ids are listed only under keys that link to a
+    publisher, and only if `crm_duplicate_ids` is selected.
     """
-    keys, hot = publisher_keys(apps), hot_publisher_keys(apps)
     offers = salted_join(
         keys, _merged_by_key(accounts, keys), MATCH_KEY, "left", spread_by="publisher_id", hot=hot
     )
@@ -66,9 +61,9 @@ def publisher_crm(accounts: DataFrame, apps: DataFrame) -> DataFrame:
     possible = "FILTER (WHERE match_method = 'possible')"
     merged = offers.groupBy("publisher_id").agg(
         *named(
-            **{name: f"{rule} {confirmed}" for name, rule in _MERGE.items()},
-            **{f"possible_{name}": f"{rule} {possible}" for name, rule in _MERGE.items()},
-            record_ids=f"flatten(collect_list(record_ids) {confirmed})",
+            **{name: f"{rule} {confirmed}" for name, rule in MERGE_RULES.items()},
+            **{f"possible_{name}": f"{rule} {possible}" for name, rule in MERGE_RULES.items()},
+            record_ids="flatten(collect_list(record_ids))",
             by_domain="bool_or(match_method = 'domain')",
         )
     )
@@ -99,9 +94,10 @@ def publisher_crm(accounts: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
-def _merged_by_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
+def mergeable(accounts: DataFrame) -> DataFrame:
+    """Add the columns that `MERGE_RULES` work on."""
     is_worked = "account_owner IS NOT NULL AND last_activity_date IS NOT NULL"
-    records = with_match_key(accounts, keys).select(
+    return accounts.select(
         "*",
         *named(
             survivor=f"struct({_PRECEDENCE}, crm_id, account_name, account_type, territory)",
@@ -109,6 +105,12 @@ def _merged_by_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
             record_count="1L",
         ),
     )
-    return records.groupBy(*MATCH_KEY, "match_method").agg(
-        *named(**_MERGE, record_ids="collect_list(crm_id)")
+
+
+def _merged_by_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
+    records = mergeable(with_match_key(accounts, keys))
+    return (
+        records.where("is_confirmed OR match_method = 'possible'")
+        .groupBy(*MATCH_KEY, "match_method")
+        .agg(*named(**MERGE_RULES, record_ids="collect_list(IF(is_confirmed, crm_id, NULL))"))
     )

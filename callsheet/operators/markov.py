@@ -1,18 +1,18 @@
 """Projecting a population forward through observed rates of moving between states."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import named
+from callsheet.operators.frames import union_all
 from callsheet.sources.scratch import store
 
-# Planning time grows faster than a chain of joins, so the chain is cut this often.
-_STEPS_PER_PLAN = 6
-
 
 def project(flows: DataFrame, steps: int) -> DataFrame:
     """The expected `amount` in each `state` after each `step`, from 0.
 
-    A step is one sparse matrix-vector product: a join and a sum over the moves that were seen.
+    Each round is one sparse product, a join and a sum. It carries all steps so far on by as many
+    again, and squares the rates for the next round.
 
     Args:
         flows: One row per `source` and `target` state with the number of moves `observed`. Every
@@ -21,14 +21,20 @@ def project(flows: DataFrame, steps: int) -> DataFrame:
     """
     seen = "sum(observed) OVER (PARTITION BY source)"
     rate = f"coalesce(try_divide(observed, {seen}), double(source = target))"
-    rates = store(flows.selectExpr("source", "target", "present", f"{rate} AS rate"))
-
-    states = rates.where("source = target")
-    levels = states.selectExpr("source", "array(double(present)) AS amounts")
-    own_past = "max(IF(source = target, amounts, NULL))"
-    extended = named(amounts=f"array_append({own_past}, sum(element_at(amounts, -1) * rate))")
-    for step in range(1, steps + 1):
-        levels = rates.join(levels, "source").groupBy("target").agg(*extended).toDF(*levels.columns)
-        if step % _STEPS_PER_PLAN == 0:
-            levels = store(levels)
-    return levels.selectExpr("posexplode(amounts) AS (step, amount)", "source AS state")
+    rates = flows.selectExpr("source", "target", f"{rate} AS amount")
+    present = flows.where("source = target").selectExpr(
+        "0 AS step", "target", "double(present) AS amount"
+    )
+    # Rates have a `source` and amounts a `step`; one table holds both, so one product moves both.
+    known, stride = store(union_all([rates, present])), 1
+    while stride <= steps:
+        onward = known.where("step IS NULL").selectExpr(
+            "source AS via", "target AS destination", "amount AS rate"
+        )
+        moved = (
+            known.join(onward, F.expr("target = via"))
+            .groupBy("source", *named(step=f"step + {stride}", target="destination"))
+            .agg(*named(amount="sum(amount * rate)"))
+        )
+        known, stride = store(moved.unionByName(known.where("step IS NOT NULL"))), 2 * stride
+    return known.where(f"step <= {steps}").selectExpr("step", "amount", "target AS state")

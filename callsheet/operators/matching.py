@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import first_match, literal, named
 from callsheet.operators.frames import evaluated_once
-from callsheet.operators.skew import HotKeys, find_hot_keys, salted_join
+from callsheet.operators.skew import HotKeys, probe_keys, salted_join
 from callsheet.sources.scratch import store
 
 # The ending of a name key that marks a probable parent company.
@@ -42,25 +42,26 @@ def publisher_keys(apps: DataFrame) -> DataFrame:
     return evaluated_once(keyed.distinct())
 
 
-def hot_publisher_keys(apps: DataFrame) -> HotKeys:
-    """The match keys that so many apps have that their publishers may be too many for one task."""
-    domains = find_hot_keys(apps, "publisher_domain")
-    names = find_hot_keys(apps, "nullif(publisher_name_key, '')")
-    return HotKeys(("match_key",), {**domains.pieces, **names.pieces})
+def hot_app_keys(apps: DataFrame) -> tuple[HotKeys, HotKeys]:
+    """The publishers with too many apps for one task, and the match keys of which that holds."""
+    publishers, domains, names = probe_keys(
+        apps, ["publisher_id"], ["publisher_domain"], ["nullif(publisher_name_key, '')"]
+    )
+    return publishers, HotKeys(("match_key",), {**domains.pieces, **names.pieces})
 
 
 def with_match_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Give each account the one publisher key it may match, and the tier such a match has."""
-    domains = keys.where("key_kind = 'domain'").selectExpr(
-        "match_key AS company_domain", "true AS domain_is_known"
-    )
-    names = keys.where("key_kind = 'name'")
-    holding_names = names.where(is_holding_company("match_key")).selectExpr(
-        "match_key AS account_name_key", "true AS name_is_known"
-    )
+    """Give each account the one publisher key it may match, and the tier such a match has.
+
+    `is_confirmed` says that some publisher does match it by domain or name.
+    """
     probed = accounts
-    for column, known in (("company_domain", domains), ("account_name_key", holding_names)):
-        hot = find_hot_keys(accounts, column)
+    columns = {"domain": "company_domain", "name": "account_name_key"}
+    hot_keys = probe_keys(accounts, *([column] for column in columns.values()))
+    for (kind, column), hot in zip(columns.items(), hot_keys, strict=True):
+        known = keys.where(f"key_kind = '{kind}'").selectExpr(
+            f"match_key AS {column}", f"true AS {kind}_is_known"
+        )
         probed = salted_join(
             probed, known.distinct(), [column], "left", spread_by="crm_id", hot=hot
         )
@@ -78,6 +79,7 @@ def with_match_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
         *accounts.columns,
         "match_method",
         *named(
+            is_confirmed="(domain_is_known OR name_is_known) IS TRUE",
             key_kind="IF(match_method = 'domain', 'domain', 'name')",
             match_key=f"""CASE match_method WHEN 'domain' THEN company_domain
                 WHEN 'name' THEN account_name_key ELSE {subsidiary_name} END""",
@@ -94,7 +96,7 @@ def account_links(accounts: DataFrame, keys: DataFrame) -> DataFrame:
         "crm_id",
         "match_method",
         "key_kind",
-        "IF(match_method = 'possible', NULL, match_key) AS match_key",
+        "IF(is_confirmed, match_key, NULL) AS match_key",
     )
     return salted_join(store(keyed), keys, MATCH_KEY, "left", spread_by="crm_id").selectExpr(
         "crm_id",

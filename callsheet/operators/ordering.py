@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import named
+from callsheet.session import shuffle_partitions
 from callsheet.sources.scratch import materialize
 
 
@@ -43,6 +44,21 @@ def number_rows(
     return numbered.selectExpr(*rows.columns, f"_serial + _shift AS {name}")
 
 
+def sorted_with_lookup(rows: DataFrame, order: Sequence[str], lookup: DataFrame) -> DataFrame:
+    """The rows in order, with the columns of the `lookup` row for the order's first column.
+
+    A bulky value is shuffled once per slice that needs it, and copied to its rows only as they
+    stream out of the sort.
+    """
+    key, sliced = order[0], range_slices(rows, order)
+    values = sliced.select("_slice", key).distinct().join(lookup, key)
+    # A looked-up row has no serial, which puts it before the rows of its key.
+    leading = f"OVER (PARTITION BY _slice, {key} ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
+    filled = {name: F.expr(f"first({name}) {leading}") for name in lookup.drop(key).columns}
+    together = _slice_per_task(sliced.unionByName(values, allowMissingColumns=True))
+    return together.withColumns(filled).where("_serial IS NOT NULL").drop("_slice", "_serial")
+
+
 def sort_keys(number: str) -> tuple[str, str]:
     """Two expressions that together sort exactly as a whole number or an amount of money does.
 
@@ -79,6 +95,7 @@ def standings(
     ranked = materialize(
         values.repartitionByRange("_metric", *within, F.asc_nulls_last("_value"), "_exact", key)
         .selectExpr("*", "spark_partition_id() AS _slice")
+        .transform(_slice_per_task)
         .select("*", *named(_start=f"rank() {in_run} - 1L", _end=f"count(*) {in_run}"))
     ).selectExpr("*", f"{_group_key(within)} AS _group")
     # Each group and metric is one stretch of the order, so the summary has at most as many rows as
@@ -136,6 +153,11 @@ def _slice_bounds(ranked: DataFrame) -> DataFrame:
     ).agg(*named(_first_start="min(tie_start)", _last_end="max(tie_end)"))
 
 
+def _slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Deal slices out by number. Hashing them would give some tasks several and others none."""
+    return sliced.repartitionById(shuffle_partitions(sliced), "_slice")
+
+
 def _group_key(columns: Sequence[str]) -> str:
     """One join key for a group; as a struct, it lets null values find each other."""
     return f"struct({', '.join(columns)})" if columns else "0"

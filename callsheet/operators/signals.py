@@ -25,6 +25,9 @@ MOTION_BY_ACCOUNT_TYPE = {
     "Partner": "partner",
 }
 
+# Whether a publisher has an app on the home vendor; null if none of its apps has an install.
+IS_ON_HOME = "IF(current_mmp_count = 0, NULL, home_app_count > 0)"
+
 MISMATCH_FLAGS = (
     "customer_without_home_sdk",
     "prospect_left_home_sdk",
@@ -71,12 +74,11 @@ def with_signal(rollup: DataFrame) -> DataFrame:
 def with_crm_status(rollup: DataFrame, crm: DataFrame) -> DataFrame:
     """Add each publisher's CRM view, sales motion and mismatch flag."""
     crm_type = "coalesce(account_type, possible_account_type)"
-    is_on_home = "IF(current_mmp_count = 0, NULL, home_app_count > 0)"
     return rollup.join(crm, "publisher_id", "left").select(
         "*",
         *named(
             crm_type=crm_type,
             sales_motion=sales_motion("possible_crm_id IS NOT NULL"),
-            crm_sdk_mismatch=mismatch_flag(crm_type, is_on_home, "ever_left_home"),
+            crm_sdk_mismatch=mismatch_flag(crm_type, IS_ON_HOME, "ever_left_home"),
         ),
     )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from callsheet.functions.expressions import named
+from callsheet.session import estimated_bytes, shuffle_partitions
 
 # A key with more rows than this is split into pieces of about this size.
 ROWS_PER_PIECE_SETTING = "spark.callsheet.hotKeyRows"
@@ -42,23 +42,30 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Estimate which values of these columns, null included, are too big for one task."""
-    settings = rows.sparkSession.conf
-    rows_per_piece = int(settings.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
-    if _estimated_bytes(rows) < rows_per_piece * _BYTES_PER_ROW:
-        return HotKeys(columns, {})
-    # Several pieces per partition even out the collisions of hash partitioning.
-    most_pieces = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+    return probe_keys(rows, columns)[0]
+
+
+def probe_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """`find_hot_keys` for several keys, each a list of columns, in one scan."""
+    rows_per_piece = _rows_per_piece(rows)
+    if estimated_bytes(rows) < rows_per_piece * _BYTES_PER_ROW:
+        return [HotKeys(tuple(key), {}) for key in keys]
     probes_per_piece = min(_PROBES_PER_PIECE, rows_per_piece)
-    largest = (
+    hashes = ", ".join(f"xxhash64({', '.join(key)})" for key in keys)
+    sizes = (
         rows.sample(probes_per_piece / rows_per_piece, seed=0)
-        .groupBy(*named(key_hash=f"xxhash64({', '.join(columns)})"))
+        .selectExpr(f"posexplode(array({hashes})) AS (key_number, key_hash)")
+        .groupBy("key_number", "key_hash")
         .count()
-        .where(f"count > {probes_per_piece}")
-        .orderBy("count", ascending=False)
-        .take(MAX_HOT_KEYS)
     )
-    pieces = {key: min(math.ceil(seen / probes_per_piece), most_pieces) for key, seen in largest}
-    return HotKeys(columns, pieces)
+    return _oversized(sizes.selectExpr("*", f"count / {probes_per_piece} AS pieces"), keys)
+
+
+def heavy_keys(summary: DataFrame, column: str, rows: str) -> HotKeys:
+    """Hot keys from a table with a row per key, where an expression says how many `rows` it is."""
+    pieces = f"({rows}) / {_rows_per_piece(summary)} AS pieces"
+    sizes = summary.selectExpr("0 AS key_number", f"xxhash64({column}) AS key_hash", pieces)
+    return _oversized(sizes, [[column]])[0]
 
 
 def salted_join(
@@ -89,6 +96,15 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate, from file sizes; it spares tiny inputs a job to look for hot keys."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _oversized(sizes: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    # Several pieces per partition even out the collisions of hash partitioning.
+    most_pieces = 4 * shuffle_partitions(sizes)
+    largest = sizes.where("pieces > 1").orderBy("pieces", ascending=False)
+    pieces = [{} for _ in keys]
+    for size in largest.take(MAX_HOT_KEYS * len(keys)):
+        pieces[size.key_number][size.key_hash] = min(math.ceil(size.pieces), most_pieces)
+    return [HotKeys(tuple(key), found) for key, found in zip(keys, pieces)]
+
+
+def _rows_per_piece(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))

@@ -19,7 +19,7 @@ from callsheet.operators import (
     scoring,
     signals,
 )
-from callsheet.operators.skew import HotKeys, find_hot_keys
+from callsheet.operators.skew import HotKeys
 from callsheet.operators.staging import STAGE_EXTRACT
 from callsheet.params import DEFAULTS, Params
 from callsheet.sources.inputs import read_table
@@ -55,7 +55,7 @@ class Market:
     def as_of(self, day: date) -> Self:
         """The same sources on another day. The CRM links do not depend on it and are shared."""
         other = type(self)(self.staged, replace(self.params, as_of_date=day))
-        for name in ("hot_publishers", "publisher_keys", "matches", "crm"):
+        for name in ("_hot_keys", "publisher_keys", "matches", "crm"):
             if name in vars(self):
                 setattr(other, name, getattr(self, name))
         return other
@@ -82,10 +82,10 @@ class Market:
         """The staged CRM records."""
         return self.staged("crm_accounts")
 
-    @cached_property
+    @property
     def hot_publishers(self) -> HotKeys:
         """The publishers with too many apps for one task."""
-        return find_hot_keys(self.apps, "publisher_id")
+        return self._hot_keys[0]
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -165,7 +165,8 @@ class Market:
     @cached_property
     def crm(self) -> DataFrame:
         """Each publisher's merged CRM account."""
-        return duplicates.publisher_crm(self.accounts, self.apps)
+        keys = matching.publisher_keys(self.apps)
+        return duplicates.publisher_crm(self.accounts, keys, self._hot_keys[1])
 
     @cached_property
     def publishers(self) -> DataFrame:
@@ -190,15 +191,26 @@ class Market:
             apps = apps.join(detail, "app_id", "left")
         return apps
 
-    def golden_apps(self, publishers: DataFrame | None = None) -> DataFrame:
-        """The golden table; `publishers` may be a stored copy of that table."""
-        apps = self.apps_with(
+    @cached_property
+    def app_facts(self) -> DataFrame:
+        """Every staged app with its category, its platform pivot and its switches."""
+        return self.apps_with(
             self.staged("app_category"),
             performance.platform_pivot(self.staged("app_performance")),
             self._switches_of_any_app,
         )
+
+    def store_app_facts(self) -> None:
+        """Join the per-app sources just once, for a job that needs both apps and publishers."""
+        self.app_facts = store(self.app_facts)
+        self.footprints = rollup.vendor_footprints(self.app_facts, self.params)
+
+    def golden_apps(
+        self, publishers: DataFrame | None = None, hot: HotKeys | None = None
+    ) -> DataFrame:
+        """The golden table; `publishers` may be a stored copy of that table."""
         publishers = self.publishers if publishers is None else publishers
-        return marts.golden_apps(apps, publishers, self.params, self.hot_publishers)
+        return marts.golden_apps(self.app_facts, publishers, self.params, hot or self.hot_publishers)
 
     def call_list(self, publishers: DataFrame | None = None) -> DataFrame:
         """The ranked call list; `publishers` may be a stored copy of that table."""
@@ -216,6 +228,10 @@ class Market:
         golden = self.golden_apps(publishers.join(duplicate_ids, "publisher_id", "left"))
         return BusinessTables(golden, self.call_list(publishers))
 
+    @cached_property
+    def _hot_keys(self) -> tuple[HotKeys, HotKeys]:
+        return matching.hot_app_keys(self.apps)
+
     @cached_property
     def _switches_of_any_app(self) -> DataFrame:
         return history.app_switches(self.timeline, self.params)

@@ -4,17 +4,19 @@ Each takes a session and the folder of input tables, and uses the default parame
 store something do so in a fresh scratch folder and return what they read back.
 """
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.operators import contracts, duplicates, history, marts, performance, rollup, staging
 from callsheet.operators.scoring import SCORE_COLUMNS
-from callsheet.params import DEFAULTS, Params
+from callsheet.params import DEFAULTS, FOLLOW_UP_DATE, Params
 from callsheet.plans.incremental import AccountLoader, InstallLoader, refresh_vendor_state
 from callsheet.plans.market import Market
+from callsheet.plans.refresh import ARRIVALS, refresh_warehouse
 from callsheet.plans.snapshots import CallListHistory
-from callsheet.plans.warehouse import Warehouse
+from callsheet.plans.warehouse import STAGED_TABLES, TABLE_NAMES, Warehouse
 from callsheet.session import concurrently
 from callsheet.sources.inputs import read_table
 from callsheet.sources.scratch import scratch_folder
@@ -187,9 +189,11 @@ def publisher_scores(spark: SparkSession, folder: str, params: Params = DEFAULTS
 
 
 def golden_apps(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
-    """Store the golden table: one row per app, with everything known about it and its publisher."""
-    table = StoredTable(spark, scratch_folder(spark, "golden-apps"))
-    return table.replace(Market.from_parquet(spark, folder, params).golden_apps())
+    """Stage and validate the five sources, and store all that is known about each app."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "golden-apps"))
+    tables = (*STAGED_TABLES, "int_publisher_crm", "golden_apps")
+    warehouse.build(Market.from_parquet(spark, folder, params), tables)
+    return warehouse.read("golden_apps")
 
 
 def publisher_opportunities(
@@ -239,10 +243,31 @@ def vendor_state_refresh(spark: SparkSession, folder: str, params: Params = DEFA
     return refresh_vendor_state(state, loaded, installs.where("is_new"))
 
 
-def scratch_warehouse(spark: SparkSession, market: Market) -> Warehouse:
-    """Build a market's ten tables, without exports, in a fresh scratch folder."""
+def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The business rows that change when the feeds and files are loaded into a stored build."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.build(market)
+    warehouse.build(Market.from_parquet(spark, folder).as_of(FOLLOW_UP_DATE))
+    arrivals = (read_table(spark, folder, name) for name in ARRIVALS)
+    return refresh_warehouse(warehouse, *arrivals, extracted_at=EXTRACTED_AT)
+
+
+def follow_up_market(spark: SparkSession, folder: str) -> Market:
+    """The market on the follow-up date, with both feeds loaded into its extracts."""
+    accounts, installs = concurrently(
+        spark,
+        lambda: crm_incremental_merge(spark, folder).drop("updated_at"),
+        lambda: installs_incremental_load(spark, folder).drop("is_new"),
+    )
+    market = Market.from_parquet(spark, folder).as_of(FOLLOW_UP_DATE)
+    return market.with_staged(crm_accounts=accounts, sdk_installs=installs)
+
+
+def scratch_warehouse(
+    spark: SparkSession, market: Market, tables: Collection[str] = TABLE_NAMES
+) -> Warehouse:
+    """Build tables in a fresh scratch folder for checks and metrics, which read no id lists."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.build(market, tables, duplicate_ids=False)
     return warehouse
 
 

@@ -1,3 +1,3 @@
 -- The raw name and website in every CRM change.
 SELECT DISTINCT 'change' AS side, change_id AS record_id, account_name AS name, website AS site
-FROM crm_account_changes
+FROM {{change_feed}}

@@ -6,7 +6,7 @@ SELECT crm_id, account_name, website_raw, domain_key AS company_domain,
 FROM (
     SELECT DISTINCT change_id, change_kind, updated_at, nullif(raw.website, '') AS website_raw,
            nullif(trim(COLUMNS(* EXCLUDE (change_id, change_kind, updated_at, received_at))), '')
-    FROM crm_account_changes raw
+    FROM {{change_feed}} raw
 )
 JOIN {{company_keys company_fields=changed_company_fields}} ON record_id = change_id
 WHERE change_kind IN ('upsert', 'delete', 'merge') AND crm_id IS NOT NULL

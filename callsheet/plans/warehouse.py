@@ -1,43 +1,78 @@
-"""The warehouse: ten stored tables, rebuilt in full from the five extracts."""
+"""The warehouse: ten stored tables, built from the five extracts and switched over as one."""
 
-from dataclasses import replace
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, replace
 from datetime import date
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import literal, named
 from callsheet.operators.contracts import VENDOR_STATE_COLUMNS
 from callsheet.operators.frames import union_all
+from callsheet.operators.ordering import sorted_with_lookup
 from callsheet.operators.rollup import MAIN_VENDOR_COLUMNS
 from callsheet.operators.signals import with_crm_status
+from callsheet.operators.skew import heavy_keys
 from callsheet.operators.staging import STAGE_EXTRACT
 from callsheet.params import DEFAULTS, Params
 from callsheet.plans.market import BusinessTables, Market
 from callsheet.session import concurrently
 from callsheet.sources.csv_files import read_raw_csv
+from callsheet.sources.files import Notes
 from callsheet.sources.schemas import EXTRACT_COLUMNS
-from callsheet.sources.scratch import materialize
-from callsheet.sources.tables import CsvExport, StoredTable
+from callsheet.sources.scratch import store
+from callsheet.sources.tables import CsvExport, KeyedTable, StoredTable
+
+# The key by which each table's rows are replaced. Installs are only ever added to.
+TABLE_KEYS = {
+    "stg_app_identification": ["app_id"],
+    "stg_app_category": ["app_id"],
+    "stg_app_performance": ["app_id", "system"],
+    "stg_sdk_installs": None,
+    "stg_crm_accounts": ["crm_id"],
+    "int_app_mmp": ["app_id"],
+    "int_publisher_crm": ["publisher_id"],
+    "int_publisher_mmp": ["publisher_id"],
+    "golden_apps": ["app_id"],
+    "publisher_opportunities": ["publisher_id"],
+}
+TABLE_NAMES = tuple(TABLE_KEYS)
+STAGED_TABLES = tuple(f"stg_{extract}" for extract in EXTRACT_COLUMNS)
+
+# A list of this many duplicate ids weighs about as much as all the rest of a golden row.
+IDS_PER_ROW = 50
 
-TABLE_NAMES = (
-    *(f"stg_{extract}" for extract in EXTRACT_COLUMNS),
-    "int_app_mmp",
-    "int_publisher_crm",
-    "int_publisher_mmp",
-    *BusinessTables._fields,
-)
 
-EXPORT_ORDER = {"golden_apps": ("publisher_id", "app_id"), "publisher_opportunities": ("rank",)}
+class Warehouse:
+    """The tables in one folder, as `tables/<name>`, and their CSV copies, as `exports/<name>`.
 
+    A manifest names the writes that belong together. Others see new writes only once `commit`
+    has stored the next manifest, so a job that fails midway leaves all tables as they were.
 
-class Warehouse:
-    """The tables in one folder, as `tables/<name>`, and their CSV copies, as `exports/<name>`."""
+    Attributes:
+        manifest: The latest, with its `number`; None until a build has finished.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.tables = {name: StoredTable(spark, f"{folder}/tables/{name}") for name in TABLE_NAMES}
-        self.exports = {name: CsvExport(spark, f"{folder}/exports/{name}") for name in EXPORT_ORDER}
+        self.folder = folder
+        self._manifests = Notes(spark, f"{folder}/manifests")
+        self.exports = {
+            name: CsvExport(spark, f"{folder}/exports/{name}") for name in BusinessTables._fields
+        }
+        self.reopen()
+
+    @property
+    def params(self) -> Params:
+        """The settings that the tables were built with."""
+        if not self.manifest:
+            raise FileNotFoundError(f"no finished build at {self.folder}")
+        stated = self.manifest["params"]
+        day, weight = date.fromisoformat(stated["as_of_date"]), Fraction(stated["volume_weight"])
+        return Params(**stated | {"as_of_date": day, "volume_weight": weight})
 
     def read(self, name: str) -> DataFrame:
         """The stored rows of one table."""
@@ -47,61 +82,120 @@ class Warehouse:
         """The stored golden table and call list."""
         return BusinessTables(*map(self.read, BusinessTables._fields))
 
-    def build(self, sources: Market) -> None:
-        """Replace all ten tables.
-
-        Storing the staged extracts converts every value, so a bad one stops the build before any
-        derived table is touched.
+    def market(self, params: Params | None = None) -> Market:
+        """A market over the stored extracts."""
+        return Market(lambda extract: self.read(f"stg_{extract}"), params or self.params)
+
+    def reopen(self) -> None:
+        """Look at the tables as the latest manifest has them, forgetting uncommitted writes."""
+        self.manifest = self._manifests.latest()
+        self.tables = self._open(self.manifest["tables"] if self.manifest else {})
+
+    def attach[Table: StoredTable](self, name: str, table: Table) -> Table:
+        """Make a further table switch over together with the ten. A rebuild empties it."""
+        self.tables[name] = table.pin(self.manifest["tables"].get(name, ()))
+        return table
+
+    def commit(self, params: Params, **facts: object) -> None:
+        """Show the tables as they are now to every reader, with any further facts about them."""
+        snapshots = {name: table.snapshot() for name, table in self.tables.items()}
+        self._manifests.add({"tables": snapshots, "params": asdict(params), **facts})
+        self.manifest = self._manifests.latest()
+
+    def build(
+        self, sources: Market, names: Collection[str] = TABLE_NAMES, duplicate_ids: bool = True
+    ) -> None:
+        """Replace all tables at once. Storing a staged extract converts, and so checks, each value.
+
+        Args:
+            names: The tables to store, if not all. What only the others need is not computed.
+            duplicate_ids: Whether to fill in `crm_duplicate_ids`, which can be very long.
         """
+        draft = self._open({})
+
+        def keep(name: str, rows: DataFrame) -> DataFrame:
+            return draft[name].replace(rows) if name in names else rows
 
         def stage(extract: str) -> DataFrame:
-            return self._store(f"stg_{extract}", sources.staged(extract))
+            return keep(f"stg_{extract}", sources.staged(extract))
 
         staged = concurrently(self.spark, *(partial(stage, extract) for extract in EXTRACT_COLUMNS))
         market = Market(dict(zip(EXTRACT_COLUMNS, staged, strict=True)).get, sources.params)
+        wants_apps = "golden_apps" in names or "int_app_mmp" in names
 
-        rollup, crm = concurrently(
-            self.spark,
-            lambda: materialize(market.rollup),
-            lambda: self._store("int_publisher_crm", market.crm),
-        )
+        def product_side() -> DataFrame:
+            if not wants_apps:
+                return market.rollup
+            market.store_app_facts()
+            return store(market.rollup)
+
+        def crm_side() -> DataFrame:
+            blanked = {} if duplicate_ids else {"crm_duplicate_ids": F.expr("string(NULL)")}
+            return keep("int_publisher_crm", market.crm.withColumns(blanked))
+
+        rollup, crm = concurrently(self.spark, product_side, crm_side)
         publishers = with_crm_status(rollup, crm)
 
         def store_apps() -> None:
-            golden = self._store("golden_apps", market.golden_apps(publishers))
-            installed = golden.where("current_mmp IS NOT NULL")
-            self._store("int_app_mmp", installed.selectExpr("app_id", *VENDOR_STATE_COLUMNS))
+            if wants_apps:
+                golden = keep("golden_apps", _golden_apps(market, publishers, duplicate_ids))
+                keep("int_app_mmp", vendor_state_of(golden))
 
-        vendors = rollup.where("main_mmp IS NOT NULL").select("publisher_id", *MAIN_VENDOR_COLUMNS)
-        concurrently(
-            self.spark,
-            store_apps,
-            lambda: self._store("int_publisher_mmp", vendors),
-            lambda: self._store("publisher_opportunities", market.call_list(publishers)),
-        )
+        def store_calls() -> None:
+            if "publisher_opportunities" in names:
+                keep("publisher_opportunities", market.call_list(publishers))
+
+        store_vendors = partial(keep, "int_publisher_mmp", main_vendors_of(rollup))
+        concurrently(self.spark, store_apps, store_calls, store_vendors)
+        self.tables = draft
+        self.commit(sources.params)
 
     def export(self) -> None:
-        """Replace the CSV copies of both business tables."""
+        """Replace the CSV copies: apps by publisher and id, and the call list by rank."""
+        calls = self.read("publisher_opportunities").orderBy("rank")
         concurrently(
             self.spark,
-            *(
-                partial(self.exports[name].export, self.read(name), order)
-                for name, order in EXPORT_ORDER.items()
-            ),
+            lambda: self.exports["golden_apps"].replace(self._golden_in_order()),
+            lambda: self.exports["publisher_opportunities"].replace(calls),
         )
 
     def row_counts(self) -> DataFrame:
         """The rows read back from each table and, where it has one, from its export."""
         counts = [
-            store.read().selectExpr(f"{literal(name)} AS table_name", f"count(*) AS {column}")
-            for column, stores in (("row_count", self.tables), ("exported_rows", self.exports))
-            for name, store in stores.items()
+            table.read().selectExpr(f"{literal(name)} AS table_name", f"count(*) AS {column}")
+            for column, tables in (("row_count", self.tables), ("exported_rows", self.exports))
+            for name, table in tables.items()
+            if name in TABLE_NAMES
         ]
         totals = named(row_count="max(row_count)", exported_rows="max(exported_rows)")
         return union_all(counts).groupBy("table_name").agg(*totals)
 
-    def _store(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.tables[name].replace(rows)
+    def _golden_in_order(self) -> DataFrame:
+        """Long lists of duplicate ids are kept out of the sort, and taken from their publisher."""
+        golden, order = self.read("golden_apps"), ["publisher_id", "app_id"]
+        lists = self.read("int_publisher_crm").where("crm_duplicate_count > 0")
+        if lists.where(f"crm_duplicate_count > {10 * IDS_PER_ROW}").isEmpty():
+            return golden.orderBy(*order)
+        ids = lists.select("publisher_id", "crm_duplicate_ids")
+        return sorted_with_lookup(golden.drop("crm_duplicate_ids"), order, ids).select(golden.columns)
+
+    def _open(self, snapshots: Mapping[str, list[str]]) -> dict[str, StoredTable]:
+        def table(name: str, keys: list[str] | None) -> StoredTable:
+            path = f"{self.folder}/tables/{name}"
+            opened = KeyedTable(self.spark, path, keys) if keys else StoredTable(self.spark, path)
+            return opened.pin(snapshots.get(name, ()))
+
+        return {name: table(name, keys) for name, keys in TABLE_KEYS.items()}
+
+
+def vendor_state_of(golden: DataFrame) -> DataFrame:
+    """The rows of `int_app_mmp` that go with these golden rows."""
+    return golden.where("current_mmp IS NOT NULL").select("app_id", *VENDOR_STATE_COLUMNS)
+
+
+def main_vendors_of(rollup: DataFrame) -> DataFrame:
+    """The rows of `int_publisher_mmp` that go with this rollup."""
+    return rollup.where("main_mmp IS NOT NULL").select("publisher_id", *MAIN_VENDOR_COLUMNS)
 
 
 def csv_market(spark: SparkSession, folder: str, params: Params, multiline: bool = True) -> Market:
@@ -135,3 +229,10 @@ def build_warehouse(
     warehouse.build(csv_market(spark, source_folder, params, multiline))
     warehouse.export()
     return warehouse
+
+
+def _golden_apps(market: Market, publishers: DataFrame, duplicate_ids: bool) -> DataFrame:
+    """A publisher's list of ids lands on each of its apps, so its apps are split by bytes."""
+    weight = f"1 + crm_duplicate_count / {IDS_PER_ROW}" if duplicate_ids else "1"
+    heavy = heavy_keys(publishers, "publisher_id", rows=f"app_count * ({weight})")
+    return market.golden_apps(publishers, heavy)

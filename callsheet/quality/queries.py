@@ -1,6 +1,6 @@
 """Ready-made quality queries. Each takes a session and the folder of input tables.
 
-The checks first build the warehouse in a scratch folder, and store their offending rows there.
+The checks first build the tables they read in a scratch folder, and store offending rows there.
 """
 
 from datetime import datetime
@@ -9,12 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.params import DEFAULTS, FOLLOW_UP_DATE
 from callsheet.plans.market import Market
-from callsheet.plans.queries import (
-    crm_incremental_merge,
-    installs_incremental_load,
-    scratch_warehouse,
-)
-from callsheet.plans.warehouse import Warehouse
+from callsheet.plans.queries import follow_up_market, scratch_warehouse
 from callsheet.quality import audit, invariants, monitoring
 from callsheet.quality.gate import check_warehouse
 from callsheet.session import concurrently
@@ -74,19 +69,9 @@ def run_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """How a follow-up build, fed by the incremental loads, differs from the default one."""
     market = Market.from_parquet(spark, folder)
     history = monitoring.RunHistory(spark, scratch_folder(spark, "run-metrics"))
-
-    def follow_up_build() -> Warehouse:
-        accounts, installs = concurrently(
-            spark,
-            lambda: crm_incremental_merge(spark, folder).drop("updated_at"),
-            lambda: installs_incremental_load(spark, folder).drop("is_new"),
-        )
-        later = market.with_staged(crm_accounts=accounts, sdk_installs=installs)
-        return scratch_warehouse(spark, later.as_of(FOLLOW_UP_DATE))
-
     follow_up, _ = concurrently(
         spark,
-        follow_up_build,
+        lambda: scratch_warehouse(spark, follow_up_market(spark, folder)),
         lambda: history.record(DEFAULTS.as_of_date, scratch_warehouse(spark, market)),
     )
     history.record(FOLLOW_UP_DATE, follow_up)
@@ -103,5 +88,6 @@ def source_freshness(
 
 
 def _check(spark: SparkSession, folder: str, family: invariants.Family) -> DataFrame:
-    warehouse = scratch_warehouse(spark, Market.from_parquet(spark, folder))
+    tables = invariants.FAMILIES[family]
+    warehouse = scratch_warehouse(spark, Market.from_parquet(spark, folder), tables)
     return check_warehouse(warehouse, families=[family]).coverage()

@@ -1,10 +1,14 @@
-"""What revenue operations should fix or look at in the CRM. None of it changes a link."""
+"""What revenue operations should fix or look at in the CRM. None of it changes a link.
+
+Publishers are summarised per match key before they meet accounts, so a domain or name that many of
+each share never turns into all their pairs.
+"""
 
 from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import literal, named
 from callsheet.operators.graph import connected_components
-from callsheet.operators.matching import account_keys, is_holding_company
+from callsheet.operators.matching import MATCH_KEY, account_keys, is_holding_company, with_match_key
 from callsheet.operators.skew import salted_join
 from callsheet.operators.typos import one_edit_candidates
 from callsheet.sources.scratch import store
@@ -13,25 +17,37 @@ from callsheet.sources.scratch import store
 PLACEHOLDER_ENDING = ".example"
 
 
-def cleanup_list(accounts: DataFrame, matches: DataFrame, crm: DataFrame) -> DataFrame:
+def cleanup_list(accounts: DataFrame, keys: DataFrame, crm: DataFrame) -> DataFrame:
     """One row per CRM record and issue, with the first publisher that the issue concerns.
 
     The issues are a holding company to confirm, a placeholder website, a duplicate to merge into
     the publisher's main record, and a main record whose publisher has no owner.
     """
-    survivors = crm.selectExpr("publisher_id", "crm_id AS survivor", "account_owner AS owner")
-    concerns = (
-        salted_join(matches, survivors, ["publisher_id"], spread_by="crm_id")
-        .groupBy("crm_id")
-        .agg(
-            *named(
-                linked="min(IF(is_confirmed, publisher_id, NULL))",
-                suggested="min(IF(is_confirmed, NULL, publisher_id))",
-                duplicate="min(IF(crm_id <> survivor, struct(publisher_id, survivor), NULL))",
-                unowned="min(IF(crm_id = survivor AND owner IS NULL, publisher_id, NULL))",
-            )
+    holders = _key_holders(keys, crm)
+    firsts = holders.groupBy(*MATCH_KEY).agg(
+        *named(
+            first="min(struct(publisher_id, survivor))",
+            first_unlinked="min(IF(survivor IS NULL, publisher_id, NULL))",
         )
     )
+    # A record that is the first publisher's main one is a duplicate for the next that has another.
+    another = "IF(survivor <> first.survivor, struct(publisher_id, survivor), NULL)"
+    by_key = (
+        salted_join(holders, firsts, MATCH_KEY, spread_by="publisher_id")
+        .groupBy(*firsts.columns)
+        .agg(*named(second=f"min({another})"))
+    )
+    ownerless = crm.where("crm_id IS NOT NULL AND account_owner IS NULL")
+    unowned = ownerless.groupBy("crm_id").agg(*named(unowned="min(publisher_id)"))
+    keyed = store(with_match_key(accounts, keys))
+    concerns = salted_join(keyed, by_key, MATCH_KEY, "left", spread_by="crm_id").select(
+        "*",
+        *named(
+            linked="IF(is_confirmed, first.publisher_id, NULL)",
+            suggested="IF(is_confirmed, NULL, first_unlinked)",
+            duplicate="IF(is_confirmed, IF(first.survivor <> crm_id, first, second), NULL)",
+        ),
+    )
     is_placeholder = f"endswith(company_domain, {literal(PLACEHOLDER_ENDING)}) IS NOT FALSE"
     issues = f"""stack(4,
         'holdings_to_confirm', {is_holding_company("account_name_key")} AND linked IS NULL,
@@ -41,50 +57,58 @@ def cleanup_list(accounts: DataFrame, matches: DataFrame, crm: DataFrame) -> Dat
         'no_owner', unowned IS NOT NULL, unowned, NULL
     ) AS (issue, applies, publisher_id, merge_into)"""
     return (
-        accounts.join(concerns, "crm_id", "left")
+        concerns.join(unowned, "crm_id", "left")
         .selectExpr("crm_id", issues, "account_name", "active_arr")
         .where("applies")
         .drop("applies")
     )
 
 
-def near_miss_domains(accounts: DataFrame, keys: DataFrame, matches: DataFrame) -> DataFrame:
+def near_miss_domains(accounts: DataFrame, keys: DataFrame, crm: DataFrame) -> DataFrame:
     """Publishers whose domain is one typo away from the website of an unmatched account."""
+    holders = _key_holders(keys, crm)
+    open_keys = holders.where("survivor IS NULL").select(*MATCH_KEY).distinct()
+    with_site = with_match_key(accounts.where("company_domain IS NOT NULL"), keys)
+    unconfirmed = with_site.where("NOT is_confirmed").selectExpr(
+        "crm_id", "company_domain", "xxhash64(company_domain) AS typed_hash", *MATCH_KEY
+    )
     strays = store(
-        accounts.where("company_domain IS NOT NULL")
-        .join(matches.select("crm_id").distinct(), "crm_id", "left_anti")
-        .selectExpr("crm_id", "company_domain", "xxhash64(company_domain) AS typed_hash")
+        salted_join(store(unconfirmed), open_keys, MATCH_KEY, "left_anti", spread_by="crm_id")
     )
-    known = keys.where("key_kind = 'domain' AND match_key IS NOT NULL").selectExpr(
-        "publisher_id", "match_key AS publisher_domain", "xxhash64(match_key) AS known_hash"
+    known = holders.where("key_kind = 'domain'").selectExpr(
+        "publisher_id",
+        "survivor IS NOT NULL AS publisher_is_linked",
+        "match_key AS publisher_domain",
+        "xxhash64(match_key) AS known_hash",
     )
     close = store(one_edit_candidates(strays, "company_domain", known, "publisher_domain"))
-    linked = matches.groupBy("publisher_id").agg(*named(is_linked="bool_or(is_confirmed)"))
     candidates = salted_join(known, close, ["known_hash"], spread_by="publisher_id")
-    candidates = salted_join(candidates, linked, ["publisher_id"], "left", spread_by="typed_hash")
     return (
         salted_join(strays, candidates, ["typed_hash"], spread_by="crm_id")
         .where("levenshtein(company_domain, publisher_domain, 1) = 1")
-        .selectExpr(
-            "crm_id",
-            "publisher_id",
-            "publisher_domain",
-            "company_domain",
-            "is_linked IS TRUE AS publisher_is_linked",
+        .select(
+            "crm_id", "publisher_id", "publisher_domain", "company_domain", "publisher_is_linked"
         )
     )
 
 
-def match_tier_precision(reviews: DataFrame, matches: DataFrame) -> DataFrame:
+def match_tier_precision(
+    reviews: DataFrame, accounts: DataFrame, keys: DataFrame, crm: DataFrame
+) -> DataFrame:
     """How often people agreed with each matching tier; tier `none` holds the pairs all missed."""
     verdicts = (
         reviews.where("is_same_company IS NOT NULL")
         .groupBy("crm_id", "publisher_id")
         .agg(*named(is_same="max_by(is_same_company, struct(reviewed_at, review_id))"))
     )
+    keyed = with_match_key(accounts, keys).select("crm_id", "match_method", *MATCH_KEY)
+    shared = _key_holders(keys, crm).selectExpr("*", "true AS shares_key")
+    matches = "shares_key AND (match_method <> 'possible' OR survivor IS NULL)"
     tiers = (
-        verdicts.join(matches, ["crm_id", "publisher_id"], "left")
-        .groupBy(*named(match_method="coalesce(match_method, 'none')"))
+        salted_join(store(verdicts), keyed, ["crm_id"], "left", spread_by="publisher_id")
+        .transform(store)
+        .transform(salted_join, shared, ["publisher_id", *MATCH_KEY], "left", spread_by="crm_id")
+        .groupBy(*named(match_method=f"IF({matches}, match_method, 'none')"))
         .agg(*named(reviewed_pairs="count(*)", same_pairs="count_if(is_same)"))
     )
     # There are four tiers at most, so they can be gathered next to their total.
@@ -137,3 +161,9 @@ def company_clusters(accounts: DataFrame, keys: DataFrame) -> DataFrame:
         )
     )
     return salted_join(members, clusters, ["component"], spread_by="member_id").drop("component")
+
+
+def _key_holders(keys: DataFrame, crm: DataFrame) -> DataFrame:
+    """Each publisher's keys, with the id of its main record as `survivor` if it is linked."""
+    survivors = crm.selectExpr("publisher_id", "crm_id AS survivor")
+    return store(keys.where("match_key IS NOT NULL").join(survivors, "publisher_id"))

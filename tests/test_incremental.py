@@ -6,9 +6,12 @@ import pytest
 
 from callsheet import Market
 from callsheet.plans.incremental import AccountLoader, InstallLoader, refresh_vendor_state
+from callsheet.plans.refresh import refresh_warehouse
 from callsheet.plans.snapshots import SNAPSHOT_COLUMNS, CallListHistory
+from callsheet.plans.warehouse import TABLE_NAMES, Warehouse, build_warehouse
 from callsheet.sources.tables import KeyedTable
 from tests.builders import account, app, frame, market_of, rows_of
+from tests.tidy_sources import write_sources
 
 MARK = datetime(2026, 9, 15)
 LATER = datetime(2026, 9, 16)
@@ -87,6 +90,44 @@ def test_a_late_install_corrects_its_siblings_contract_once(spark, tmp_path):
     assert refresh_vendor_state(state, market, added).isEmpty()
 
 
+def test_a_refresh_equals_a_rebuild_and_survives_stops_and_repeats(spark, tmp_path):
+    def delivery(file_id, delivered_at, line):
+        text = f"app_id,system,downloads,users,revenue\n{line}"
+        return file_id, "app_performance", delivered_at, text
+
+    def refresh(warehouse, files):
+        tables = zip(("crm_account_changes", "sdk_install_feed", "source_files"), (changes, reports, files))
+        changed = refresh_warehouse(warehouse, *(frame(spark, *table) for table in tables), MARK)
+        return {row[1]: row[2:4] for row in rows_of(changed)}
+
+    def contents(folder):
+        return [rows_of(Warehouse(spark, folder).read(name)) for name in TABLE_NAMES]
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    changes = [account("002", change_id=1, change_kind="delete", updated_at=LATER)]
+    reports = [(1, "a0", "P3", "Beta", date(2025, 3, 1), LATER)]
+    # The second file is corrupted on purpose.
+    files = [delivery(1, LATEST, "a0,iOS,7,7,7"), delivery(2, LATEST, "a1,iOS,many,1,1")]
+    folder = str(tmp_path / "warehouse")
+    stopped = build_warehouse(spark, write_sources(tmp_path / "sources"), folder)
+    built, stopped.commit = contents(folder), stop
+    with pytest.raises(InterruptedError):
+        refresh(stopped, files)
+    assert contents(folder) == built
+
+    changed = refresh(Warehouse(spark, folder), files)
+    assert {record: kind for record, (kind, _) in changed.items()} == {
+        **dict.fromkeys(("a0", "b1", "P1", "P2"), "updated"),
+        "P3": "deleted",
+    }
+    assert changed["P1"][1] == "performance_score, revenue_percentile, volume_percentile"
+    assert refresh(Warehouse(spark, folder), [*files, delivery(3, LATER, "a0,iOS,1,1,1")]) == {}
+    Warehouse(spark, str(tmp_path / "rebuilt")).build(Warehouse(spark, folder).market())
+    assert contents(folder) == contents(str(tmp_path / "rebuilt"))
+
+
 def test_a_backfill_completes_missing_dates_and_redoes_only_those_asked(spark, awkward, tmp_path):
     first, middle, last = (date(2026, 9, day) for day in (13, 14, 15))
     market = Market.from_parquet(spark, awkward)

@@ -1,5 +1,7 @@
 """Matching accounts to publishers, merging duplicates, and the clean-up reports built on both."""
 
+from pyspark.sql import functions as F
+
 from callsheet.operators.duplicates import rank_duplicate_accounts
 from callsheet.reports import crm_hygiene
 from tests.builders import account, app, market_of, rows_of
@@ -109,7 +111,7 @@ def test_near_misses_are_exactly_one_character_away(spark):
         app_identification=[app("a", "P1", "Acme", "acmé.test")],
         crm_accounts=[account(site, "Other", site) for site in near + far],
     )
-    found = crm_hygiene.near_miss_domains(market.accounts, market.publisher_keys, market.matches)
+    found = crm_hygiene.near_miss_domains(market.accounts, market.publisher_keys, market.crm)
     assert rows_of(found, "crm_id") == [(site,) for site in sorted(near)]
 
 
@@ -125,3 +127,36 @@ def test_clusters_follow_chains_but_need_both_kinds_of_member(spark):
         ("P3", "publisher:P3", 0, 1),
         ("P4", "publisher:P4", 0, 1),
     ]
+
+
+def test_reports_on_a_domain_shared_by_very_many_never_form_its_billions_of_pairs(spark):
+    size = 50_000
+
+    def copies(row, *id_columns):
+        numbered = row.selectExpr("*", f"explode(sequence(1, {size})) AS number")
+        ids = dict.fromkeys(id_columns, F.expr("lpad(number, 5, '0')"))
+        return numbered.withColumns(ids).drop("number")
+
+    one = market_of(
+        spark,
+        app_identification=[app("a", domain="shared.test")],
+        crm_accounts=[account("1", website="shared.test"), account("typo", website="sharid.test")],
+    )
+    sharing, typo = (one.accounts.where(f"crm_id = '{crm_id}'") for crm_id in ("1", "typo"))
+    market = one.with_staged(
+        app_identification=copies(one.apps, "app_id", "publisher_id"),
+        crm_accounts=copies(sharing, "crm_id").union(typo),
+    )
+    inputs = market.accounts, market.publisher_keys, market.crm
+
+    issues = crm_hygiene.cleanup_list(*inputs).groupBy("issue", "publisher_id", "merge_into")
+    assert rows_of(issues.count()) == [
+        ("duplicate_to_merge", "00001", "00001", size - 1),
+        ("no_owner", "00001", None, 1),
+    ]
+    assert crm_hygiene.near_miss_domains(*inputs).count() == size
+    reviews = market.apps.selectExpr(
+        "app_id AS crm_id", "publisher_id", "true AS is_same_company", "0 AS reviewed_at", "0 AS review_id"
+    )
+    precision = crm_hygiene.match_tier_precision(reviews, *inputs)
+    assert rows_of(precision, "match_method", "reviewed_pairs") == [("domain", size)]

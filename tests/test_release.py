@@ -2,20 +2,25 @@
 
 import csv
 import json
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from callsheet import Params
+from callsheet.alerts import log_alert
 from callsheet.cli import main
+from callsheet.plans import queries
 from callsheet.plans.release import POLICIES, Publication, run_release
-from callsheet.plans.warehouse import build_warehouse
+from callsheet.plans.warehouse import Warehouse, build_warehouse, csv_market
+from callsheet.quality.monitoring import RunHistory
 from callsheet.sources.csv_files import MissingColumnError
 from callsheet.sources.tables import KeyedTable, StoredTable
 from callsheet.sync.destinations import TableDestination
 from callsheet.sync.run import sync_state
-from tests.builders import frame, rows_of
+from tests.builders import account, app, frame, rows_of, write_tables
 from tests.tidy_sources import write_sources
 
 
@@ -38,13 +43,17 @@ def test_a_rebuild_after_a_failed_one_gives_the_same_tables_and_ordered_exports(
     sources, output = tmp_path / "sources", str(tmp_path / "warehouse")
     counts = rows_of(build_warehouse(spark, write_sources(sources), output).row_counts())
 
-    # Both deliveries are corrupted on purpose.
+    # Each delivery is corrupted on purpose. The first fails only after its staging is stored.
+    write_sources(sources, app_performance=[("a1", "iOS", str(2**63 - 1), "1", "1")])
+    with pytest.raises(Exception, match="OVERFLOW"):
+        build_warehouse(spark, str(sources), output)
     write_sources(sources, sdk_installs=[("a1", "Alpha", "yesterday")], app_category=[("x", "y")])
     with pytest.raises(SparkRuntimeException, match="install_date does not convert"):
         build_warehouse(spark, str(sources), output)
     (sources / "sdk_installs.csv").write_text("app_id,vendor,install_date\n")
     with pytest.raises(MissingColumnError, match="mmp"):
         build_warehouse(spark, str(sources), output)
+    assert rows_of(Warehouse(spark, output).row_counts()) == counts
 
     warehouse = build_warehouse(spark, write_sources(sources), output)
     assert rows_of(warehouse.row_counts()) == counts
@@ -61,28 +70,41 @@ def test_a_rebuild_after_a_failed_one_gives_the_same_tables_and_ordered_exports(
     ]
 
 
+@pytest.mark.parametrize(
+    "unused_row",
+    [{"app_performance": [(None, "iOS", "1,200")]}, {"crm_accounts": [account("1", active_arr="lots")]}],
+)
+def test_the_golden_table_refuses_a_bad_value_even_on_a_row_it_would_not_use(
+    spark, tmp_path, unused_row
+):
+    folder = write_tables(tmp_path, app_identification=[app("a")], **unused_row)
+    with pytest.raises(SparkRuntimeException, match="does not convert"):
+        queries.golden_apps(spark, folder)
+
+
 def test_a_blocked_release_changes_nothing_that_others_read(spark, tmp_path, crm):
     folder, alerts = str(tmp_path / "releases"), []
     state = sync_state(spark, str(tmp_path / "state"))
 
-    def release(policy, **added):
+    def release(policy, day=15, resume=False, **added):
         sources = write_sources(tmp_path / "sources", **added)
         return run_release(
-            spark,
-            date(2026, 9, 14),
-            sources,
+            csv_market(spark, sources, Params(date(2026, 9, day))),
             folder,
             state,
             TableDestination(crm),
             POLICIES[policy],
+            resume=resume,
             alert=lambda message, _: alerts.append(message),
         )
 
     def visible():
         golden = Publication(spark, folder).read().golden_apps
-        return golden.count(), rows_of(crm.read(), "product_app_count__c"), rows_of(state.read())
+        baseline = RunHistory(spark, f"{folder}/run_metrics").table.read()
+        counts = rows_of(crm.read(), "product_app_count__c")
+        return golden.count(), counts, rows_of(state.read()), rows_of(baseline)
 
-    assert release("strict").published
+    assert release("strict", day=14).published
     before = visible()
     assert before[:2] == (4, [(1,), (2,), (None,)])
 
@@ -94,7 +116,10 @@ def test_a_blocked_release_changes_nothing_that_others_read(spark, tmp_path, crm
 
     lenient = release("lenient", app_identification=without_install)
     assert lenient.warnings == ("vendor_and_renewal",)
-    assert visible()[:2] == (5, [(2,), (2,), (None,)])
+    after = visible()
+    assert after[:2] == (5, [(2,), (2,), (None,)])
+    assert release("lenient", resume=True).sync.folder == lenient.sync.folder
+    assert visible() == after
 
 
 def test_the_commands_work_on_one_build_and_report_through_their_status(
@@ -112,13 +137,20 @@ def test_the_commands_work_on_one_build_and_report_through_their_status(
     assert json.loads(*record)["days_to_renewal"] == 25
 
     copy = KeyedTable(spark, str(tmp_path / "copy"), ["id"])
-    sync = ("sync", warehouse, tmp_path / "state", copy.path, tmp_path / "run")
+    sync = ("sync", warehouse, tmp_path / "state", tmp_path / "run", "--crm", copy.path)
     assert status(*sync) == 2
     assert status("seed", *crm.folders(), copy.path) == 0
     assert status(*sync) == 0
     ranks = rows_of(copy.read(), "id", "product_priority_rank__c")
     assert ranks == [("001", 2), ("002", 1), ("003", None)]
 
+    # A made-up client that accepts everything, since a slice is true whatever its three arguments.
+    outside = ("--sender", "builtins:slice", "--retry-delay", 0)
+    assert status("sync", warehouse, tmp_path / "sent", tmp_path / "outside", *outside) == 0
+    assert sync_state(spark, str(tmp_path / "sent")).read().count() == 2
+    assert status("sync", warehouse, tmp_path / "state", tmp_path / "newer", *outside) == 0
+    assert status(*sync) == 3
+
     capsys.readouterr()
     assert status("snapshots", warehouse, tmp_path / "history", "--first", "2026-09-13") == 0
     assert status("profile", warehouse, "Acme") == 0
@@ -127,6 +159,12 @@ def test_the_commands_work_on_one_build_and_report_through_their_status(
     assert "Games, Tools" in printed
 
 
+def test_the_default_alert_gives_the_total_and_keeps_every_row(spark, caplog):
+    log_alert("look", spark.range(250))
+    total, folder = re.search(r"look: (\d+) rows, all in (\S+),", caplog.text).groups()
+    assert int(total) == spark.read.parquet(folder).count() == 250
+
+
 def test_the_freshness_command_fails_once_a_source_is_stale(spark, awkward):
     assert main(["freshness", awkward, "--at", "2026-09-07T12:00"], spark) == 0
     assert main(["freshness", awkward, "--at", "2027-01-01"], spark) == 1

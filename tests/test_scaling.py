@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from callsheet.operators.graph import connected_components, follow_pointers
 from callsheet.operators.markov import project
-from callsheet.operators.ordering import number_rows, range_slices, standings
-from callsheet.operators.skew import find_hot_keys, salted_join
+from callsheet.operators.ordering import number_rows, range_slices, sorted_with_lookup, standings
+from callsheet.operators.skew import find_hot_keys, heavy_keys, probe_keys, salted_join
 from tests.builders import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
@@ -52,6 +52,20 @@ def test_salting_spreads_the_hot_key_and_no_other(spark):
     assert largest_share(salted_join(rows, sizes, ["team"], spread_by="id")) < 0.3
 
 
+def test_one_probe_finds_the_hot_keys_of_several_columns(spark):
+    rows = frame(spark, SCHEMA, skewed_rows(300))
+    teams, values = probe_keys(rows, ["team"], ["x"])
+    assert teams == find_hot_keys(rows, "team")
+    assert values == heavy_keys(rows.groupBy("x").count(), "x", rows="count")
+
+
+def test_a_lookup_attached_after_the_sort_reaches_every_row_in_order(spark):
+    rows = frame(spark, SCHEMA, skewed_rows(400))
+    lookup = frame(spark, "team STRING, label STRING", [("big", "a"), ("absent", "b")])
+    plain = rows.join(lookup, "team", "left").orderBy("team", "id").select(*rows.columns, "label")
+    assert sorted_with_lookup(rows, ["team", "id"], lookup).collect() == plain.collect()
+
+
 def test_joins_that_salting_would_falsify_are_refused(spark):
     rows = frame(spark, SCHEMA, [])
     with pytest.raises(ValueError, match="full join"):
