@@ -1,24 +1,32 @@
 """Ready-made reports. Each takes a session and the folder of input tables."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.operators import account_changes
+from callsheet.operators.past_crm import daily_versions
 from callsheet.operators.staging import stage_deals, stage_reports, stage_reviews
 from callsheet.params import DEFAULTS, FOLLOW_UP_DATE, Params
 from callsheet.plans.market import Market
+from callsheet.plans.queries import follow_up_market, scratch_warehouse
+from callsheet.plans.warehouse import STAGED_TABLES
 from callsheet.reports import (
     backtests,
+    changes,
     crm_hygiene,
     estimates,
     revenue,
+    routing,
     rule_checks,
     sales,
     vendor_trends,
 )
 from callsheet.session import concurrently
 from callsheet.sources.inputs import read_table
+from callsheet.sources.scratch import store
+from callsheet.sync.payload import sync_payload
 
 
 def publisher_profile(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
@@ -46,6 +54,13 @@ def call_list_changes(
     return sales.call_list_changes(*lists)
 
 
+def call_list_routing(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
+    """The call list as work queues, with a rep proposed for each row that nobody owns."""
+    tables = ("publisher_opportunities", "int_publisher_crm")
+    warehouse = scratch_warehouse(spark, Market.from_parquet(spark, folder, params), tables)
+    return routing.route_call_list(*map(warehouse.read, tables))
+
+
 def signal_motion_summary(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """The call list's size, ARR and unowned rows by signal and sales motion."""
     listed = Market.from_parquet(spark, folder, params).publishers.where("signal IS NOT NULL")
@@ -60,19 +75,22 @@ def prospecting_list(spark: SparkSession, folder: str, params: Params = DEFAULTS
 def crm_cleanup_list(spark: SparkSession, folder: str) -> DataFrame:
     """The CRM records that revenue operations should confirm, correct, merge or assign."""
     market = Market.from_parquet(spark, folder)
-    return crm_hygiene.cleanup_list(market.accounts, market.matches, market.crm)
+    return crm_hygiene.cleanup_list(market.accounts, market.publisher_keys, market.crm)
 
 
 def near_miss_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched accounts whose website is one typo away from a publisher's domain."""
     market = Market.from_parquet(spark, folder)
-    return crm_hygiene.near_miss_domains(market.accounts, market.publisher_keys, market.matches)
+    return crm_hygiene.near_miss_domains(market.accounts, market.publisher_keys, market.crm)
 
 
 def match_tier_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Each matching tier measured against human verdicts."""
     reviews = stage_reviews(read_table(spark, folder, "match_reviews"))
-    return crm_hygiene.match_tier_precision(reviews, Market.from_parquet(spark, folder).matches)
+    market = Market.from_parquet(spark, folder)
+    return crm_hygiene.match_tier_precision(
+        reviews, market.accounts, market.publisher_keys, market.crm
+    )
 
 
 def company_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +109,43 @@ def account_merge_chains(spark: SparkSession, folder: str) -> DataFrame:
     return account_changes.merge_chains(read_table(spark, folder, "crm_account_changes"))
 
 
+def deals_with_crm_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each deal with the type, ARR and owner that its account had on the day it opened."""
+    return changes.deals_with_crm(read_table(spark, folder, "crm_deals"), *_past_crm(spark, folder))
+
+
+def arr_monthly_bridge(
+    spark: SparkSession, folder: str, today: date = DEFAULTS.as_of_date, months: int = 11
+) -> DataFrame:
+    """For each of the last finished months, the movements behind its swing in total ARR."""
+    month_ends = [today.replace(day=1) - timedelta(1)]
+    for _ in range(months):
+        month_ends.append(month_ends[-1].replace(day=1) - timedelta(1))
+    return changes.arr_bridge(*_past_crm(spark, folder), month_ends)
+
+
+def mismatch_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The publishers whose mismatch flag moves by the follow-up run, and which side moved it."""
+    runs = Market.from_parquet(spark, folder), follow_up_market(spark, folder)
+    return changes.mismatch_changes(*(market.publishers for market in runs))
+
+
+def sync_field_churn(
+    spark: SparkSession, folder: str, last: date = DEFAULTS.as_of_date, days: int = 7
+) -> DataFrame:
+    """Which synced fields make a daily sync resend records, and how often each does so alone."""
+    undated = (*STAGED_TABLES, "int_publisher_crm")
+    warehouse = scratch_warehouse(spark, Market.from_parquet(spark, folder), undated)
+    market = warehouse.market()
+    market.crm = warehouse.read("int_publisher_crm")
+
+    def payload(day: date) -> tuple[date, DataFrame]:
+        return day, store(sync_payload(*market.as_of(day).business_tables()))
+
+    daily = (partial(payload, last - timedelta(back)) for back in range(days))
+    return changes.field_churn(dict(concurrently(spark, *daily)))
+
+
 def ranking_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Where listed publishers would rank by revenue only, volume only, or three equal measures."""
     return rule_checks.ranking_rule_comparison(Market.from_parquet(spark, folder).listed)
@@ -183,3 +238,10 @@ def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _deals(spark: SparkSession, folder: str) -> DataFrame:
     return stage_deals(read_table(spark, folder, "crm_deals"))
+
+
+def _past_crm(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The daily versions of all accounts, and the publisher keys to match them with."""
+    feeds = ("crm_account_archive", "crm_account_changes")
+    versions = daily_versions(*(read_table(spark, folder, feed) for feed in feeds))
+    return versions, Market.from_parquet(spark, folder).publisher_keys

@@ -37,6 +37,13 @@ COLUMN_FORMATS = {
     "last_activity_date": ISO_DATE,
 }
 
+_ACCOUNT_CHANGE = """
+    change_id BIGINT, crm_id STRING, change_kind STRING, merged_into STRING,
+    account_name STRING, website STRING, type STRING, active_arr STRING,
+    last_activity_date STRING, territory STRING, account_owner STRING,
+    updated_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ
+"""
+
 TABLE_SCHEMAS = {
     **{
         extract: ", ".join(f"{column} STRING" for column in columns)
@@ -55,12 +62,8 @@ TABLE_SCHEMAS = {
         report_id BIGINT, app_id STRING, publisher_id STRING, mmp STRING, install_date DATE,
         updated_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ
     """,
-    "crm_account_changes": """
-        change_id BIGINT, crm_id STRING, change_kind STRING, merged_into STRING,
-        account_name STRING, website STRING, type STRING, active_arr STRING,
-        last_activity_date STRING, territory STRING, account_owner STRING,
-        updated_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ
-    """,
+    "crm_account_changes": _ACCOUNT_CHANGE,
+    "crm_account_archive": _ACCOUNT_CHANGE,
     "source_files": """
         file_id BIGINT, source_name STRING, delivered_at TIMESTAMP_NTZ, csv_text STRING
     """,

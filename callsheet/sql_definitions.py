@@ -4,14 +4,15 @@ Each package keeps them in `sql/<name>.sql`, written for clarity and not for spe
 compare every Spark query with its statement. A statement reads the input tables by their names
 and other statements as `{{name}}`. `{{name old=new}}` reads one with a part swapped throughout,
 such as `settings=follow_up_settings` for another as-of date. A replacement is itself subject to
-the swaps that were named before it, and not to its own or later ones.
+the swaps that were named before it, and not to its own or later ones. `old=new*3` swaps three
+times over.
 """
 
 import re
-from itertools import takewhile
 from pathlib import Path
 
 _MENTION = re.compile(r"\{\{(\w+)([^}]*)\}\}")
+_SWAP = re.compile(r"(\w+)=(\w+)(?:\*(\d+))?")
 
 
 def sql_definition(name: str) -> str:
@@ -23,20 +24,22 @@ def self_contained(statement: str, **own_parts: str) -> str:
     """The statement with all it builds on, from files or `own_parts`, in a `WITH` clause."""
     aliases: dict[str, str] = {}
 
-    def include(part: str, swaps: dict[str, str]) -> str:
-        if part in swaps:
-            earlier = takewhile(lambda swap: swap[0] != part, swaps.items())
-            return include(swaps[part], dict(earlier))
+    def include(part: str, swaps: list[tuple[str, str]]) -> str:
+        for at, (old, new) in reversed(list(enumerate(swaps))):
+            if old == part:
+                return include(new, swaps[:at])
         body = expand(own_parts.get(part) or _read(part), swaps)
         return aliases.setdefault(body, f"{part}_{len(aliases)}")
 
-    def expand(text: str, swaps: dict[str, str]) -> str:
+    def expand(text: str, swaps: list[tuple[str, str]]) -> str:
         def mentioned(mention: re.Match) -> str:
-            return include(mention[1], swaps | dict(pair.split("=") for pair in mention[2].split()))
+            asked = _SWAP.findall(mention[2])
+            added = [(old, new) for old, new, times in asked for _ in range(int(times or 1))]
+            return include(mention[1], swaps + added)
 
         return _MENTION.sub(mentioned, text)
 
-    result = expand(statement, {})
+    result = expand(statement, [])
     parts = ",\n".join(f"{alias} AS MATERIALIZED (\n{body})" for body, alias in aliases.items())
     return f"WITH {parts}\n{result}"
 

@@ -32,7 +32,7 @@ BROKEN_CSV_FIELDS = ["1e3", '"1,2"', "2026-02-30", "9" * 19, '"a""b"', 'a"b', '"
 
 
 def awkward_tables(seed: int, publishers: int = 60) -> dict[str, list[dict]]:
-    """The rows of all twelve input tables."""
+    """The rows of all thirteen input tables."""
     return _Generator(seed, publishers).tables()
 
 
@@ -74,6 +74,9 @@ class _Generator(random.Random):
             "source_files": [self.file(number) for number in range(self.publishers)],
             "crm_deals": [self.deal(number) for number in range(size)],
             "match_reviews": [self.review(number) for number in range(2 * size)],
+            "crm_account_archive": self.with_copies(
+                [self.archived_change(number) for number in range(2 * size)]
+            ),
         }
 
     def padded(self, text: str) -> str:
@@ -184,6 +187,14 @@ class _Generator(random.Random):
             **self.times(),
         }
 
+    def archived_change(self, change_id: int) -> dict:
+        """Made at or just before the turn of a month, or at a time that the live feed has too."""
+        turn = datetime(2026, self.randint(1, 9), 1) - timedelta(seconds=self.randrange(2))
+        updated_at = self.choice([turn, turn, datetime(2025, 9, 30), self.moment()])
+        change = self.change(change_id)
+        upsert = {**self.account(change["crm_id"]), "change_kind": "upsert"}
+        return {**change, **self.choice([{}, upsert]), "updated_at": updated_at}
+
     def file(self, file_id: int) -> dict:
         source = self.choice([*EXTRACT_COLUMNS, *["app_performance"] * 4, "App_Category"])
         header = [*EXTRACT_COLUMNS[source.lower()], self.choice(["extra", "APP_ID", '"a,b"'])]
