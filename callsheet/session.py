@@ -59,7 +59,8 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     One job's stragglers then overlap with another's work. The first failure is raised once
     every task has ended.
     """
-    in_callers_job_group = inheritable_thread_target(spark)
+    # Each task needs its own copy of the caller's job properties, since Spark writes to them.
+    wrapped = [inheritable_thread_target(spark)(task) for task in tasks]
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = [pool.submit(copy_context().run, in_callers_job_group(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, task) for task in wrapped]
     return [future.result() for future in futures]
