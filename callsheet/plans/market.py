@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from callsheet.operators import (
 from callsheet.operators.skew import HotKeys
 from callsheet.operators.staging import STAGE_EXTRACT
 from callsheet.params import DEFAULTS, Params
+from callsheet.session import concurrently
 from callsheet.sources.inputs import read_table
 from callsheet.sources.scratch import materialize, store
 
@@ -202,7 +203,8 @@ class Market:
 
     def store_app_facts(self) -> None:
         """Join the per-app sources just once, for a job that needs both apps and publishers."""
-        self.app_facts = store(self.app_facts)
+        sides = (partial(store, side) for side in (self.app_facts, self.current_contracts))
+        self.app_facts, self.current_contracts = concurrently(self.apps.sparkSession, *sides)
         self.footprints = rollup.vendor_footprints(self.app_facts, self.params)
 
     def golden_apps(
@@ -210,7 +212,8 @@ class Market:
     ) -> DataFrame:
         """The golden table; `publishers` may be a stored copy of that table."""
         publishers = self.publishers if publishers is None else publishers
-        return marts.golden_apps(self.app_facts, publishers, self.params, hot or self.hot_publishers)
+        hot = hot or self.hot_publishers
+        return marts.golden_apps(self.app_facts, publishers, self.params, hot)
 
     def call_list(self, publishers: DataFrame | None = None) -> DataFrame:
         """The ranked call list; `publishers` may be a stored copy of that table."""

@@ -177,7 +177,8 @@ class Warehouse:
         if lists.where(f"crm_duplicate_count > {10 * IDS_PER_ROW}").isEmpty():
             return golden.orderBy(*order)
         ids = lists.select("publisher_id", "crm_duplicate_ids")
-        return sorted_with_lookup(golden.drop("crm_duplicate_ids"), order, ids).select(golden.columns)
+        ordered = sorted_with_lookup(golden.drop("crm_duplicate_ids"), order, ids)
+        return ordered.select(golden.columns)
 
     def _open(self, snapshots: Mapping[str, list[str]]) -> dict[str, StoredTable]:
         def table(name: str, keys: list[str] | None) -> StoredTable:

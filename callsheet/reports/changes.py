@@ -1,4 +1,4 @@
-"""What changed over time, and why: deals in their day's light, ARR, mismatches and synced fields."""
+"""What changed over time, and why: the accounts behind deals, ARR, mismatches, synced fields."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -17,9 +17,8 @@ from callsheet.sync.payload import CRM_FIELDS
 
 def deals_with_crm(deals: DataFrame, versions: DataFrame, keys: DataFrame) -> DataFrame:
     """Every deal with the account that its publisher had at the end of the day it opened."""
-    dated = deals.select(
-        "deal_id", "outcome", "amount", *named(publisher_id=clean_text("publisher_id"), day="opened_date")
-    )
+    moment = named(publisher_id=clean_text("publisher_id"), day="opened_date")
+    dated = deals.select("deal_id", "outcome", "amount", *moment)
     accounts = crm_on_days(dated.select("publisher_id", "day"), versions, keys)
     joined = salted_join(dated, accounts, ["publisher_id", "day"], "left", spread_by="deal_id")
     own = ("deal_id", "publisher_id", "day AS opened_date", "outcome", "amount")

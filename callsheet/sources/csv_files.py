@@ -56,7 +56,7 @@ def read_raw_csv(
 
 def read_records(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
     """The records under lower-cased names. Blank lines are skipped and malformed ones fail."""
-    # Left to guess, the multiline parser takes the first line's end for all and rewrites quoted ones.
+    # Left to guess, the parser takes the first line's end for all, and rewrites quoted ones.
     options = {**_READ_OPTIONS, "lineSep": "\n"} if multiline else _READ_OPTIONS
     patterns = [escaped(path) for path in paths]
     header = spark.read.options(**options).csv(patterns).schema

@@ -6,7 +6,7 @@ import pytest
 
 from callsheet import Market
 from callsheet.plans.incremental import AccountLoader, InstallLoader, refresh_vendor_state
-from callsheet.plans.refresh import refresh_warehouse
+from callsheet.plans.refresh import ARRIVALS, refresh_warehouse
 from callsheet.plans.snapshots import SNAPSHOT_COLUMNS, CallListHistory
 from callsheet.plans.warehouse import TABLE_NAMES, Warehouse, build_warehouse
 from callsheet.sources.tables import KeyedTable
@@ -96,8 +96,8 @@ def test_a_refresh_equals_a_rebuild_and_survives_stops_and_repeats(spark, tmp_pa
         return file_id, "app_performance", delivered_at, text
 
     def refresh(warehouse, files):
-        tables = zip(("crm_account_changes", "sdk_install_feed", "source_files"), (changes, reports, files))
-        changed = refresh_warehouse(warehouse, *(frame(spark, *table) for table in tables), MARK)
+        tables = (frame(spark, *table) for table in zip(ARRIVALS, (changes, reports, files)))
+        changed = refresh_warehouse(warehouse, *tables, MARK)
         return {row[1]: row[2:4] for row in rows_of(changed)}
 
     def contents(folder):

@@ -155,8 +155,7 @@ def test_reports_on_a_domain_shared_by_very_many_never_form_its_billions_of_pair
         ("no_owner", "00001", None, 1),
     ]
     assert crm_hygiene.near_miss_domains(*inputs).count() == size
-    reviews = market.apps.selectExpr(
-        "app_id AS crm_id", "publisher_id", "true AS is_same_company", "0 AS reviewed_at", "0 AS review_id"
-    )
+    verdict = ("true AS is_same_company", "0 AS reviewed_at", "0 AS review_id")
+    reviews = market.apps.selectExpr("app_id AS crm_id", "publisher_id", *verdict)
     precision = crm_hygiene.match_tier_precision(reviews, *inputs)
     assert rows_of(precision, "match_method", "reviewed_pairs") == [("domain", size)]

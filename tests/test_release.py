@@ -5,6 +5,7 @@ import json
 import re
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -23,6 +24,9 @@ from callsheet.sync.run import sync_state
 from tests.builders import account, app, frame, rows_of, write_tables
 from tests.tidy_sources import write_sources
 
+# A made-up CRM client that accepts every batch.
+CLIENT = SimpleNamespace(send=lambda batch_id, records, attempt: True)
+
 
 @pytest.fixture
 def crm(spark, tmp_path):
@@ -72,7 +76,10 @@ def test_a_rebuild_after_a_failed_one_gives_the_same_tables_and_ordered_exports(
 
 @pytest.mark.parametrize(
     "unused_row",
-    [{"app_performance": [(None, "iOS", "1,200")]}, {"crm_accounts": [account("1", active_arr="lots")]}],
+    [
+        {"app_performance": [(None, "iOS", "1,200")]},
+        {"crm_accounts": [account("1", active_arr="lots")]},
+    ],
 )
 def test_the_golden_table_refuses_a_bad_value_even_on_a_row_it_would_not_use(
     spark, tmp_path, unused_row
@@ -144,8 +151,7 @@ def test_the_commands_work_on_one_build_and_report_through_their_status(
     ranks = rows_of(copy.read(), "id", "product_priority_rank__c")
     assert ranks == [("001", 2), ("002", 1), ("003", None)]
 
-    # A made-up client that accepts everything, since a slice is true whatever its three arguments.
-    outside = ("--sender", "builtins:slice", "--retry-delay", 0)
+    outside = ("--sender", f"{__name__}:CLIENT.send", "--retry-delay", 0)
     assert status("sync", warehouse, tmp_path / "sent", tmp_path / "outside", *outside) == 0
     assert sync_state(spark, str(tmp_path / "sent")).read().count() == 2
     assert status("sync", warehouse, tmp_path / "state", tmp_path / "newer", *outside) == 0
