@@ -70,12 +70,14 @@ def test_odd_rows_are_ordered_and_long_conversations_split(spark, as_at_scale):
     long = "very long " * 100_000
     rows = [
         *[(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 7, "user", "a")],
-        *[(1, -5, None, None), (2, 0, "assistant", long), (None, 1, "tool", "y"), (None, 0, "", "x")],
+        *[(1, -5, None, None), (2, 0, "assistant", long)],
+        *[(None, 1, "tool", "y"), (None, 0, "", "x")],
         *((3, 10 * turn, "assistant", str(turn)) for turn in reversed(range(23))),
     ]
     clashing = {name: F.lit("own") for name in ("part", "entry", "conversation", "turns", "count")}
     turns = frame(spark, TURNS, rows).repartition(3).withColumns(clashing)
-    parts = rows_of(format_conversations(turns, turns_per_part=10), "conv_id", "part", "is_split", "text")
+    formatted = format_conversations(turns, turns_per_part=10)
+    parts = rows_of(formatted, "conv_id", "part", "is_split", "text")
     numbered = [("assistant", str(turn)) for turn in range(23)]
     assert [(*row[:3], parse_instructions(row[3])) for row in parts] == [
         (1, 0, False, [("", ""), *(("user", text) for text in ("a", "a", "b", "last"))]),

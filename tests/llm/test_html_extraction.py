@@ -26,7 +26,8 @@ ARTICLES = [
     ("", ""),
     ("just  text", "just text"),
     ("<nav>menu</nav><footer>rights</footer>", ""),
-    ("<P>a &amp;lt; b &#233;&nbsp;&copy <B>c</B>d<br>e\n f<p>1 < 2", "a &lt; b é © cd e f\n\n1 < 2"),
+    ("<P>a &amp;lt; b &#233;&nbsp;&copy c<p>1 < 2", "a &lt; b é © c\n\n1 < 2"),
+    ("<p><B>c</B>d<br>e\n f", "cd e f"),
     ('<title>t</title><script>x="</p>"</script><p title="a>b">one<!-- <p>no --><style>', "one"),
     ("<p>a <span class=ad>buy <span>now</span>!</span>b<button>go</button><p hidden>no", "a b"),
     (
@@ -98,7 +99,8 @@ def test_single_pages_with_odd_markup_and_odd_urls(spark):
         for at, (html, _) in enumerate(ARTICLES)
     ]
     rows += [(None, None, "twice")] * 2
-    pages = frame(spark, PAGES, rows).withColumns({name: F.lit(0) for name in ("host", "wrapper", "text")})
+    clashing = {name: F.lit(0) for name in ("host", "wrapper", "text")}
+    pages = frame(spark, PAGES, rows).withColumns(clashing)
     texts = [text for _, text in ARTICLES] + ["twice"] * 2
     assert rows_of(extract_main_text(pages)) == [(*row[:2], text) for row, text in zip(rows, texts)]
 

@@ -62,12 +62,12 @@ def test_a_sample_has_a_fixed_size_and_odds_that_follow_document_size(spark):
 
 
 def test_odd_rows_are_repeated_as_the_report_says(spark):
-    sources = ["unweighted", "negative", "wordless", "twice"]
-    rows = [*ODD_ROWS, (5, "w " * 200_000, None, "long")]
-    rows += [(at, None if name == "wordless" else "a b", None, name) for at, name in enumerate(sources)]
-    weights = [(None, 1.0), ("negative", -1.0), ("wordless", 1.0), ("twice", None), ("twice", 1.0)]
-    docs = documents(spark, rows)
-    report, mixed = mix_sources(docs, frame(spark, WEIGHTS, [*weights, ("long", 1.0)]), max_epochs=3)
+    texts = {"unweighted": "a b", "negative": "a b", "wordless": None, "twice": "a b"}
+    rows = [(at, text, None, source) for at, (source, text) in enumerate(texts.items())]
+    docs = documents(spark, [*rows, (5, "w " * 200_000, None, "long"), *ODD_ROWS])
+    given = [(source, 1.0) for source in (None, "wordless", "twice", "long")]
+    weights = frame(spark, WEIGHTS, [*given, ("negative", -1.0), ("twice", None)])
+    report, mixed = mix_sources(docs, weights, max_epochs=3)
     copies = rows_of(report, "doc_id", "copies")
     assert copies[1:6] == [(0, 0), (1, 0), (2, 0), (3, 3), (5, 1)]
     assert rows_of(mixed, "doc_id") == [(doc_id,) for doc_id, count in copies for _ in range(count)]

@@ -16,7 +16,7 @@ from callsheet.llm.queries import TOKENIZER_FILE, training_pieces
 from callsheet.llm.tokenizing import tokenize_pieces
 from tests.builders import frame, rows_of
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
 def tokenizer_file(name=TOKENIZER_FILE):
@@ -27,7 +27,10 @@ def best_fit_by_hand(lengths, capacity):
     sequences = []
     for length in sorted(lengths, reverse=True):
         fitting = [pieces for pieces in sequences if sum(pieces) + length <= capacity]
-        max(fitting, key=sum).append(length) if fitting else sequences.append([length])
+        if fitting:
+            max(fitting, key=sum).append(length)
+        else:
+            sequences.append([length])
     return sorted(map(sum, sequences))
 
 
@@ -97,12 +100,11 @@ def test_every_piece_is_found_again_in_its_sequence(spark, as_at_scale):
 
 
 def test_other_columns_are_carried_along(spark):
-    docs = documents(spark, [(1,), (2,)]).drop("tags")
+    docs = documents(spark, [(1,), (2,)])
     placed = pack_pieces(docs.withColumn("length", docs.doc_id), 3)
     assert rows_of(placed, "length", "sequence_id", "offset") == [(1, 0, 2), (2, 0, 0)]
-    replaced = {name: docs.first()[name] for name in ("length", "sequence_id", "offset")}
-    restored = placed.drop(*replaced).selectExpr("*", *(f"'{v}' AS {k}" for k, v in replaced.items()))
-    assert_untouched(restored.select(*(f"`{name}`" for name in docs.columns)), docs)
+    placing = ("length", "sequence_id", "offset")
+    assert sorted(placed.drop(*placing).collect()) == sorted(docs.drop(*placing).collect())
 
 
 @pytest.mark.parametrize("length", [None, 0, 9])

@@ -51,7 +51,8 @@ def test_a_sample_is_the_top_k_of_weights_with_gumbel_noise(corpus):
 
 def test_without_examples_every_document_with_words_stays(spark):
     report = resample_by_importance(documents(spark, ODD_ROWS), documents(spark, [])).report
-    assert set(rows_of(report.selectExpr("log_weight", "kept = (n_words > 0) AS fits"))) == {(0, True)}
+    for _, n_words, log_weight, _, kept in rows_of(report):
+        assert (log_weight, kept) == (0, n_words > 0)
 
 
 def test_labels_that_were_held_out_are_predicted(spark, data_root):
@@ -59,7 +60,8 @@ def test_labels_that_were_held_out_are_predicted(spark, data_root):
     docs, labels = (queries.read_input(spark, folder, name) for name in ("documents", "labels"))
     target = labelled_examples(docs, labels.where("quality = 1 AND doc_id % 2 = 0"), 1_000)
     assert target.count() == 1_000
-    judged = resample_by_importance(docs, target).report.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    report = resample_by_importance(docs, target).report
+    judged = report.join(labels.where("doc_id % 2 = 1"), "doc_id")
     shares = judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")
     assert dict(shares.collect()) == pytest.approx({0: 0, 1: 1}, abs=0.01)
 

@@ -49,7 +49,9 @@ def test_groups_are_chains_of_close_fingerprints(spark, as_at_scale):
     assert_untouched(kept, docs)
 
 
-@pytest.mark.parametrize(("max_distance", "bucket_rows"), [(1, 500), (2, 500), (2, 1), (3, 30), (4, 500)])
+@pytest.mark.parametrize(
+    ("max_distance", "bucket_rows"), [(1, 500), (2, 500), (2, 1), (3, 30), (4, 500)]
+)
 def test_no_close_pair_is_lost_even_in_crowded_buckets(spark, max_distance, bucket_rows):
     rng = random.Random(max_distance)
     centre = rng.getrandbits(64)

@@ -29,7 +29,8 @@ def test_the_result_is_that_of_brute_force_in_one_hop_or_several(spark, routing)
     rng = random.Random(2)
     common, long = prose(rng, 12), prose(rng, 150_000)
     rows = [*ODD_ROWS, (500, long), (499, long[-300:]), (501, long[:300]), (None, common)]
-    rows += [(n, f"{prose(rng, n % 9)}\n{common} {prose(rng, 40, 'a b')}") for n in range(99, 0, -1)]
+    for number in range(99, 0, -1):
+        rows.append((number, f"{prose(rng, number % 9)}\n{common} {prose(rng, 40, 'a b')}"))
     rows += [(600, "again " * 30), (600, "again " * 30)]
     cut = remove_repeated_passages(documents(spark, rows, 5), 4, **routing)
     found = rows_of(cut, "doc_id", "n_words", "n_removed", "text")
@@ -38,8 +39,8 @@ def test_the_result_is_that_of_brute_force_in_one_hop_or_several(spark, routing)
 
 
 def test_intervals_are_maximal_and_kept_words_keep_their_spacing(spark):
-    rows = [(1, "a b c x d e f"), (2, "new\n\na b c  d e f\tend\n"), (3, "c d e, c d e"), (4, "a b")]
-    cut = remove_repeated_passages(documents(spark, rows), window=3)
+    texts = ["a b c x d e f", "new\n\na b c  d e f\tend\n", "c d e, c d e", "a b"]
+    cut = remove_repeated_passages(documents(spark, list(enumerate(texts, 1))), window=3)
     assert rows_of(cut, "doc_id", "removed", "text") == [
         (1, [], "a b c x d e f"),
         (2, [(1, 7)], "new\n\nend\n"),

@@ -24,12 +24,14 @@ def test_words_are_pythons_and_share_a_hash_only_if_equal(texts):
 
 
 def test_sums_over_empty_stretches_are_zero():
-    assert sums_between(np.array([1, 2, 4]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 4, 0]
+    offsets = np.array([0, 0, 2, 2, 3, 3])
+    assert sums_between(np.array([1, 2, 4]), offsets).tolist() == [0, 3, 0, 4, 0]
     assert sums_between(np.array([], int), np.array([0, 0])).tolist() == [0]
 
 
 def test_sql_knows_the_same_white_space(spark):
     rows = frame(spark, DOCUMENTS, ODD_ROWS)
-    for text, count, spaced in rows.selectExpr("text", word_count("text"), single_spaced("text")).collect():
+    measured = rows.selectExpr("text", word_count("text"), single_spaced("text"))
+    for text, count, spaced in measured.collect():
         words = (text or "").encode().split()
         assert (count, spaced.encode().strip(b" ")) == (len(words), b" ".join(words))
