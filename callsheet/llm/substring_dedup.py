@@ -16,19 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import named
 from callsheet.llm.words import hash_words, scramble, split_words, text_chunks
-from callsheet.session import configured
+from callsheet.session import configured, shuffle_partitions
 from callsheet.sources.scratch import store
 
 # Odd bases of two polynomial hashes modulo 2**64: one names a window, the other picks its group.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
 _DOCUMENT = ["turn", "version"]
-_PACKETS = "address long, packet binary"
+_PACKETS = "address int, packet binary"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -99,7 +99,7 @@ def _removal_intervals(texts: DataFrame, window: int, network: _Network) -> Data
         def forward(address: tuple, group: pa.Table) -> pa.Table:
             return _scatter(work(_unpack(group), network), address[0].as_py(), network)
 
-        return packets.groupBy("address").applyInArrow(forward, _PACKETS)
+        return _by_address(packets).applyInArrow(forward, _PACKETS)
 
     def merge(group: pa.Table) -> pa.Table:
         return _merge_windows(_unpack(group), window)
@@ -110,11 +110,16 @@ def _removal_intervals(texts: DataFrame, window: int, network: _Network) -> Data
     relays = network.hops - 1
     for work in (*[_mark_repeats] * relays, _only_repeats, *[lambda repeats, _: repeats] * relays):
         packets = hop(packets, work)
-    return packets.groupBy("address").applyInArrow(
+    return _by_address(packets).applyInArrow(
         merge, "turn long, version int, removed array<struct<start: long, end: long>>"
     )
 
 
+def _by_address(packets: DataFrame) -> GroupedData:
+    """Groups are alike in size, so they are dealt out in turn; hashing would pile some up."""
+    return packets.repartitionById(shuffle_partitions(packets), "address").groupBy("address")
+
+
 def _hash_windows(
     texts: Sequence[bytes], documents: pa.RecordBatch, window: int, network: _Network
 ) -> pa.Table:
@@ -213,7 +218,8 @@ def _scatter(windows: pa.Table, address: int, network: _Network) -> pa.Table:
     used, ends = np.flatnonzero(sizes), np.cumsum(sizes)
     packets = (_pack(ordered[ends[digit] - sizes[digit] : ends[digit]]) for digit in used)
     addresses = (address * network.fanout + used) % network.fanout**network.hops
-    return pa.table({"address": addresses, "packet": pa.array(packets, pa.binary())})
+    columns = pa.array(addresses, pa.int32()), pa.array(packets, pa.binary())
+    return pa.table(columns, ["address", "packet"])
 
 
 def _pack(windows: pa.Table) -> bytes:
