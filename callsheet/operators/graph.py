@@ -18,18 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes; a node with no edge to another gets no row. This is
     randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbour with the
-    lowest hash, the graph shrinks by a constant factor, and finished components drop out.
+    lowest hash, the graph shrinks by a constant factor, and finished components drop out. The first
+    step goes by the nodes' own order, which at once collapses every star around its smallest node.
     """
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     remaining = store(both_ways.where("node <> other").distinct())
     contractions = []
     for step in count():
         nominees = remaining.selectExpr("node", "explode(array(node, other)) AS nominee")
-        leaders = store(
-            nominees.groupBy("node").agg(
-                *named(leader=f"min(struct(xxhash64({step}, nominee), nominee)).nominee")
-            )
-        )
+        order = f"xxhash64({step}, nominee)" if step else "0"
+        leader = f"min(struct({order}, nominee)).nominee"
+        leaders = store(nominees.groupBy("node").agg(*named(leader=leader)))
         contractions.append(leaders)
         # Edges are stored both ways, so the nodes that are hot at one end are hot at the other.
         hot = find_hot_keys(remaining, "node")
