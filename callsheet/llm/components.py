@@ -21,7 +21,8 @@ def smallest_in_component(rows: DataFrame, key: str, value: str, links: DataFram
         rows: One per `key`, a long. They are read twice, so they should be stored.
         links: Pairs of keys, as `node` and `other`.
     """
-    stars = links.select("node", "other").mapInArrow(_thin_out, "node long, other long")
+    # The second pass joins up stars that different tasks made around the same nodes.
+    stars = _thinned(_thinned(links.select("node", "other")).repartition("node"))
     labels = connected_components(stars).withColumnRenamed("node", key)
     linked = store(rows.select(key, value).join(labels, key))
     smallest = linked.groupBy("component").agg(F.min(value).alias("_smallest"))
@@ -47,9 +48,15 @@ def local_components(ends: np.ndarray, other_ends: np.ndarray) -> tuple[np.ndarr
     return nodes, nodes[roots]
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace runs of links by stars that connect the same nodes with far fewer."""
+def _thinned(links: DataFrame) -> DataFrame:
+    """Replace runs of links by stars that connect the same nodes with far fewer.
 
+    Sorted first, a retried task makes the very stars that the lost one did.
+    """
+    return links.sortWithinPartitions("node", "other").mapInArrow(_stars, "node long, other long")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
         return pa.record_batch(list(local_components(*ends)), names=["node", "other"])
