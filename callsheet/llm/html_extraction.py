@@ -101,8 +101,9 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 1_000) -> DataFrame:
     schema = "host string, wrapper binary"
     hosted = pages.select(*named(host=_HOST), "html").where("host <> '' AND html IS NOT NULL")
     partial = hosted.mapInArrow(from_pages, schema)
-    for key in (["host", F.pmod(F.xxhash64("wrapper"), _SALTS)], ["host"]):
-        dealt = partial.repartition(*key).sortWithinPartitions("host", "wrapper")
+    for key in (["host", "salt"], ["host"]):
+        salted = partial.withColumn("salt", F.spark_partition_id() % _SALTS)
+        dealt = salted.repartition(*key).drop("salt").sortWithinPartitions("host", "wrapper")
         partial = dealt.mapInArrow(from_wrappers, schema)
     return partial
 
