@@ -9,11 +9,14 @@ times over.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _MENTION = re.compile(r"\{\{(\w+)([^}]*)\}\}")
 _SWAP = re.compile(r"(\w+)=(\w+)(?:\*(\d+))?")
 
+_Swaps = tuple[tuple[str, str], ...]
+
 
 def sql_definition(name: str) -> str:
     """The statement of this name, ready to run."""
@@ -24,22 +27,23 @@ def self_contained(statement: str, **own_parts: str) -> str:
     """The statement with all it builds on, from files or `own_parts`, in a `WITH` clause."""
     aliases: dict[str, str] = {}
 
-    def include(part: str, swaps: list[tuple[str, str]]) -> str:
+    @cache
+    def include(part: str, swaps: _Swaps) -> str:
         for at, (old, new) in reversed(list(enumerate(swaps))):
             if old == part:
                 return include(new, swaps[:at])
         body = expand(own_parts.get(part) or _read(part), swaps)
         return aliases.setdefault(body, f"{part}_{len(aliases)}")
 
-    def expand(text: str, swaps: list[tuple[str, str]]) -> str:
+    def expand(text: str, swaps: _Swaps) -> str:
         def mentioned(mention: re.Match) -> str:
             asked = _SWAP.findall(mention[2])
             added = [(old, new) for old, new, times in asked for _ in range(int(times or 1))]
-            return include(mention[1], swaps + added)
+            return include(mention[1], (*swaps, *added))
 
         return _MENTION.sub(mentioned, text)
 
-    result = expand(statement, [])
+    result = expand(statement, ())
     parts = ",\n".join(f"{alias} AS MATERIALIZED (\n{body})" for body, alias in aliases.items())
     return f"WITH {parts}\n{result}"
 
@@ -53,6 +57,7 @@ def _files(name: str) -> list[Path]:
     return list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
 
 
+@cache
 def _read(name: str) -> str:
     files = _files(name)
     if len(files) != 1:
