@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import named
 from callsheet.llm.markup import PROSE_TAGS, TEXT, Node, parse_page
+from callsheet.llm.words import limit_batches
 from callsheet.llm.wrappers import (
     Term,
     from_bytes,
@@ -49,6 +50,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
         host_wrappers: What `infer_wrappers` returned for an earlier crawl; by default they are
             inferred from these pages.
     """
+    limit_batches(pages)
     known = store(infer_wrappers(pages)) if host_wrappers is None else host_wrappers
 
     @F.arrow_udf("string")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import literals, named
 from callsheet.llm.selection import uniform_draw
-from callsheet.llm.words import sums_between, text_chunks
+from callsheet.llm.words import limit_batches, sums_between, text_chunks
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -54,6 +54,7 @@ def train_language_model(
     Raises:
         ValueError: If there are more than `MAX_LANGUAGES`, which bounds the size of the model.
     """
+    limit_batches(labelled)
     usable = labelled.select("doc_id", "text", "lang").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
     sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
@@ -82,6 +83,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     Args:
         min_lead: A row `is_ambiguous` unless its score exceeds the runner-up's by this much.
     """
+    limit_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("lang_pred string, score double, is_ambiguous boolean")

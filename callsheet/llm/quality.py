@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import literal, named
 from callsheet.llm.selection import Selection, uniform_draw, with_whole_row
-from callsheet.llm.words import hash_words, scramble, split_words, sums_between, text_chunks
+from callsheet.llm.words import (
+    hash_words,
+    limit_batches,
+    scramble,
+    split_words,
+    sums_between,
+    text_chunks,
+)
 from callsheet.operators.ordering import number_rows
 from callsheet.sources.scratch import store
 
@@ -59,6 +66,7 @@ def resample_by_importance(
             raw model does by more than this many nats a word.
         smoothing: How often the raw corpus must show an n-gram for its ratio to count half.
     """
+    limit_batches(docs)
     ratios = docs.sparkSession.sparkContext.broadcast(
         _log_ratios(_count_ngrams(target), _count_ngrams(docs), smoothing)
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from callsheet.functions.expressions import named
 from callsheet.llm.components import smallest_in_component
 from callsheet.llm.selection import Selection, with_whole_row
-from callsheet.llm.words import text_chunks
+from callsheet.llm.words import limit_batches, text_chunks
 from callsheet.operators.frames import union_all
 from callsheet.operators.skew import salted_join
 from callsheet.sources.scratch import store
@@ -41,6 +41,7 @@ def dedup_simhash(
         max_distance: The number of bits in which linked fingerprints may differ.
         bucket_rows: The size above which a bucket is split further. It never changes the result.
     """
+    limit_batches(docs)
     identified = with_whole_row(docs, "doc_id", "text").select(
         "*", *named(member="struct(doc_id IS NULL AS anonymous, doc_id, xxhash64(text) AS version)")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callsheet.functions.expressions import named
+from callsheet.llm.words import limit_batches
 
 # How byte-level BPE splits a text before it merges.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +35,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     Args:
         tokenizer_file: A JSON file of the `tokenizers` library, on the submitting machine.
     """
+    limit_batches(docs)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     vocabulary = docs.sparkSession.sparkContext.broadcast((definition, _merge_ranks(definition)))
 

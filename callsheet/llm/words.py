@@ -6,7 +6,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LANE_MASKS = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 
 
@@ -21,6 +23,16 @@ def single_spaced(text: str) -> str:
     return rf"regexp_replace(coalesce({text}, ''), r'\s(?:\s+|(?<! ))', ' ')"
 
 
+def limit_batches(texts: DataFrame) -> None:
+    """Have the session hand Python 2 MB of rows at a time, unless the user has chosen a size.
+
+    At the default of 64 MB, the JVM and every worker each keep hundreds of megabytes outside the
+    heap. The setting stays, because results are computed only after an operator has returned.
+    """
+    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_SETTING, "2m")
+
+
 def text_chunks(texts: pa.Array, size: int = 2**20) -> Iterator[list[bytes]]:
     """Whole texts as UTF-8, in runs of about `size` bytes that bound a task's working memory."""
     chunk, filled = [], 0
