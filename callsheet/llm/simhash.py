@@ -55,8 +55,10 @@ def dedup_simhash(
         "member.doc_id", "fingerprint", "keeper.doc_id AS component_id"
     )
     kept = keepers.selectExpr("keeper AS member").distinct()
-    once_each = identified.select("member", "document").dropDuplicates(["member"])
-    return Selection(report, once_each.join(kept, "member", "left_semi").select("document.*"))
+    # The join reuses this shuffle only if it is an inner one, on keys of exactly the same type.
+    member = F.col("member").cast(kept.schema["member"].dataType)
+    once_each = identified.select(member, "document").dropDuplicates(["member"])
+    return Selection(report, once_each.join(kept, "member").select("document.*"))
 
 
 def fingerprint(text: Column | str, shingle_words: int) -> Column:
