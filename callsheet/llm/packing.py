@@ -112,9 +112,10 @@ def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> Da
     shards = [1] * (max(histogram, default=0) + 1)
     for length, count in histogram.items():
         shards[length] = math.ceil(in_all * count * max(1 / rows, length / tokens))
+    hashable = (F.col("whole")[name] for name, kind in pieces.dtypes if "map<" not in kind)
     dealt = (
         pieces.select(*named(whole="struct(*)", length="int(length)"))
-        .select("*", *named(lot="xxhash64(whole)"))
+        .withColumn("lot", F.xxhash64(*hashable))
         .select("*", *named(shard=f"pmod(lot, array({literals(shards)})[length])"))
     )
     before = "sum(count) OVER (PARTITION BY length ORDER BY shard) - count"
