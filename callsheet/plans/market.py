@@ -71,6 +71,7 @@ class Market:
         """A market of only these staged apps, in which no other app's installs are sorted."""
         narrowed = self.with_staged(app_identification=apps)
         narrowed.timeline = self.timeline.join(apps, "app_id", "left_semi")
+        narrowed._hot_keys = self._hot_keys
         return narrowed
 
     @property
