@@ -5,12 +5,17 @@ the last return the columns they were given. Nulls, empty texts, repeated rows a
 handled as each operator in `callsheet.llm` describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.llm import queries
 from callsheet.llm.exact_dedup import dedup_exact
 from callsheet.llm.packing import pack_pieces
-from callsheet.sources.scratch import store
+from callsheet.session import session_builder
+from callsheet.sources.scratch import scratch_scope, store
+from callsheet.sources.tables import StoredTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +59,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, run_folder: str) -> StoredTable:
+    """Like `run`, but keep each result as the table `<run_folder>/<stage>`; return the last.
+
+    Calling again with the same folder goes on after the last stage that finished, so a stop costs
+    one stage at most. Earlier results are not read again and may be expired. New inputs need a new
+    folder. A stage's scratch tables are released as soon as its result is stored.
+    """
+    tables = [StoredTable(spark, f"{run_folder}/{name}") for name, _ in STAGES]
+    finished = max((number for number, table in enumerate(tables, 1) if table.exists()), default=0)
+    docs = tables[finished - 1].read() if finished else queries.read_input(spark, sf_dir)
+    for (_, stage), table in zip(STAGES[finished:], tables[finished:], strict=True):
+        with scratch_scope(spark):
+            docs = table.replace(stage(spark, docs, sf_dir))
+    return tables[-1]
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print the Parquet folder that holds the packed pieces."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("inputs", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("run", help="folder for the stages' results; name it again to resume")
+    args = parser.parse_args(arguments)
+    spark = spark or session_builder("corpus-pipeline").getOrCreate()
+    print(*run_resumably(spark, args.inputs, args.run).folders())
+
+
+if __name__ == "__main__":
+    main()
