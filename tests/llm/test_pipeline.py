@@ -1,11 +1,14 @@
 """The ready-made queries against their SQL, and the pipeline stage by stage."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
 from callsheet.llm import queries
+from callsheet.sources.files import escaped
 from callsheet.sources.scratch import store
 from callsheet.sql_definitions import sql_definition
 from tests.builders import frame, rows_of
@@ -46,6 +49,37 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     packed = store(corpus_pipeline.pack_sequences(spark, docs, folder))
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(docs, "doc_id")
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(packed)
+    resumable = corpus_pipeline.run_resumably(spark, folder, f"{folder}/run")
+    assert rows_of(resumable.read()) == rows_of(packed)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    started, scratch_files = [], []
+
+    def drop_odd(spark, docs, folder):
+        started.append("drop_odd")
+        even = store(docs.where("doc_id % 2 = 0"))
+        scratch_files.extend(Path(urlparse(file).path) for file in even.inputFiles())
+        return even
+
+    def fail_once(spark, docs, folder):
+        is_first_try = "fail_once" not in started
+        started.append("fail_once")
+        return docs.where(f"IF({is_first_try} AND doc_id = 4, raise_error('outage'), doc_id > 0)")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", drop_odd), ("positive", fail_once)])
+    inputs = write_inputs(spark, tmp_path, [(doc_id, "text") for doc_id in range(7)])
+    arguments = [inputs, str(tmp_path / "run[1]")]
+    with pytest.raises(Exception, match="outage"):
+        corpus_pipeline.main(arguments, spark)
+    capsys.readouterr()
+    for _ in ("resumed", "already finished"):
+        corpus_pipeline.main(arguments, spark)
+
+    assert started == ["drop_odd", "fail_once", "fail_once"]
+    (printed,) = set(capsys.readouterr().out.splitlines())
+    assert rows_of(spark.read.parquet(escaped(printed)), "doc_id") == [(2,), (4,), (6,)]
+    assert scratch_files and not any(file.exists() for file in scratch_files)
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
