@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from callsheet.functions.expressions import literal, literals, named
 from callsheet.operators.frames import constant_rows, union_all
 from callsheet.operators.ordering import standings
+from callsheet.operators.past_crm import crm_on_days
 from callsheet.operators.performance import MEASURES
 from callsheet.operators.scoring import blended_percentile
 from callsheet.operators.signal_history import signals_on_dates
-from callsheet.operators.signals import SIGNAL_RULES
+from callsheet.operators.signals import SIGNAL_RULES, sales_motion
 from callsheet.plans.market import Market
-from callsheet.sources.scratch import materialize
+from callsheet.sources.scratch import materialize, store
 
 RENEWAL_WINDOWS = (30, 60, 90, 120)
 RECENT_SWITCHES = (60, 120, 180)
@@ -25,6 +26,13 @@ WEIGHT_PERCENTAGES = tuple(range(0, 101, 10))
 
 _THRESHOLDS = ["renewal_window_days", "recent_switch_days"]
 _OUTCOMES = {"won": "count_if(won)", "lost": "count_if(NOT won)"}
+_CONVERSION = {
+    "deals": "sum(deals)",
+    "won": "sum(won)",
+    "lost": "sum(lost)",
+    "win_rate": "try_divide(sum(won), sum(won + lost))",
+    "won_amount": "coalesce(sum(won_amount), 0)",
+}
 
 
 def signal_conversion(market: Market, deals: DataFrame) -> DataFrame:
@@ -32,15 +40,27 @@ def signal_conversion(market: Market, deals: DataFrame) -> DataFrame:
     return (
         _deals_with_signals(market, deals)
         .groupBy(*named(signal="coalesce(signal, 'none')"))
-        .agg(
-            *named(
-                deals="sum(deals)",
-                won="sum(won)",
-                lost="sum(lost)",
-                win_rate="try_divide(sum(won), sum(won + lost))",
-                won_amount="coalesce(sum(won_amount), 0)",
-            )
-        )
+        .agg(*named(**_CONVERSION))
+    )
+
+
+def motion_conversion(market: Market, deals: DataFrame, versions: DataFrame) -> DataFrame:
+    """`signal_conversion` split by the sales motion that the CRM called for as the month began.
+
+    Today's CRM would count every prospect that was won as an existing customer. Only confirmed
+    links are rebuilt, so a publisher that had no more than a possible account is new business.
+
+    Args:
+        versions: The accounts' `daily_versions`. Before the first, no publisher has an account.
+    """
+    eve = named(day="date_sub(as_of_date, 1)")
+    monthly = store(_deals_with_signals(market, deals).select("*", *eve))
+    accounts = crm_on_days(monthly.select("publisher_id", "day"), versions, market.publisher_keys)
+    motion = sales_motion(has_only_possible_account="false")
+    return (
+        monthly.join(accounts, ["publisher_id", "day"], "left")
+        .groupBy(*named(signal="coalesce(signal, 'none')", sales_motion=motion))
+        .agg(*named(**_CONVERSION))
     )
 
 

@@ -178,6 +178,12 @@ def signal_conversion(spark: SparkSession, folder: str, params: Params = DEFAULT
     return backtests.signal_conversion(market, _deals(spark, folder))
 
 
+def motion_conversion(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
+    """Which signals turn into won deals for which kind of account, as both stood beforehand."""
+    market = Market.from_parquet(spark, folder, params)
+    return backtests.motion_conversion(market, _deals(spark, folder), _versions(spark, folder))
+
+
 def threshold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How the renewal window and the recent-switch threshold shape the call list."""
     return backtests.threshold_sensitivity(Market.from_parquet(spark, folder))
@@ -240,8 +246,11 @@ def _deals(spark: SparkSession, folder: str) -> DataFrame:
     return stage_deals(read_table(spark, folder, "crm_deals"))
 
 
+def _versions(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = ("crm_account_archive", "crm_account_changes")
+    return daily_versions(*(read_table(spark, folder, feed) for feed in feeds))
+
+
 def _past_crm(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The daily versions of all accounts, and the publisher keys to match them with."""
-    feeds = ("crm_account_archive", "crm_account_changes")
-    versions = daily_versions(*(read_table(spark, folder, feed) for feed in feeds))
-    return versions, Market.from_parquet(spark, folder).publisher_keys
+    return _versions(spark, folder), Market.from_parquet(spark, folder).publisher_keys
