@@ -102,7 +102,8 @@ def close_pairs(distinct: DataFrame, max_distance: int, bucket_rows: int) -> Dat
         signatures = _signatures(pending, max_distance)
         sizes = signatures.groupBy(*_BUCKET).count()
         crowded = store(sizes.where(f"count > {crowd}").drop("count"))
-        small = signatures.join(crowded, _BUCKET, "left_anti")
+        # Spark takes the signatures to be as few as the fingerprints, and might broadcast them.
+        small = signatures.join(crowded, _BUCKET, "left_anti").hint("merge")
         verified = small.join(small.withColumnRenamed("node", "other"), _BUCKET).where(
             f"""node < other AND bit_count(node ^ other) <= {max_distance}
             AND (node ^ other) & differs = differs"""

@@ -1,0 +1,18 @@
+"""What the tests of the training-data operators share."""
+
+from collections.abc import Callable
+
+import pytest
+from pyspark.sql import DataFrame
+
+
+@pytest.fixture
+def plan_of(configure, capsys) -> Callable[[DataFrame], str]:
+    """Gives the whole physical plan of a DataFrame as text."""
+    configure("spark.sql.maxPlanStringLength", 10**7)
+
+    def explain(rows: DataFrame) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from callsheet.llm.simhash import close_pairs, dedup_simhash
+from callsheet.sources.scratch import store
 from tests.builders import frame, rows_of
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, prose, smallest_reachable
@@ -64,3 +65,8 @@ def test_no_close_pair_is_lost_even_in_crowded_buckets(spark, max_distance, buck
 
 def test_no_rows_give_no_rows(spark):
     assert [result.count() for result in dedup_simhash(documents(spark, []))] == [0, 0]
+
+
+def test_signatures_are_not_broadcast_however_small_their_fingerprints_look(spark, plan_of):
+    distinct = store(spark.range(1_000).selectExpr("xxhash64(id) AS fingerprint"))
+    assert "BroadcastHashJoin Inner" not in plan_of(close_pairs(distinct, 2, bucket_rows=500))
