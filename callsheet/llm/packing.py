@@ -43,9 +43,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Raises:
         ValueError: If a length is null, or not from 1 to the capacity.
     """
-    stored = store(pieces.drop("sequence_id", "offset"))
-    fitting = named(length=f"IF(length BETWEEN 1 AND {capacity}, length, NULL)")
-    histogram = dict(stored.groupBy(*fitting).count().collect())
+    stored = store(_with_lots(pieces.drop("sequence_id", "offset"), capacity))
+    histogram = dict(stored.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     layout = pa.schema((name, pa.int64()) for name in Slots._fields)
@@ -101,6 +100,17 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> Iterator[Slots]:
                 insort(ranges, (room, first + filled, sequences - filled))
 
 
+def _with_lots(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Each row as `whole`, with its `length` if that fits and a `lot` drawn from its values.
+
+    Stored beside the row, these two let the passes that only count leave the token ids unread.
+    """
+    fitting = f"int(IF(length BETWEEN 1 AND {capacity}, length, NULL))"
+    hashable = (F.col("whole")[name] for name, kind in pieces.dtypes if "map<" not in kind)
+    wrapped = pieces.select(*named(whole="struct(*)", length=fitting))
+    return wrapped.withColumn("lot", F.xxhash64(*hashable))
+
+
 def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each row as `whole`, with its `length` and its `rank` among that length's rows, from 0.
 
@@ -112,12 +122,7 @@ def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> Da
     shards = [1] * (max(histogram, default=0) + 1)
     for length, count in histogram.items():
         shards[length] = math.ceil(in_all * count * max(1 / rows, length / tokens))
-    hashable = (F.col("whole")[name] for name, kind in pieces.dtypes if "map<" not in kind)
-    dealt = (
-        pieces.select(*named(whole="struct(*)", length="int(length)"))
-        .withColumn("lot", F.xxhash64(*hashable))
-        .select("*", *named(shard=f"pmod(lot, array({literals(shards)})[length])"))
-    )
+    dealt = pieces.select("*", *named(shard=f"pmod(lot, array({literals(shards)})[length])"))
     before = "sum(count) OVER (PARTITION BY length ORDER BY shard) - count"
     starts = dealt.groupBy("length", "shard").count().select("*", *named(before=before))
     in_shard = "row_number() OVER (PARTITION BY length, shard ORDER BY lot)"

@@ -99,6 +99,12 @@ def test_every_piece_is_found_again_in_its_sequence(spark, as_at_scale):
     assert rows_of(pack_pieces(training_pieces(documents(spark, rows[::-1], 5)), 1024)) == pieces
 
 
+def test_stored_token_ids_are_read_only_once(spark, plan_of):
+    pieces = spark.range(1, 9).selectExpr("id AS length", "binary(repeat('abcd', id)) AS token_ids")
+    scans = [line for line in plan_of(pack_pieces(pieces, 8)).splitlines() if "ReadSchema" in line]
+    assert sum("token_ids" in scan for scan in scans) == 1
+
+
 def test_other_columns_are_carried_along(spark):
     docs = documents(spark, [(1,), (2,)])
     placed = pack_pieces(docs.withColumn("length", docs.doc_id), 3)
