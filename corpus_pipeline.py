@@ -14,7 +14,7 @@ from callsheet.llm import queries
 from callsheet.llm.exact_dedup import dedup_exact
 from callsheet.llm.packing import pack_pieces
 from callsheet.session import session_builder
-from callsheet.sources.scratch import scratch_scope, store
+from callsheet.sources.scratch import scratch_folder, scratch_scope
 from callsheet.sources.tables import StoredTable
 
 
@@ -55,14 +55,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's `documents` through all stages, storing each result as Parquet."""
-    docs = queries.read_input(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return run_resumably(spark, sf_dir, scratch_folder(spark, "corpus")).read()
 
 
 def run_resumably(spark: SparkSession, sf_dir: str, run_folder: str) -> StoredTable:
-    """Like `run`, but keep each result as the table `<run_folder>/<stage>`; return the last.
+    """Store each stage's result as `<run_folder>/<stage>`, for the next to read; return the last.
 
     Calling again with the same folder goes on after the last stage that finished, so a stop costs
     one stage at most. Earlier results are not read again and may be expired. New inputs need a new
