@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from callsheet.functions.expressions import named
 from callsheet.llm.chat_templates import INSTRUCTION_TEMPLATE, ChatTemplate, Turn
+from callsheet.llm.words import limit_batches
 from callsheet.operators.ordering import number_rows
 from callsheet.sources.scratch import store
 
@@ -56,6 +57,7 @@ def format_conversations(
         turns_per_part: A longer conversation is rendered in parts of this many turns, as separate
             tasks. That bounds memory and the quadratic cost of rendering every prefix.
     """
+    limit_batches(turns)
 
     @F.arrow_udf(from_arrow_type(_EXAMPLES))
     def render(parts: pa.Array) -> pa.Array:
