@@ -1,18 +1,23 @@
 """Extracting the main text of web pages with a wrapper inferred from all pages of each host.
 
-Every task folds its pages into one wrapper per host. Those are merged per host and salt and then
-per host, so pages are never shuffled to learn a wrapper, however large their host.
+Every page is reduced to its own wrapper, an outline without its texts. Those are merged per host
+and salt and then per host, so pages are never shuffled to learn a wrapper, however large their
+host. Salts and order follow from the pages' contents, so partitioning does not change a wrapper.
 
 The wrapper says which texts are the template's own, which slots hold links, and where a host's
 varying prose lies. Names such as `nav` or `sidebar` rule out furniture that varies too.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_128_digest
 
 from callsheet.functions.expressions import named
 from callsheet.llm.markup import PROSE_TAGS, TEXT, Node, parse_page
@@ -21,12 +26,14 @@ from callsheet.llm.wrappers import (
     Term,
     from_bytes,
     generalise,
+    label_paths,
     match_children,
     to_bytes,
-    within_size,
+    without_paths,
     wrapper_of,
 )
 from callsheet.operators.skew import salted_join
+from callsheet.session import shuffle_partitions
 from callsheet.sources.scratch import store
 
 # A text is part of the template once this many pages have it, and none has another in its place.
@@ -38,6 +45,16 @@ _HOST = r"""
 _HOSTS_AT_ONCE = 500
 _SALTS = 256
 
+_OUTLINES = pa.schema(
+    {
+        "host": pa.string(),
+        "content": pa.binary(),
+        "wrapper": pa.binary(),
+        "paths": pa.list_(pa.int64()),
+    }
+)
+_MERGED = pa.schema({"host": pa.string(), "wrapper": pa.binary()})
+
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
     """Return `page_id`, `url` and the article's `text` for every row, from its whole `html`.
@@ -73,46 +90,62 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 1_000) -> DataFrame:
     """One `wrapper` per `host`, generalised from all of its pages.
 
     Args:
-        max_terms: Bounds a wrapper on hosts whose markup never repeats. Its rarest terms are left
-            out, and the parts of pages that they stood for are judged by the page alone.
+        max_terms: A host with more label paths than this sheds the markup that does not repeat:
+            paths on fewer than `TEMPLATE_PAGES` of all its pages, which cannot be template. Every
+            other term stays, however large that makes the wrapper.
     """
+    hosted = pages.select(*named(host=_HOST), "html").where("host <> '' AND html IS NOT NULL")
+    outlines = store(hosted.mapInArrow(_outline, from_arrow_schema(_OUTLINES)))
+    marked = outlines.join(store(_rare_paths(outlines, max_terms)), ["host", "content"], "left")
+    salt = named(salt=f"pmod(xxhash64(content), {_SALTS})")
+    return _merged(_merged(marked.select("host", "wrapper", "rare", *salt), "host", "salt"), "host")
 
-    def fold(hosted: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, Term] = {}
 
-        def release() -> pa.RecordBatch:
-            stored = pa.array(map(to_bytes, held.values()), pa.binary())
-            return pa.record_batch({"host": pa.array(list(held), pa.string()), "wrapper": stored})
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's `wrapper`, its label `paths`, and a digest of its texts as its `content`."""
 
-        for host, term in hosted:
-            if host in held:
-                term = generalise(held[host], term)
-            elif len(held) == _HOSTS_AT_ONCE:
-                yield release()
-                held.clear()
-            held[host] = within_size(term, max_terms)
-        yield release()
+    def outline(host: str, html: str) -> tuple:
+        page = _without_furniture(parse_page(html))
+        texts = "\n".join(node.text for node in _descendants(page) if node.tag == TEXT)
+        term = wrapper_of(page)
+        return host, xxh3_128_digest(texts.encode()), to_bytes(term), sorted({*label_paths(term)})
 
-    def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsed = ((host, parse_page(html)) for host, html in _pairs(batches))
-        return fold((host, wrapper_of(_without_furniture(page))) for host, page in parsed)
+    return _batches((outline(**row) for row in _rows(batches)), _OUTLINES)
 
-    def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return fold((host, from_bytes(stored)) for host, stored in _pairs(batches))
 
-    schema = "host string, wrapper binary"
-    hosted = pages.select(*named(host=_HOST), "html").where("host <> '' AND html IS NOT NULL")
-    partial = hosted.mapInArrow(from_pages, schema)
-    for key in (["host", "salt"], ["host"]):
-        salted = partial.withColumn("salt", F.spark_partition_id() % _SALTS)
-        dealt = salted.repartition(*key).drop("salt").sortWithinPartitions("host", "wrapper")
-        partial = dealt.mapInArrow(from_wrappers, schema)
-    return partial
+def _rare_paths(outlines: DataFrame, max_terms: int) -> DataFrame:
+    """Per `host` with many paths and `content`, the paths that are `rare` on the whole host."""
+    paths = outlines.select("host", "content", F.explode("paths").alias("path"))
+    counts = store(paths.groupBy("host", "path").count())
+    large = counts.groupBy("host").count().where(f"count > {max_terms}")
+    rare = store(counts.where(f"count < {TEMPLATE_PAGES}").join(large, "host", "left_semi"))
+    found = salted_join(paths, rare, ["host", "path"], "left_semi", spread_by="content")
+    return found.groupBy("host", "content").agg(*named(rare="collect_set(path)"))
+
+
+def _merged(wrappers: DataFrame, *key: str) -> DataFrame:
+    """One `host` and `wrapper` per key, without the paths that a row may list as `rare`."""
+
+    def term(row: dict) -> Term:
+        whole = from_bytes(row["wrapper"])
+        return without_paths(whole, set(row["rare"])) if row.get("rare") else whole
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(_rows(batches), itemgetter("host", *key))
+        terms = ((host, reduce(generalise, map(term, rows))) for (host, *_), rows in groups)
+        return _batches(((host, to_bytes(merged)) for host, merged in terms), _MERGED)
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from ((key.as_py(), value.as_py()) for key, value in zip(*batch.columns))
+    dealt = wrappers.repartition(shuffle_partitions(wrappers), *key)
+    return dealt.sortWithinPartitions(*key, "wrapper").mapInArrow(merge, from_arrow_schema(_MERGED))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, _HOSTS_AT_ONCE):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
 
 def _without_furniture(node: Node, in_article: bool = False) -> Node:
@@ -144,6 +177,10 @@ class _Layout:
         self.wrapper = wrapper
         # On a host that shows one article throughout, being constant is no sign of a template.
         self.has_slots = _has_slots(wrapper)
+        # Weighed once, so that a page does not pay for walking the other layouts of its host.
+        self.weights: dict[int, int] = {}
+        for term in _innermost_first(wrapper):
+            self.weights[id(term)] = self._prose(term)
 
     def main_text(self, page: Node) -> str:
         """The blocks of the page's main region, after the headline if that stands before it."""
@@ -187,15 +224,23 @@ class _Layout:
 
     def _prose(self, term: Term) -> int:
         """The characters of content that all pages had inside a term."""
+        if id(term) in self.weights:
+            return self.weights[id(term)]
         if term.label == TEXT:
             return term.prose if self._is_content(term) else 0
-        return sum(map(self._prose, term.body))
+        return term.prose + sum(map(self._prose, term.body))
 
     def _is_content(self, text: Term) -> bool:
         is_template = self.has_slots and text.constant is not None and text.pages >= TEMPLATE_PAGES
         return not is_template and text.prose >= text.linked
 
 
+def _innermost_first(term: Term) -> Iterator[Term]:
+    for inner in term.body:
+        yield from _innermost_first(inner)
+    yield term
+
+
 def _is_headline(text: Term) -> bool:
     """A headline may be a link, or the same on all pages; a site's name is both."""
     return text.constant is None or text.prose >= text.linked
@@ -210,4 +255,4 @@ def _declares_article(node: Node) -> bool:
 def _has_slots(term: Term) -> bool:
     if term.label == TEXT:
         return term.constant is None and term.prose >= term.linked
-    return any(map(_has_slots, term.body))
+    return term.prose > 0 or any(map(_has_slots, term.body))

@@ -14,11 +14,13 @@ The result accepts all that either did, so wrappers of separate pages can be com
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from itertools import pairwise
 from operator import add
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 from callsheet.llm.markup import PROSE_TAGS, TEXT, Node
 
 REPEAT = "#repeat"
@@ -32,7 +34,8 @@ class Term(NamedTuple):
 
     A text has `prose` characters outside links and `linked` ones inside, summed over pages. Its
     `constant` is a checksum while it has always been the same, and None once it is a slot. Terms
-    inside a repeated `group` have its number, and all others 0.
+    inside a repeated `group` have its number, and all others 0. An element's own `prose` is that of
+    the terms that were left out of it.
     """
 
     label: str
@@ -61,14 +64,15 @@ def generalise(one: Term, other: Term, pages: Callable[[int, int], int] = add) -
     """
     body = ()
     if one.body or other.body:
-        terms, groups = [], defaultdict(list)
+        terms, sides, groups = [], [], defaultdict(list)
         for left, right in _align(members(one), members(other)):
             for side, term in enumerate((left, right)):
                 if term and term.group:
                     groups[side, term.group].append(len(terms))
             both = left and right and generalise(left, right, pages)
             terms.append(both or (left or right)._replace(optional=True))
-        body = _fold(terms, list(groups.values()))
+            sides.append(bool(left) + 2 * bool(right))
+        body = _fold(terms, list(groups.values()), sides if pages is add else ())
     return Term(
         one.label,
         body,
@@ -111,16 +115,30 @@ def size(term: Term) -> int:
     return 1 + sum(map(size, term.body))
 
 
-def within_size(term: Term, max_terms: int) -> Term:
-    """The wrapper without as many of its rarest terms as it takes to fit."""
+def label_paths(term: Term, path: int = 0) -> Iterator[int]:
+    """For each element and text inside a term, a hash of the labels that lead to it."""
+    for inner in members(term):
+        inner_path = _extended(path, inner)
+        yield inner_path
+        yield from label_paths(inner, inner_path)
+
+
+def without_paths(term: Term, paths: Container[int], path: int = 0) -> Term:
+    """The term without those at some `label_paths`. Their prose goes to the element around them."""
 
-    def common(term: Term, pages: int) -> Term:
-        return term._replace(body=tuple(common(t, pages) for t in term.body if t.pages >= pages))
+    def kept(terms: Sequence[Term]) -> Iterator[Term]:
+        for inner in terms:
+            if inner.label == REPEAT:
+                if body := tuple(kept(inner.body)):
+                    yield inner._replace(body=body)
+            elif (inner_path := _extended(path, inner)) not in paths:
+                yield without_paths(inner, paths, inner_path)
 
-    pages = 2
-    while size(term) > max_terms:
-        term, pages = common(term, pages), 2 * pages
-    return term
+    def prose(term: Term) -> int:
+        return (term.prose if term.prose >= term.linked else 0) + sum(map(prose, term.body))
+
+    left_out = sum(prose(inner) for inner in members(term) if _extended(path, inner) in paths)
+    return term._replace(body=tuple(kept(term.body)), prose=term.prose + left_out)
 
 
 def as_pattern(term: Term) -> str:
@@ -149,6 +167,11 @@ def from_bytes(stored: bytes) -> Term:
     return rebuild(*json.loads(zlib.decompress(stored)))
 
 
+def _extended(path: int, term: Term) -> int:
+    """The path of a term inside the one at `path`, in 63 bits so that it fits a long."""
+    return xxh3_64_intdigest(f"{path}/{term.label}".encode()) >> 1
+
+
 def _align(lefts: list[Term], rights: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
     """Both sequences side by side, with None facing a term that the other side lacks."""
     left_done = right_done = 0
@@ -210,22 +233,31 @@ def _repeats(terms: list[Term]) -> Iterator[Sequence[int]]:
                 yield pair
 
 
-def _fold(terms: list[Term], groups: list[list[int]]) -> tuple[Term, ...]:
-    """Turn each stretch over which a list, or a group known by its places, extends into a group."""
+def _fold(
+    terms: list[Term], groups: list[list[int]], sides: Sequence[int] = ()
+) -> tuple[Term, ...]:
+    """Turn each stretch over which a list, or a group known by its places, extends into a group.
+
+    Args:
+        sides: Per term, a bit for each separate set of pages that it comes from. Terms that share
+            none were on different pages, so their counts add up.
+    """
     if len(terms) < 2 and not groups:
         return tuple(terms)
     reach = dict(sorted((places[0], places[-1]) for places in (*groups, *_repeats(terms))))
-    folded, stretch, end = [], {}, -1
+    folded, stretch, seen_on, end = [], {}, {}, -1
     for at, term in enumerate(terms):
         end = max(end, reach.get(at, -1))
         if at > end:
             folded.append(term)
             continue
+        side = sides[at] if sides else 1
         if earlier := stretch.get(term.label):
-            both = generalise(earlier, term, max)
+            both = generalise(earlier, term, max if seen_on[term.label] & side else add)
+            seen_on[term.label] |= side
             stretch[term.label] = both._replace(optional=earlier.optional and term.optional)
         else:
-            stretch[term.label] = term
+            stretch[term.label], seen_on[term.label] = term, side
         if at == end:
             # Without unions, a group of unlike terms admits any order by making each optional.
             mixed = len(stretch) > 1

@@ -68,6 +68,24 @@ def unnamed_site(pages, seed=0):
         yield html, "\n\n".join(blocks)
 
 
+def class_name(number):
+    """Labels ignore digits, so the number is spelled in letters."""
+    return "x" + str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
+def fixed_notes(count):
+    notes = (f"<div class={class_name(at)}>Fixed note {at}.</div>" for at in range(count))
+    return f"<section>{''.join(notes)}</section>"
+
+
+def host_of(spark, htmls):
+    return frame(spark, PAGES, [(at, f"//site.test/{at}", html) for at, html in enumerate(htmls)])
+
+
+def texts_of(pages, wrappers=None):
+    return [text for _, _, text in rows_of(extract_main_text(pages, wrappers))]
+
+
 @pytest.mark.parametrize(
     ("pages", "pattern"),
     [
@@ -134,5 +152,31 @@ def test_a_host_whose_markup_never_repeats_has_a_small_wrapper_and_loses_no_text
     ]
 
 
+def test_a_template_of_over_a_thousand_terms_is_learned(spark):
+    htmls = [f"{fixed_notes(600)}<div><h1>title {at}</h1><p>text {at}</div>" for at in range(5)]
+    assert texts_of(host_of(spark, htmls)) == [f"title {at}\n\ntext {at}" for at in range(5)]
+
+
+def test_every_layout_of_a_host_is_learned_however_its_pages_are_partitioned(spark, as_at_scale):
+    def page(at):
+        article = f"<div><h1>title {at}</h1><p>text {at}</div>"
+        return f"<div class={class_name(at % 40)}>{fixed_notes(20)}{article}</div>"
+
+    pages = host_of(spark, map(page, range(120)))
+    together, apart = (infer_wrappers(pages.repartition(count)) for count in (1, 7))
+    assert texts_of(pages, apart) == [f"title {at}\n\ntext {at}" for at in range(120)]
+    assert together.collect() == apart.collect()
+
+
+def test_an_article_in_markup_that_never_repeats_still_outweighs_its_neighbours(spark):
+    def page(at):
+        article = f"<div><div class={class_name(at)}><p>{'long text ' * 9}{at}</div></div>"
+        return f"{fixed_notes(3)}{article}<center>Visitor {at}</center>"
+
+    pages = host_of(spark, map(page, range(30)))
+    texts = texts_of(pages, infer_wrappers(pages, max_terms=20))
+    assert texts == [f"{'long text ' * 9}{at}" for at in range(30)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(frame(spark, PAGES, [])).count() == 0
