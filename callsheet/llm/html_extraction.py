@@ -28,6 +28,7 @@ from callsheet.llm.wrappers import (
     generalise,
     label_paths,
     match_children,
+    members,
     to_bytes,
     without_paths,
     wrapper_of,
@@ -36,8 +37,13 @@ from callsheet.operators.skew import salted_join
 from callsheet.session import shuffle_partitions
 from callsheet.sources.scratch import store
 
-# A text is part of the template once this many pages have it, and none has another in its place.
+# A text is part of the template once this many distinct pages have it, none has another in its
+# place, and they are at least this share of the pages that have the region around it.
 TEMPLATE_PAGES = 3
+TEMPLATE_SHARE = 0.5
+
+# Elements that an article is written with. Any other element is a region of the page.
+_WRITING_TAGS = PROSE_TAGS | frozenset("caption figcaption table td th tr".split())
 
 _HOST = r"""
     lower(regexp_extract(coalesce(url, ''), r'^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:\s]*)'))
@@ -89,13 +95,17 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
 def infer_wrappers(pages: DataFrame, max_terms: int = 1_000) -> DataFrame:
     """One `wrapper` per `host`, generalised from all of its pages.
 
+    Pages with the same texts outside their furniture are copies, and count as one.
+
     Args:
         max_terms: A host with more label paths than this sheds the markup that does not repeat:
             paths on fewer than `TEMPLATE_PAGES` of all its pages, which cannot be template. Every
             other term stays, however large that makes the wrapper.
     """
     hosted = pages.select(*named(host=_HOST), "html").where("host <> '' AND html IS NOT NULL")
-    outlines = store(hosted.mapInArrow(_outline, from_arrow_schema(_OUTLINES)))
+    copies = hosted.mapInArrow(_outline, from_arrow_schema(_OUTLINES)).groupBy("host", "content")
+    distinct = copies.agg(*named(outline="min(struct(wrapper, paths))"))
+    outlines = store(distinct.select("host", "content", "outline.*"))
     marked = outlines.join(store(_rare_paths(outlines, max_terms)), ["host", "content"], "left")
     salt = named(salt=f"pmod(xxhash64(content), {_SALTS})")
     return _merged(_merged(marked.select("host", "wrapper", "rare", *salt), "host", "salt"), "host")
@@ -176,7 +186,8 @@ class _Layout:
     def __init__(self, wrapper: Term) -> None:
         self.wrapper = wrapper
         # On a host that shows one article throughout, being constant is no sign of a template.
-        self.has_slots = _has_slots(wrapper)
+        texts = _template_texts(wrapper, wrapper) if _has_slots(wrapper) else ()
+        self.template = set(map(id, texts))
         # Weighed once, so that a page does not pay for walking the other layouts of its host.
         self.weights: dict[int, int] = {}
         for term in _innermost_first(wrapper):
@@ -231,8 +242,18 @@ class _Layout:
         return term.prose + sum(map(self._prose, term.body))
 
     def _is_content(self, text: Term) -> bool:
-        is_template = self.has_slots and text.constant is not None and text.pages >= TEMPLATE_PAGES
-        return not is_template and text.prose >= text.linked
+        return id(text) not in self.template and text.prose >= text.linked
+
+
+def _template_texts(term: Term, region: Term) -> Iterator[Term]:
+    """The constant texts inside a term that belong to their region, and not to a few articles."""
+    needed = max(TEMPLATE_PAGES, TEMPLATE_SHARE * region.pages)
+    for inner in members(term):
+        if inner.label != TEXT:
+            is_writing = inner.label.partition(".")[0] in _WRITING_TAGS
+            yield from _template_texts(inner, region if is_writing else inner)
+        elif inner.constant is not None and inner.pages >= needed:
+            yield inner
 
 
 def _innermost_first(term: Term) -> Iterator[Term]:

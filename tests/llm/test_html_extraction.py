@@ -178,5 +178,19 @@ def test_an_article_in_markup_that_never_repeats_still_outweighs_its_neighbours(
     assert texts == [f"{'long text ' * 9}{at}" for at in range(30)]
 
 
+@pytest.mark.parametrize(("counter", "others"), [("<nav>{}</nav>", 2), ("<div>Visit {}</div>", 9)])
+def test_an_article_served_at_several_urls_keeps_its_lone_quote(spark, counter, others):
+    def page(number, visit, quote=""):
+        article = f"<h1>title {number}</h1><p>text {number}{quote}<div>Tell your friends.</div>"
+        return f"<article>{article}</article>{counter.format(visit)}"
+
+    copies = [page(0, visit, "<blockquote>quoted</blockquote>") for visit in range(3)]
+    numbers = range(1, others + 1)
+    assert texts_of(host_of(spark, copies + [page(at, at) for at in numbers])) == [
+        *["title 0\n\ntext 0\n\nquoted"] * 3,
+        *(f"title {at}\n\ntext {at}" for at in numbers),
+    ]
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(frame(spark, PAGES, [])).count() == 0
