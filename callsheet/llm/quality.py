@@ -61,7 +61,8 @@ def resample_by_importance(
     Texts are only scanned, never shuffled.
 
     Args:
-        keep: The size of the sample. By default, as many as there are plausible documents.
+        keep: The size of the sample. Plausible documents compete for its places, and others get
+            only those left over. By default it is just large enough for every plausible one.
         tolerance: A document is plausible unless the target model finds it less likely than the
             raw model does by more than this many nats a word.
         smoothing: How often the raw corpus must show an n-gram for its ratio to count half.
@@ -108,17 +109,19 @@ def labelled_examples(docs: DataFrame, ids: DataFrame, max_examples: int = 200_0
 
 
 def _top_k_test(scores: DataFrame, keep: int | None, tolerance: float) -> str:
-    """An expression that holds for the rows with the largest keys."""
+    """An expression that holds for the rows with the largest keys, plausible ones first."""
+    plausible = f"(log_weight >= {literal(-tolerance)} * n_words)"
+    if keep is None:
+        return f"n_words > 0 AND {plausible}"
     keyed = scores.where("gumbel_key IS NOT NULL")
-    plausible = f"count_if(log_weight >= {literal(-tolerance)} * n_words)"
-    wanted = plausible if keep is None else f"least(count(*), {keep}L)"
-    size = keyed.selectExpr(wanted).first()[0]
+    size = min(keyed.count(), keep)
     if size <= 0:
         return "false"
-    keys = keyed.select("gumbel_key", "serial")
-    ranked = number_rows(keys, [F.desc("gumbel_key"), "serial"], "place")
-    lowest = ranked.where(f"place = {size}L").agg(F.min("gumbel_key")).first()[0]
-    return f"coalesce(gumbel_key >= {literal(lowest)}, false)"
+    keys = keyed.select("gumbel_key", "serial", *named(plausible=plausible))
+    ranked = number_rows(keys, [F.desc("plausible"), F.desc("gumbel_key"), "serial"], "place")
+    last = ranked.where(f"place = {size}L").first()
+    high_enough = f"coalesce(gumbel_key >= {literal(last.gumbel_key)}, false)"
+    return f"n_words > 0 AND ({plausible} {'AND' if last.plausible else 'OR'} {high_enough})"
 
 
 def _log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float) -> np.ndarray:

@@ -49,6 +49,24 @@ def test_a_sample_is_the_top_k_of_weights_with_gumbel_noise(corpus):
     assert np.std(keys - weights) == pytest.approx(np.pi / 6**0.5, abs=0.25)
 
 
+def test_short_junk_cannot_take_the_place_of_a_long_plausible_text(spark):
+    rng = random.Random(5)
+    clean = [(number, prose(rng, 150)) for number in range(200)]
+    # Made up: scraps of prose, corrupted on purpose.
+    junk = [(300 + number, JUNK[0](prose(rng, 10).split())) for number in range(30)]
+    docs = documents(spark, [*clean, (200, prose(rng, 20_000)), *junk])
+    target = docs.where("doc_id < 10")
+
+    report, kept = resample_by_importance(docs, target)
+    weights = dict(rows_of(report, "doc_id", "log_weight"))
+    assert -0.5 * 20_000 < weights[200] < max(weights[doc_id] for doc_id, _ in junk) < -0.5 * 10
+    plausible = {(number,) for number in range(201)}
+    assert set(rows_of(kept, "doc_id")) == plausible
+    for keep in (201, 205):
+        chosen = rows_of(resample_by_importance(docs, target, keep).documents, "doc_id")
+        assert len(chosen) == keep and set(chosen) >= plausible
+
+
 def test_without_examples_every_document_with_words_stays(spark):
     report = resample_by_importance(documents(spark, ODD_ROWS), documents(spark, [])).report
     for _, n_words, log_weight, _, kept in rows_of(report):
