@@ -55,30 +55,37 @@ def format_conversations(
 
     Args:
         turns_per_part: A longer conversation is rendered in parts of this many turns, as separate
-            tasks. That bounds memory and the quadratic cost of rendering every prefix.
+            tasks. A part's text begins with all earlier turns, which have no spans there. Only if
+            the template `is_stateless` does a part hold just its own stretch of the whole text,
+            which bounds memory and the quadratic cost of rendering every prefix.
     """
     limit_batches(turns)
 
     @F.arrow_udf(from_arrow_type(_EXAMPLES))
-    def render(parts: pa.Array) -> pa.Array:
-        def examples(part: pa.ListScalar) -> list[tuple]:
+    def render(parts: pa.Array, numbers: pa.Array) -> pa.Array:
+        def examples(part: pa.ListScalar, number: pa.Int64Scalar) -> list[tuple]:
             said = [Turn(turn["role"], turn["text"]) for turn in part.as_py()]
-            return list(render_incrementally(said, template, loss_roles))
+            first = 0 if template.is_stateless else number.as_py() * turns_per_part
+            return list(render_incrementally(said[first:], template, loss_roles, said[:first]))
 
-        return pa.array(map(examples, parts), _EXAMPLES)
+        return pa.array(map(examples, parts, numbers), _EXAMPLES)
 
     return (
-        _parts(turns, turns_per_part)
-        .select("*", F.posexplode_outer(render("turns")).alias("example", "rendered"))
+        _parts(turns, turns_per_part, with_earlier=not template.is_stateless)
+        .select("*", F.posexplode_outer(render("turns", "part")).alias("example", "rendered"))
         .select("conversation.conv_id", "is_split", "part", "example", "rendered.*")
     )
 
 
 def render_incrementally(
-    turns: Sequence[Turn], template: ChatTemplate, loss_roles: Collection[str]
+    turns: Sequence[Turn],
+    template: ChatTemplate,
+    loss_roles: Collection[str],
+    earlier: Sequence[Turn] = (),
 ) -> Iterator[tuple[str, list[tuple], bool]]:
-    """The text, the spans and the rewriting flag of each example that these turns make."""
-    history, text, spans, rewritten = [], "", [], False
+    """The text, spans and rewriting flag of each example that turns make after `earlier` ones."""
+    history = [Turn(*map(template.escape, turn)) for turn in earlier]
+    text, spans, rewritten = template.render(history) if history else "", [], False
     for turn in turns:
         role, said = map(template.escape, turn)
         longer, probe, other_probe = (
@@ -86,7 +93,8 @@ def render_incrementally(
         )
         start = _shared_prefix(text, longer)
         if start < len(text):
-            yield text, spans, rewritten
+            if spans:
+                yield text, spans, rewritten
             spans, rewritten = [], True
         opening = _shared_prefix(probe, other_probe)
         text_start = max(start, _shared_prefix(probe[:opening], longer))
@@ -110,8 +118,12 @@ def _shared_prefix(one: str, other: str) -> int:
     return low
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The ordered `turns` of each part. Only long conversations pay for being numbered."""
+def _parts(turns: DataFrame, turns_per_part: int, with_earlier: bool) -> DataFrame:
+    """The ordered `turns` of each part. Only long conversations pay for being numbered.
+
+    Args:
+        with_earlier: Whether a part's turns begin with those of all parts before it.
+    """
     entries = turns.select(
         *named(
             conversation="struct(conv_id)",
@@ -133,5 +145,9 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         return gathered(entries, "0L", False)
     of_long, of_short = (entries.join(long, "conversation", how) for how in ("semi", "anti"))
     numbered = number_rows(of_long, ["entry"], "place", ["conversation"])
-    split = gathered(numbered, f"(place - 1) DIV {turns_per_part}", True)
-    return gathered(of_short, "0L", False).unionByName(split)
+    part = f"(place - 1) DIV {turns_per_part}"
+    if with_earlier:
+        ends = store(numbered.groupBy("conversation").agg(*named(last_part=f"max({part})")))
+        numbered = numbered.join(ends, "conversation")
+        part = f"explode(sequence({part}, last_part))"
+    return gathered(of_short, "0L", False).unionByName(gathered(numbered, part, True))

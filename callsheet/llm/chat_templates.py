@@ -13,10 +13,15 @@ class Turn(NamedTuple):
 
 
 class ChatTemplate(NamedTuple):
-    """`render` lays out any list of turns, whose roles and texts went through `escape` first."""
+    """`render` lays out any list of turns, whose roles and texts went through `escape` first.
+
+    A template `is_stateless` if a list's text is always that of its single turns, joined. It then
+    needs no earlier turns to lay out later ones.
+    """
 
     render: Callable[[Sequence[Turn]], str]
     escape: Callable[[str], str] = str
+    is_stateless: bool = False
 
 
 # What opens and closes a turn of each role in the instruction template.
@@ -75,4 +80,4 @@ def parse_instructions(formatted: str) -> list[Turn]:
     ]
 
 
-INSTRUCTION_TEMPLATE = ChatTemplate(render_instructions, escape)
+INSTRUCTION_TEMPLATE = ChatTemplate(render_instructions, escape, is_stateless=True)

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -87,5 +88,24 @@ def test_odd_rows_are_ordered_and_long_conversations_split(spark, as_at_scale):
     ]
 
 
+@pytest.mark.parametrize("forgets", [False, True])
+def test_a_split_conversation_keeps_its_context_and_its_rewrites(spark, forgets):
+    def render(turns):
+        *earlier, last = (f"{at}.{role[0]}:{text};" for at, (role, text) in enumerate(turns))
+        return "Transcript " + "".join(earlier).replace("(hm)", "" if forgets else "(hm)") + last
+
+    # Made up. The first cut follows an answer whose reasoning may be dropped.
+    said = [Turn("system", "be brief"), *[Turn("user", "a?"), Turn("assistant", "(hm)b")] * 4]
+    turns = frame(spark, TURNS, [(1, at, *turn) for at, turn in enumerate(said)])
+    formatted = format_conversations(turns, ChatTemplate(render), turns_per_part=3)
+    rows = formatted.orderBy("part", "example").collect()
+    seen = [row.text[: span.end] for row in rows for span in row.spans]
+    assert seen == [render(said[: at + 1]) for at in range(len(said))]
+    whole = render_incrementally(said, ChatTemplate(render), ["assistant"])
+    assert [span for row in rows for span in row.spans] == [s for _, some, _ in whole for s in some]
+    assert all(row.spans for row in rows)
+    assert next(row.rewrites_history for row in rows if row.part == 1) == forgets
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_conversations(frame(spark, TURNS, [])).count() == 0
