@@ -30,6 +30,10 @@ class Location:
         """The absolute path with its special characters encoded."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The URI by which PyArrow opens the path, which is how tasks reach it."""
+        return re.sub("^s3[an]:", "s3:", self.uri())
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._system.exists(self._path)
@@ -86,9 +90,12 @@ class Notes:
 
     def latest(self) -> dict[str, Any] | None:
         """The last note that was written to its end, with its `number`."""
-        for number in reversed(self.numbers()):
-            with suppress(json.JSONDecodeError):
-                return {**json.loads(self.file(number).read()), "number": number}
+        return next(filter(None, map(self.get, reversed(self.numbers()))), None)
+
+    def get(self, number: int) -> dict[str, Any] | None:
+        """The note of a number that is taken, or None if it was not written to its end."""
+        with suppress(json.JSONDecodeError):
+            return {**json.loads(self.file(number).read()), "number": number}
         return None
 
     def add(self, note: dict[str, Any], number: int | None = None) -> None:
@@ -98,4 +105,9 @@ class Notes:
 
     def file(self, number: int, kind: str = "json") -> Location:
         """Where a note lies, or another kind of file that belongs with it."""
-        return Location(self.spark, f"{self.folder}/{number:08d}.{kind}")
+        return Location(self.spark, f"{self.folder}/{self.name(number, kind)}")
+
+    @staticmethod
+    def name(number: int, kind: str = "json") -> str:
+        """The name of that file in the folder."""
+        return f"{number:08d}.{kind}"

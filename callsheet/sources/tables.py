@@ -1,6 +1,6 @@
 """Stored tables as numbered Parquet folders.
 
-Every write goes to a new folder and counts only once Spark has put `_SUCCESS` in it. A job can
+Every write goes to a new folder and counts only once `_SUCCESS` has been put in it. A job can
 therefore read a table while replacing it, and a stop midway leaves the earlier contents whole.
 Nothing is ever deleted here: `superseded` names what a retention policy may expire. Each table
 has one writer at a time.
@@ -11,6 +11,7 @@ import math
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
+from copy import copy
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -67,6 +68,16 @@ class StoredTable:
         self.partition_by = partition_by
         self._pinned: set[str] | None = None
         self._schemas: dict[str, StructType] = {}
+        self._guard: Callable[[], None] | None = None
+
+    def guarded_by(self, guard: Callable[[], None] | None) -> Self:
+        """The same table, for a writer that may lose its right to write while Spark is at work.
+
+        `guard` is called between storing a write's files and letting them count, and may raise.
+        """
+        guarded = copy(self)
+        guarded._guard = guard
+        return guarded
 
     def pin(self, snapshot: Collection[str]) -> Self:
         """From now on, see only the writes of this snapshot and those made through this object."""
@@ -177,8 +188,11 @@ class StoredTable:
             writer = parted.write.mode("append").partitionBy("part")
         else:
             writer = rows.write
-        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        self._save(marking, f"{self.path}/{name}")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not self._guard)
+        self._save(writer, f"{self.path}/{name}")
+        if self._guard:
+            self._guard()
+            Location(self.spark, f"{self.path}/{name}/_SUCCESS").write(overwrite=True)
         if self._pinned is not None:
             self._pinned.add(name)
         return _Write(version, level, name)
