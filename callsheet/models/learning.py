@@ -4,12 +4,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.functions.expressions import literal, named
 from callsheet.sources.scratch import materialize, scratch_folder
@@ -79,8 +79,8 @@ def classify(
     examples = _examples(training, features, label)
     if examples.isEmpty():
         return unseen.selectExpr("*", f"0.5D AS {out}")
-    model = LogisticRegression(family="binomial", **_SOLVER).fit(examples)
-    scored = model.transform(features.encode(unseen))
+    fitted = LogisticRegression(family="binomial", **_SOLVER).fit(examples)
+    scored = _as_saved(fitted, unseen.sparkSession).transform(features.encode(unseen))
     return scored.select(*unseen.columns, vector_to_array("probability")[1].alias(out))
 
 
@@ -109,6 +109,17 @@ def judge_classifier(scored: DataFrame, label: str, probability: str) -> Predict
     return Predictions(scored, {**quality.asDict(), "auc": auc})
 
 
+def _as_saved(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model as it reads back from storage, which is without its training summary.
+
+    Scoring ships the model to every task. The summary would take the whole session along, and a
+    session that has ever used an `Observation` cannot be serialised.
+    """
+    folder = scratch_folder(spark, "model")
+    model.write().session(spark).save(folder)
+    return LogisticRegressionModel.read().session(spark).load(folder)
+
+
 def _examples(training: DataFrame, features: Features, label: str) -> DataFrame:
     labelled = training.where(f"{label} IS NOT NULL")
     encoded = features.encode(labelled)

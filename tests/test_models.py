@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from callsheet.models import queries
 from callsheet.sources.tables import StoredTable
@@ -9,6 +11,7 @@ from callsheet.sql_definitions import sql_definition
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql
+from tests.small_crm import Crm
 
 # Each model, and the rows that it has to score.
 MODELS = {
@@ -32,6 +35,14 @@ def run_large(spark, data_root, tmp_path, caplog):
     return run
 
 
+@pytest.fixture(scope="module")
+def used_session(spark, tmp_path_factory):
+    """The session after a sync and a caller's `Observation`, which makes it unserialisable."""
+    Crm(spark, tmp_path_factory.mktemp("crm")).sync({"a": "Alpha"})
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    return spark
+
+
 def decided(scored):
     """The known outcomes and their probabilities, which are a result's last two columns."""
     pairs = [row[-2:] for row in scored.collect() if row[-2] is not None]
@@ -52,8 +63,10 @@ def predictions(model, spark, folder):
 
 
 @pytest.mark.parametrize("model", MODELS)
-def test_exactly_the_unseen_rows_are_scored(spark, awkward, as_at_scale, model):
-    scored = model(spark, awkward)
+def test_exactly_the_unseen_rows_are_scored_whatever_the_session_did_before(
+    used_session, awkward, as_at_scale, model
+):
+    scored = model(used_session, awkward)
     assert_matches_sql(scored.select(scored.columns[:-1]), sql_definition(MODELS[model]), awkward)
 
 
