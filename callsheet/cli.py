@@ -1,8 +1,8 @@
 """Build, check, publish and sync the golden table and the call list.
 
-The exit status is 1 if a gate fails, a release is blocked, a batch is not accepted, or a source
-is stale, so that a scheduler can act on it. It is 2 if a table or a column is missing, and 3 if
-a sync is refused because another is running or a newer one has begun.
+The exit status is 1 if a gate or an audit fails, a release is blocked, a batch is not accepted, or
+a source is stale, so that a scheduler can act on it. It is 2 if a table or a column is missing, and
+3 if a sync, repair or release is refused because another is running or a newer one came first.
 """
 
 import argparse
@@ -21,6 +21,7 @@ from callsheet.plans.snapshots import CallListHistory
 from callsheet.plans.warehouse import Warehouse, build_warehouse, csv_market
 from callsheet.quality.gate import run_gate
 from callsheet.quality.queries import source_freshness
+from callsheet.quality.rule_audit import run_audit
 from callsheet.reports.revenue import publisher_profile
 from callsheet.session import session_builder
 from callsheet.sources.csv_files import MissingColumnError
@@ -28,8 +29,9 @@ from callsheet.sources.files import escaped
 from callsheet.sources.inputs import read_table
 from callsheet.sources.tables import KeyedTable, StoredTable
 from callsheet.sync.destinations import Destination, SenderDestination, TableDestination
-from callsheet.sync.run import RETRY_DELAY, run_sync, sync_state
-from callsheet.sync.turns import SyncRefusedError
+from callsheet.sync.repair import run_repair
+from callsheet.sync.run import RETRY_DELAY, run_sync, sync_state, sync_turn
+from callsheet.sync.turns import LEASE, SyncRefusedError
 
 Command = Callable[[SparkSession, argparse.Namespace, Params], bool]
 
@@ -61,6 +63,14 @@ def gate(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     return verdict.passed
 
 
+def audit(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
+    """Recompute a build's sales motions, mismatch flags and contract starts; store wrong ones."""
+    found = run_audit(spark, args.warehouse, args.offenders)
+    places = ["table_name", "column_name"]
+    _print_all(found.differences.groupBy(places).count().orderBy(places))
+    return found.passed
+
+
 def seed(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Fill a CRM table, or a sync state, from an existing Parquet copy."""
     StoredTable(spark, args.table).replace(spark.read.parquet(escaped(args.parquet)))
@@ -69,28 +79,48 @@ def seed(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
 
 def sync(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Push a build's changes into the CRM; give the same run folder again to resume."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, state = Warehouse(spark, args.warehouse), sync_state(spark, args.state)
     run = run_sync(
         *warehouse.business_tables(),
-        sync_state(spark, args.state),
+        state,
         _crm(spark, args),
         args.run,
         run_date=warehouse.params.as_of_date,
         retry_delay=args.retry_delay,
+        turn=sync_turn(state, args.lease),
     )
     return run.pending().isEmpty()
 
 
+def repair(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
+    """Read the CRM back, resend every stale account, and list the ids that it has lost."""
+    warehouse, state = Warehouse(spark, args.warehouse), sync_state(spark, args.state)
+    outcome = run_repair(
+        *warehouse.business_tables(),
+        state,
+        _crm(spark, args),
+        args.run,
+        export=spark.read.parquet(escaped(args.export)) if args.export else None,
+        run_date=warehouse.params.as_of_date,
+        retry_delay=args.retry_delay,
+        turn=sync_turn(state, args.lease),
+    )
+    _print_all(outcome.findings.groupBy("finding").count().orderBy("finding"))
+    return outcome.run.pending().isEmpty()
+
+
 def release(spark: SparkSession, args: argparse.Namespace, params: Params) -> bool:
     """Build and check, then publish and sync only if the gate allows it."""
+    state = sync_state(spark, args.state)
     outcome = run_release(
         csv_market(spark, args.sources, params, multiline=not args.split_files),
         args.releases,
-        sync_state(spark, args.state),
+        state,
         _crm(spark, args),
         POLICIES[args.policy],
         resume=args.resume,
         retry_delay=args.retry_delay,
+        turn=sync_turn(state, args.lease),
     )
     return outcome.published and outcome.sync.pending().isEmpty()
 
@@ -148,6 +178,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         )
     except ValueError as error:
         parser.error(str(error))
+    if args.command is repair and args.sender and not args.export:
+        parser.error("a repair through --sender needs --export")
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         return 0 if args.command(spark or session_builder().getOrCreate(), args, params) else 1
@@ -190,21 +222,28 @@ def _parser() -> argparse.ArgumentParser:
         help="the UTC time up to which the build's extracts hold the feeds",
     )
     add(gate, "warehouse", "offenders")
+    add(audit, "warehouse", "offenders")
     add(seed, "parquet", "table")
     syncing = add(sync, "warehouse", "state", "run")
     releasing = add(release, "sources", "releases", "state")
-    for sends in (syncing, releasing):
+    repairing = add(repair, "warehouse", "state", "run")
+    repairing.add_argument("--export", help="Parquet export of the accounts behind a --sender")
+    for sends in (syncing, releasing, repairing):
         crm = sends.add_mutually_exclusive_group(required=True)
         crm.add_argument("--crm", help="folder of the CRM's account table")
         crm.add_argument(
             "--sender", type=pkgutil.resolve_name, help="module:function that sends one batch"
         )
-        sends.add_argument(
-            "--retry-delay",
-            type=lambda seconds: timedelta(seconds=float(seconds)),
-            default=RETRY_DELAY,
-            help=f"seconds to wait before a failed batch is retried ({RETRY_DELAY.seconds})",
-        )
+        for flag, default, meaning in (
+            ("--retry-delay", RETRY_DELAY, "to wait before a failed batch is retried"),
+            ("--lease", LEASE, "for which this run, if it is killed, keeps others waiting"),
+        ):
+            sends.add_argument(
+                flag,
+                type=lambda seconds: timedelta(seconds=float(seconds)),
+                default=default,
+                help=f"seconds {meaning} ({default.seconds})",
+            )
     releasing.add_argument(
         "--resume", action="store_true", help="go on with the date's checked build and its sync"
     )

@@ -3,6 +3,8 @@
 Those that send anything work on scratch copies of the folder's sync state and CRM table.
 """
 
+import logging
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,13 @@ from callsheet.plans.market import BusinessTables, Market
 from callsheet.plans.release import POLICIES, Publication, run_release
 from callsheet.session import concurrently
 from callsheet.sources.inputs import read_table
-from callsheet.sources.scratch import scratch_folder
+from callsheet.sources.scratch import scratch_folder, store
 from callsheet.sources.tables import KeyedTable
 from callsheet.sync import payload
 from callsheet.sync.destinations import TableDestination
+from callsheet.sync.repair import run_repair
 from callsheet.sync.run import SyncRun, run_sync
+from callsheet.sync.turns import SyncRefusedError
 
 # When the sync runs on the default as-of date.
 RUN_TIME = datetime(2026, 9, 14, 6)
@@ -26,6 +30,20 @@ RUN_TIME = datetime(2026, 9, 14, 6)
 # A copy of the CRM has no outage to wait out.
 NO_DELAY = timedelta(0)
 
+# Run dates and policies as a scheduler may come to start them: with a late run and a repeated one.
+RELEASE_SCHEDULE = (
+    (DEFAULTS.as_of_date, "lenient"),
+    (FOLLOW_UP_DATE, "strict"),
+    (date(2026, 9, 28), "lenient"),
+    (date(2026, 9, 21), "lenient"),
+    (date(2026, 9, 28), "lenient"),
+)
+
+_RECORD_COUNTS = (
+    "record_count AS records_sent",
+    "IF(accepted, record_count, 0) AS records_accepted",
+)
+
 
 class Sandbox:
     """Scratch copies of a sync state and a CRM table, on which a sync can be tried safely."""
@@ -111,6 +129,26 @@ def sync_next_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def crm_reconcile_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that a sync leaves stale or cannot find, as they stand after a repair."""
+    sandbox, tables = sync_inputs(spark, folder)
+    sandbox.sync(tables)
+    repair = run_repair(
+        *tables,
+        sandbox.state,
+        sandbox.crm,
+        f"{sandbox.folder}/repair",
+        run_date=DEFAULTS.as_of_date,
+        retry_delay=NO_DELAY,
+    )
+    return (
+        repair.findings.selectExpr("crm_id AS id", "finding", "stale_fields")
+        .join(repair.run.batches.read().select("id", "batch_id"), "id", "left")
+        .join(sandbox.state.read().selectExpr("crm_id AS id", "payload_hash"), "id", "left")
+        .join(sandbox.crm.accounts.read().select("id", *payload.CRM_FIELDS.values()), "id", "left")
+    )
+
+
 def gated_release(
     spark: SparkSession, folder: str, run_date: date = DEFAULTS.as_of_date
 ) -> DataFrame:
@@ -131,10 +169,7 @@ def gated_release(
             tallies += [
                 golden.selectExpr("1 AS published_apps"),
                 call_list.selectExpr("1 AS published_opportunities"),
-                release.sync.status().selectExpr(
-                    "record_count AS records_sent",
-                    "IF(accepted, record_count, 0) AS records_accepted",
-                ),
+                release.sync.status().selectExpr(*_RECORD_COUNTS),
             ]
         return union_all(tallies).select(
             *named(
@@ -147,3 +182,49 @@ def gated_release(
         )
 
     return union_all(map(outcome, POLICIES))
+
+
+def forward_only_releases(
+    spark: SparkSession, folder: str, schedule: Sequence[tuple[date, str]] = RELEASE_SCHEDULE
+) -> DataFrame:
+    """Run releases in turn on one store, and show what readers and the CRM have after each."""
+    sources, sandbox = Market.from_parquet(spark, folder), Sandbox(spark, folder)
+    releases = f"{sandbox.folder}/releases"
+    publication = Publication(spark, releases)
+    counts = ("records_sent", "records_accepted", "visible_opportunities", "accounts_current")
+    totals = {count: f"sum({count})" for count in counts}
+
+    def attempt(run_date: date, policy: str) -> tuple[str, SyncRun | None]:
+        target = releases, sandbox.state, sandbox.crm, POLICIES[policy]
+        try:
+            release = run_release(sources.as_of(run_date), *target, retry_delay=NO_DELAY)
+        except SyncRefusedError as refusal:
+            logging.getLogger("callsheet").warning("the release of %s: %s", run_date, refusal)
+            return "refused", None
+        return "published" if release.published else "blocked", release.sync
+
+    def report(run_no: int, run_date: date, policy: str) -> DataFrame:
+        outcome, sync = attempt(run_date, policy)
+        nothing = constant_rows(spark, counts, [[0] * len(counts)])
+        tallies = [nothing.selectExpr("*", "date(NULL) AS as_of_date")]
+        if sync:
+            tallies.append(sync.status().selectExpr(*_RECORD_COUNTS))
+        if publication.as_of_date():
+            tables = publication.read()
+            current = _shown_in(sandbox.crm.accounts.read(), payload.sync_payload(*tables))
+            tallies += [
+                tables.golden_apps.select("as_of_date"),
+                tables.publisher_opportunities.selectExpr("1 AS visible_opportunities"),
+                current.selectExpr("1 AS accounts_current"),
+            ]
+        run = named(run_no=literal(run_no), run_date=literal(run_date), outcome=literal(outcome))
+        seen = union_all(tallies).select(*named(visible_as_of="max(as_of_date)", **totals))
+        return store(seen.select(*run, *counts[:2], "visible_as_of", *counts[2:]))
+
+    return union_all([report(run_no, *run) for run_no, run in enumerate(schedule, 1)])
+
+
+def _shown_in(accounts: DataFrame, records: DataFrame) -> DataFrame:
+    """The payload records that their account shows in every field."""
+    same = [accounts[field].eqNullSafe(records[fact]) for fact, field in payload.CRM_FIELDS.items()]
+    return records.join(accounts, [accounts["id"] == records["crm_id"], *same], "left_semi")

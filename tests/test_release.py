@@ -9,10 +9,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from callsheet import Params
 from callsheet.alerts import log_alert
 from callsheet.cli import main
+from callsheet.operators import history
 from callsheet.plans import queries
 from callsheet.plans.release import POLICIES, Publication, run_release
 from callsheet.plans.warehouse import Warehouse, build_warehouse, csv_market
@@ -20,8 +22,10 @@ from callsheet.quality.monitoring import RunHistory
 from callsheet.sources.csv_files import MissingColumnError
 from callsheet.sources.tables import KeyedTable, StoredTable
 from callsheet.sync.destinations import TableDestination
-from callsheet.sync.run import sync_state
+from callsheet.sync.run import sync_state, sync_turn
+from callsheet.sync.turns import SyncRefusedError
 from tests.builders import account, app, frame, rows_of, write_tables
+from tests.small_crm import overtaker
 from tests.tidy_sources import write_sources
 
 # A made-up CRM client that accepts every batch.
@@ -129,6 +133,45 @@ def test_a_blocked_release_changes_nothing_that_others_read(spark, tmp_path, crm
     assert visible() == after
 
 
+def test_releases_only_move_forward_and_only_a_published_one_bars_others(
+    spark, tmp_path, crm, monkeypatch
+):
+    folder, state = str(tmp_path / "releases"), sync_state(spark, str(tmp_path / "state"))
+    publication = Publication(spark, folder)
+    left_and_returned = [("a1", "Alpha", "2019-10-01"), ("a1", "Beta", "2020-01-01")]
+    sources = write_sources(tmp_path / "sources", sdk_installs=left_and_returned)
+
+    def release(day):
+        market = csv_market(spark, sources, Params(date(2026, 9, day)))
+        return run_release(market, folder, state, TableDestination(crm))
+
+    def files():
+        return set(tmp_path.rglob("*"))
+
+    with monkeypatch.context() as patch:
+        spans, never = history.install_spans, {"span_end": F.lit(date.max)}
+        patch.setattr(history, "install_spans", lambda *rows: spans(*rows).withColumns(never))
+        assert release(day=30).blocking_failures == ("rule_of_contract_start_date",)
+    with monkeypatch.context() as patch, pytest.raises(SyncRefusedError, match="overtaken"):
+        patch.setattr(Warehouse, "export", lambda _: overtaker(state)())
+        release(day=29)
+    assert (publication.as_of_date(), state.read().count(), crm.version()) == (None, 0, 0)
+
+    assert release(day=20).published
+    before = files()
+    with pytest.raises(SyncRefusedError, match="a newer release, for 2026-09-20"):
+        release(day=14)
+    assert files() == before
+    with sync_turn(state), pytest.raises(SyncRefusedError, match="is running"):
+        release(day=21)
+
+    stalled, newer = (Warehouse(spark, f"{folder}/builds/2026-09-{day}") for day in (20, 29))
+    with pytest.raises(SyncRefusedError, match="just been published"):
+        publication.publish(stalled, guard=lambda: publication.publish(newer))
+    dates = [rows_of(table.select("as_of_date").distinct()) for table in publication.read()]
+    assert dates == [[("2026-09-29",)]] * 2
+
+
 def test_the_commands_work_on_one_build_and_report_through_their_status(
     spark, tmp_path, crm, capsys
 ):
@@ -142,6 +185,7 @@ def test_the_commands_work_on_one_build_and_report_through_their_status(
     assert status("gate", warehouse, offenders, "--renewal-window", 20) == 1
     (record,) = rows_of(StoredTable(spark, f"{offenders}/golden_rows").read(), "record")
     assert json.loads(*record)["days_to_renewal"] == 25
+    assert status("audit", warehouse, tmp_path / "differences") == 0
 
     copy = KeyedTable(spark, str(tmp_path / "copy"), ["id"])
     sync = ("sync", warehouse, tmp_path / "state", tmp_path / "run", "--crm", copy.path)
@@ -151,6 +195,10 @@ def test_the_commands_work_on_one_build_and_report_through_their_status(
     ranks = rows_of(copy.read(), "id", "product_priority_rank__c")
     assert ranks == [("001", 2), ("002", 1), ("003", None)]
 
+    assert status("seed", *crm.folders(), copy.path) == 0
+    assert status("repair", *sync[1:3], tmp_path / "repair", *sync[4:], "--lease", 300) == 0
+    assert rows_of(copy.read(), "id", "product_priority_rank__c") == ranks
+
     outside = ("--sender", f"{__name__}:CLIENT.send", "--retry-delay", 0)
     assert status("sync", warehouse, tmp_path / "sent", tmp_path / "outside", *outside) == 0
     assert sync_state(spark, str(tmp_path / "sent")).read().count() == 2
