@@ -43,14 +43,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings to the jobs started inside the block, and put the old ones back."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
