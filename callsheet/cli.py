@@ -254,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
         reads_csv.add_argument(
             "--split-files",
             action="store_true",
-            help="read each CSV file with many tasks; no value may then hold a line break",
+            help="skip the scan for quoted line breaks; no value may then hold one",
         )
     backfill = add(snapshots, "warehouse", "history")
     backfill.add_argument("--first", type=date.fromisoformat, help="the first date to store")

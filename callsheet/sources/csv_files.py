@@ -25,6 +25,13 @@ CSV_WRITE_OPTIONS = {
 
 BYTES_PER_TASK = 2**26
 
+# A line that Spark's splittable reader takes just as its whole-file reader does. Every quote that
+# opens a value closes it on the same line; counting quotes would not show that, as in `5" disk,"a`.
+# There is no CR before its end, where that reader would cut, and it is not all blanks, which that
+# reader would skip. The quantifiers are possessive, so lines of any length match in linear time.
+_VALUE = r'''(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'''
+_WHOLE_RECORD = rf"\A\x{{FEFF}}?+(?![\x00-\x20&&[^\r]]++\r?\z){_VALUE}(?:,{_VALUE})*+\r?\z"
+
 
 class MissingColumnError(ValueError):
     """A source lacks a column that the build needs."""
@@ -38,20 +45,24 @@ def read_raw_csv(
     Records may end in LF or CRLF, in any mix, and quoted line breaks are kept as they are. The one
     exception is a last value that is quoted only for ending in CR; that CR counts as line end.
 
-    Quoted line breaks oblige Spark to parse each file in one task, so the rows of large files are
-    dealt out to many before any work is done on them. If the files hold no such breaks, pass
-    `multiline=False` and Spark splits the parsing too.
+    Many tasks first scan the lines, to prove file by file that no record spans two. Such a file is
+    then parsed by many tasks, however large it is. Spark must parse any other in one task, so its
+    rows are dealt out before more work is done on them. The values are the same either way.
+
+    Args:
+        multiline: False promises that no value holds a line break, and saves the scan.
     """
     lines = spark.read.text(escaped(path), lineSep="\n")
-    files = len(lines.inputFiles())
-    groups = _by_header_end(lines) if multiline and files > 1 else []
-    parts = [read_records(spark, group, multiline) for group in groups or [[path]]]
+    unsplittable = _unsplittable_files(lines) if multiline else []
+    parts = [_dealt_out(read_records(spark, files), files) for files in unsplittable]
+    if not parts:
+        parts = [read_records(spark, [path], multiline=False)]
+    elif others := set(map(_plain_path, lines.inputFiles())).difference(*unsplittable):
+        parts.append(read_records(spark, sorted(others), multiline=False))
     missing = [column for column in columns if any(column not in part.columns for part in parts)]
     if missing:
         raise MissingColumnError(f"{path} lacks the columns: {', '.join(missing)}")
-    rows = union_all(part.select(*columns) for part in parts)
-    tasks = math.ceil(estimated_bytes(lines) / BYTES_PER_TASK)
-    return rows.repartition(tasks) if multiline and tasks > files else rows
+    return union_all(part.select(*columns) for part in parts)
 
 
 def read_records(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
@@ -81,12 +92,27 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def _by_header_end(lines: DataFrame) -> list[list[str]]:
-    """The files in at most two groups, since the parser takes a CR for part of the last name."""
-    headers = (
-        lines.where("_metadata.file_block_start = 0")
-        .groupBy("_metadata.file_path")
-        .agg(F.first(F.col("value").endswith("\r")).alias("has_cr"))
+def _unsplittable_files(lines: DataFrame) -> list[list[str]]:
+    """The files with a line that is no whole record, which are some of those Spark has listed.
+
+    They come in at most two groups, since the parser takes a header's CR for part of its last name.
+    """
+    ends_in_cr = F.when(F.col("_metadata.file_block_start") == 0, F.col("value").endswith("\r"))
+    files = lines.groupBy("_metadata.file_path").agg(
+        F.bool_and(F.col("value").rlike(_WHOLE_RECORD)).alias("is_splittable"),
+        F.first(ends_in_cr, ignorenulls=True).alias("header_has_cr"),
     )
-    groups = headers.groupBy("has_cr").agg(F.collect_list("file_path")).collect()
-    return [list(map(unquote, files)) for _, files in groups]
+    groups = files.where("NOT is_splittable").groupBy("header_has_cr")
+    listed = groups.agg(F.collect_list("file_path")).collect()
+    return [sorted(map(_plain_path, uris)) for _, uris in listed]
+
+
+def _dealt_out(records: DataFrame, files: list[str]) -> DataFrame:
+    size = estimated_bytes(records.sparkSession.read.text([escaped(file) for file in files]))
+    tasks = math.ceil(size / BYTES_PER_TASK)
+    return records.repartition(tasks) if tasks > len(files) else records
+
+
+def _plain_path(uri: str) -> str:
+    """A file's path, the same whether or not its URI spells out an empty host."""
+    return unquote(uri.replace(":///", ":/", 1))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.session import session_builder
 from tests.awkward_tables import awkward_tables
@@ -52,6 +52,18 @@ def as_at_scale(configure: Callable[[str, object], None]) -> None:
         configure(*setting)
 
 
+@pytest.fixture
+def plan_of(configure, capsys) -> Callable[[DataFrame], str]:
+    """Gives the whole physical plan of a DataFrame as text."""
+    configure("spark.sql.maxPlanStringLength", 10**7)
+
+    def explain(rows: DataFrame) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
