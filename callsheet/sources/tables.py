@@ -6,7 +6,6 @@ Nothing is ever deleted here: `superseded` names what a retention policy may exp
 has one writer at a time.
 """
 
-import json
 import math
 import re
 import uuid
@@ -47,13 +46,20 @@ class _Write(NamedTuple):
         return cls(int(version), _FULL if is_full else int(level or 0), name)
 
 
+class Partitioning(NamedTuple):
+    """How a table is written so that a filter on `read()` lets Spark skip folders and row groups.
+
+    The `schema` ends with the `column`. It is declared since a write of no rows leaves no file.
+    """
+
+    column: str
+    sort_by: str
+    schema: StructType
+
+
 class StoredTable:
     """A table that is replaced in full or appended to.
 
-    Args:
-        partition_by: An expression with few values, all numbers or dates. Each write gets a
-            subfolder per value, so that `read_near` can leave the others unopened.
-
     Attributes:
         fold_size: This many appends are folded into one write, this many folds into a larger one,
             and so on. Reads stay cheap, a row is rewritten only a logarithmic number of times, and
@@ -62,10 +68,12 @@ class StoredTable:
 
     fold_size = 16
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
+        self.partitioning = partitioning
         self._pinned: set[str] | None = None
         self._schemas: dict[str, StructType] = {}
         self._guard: Callable[[], None] | None = None
@@ -108,13 +116,9 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows at this moment, unaffected by later writes."""
-        return self._combine(self._required_writes(), self._load)
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The table's rows in the partitions that these other rows would fall into."""
-        values = rows.selectExpr(f"string({self.partition_by})").distinct().collect()
-        wanted = {f"part={value}" for (value,) in values}
-        return self._combine(self._required_writes(), lambda writes: self._load(writes, wanted))
+        if not (writes := self._live_writes()):
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        return self._combine(writes)
 
     def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of the rows, which are read twice, whose keys the table does not hold yet.
@@ -155,24 +159,19 @@ class StoredTable:
         """What several appends amount to."""
         return appended
 
-    def _combine(self, writes: Sequence[_Write], load: Callable[..., DataFrame]) -> DataFrame:
-        return self._fold(load(writes)) if len(writes) > 1 else load(writes)
-
-    def _load(self, writes: Sequence[_Write], parts: Collection[str] | None = None) -> DataFrame:
-        folders = [f"{self.path}/{write.name}" for write in writes]
-        schema = self._schemas.get(writes[-1].name)
-        if self.partition_by and not schema:
-            stated = Location(self.spark, f"{folders[-1]}/_schema.json").read()
-            schema = StructType.fromJson(json.loads(stated))
-        if parts is not None:
-            folders = [
-                f"{folder}/{part}"
-                for folder in folders
-                for part in Location(self.spark, folder).names(r"part=[\w-]+")
-                if part in parts
-            ]
+    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
+        return self._fold(self._load(writes)) if len(writes) > 1 else self._load(writes)
+
+    def _load(self, writes: Sequence[_Write]) -> DataFrame:
+        schema = self._schema_of(writes[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.option("recursiveFileLookup", True).parquet(*map(escaped, folders))
+        # Lets Spark discover the same partition column under several root folders.
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(escaped(f"{self.path}/{write.name}") for write in writes))
+
+    def _schema_of(self, write: _Write) -> StructType | None:
+        """The schema, where it is known without a job that infers it."""
+        return self.partitioning.schema if self.partitioning else self._schemas.get(write.name)
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.options(**_PARQUET_OPTIONS).parquet(folder)
@@ -181,13 +180,10 @@ class StoredTable:
         kind = {0: "part", _FULL: "full"}.get(level, f"fold{level}")
         name = f"v{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         self._schemas[name] = rows.schema
-        if self.partition_by:
-            # A partitioned write of no rows leaves no file that could tell the schema.
-            Location(self.spark, f"{self.path}/{name}/_schema.json").write(rows.schema.json())
-            parted = rows.selectExpr("*", f"{self.partition_by} AS part").hint("rebalance", "part")
-            writer = parted.write.mode("append").partitionBy("part")
-        else:
-            writer = rows.write
+        if layout := self.partitioning:
+            rows = rows.hint("rebalance", layout.column)
+            rows = rows.sortWithinPartitions(layout.column, layout.sort_by)
+        writer = rows.write.partitionBy(layout.column) if layout else rows.write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not self._guard)
         self._save(writer, f"{self.path}/{name}")
         if self._guard:
@@ -201,11 +197,6 @@ class StoredTable:
         finished = filter(self._is_finished, sorted(self._listed(), reverse=True))
         return next((write.version + 1 for write in finished), 0)
 
-    def _required_writes(self) -> list[_Write]:
-        if writes := self._live_writes():
-            return writes
-        raise FileNotFoundError(f"no finished table at {self.path}")
-
     def _live_writes(self) -> list[_Write]:
         """The finished writes that no later one stands for, oldest first."""
         live, level = [], 0
@@ -231,13 +222,17 @@ class KeyedTable(StoredTable):
     """A table whose rows are replaced or removed by key, at the cost of writing only the change.
 
     A key may have several rows; they are replaced together. The keys of a change are never null,
-    and partitions must follow from the key alone.
+    and a partition column must be among them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partitioning: Partitioning | None = None,
     ) -> None:
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partitioning)
         self.keys = list(keys)
 
     def upsert(
@@ -251,18 +246,24 @@ class KeyedTable(StoredTable):
             change = change.unionByName(removals, allowMissingColumns=True)
         self.append(change.selectExpr("*", f"{number}L AS _version"), number)
 
+    def _schema_of(self, write: _Write) -> StructType | None:
+        schema = super()._schema_of(write)
+        if self.partitioning and write.level < _FULL:
+            return StructType([*schema]).add("_is_row", "boolean").add("_version", "long")
+        return schema
+
     def _fold(self, appended: DataFrame) -> DataFrame:
         newest = appended.groupBy(*self.keys).agg(*named(_version="max(_version)"))
         return appended.join(newest, newest.columns, "left_semi").select(*appended.columns)
 
-    def _combine(self, writes: Sequence[_Write], load: Callable[..., DataFrame]) -> DataFrame:
+    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
         parts = [write for write in writes if write.level < _FULL]
         if not parts:
-            return load(writes)
-        rows = super()._combine(parts, load).where("_is_row").drop("_is_row", "_version")
+            return self._load(writes)
+        rows = super()._combine(parts).where("_is_row").drop("_is_row", "_version")
         if len(parts) == len(writes):
             return rows
-        base, changed = load(writes[:1]), load(parts).select(*self.keys)
+        base, changed = self._load(writes[:1]), self._load(parts).select(*self.keys)
         return base.join(changed, self.keys, "left_anti").select(*base.columns).unionByName(rows)
 
 
@@ -293,7 +294,7 @@ class CsvExport(StoredTable):
     Taken by name, the files hold the rows in the order in which they were given.
     """
 
-    def _load(self, writes: Sequence[_Write], parts: Collection[str] | None = None) -> DataFrame:
+    def _load(self, writes: Sequence[_Write]) -> DataFrame:
         return read_records(self.spark, [f"{self.path}/{write.name}" for write in writes])
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:

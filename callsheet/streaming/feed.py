@@ -1,12 +1,13 @@
 """Counting the install feed exactly, although messages are redelivered and may be days late."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsheet.functions.dates import hour_start, seconds_between
 from callsheet.functions.expressions import named
 from callsheet.operators.staging import IS_COMPLETE_INSTALL, stage_reports
 from callsheet.sources.scratch import store
-from callsheet.sources.tables import MergingTable, StoredTable
+from callsheet.sources.tables import MergingTable, Partitioning, StoredTable
 from callsheet.streaming.job import StreamJob
 
 LATE_AFTER_SECONDS = 600
@@ -16,29 +17,37 @@ class ReportLedger:
     """Which reports have been seen, kept in files because that list may never be forgotten.
 
     Copies of a report share its `updated_at`, so a micro-batch is compared only with the
-    partitions of its own days.
+    partitions from its first day to its last, and in them with its own range of ids.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, partition_by="to_date(updated_at)")
+        self._spark = spark
+        self._path = path
 
     def register(self, reports: DataFrame, version: int) -> DataFrame:
         """Store and return a micro-batch's distinct reports, with `deliveries` and `is_new`."""
         arrived = reports.groupBy(*reports.columns).agg(*named(deliveries="count(*)"))
-        if not self._table.exists():
-            return self._table.append(arrived.selectExpr("*", "true AS is_new"), version)
+
+        def entries(rows: DataFrame, is_new: str) -> DataFrame:
+            return rows.select(*arrived.columns, *named(is_new=is_new, day="to_date(updated_at)"))
+
+        all_new = entries(arrived, "true")
+        layout = Partitioning("day", "report_id", all_new.schema)
+        table = StoredTable(self._spark, self._path, layout)
+        if not table.exists():
+            return table.append(all_new, version)
 
         arrived = store(arrived)
+        ends = (f"struct(min({column}), max({column}))" for column in ("day", "report_id"))
+        days, ids = entries(arrived, "true").selectExpr(*ends).first()
         seen = (
-            self._table.read_near(arrived)
-            .where("is_new")
+            table.read()
+            .where(F.col("is_new") & F.col("day").between(*days) & F.col("report_id").between(*ids))
             .join(arrived, "report_id", "left_semi")
             .selectExpr("report_id", "true AS was_seen")
         )
         marked = arrived.join(seen, "report_id", "left")
-        return self._table.append(
-            marked.selectExpr(*arrived.columns, "was_seen IS NULL AS is_new"), version
-        )
+        return table.append(entries(marked, "was_seen IS NULL"), version)
 
 
 class InstallIngest(StreamJob):

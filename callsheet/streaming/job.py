@@ -8,9 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from callsheet.sources.scratch import scratch_scope, store
 from callsheet.sources.tables import StoredTable
 
-# A job's stored tables are laid out by this number, so it cannot change under a running job.
-BUCKETS = 32
-
 
 class StreamJob(ABC):
     """A stream applied, micro-batch by micro-batch, to tables under one folder.
@@ -65,8 +62,3 @@ class StreamJob(ABC):
                 batch = store(batch, read_with=self.spark)
             # Version 0 is left for the rows that a table starts from.
             self.apply(batch, batch_id + 1)
-
-
-def bucket_of(column: str) -> str:
-    """A partition for tables that a micro-batch looks into by this column."""
-    return f"pmod(xxhash64({column}), {BUCKETS})"

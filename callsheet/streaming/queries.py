@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from callsheet.operators.performance import MEASURES
 from callsheet.params import FOLLOW_UP_DATE
 from callsheet.plans.market import Market
-from callsheet.sources.inputs import stream_table
+from callsheet.session import estimated_bytes
+from callsheet.sources.inputs import read_table, stream_table
 from callsheet.sources.scratch import scratch_folder
 from callsheet.streaming.accounts import AccountLinks
 from callsheet.streaming.feed import FeedHealth, InstallIngest
@@ -44,7 +45,8 @@ def stream_home_loss_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_rollout_waves(spark: SparkSession, folder: str) -> DataFrame:
     """The waves in which publishers rolled one vendor out over several apps."""
-    job = RolloutWaves(spark, scratch_folder(spark, "rollout-waves"))
+    feed_bytes = estimated_bytes(read_table(spark, folder, "sdk_install_feed"))
+    job = RolloutWaves(spark, scratch_folder(spark, "rollout-waves"), feed_bytes)
     return job.catch_up(stream_table(spark, folder, "sdk_install_feed"))
 
 

@@ -3,24 +3,30 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from callsheet.functions.expressions import literal, named
 from callsheet.operators.skew import salted_join
 from callsheet.operators.staging import INSTALL, IS_COMPLETE_INSTALL, stage_reports
 from callsheet.plans.market import Market
+from callsheet.session import estimated_bytes
 from callsheet.sources.scratch import store
-from callsheet.sources.tables import KeyedTable, StoredTable
-from callsheet.streaming.job import StreamJob, bucket_of
+from callsheet.sources.tables import KeyedTable, Partitioning, StoredTable
+from callsheet.streaming.buckets import Buckets
+from callsheet.streaming.job import StreamJob
 
 # Installs of one vendor that follow each other within this many days belong to one wave.
 WAVE_GAP_DAYS = 45
 
+_ADOPTION = "publisher_id STRING, mmp STRING, app_id STRING, dates ARRAY<DATE>, bucket INT"
+
 
 class CurrentVendor(StreamJob):
     """Every app's current and previous vendor, by install date and not by order of arrival.
 
     The streaming state holds the distinct installs reported for each app, at most one per vendor
-    and day. The history stays in files, and a micro-batch opens only its own apps' buckets.
+    and day. The history stays in files, in as many buckets as its size calls for and sorted by app,
+    so a small micro-batch reads only the row groups of its own apps.
 
     Args:
         history: The staged installs to start from. They are stored when the folder is new.
@@ -33,9 +39,12 @@ class CurrentVendor(StreamJob):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/current_vendor", ["app_id"])
         self._horizon = horizon
-        self._history = StoredTable(spark, f"{folder}/history", bucket_of("app_id"))
+        self.buckets = Buckets(spark, folder, "app_id", estimated_bytes(history))
+        per_app = self.buckets.assign(self._per_app(history))
+        layout = Partitioning("bucket", "app_id", per_app.schema)
+        self._history = StoredTable(spark, f"{folder}/history", layout)
         if not self.table.exists():
-            self.table.replace(self._vendors(self._history.replace(self._per_app(history))))
+            self.table.replace(self._vendors(self._history.replace(per_app)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Emit all installs reported so far for every app in a micro-batch."""
@@ -43,7 +52,8 @@ class CurrentVendor(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Add those apps' history, and replace their rows."""
-        history = self._history.read_near(batch).join(batch, "app_id", "left_semi")
+        nearby = self._history.read().where(self.buckets.may_hold(batch))
+        history = nearby.join(batch, "app_id", "left_semi")
         known = batch.join(history.withColumnRenamed("installs", "earlier"), "app_id", "left")
         installs = named(installs="sort_array(array_union(installs, coalesce(earlier, array())))")
         self.table.upsert(self._vendors(known.select("app_id", *installs)), version=version)
@@ -107,29 +117,35 @@ class RolloutWaves(StreamJob):
     """Bursts in which a publisher put several apps on one vendor, the mark of a new contract.
 
     The streaming state is keyed by app and not by publisher, so no entry grows with a publisher.
-    Adoptions are stored in buckets of publishers, and a micro-batch reads only its own.
+    Adoptions are stored in sorted buckets of publishers, and a micro-batch reads only its own.
+
+    Args:
+        expected_bytes: How large the adoptions are likely to grow. It sets the number of buckets
+            when the folder is new.
     """
 
     is_stateful = True
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, expected_bytes: int = 2**31) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/waves", ["publisher_id", "mmp"])
+        self.buckets = Buckets(spark, folder, "publisher_id", expected_bytes)
+        layout = Partitioning("bucket", "publisher_id", StructType.fromDDL(_ADOPTION))
         self._adoptions = KeyedTable(
-            spark, f"{folder}/adoptions", [*self.table.keys, "app_id"], bucket_of("publisher_id")
+            spark, f"{folder}/adoptions", [*self.table.keys, "app_id", "bucket"], layout
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Emit all install dates so far of every publisher, vendor and app in a micro-batch."""
         usable = stage_reports(stream).where(f"{IS_COMPLETE_INSTALL} AND publisher_id IS NOT NULL")
         dates = named(dates="sort_array(collect_set(install_date))")
-        return usable.groupBy(*self._adoptions.keys).agg(*dates)
+        return usable.groupBy(*self.table.keys, "app_id").agg(*dates)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Replace all waves of those publishers and vendors, since one install may join two."""
-        self._adoptions.upsert(batch, version=version)
+        self._adoptions.upsert(self.buckets.assign(batch), version=version)
         touched = store(batch.select(*self.table.keys).distinct())
-        nearby = self._adoptions.read_near(touched)
+        nearby = self._adoptions.read().where(self.buckets.may_hold(touched))
         adoptions = salted_join(nearby, touched, self.table.keys, "left_semi", spread_by="app_id")
         self.table.upsert(rollout_waves(adoptions), version=version)
 

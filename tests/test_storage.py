@@ -1,16 +1,21 @@
 """Stored tables, CSV files and the scratch folder."""
 
+import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from callsheet.sources import csv_files
-from callsheet.sources.csv_files import MissingColumnError, read_raw_csv, write_csv
+from callsheet.sources.csv_files import MissingColumnError, read_raw_csv, read_records, write_csv
 from callsheet.sources.files import Notes
 from callsheet.sources.scratch import CHECKPOINT_SETTING, scratch_folder
-from callsheet.sources.tables import KeyedTable, MergingTable, StoredTable
+from callsheet.sources.tables import KeyedTable, MergingTable, Partitioning, StoredTable
+from callsheet.streaming import buckets as bucketing
+from callsheet.streaming.buckets import BUCKET_BYTES, Buckets
 from tests.awkward_tables import AWKWARD_TEXT
 from tests.builders import frame, rows_of
 
@@ -62,17 +67,36 @@ def test_a_hundred_appends_never_rewrite_the_base_or_an_earlier_fold(spark, tmp_
     assert spark.read.parquet(f"{tmp_path}/*").count() == 1_000 + 101 + 96
 
 
-def test_a_lookup_opens_only_the_partitions_that_it_needs(spark, tmp_path, pairs):
+def test_spark_prunes_every_scan_of_a_lookup_by_bucket_and_key(
+    spark, tmp_path, pairs, plan_of, monkeypatch
+):
+    buckets = Buckets(spark, str(tmp_path), "key", expected_bytes=10 * BUCKET_BYTES)
+    assert Buckets(spark, str(tmp_path), "key", expected_bytes=0).count == buckets.count == 10
+
     def opened():
-        return KeyedTable(spark, str(tmp_path), ["key"], partition_by="length(key)")
+        layout = Partitioning("bucket", "key", buckets.assign(pairs()).schema)
+        return KeyedTable(spark, str(tmp_path), ["key", "bucket"], layout)
+
+    def near(*keys):
+        return opened().read().where(buckets.may_hold(pairs(*zip(keys)))).drop("bucket")
+
+    opened().upsert(buckets.assign(pairs()))
+    assert rows_of(near("k1")) == []
+    opened().replace(buckets.assign(pairs(*((f"k{at}", 1) for at in range(200)))))
+    for rows in (pairs(("k1", 2), ("new", 2)), pairs(("k1", 3)), pairs()):
+        opened().upsert(buckets.assign(rows))
+    assert rows_of(near("k1", "k2", "it's absent")) == [("k1", 3), ("k2", 1)]
+    assert (rows_of(near()), opened().read().count()) == ([], 201)
 
-    for rows in (pairs(("a", 1), ("bb", 1), ("cc", 1)), pairs(("bb", 2), ("ddd", 2)), pairs()):
-        opened().upsert(rows)
-    near = opened().read_near(pairs(("xx",)))
-    assert rows_of(near) == [("bb", 2), ("cc", 1)]
-    assert all("part=2" in file for file in near.inputFiles())
-    assert rows_of(opened().read_near(pairs())) == []
-    assert opened().read().count() == 4
+    plan = plan_of(near("k1", "k2", "k3"))
+    scans = plan.count("ReadSchema")
+    assert len(re.findall(r"PartitionFilters: \[.*bucket#\d+ IN", plan)) == scans > 1
+    assert len(re.findall(r"PushedFilters: \[.*In\(key", plan)) == scans
+    stored_keys = [pq.ParquetFile(file).read()["key"] for file in tmp_path.rglob("*.parquet")]
+    assert all(keys.to_pylist() == sorted(keys.to_pylist()) for keys in stored_keys)
+
+    monkeypatch.setattr(bucketing, "MAX_NAMED_KEYS", 1)
+    assert {("k1", 3), ("k2", 1)} < set(rows_of(near("k1", "k2"))) and near("k1", "k2").count() < 80
 
 
 def test_a_path_is_never_taken_for_a_pattern(spark, tmp_path, pairs):
@@ -155,11 +179,50 @@ def test_blank_lines_pass_and_ragged_ones_fail_whatever_the_line_ends(spark, tmp
         read_raw_csv(spark, str(tmp_path), ["a", "b"], multiline).collect()
 
 
-def test_the_rows_of_one_large_file_are_dealt_out_to_many_tasks(spark, tmp_path, monkeypatch):
+def test_the_rows_of_a_large_file_with_a_quoted_break_are_dealt_out_to_many_tasks(
+    spark, tmp_path, monkeypatch, configure
+):
     monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 100)
-    (tmp_path / "one.csv").write_text("a\n" + "value\n" * 100)
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    (tmp_path / "one.csv").write_text("a\n" + "value\n" * 100 + '"two\nlines"\n')
     rows = read_raw_csv(spark, str(tmp_path / "one.csv"), ["a"])
     assert rows.selectExpr("spark_partition_id()").distinct().count() == 7
+    assert rows_of(rows) == [("two\nlines",), *[("value",)] * 100]
+
+
+def test_a_large_file_without_one_is_parsed_by_many_tasks_to_the_same_values(
+    spark, tmp_path, configure, plan_of
+):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    rng, file = random.Random(4), tmp_path / "large.csv"
+    values = ["", " ", '""', '" a,b "', '""""', '"a ""b"","', '5" disk', ' "a', "\\", "#é😀", "\0"]
+    lines = [",".join(rng.choices(values, k=3)) for _ in range(5_000)]
+    lines += ["", f'''1,2,"{'x""' * 50_000}"''']
+    ended = (line + rng.choice(["\n", "\r\n"]) for line in ['\N{BYTE ORDER MARK}"a",b,c', *lines])
+    file.write_text("".join(ended), newline="")
+    rows = read_raw_csv(spark, str(file), ["a", "b", "c"])
+    assert "Exchange" not in plan_of(rows)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert rows_of(rows) == rows_of(read_records(spark, [str(file)], multiline=True))
+
+
+def test_each_file_of_a_folder_is_read_in_the_way_that_it_needs(spark, tmp_path):
+    texts = {
+        "plain 100%": 'a,b\n"x",y\n',
+        "even quotes [1]": 'a,b\n5" disk,"one\n""two"""\n',
+        "break in crlf": 'a,b\r\n"one\r\ntwo",y\r\n',
+        "lone cr": "a,b\none\rtwo,y\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text, newline="")
+    assert rows_of(read_raw_csv(spark, str(tmp_path), ["a", "b"])) == [
+        ('5" disk', 'one\n"two"'),
+        ("one\r\ntwo", "y"),
+        ("one\rtwo", "y"),
+        ("x", "y"),
+    ]
+    (tmp_path / "blanks.csv").write_text("a\n  \nx\n")
+    assert rows_of(read_raw_csv(spark, str(tmp_path / "blanks.csv"), ["a"])) == [("  ",), ("x",)]
 
 
 @pytest.mark.parametrize("multiline", [True, False])
