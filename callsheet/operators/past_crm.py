@@ -1,8 +1,8 @@
 """The CRM as it was on past days, rebuilt from its changes.
 
 An account keeps one version per day on which it changed. Versions are merged per match key and
-period before they meet the days asked about, and those days are made distinct per key first. What
-any one account, domain or publisher puts into a task is therefore bounded by the calendar.
+period before they meet the days asked about, and those days are made distinct per key first. A key
+that still has many periods is salted, so each task compares only a share of them with its days.
 """
 
 from pyspark.sql import DataFrame
@@ -38,24 +38,32 @@ def daily_versions(*feeds: DataFrame) -> DataFrame:
 def crm_on_days(moments: DataFrame, versions: DataFrame, keys: DataFrame) -> DataFrame:
     """For each distinct `publisher_id` and `day`, the account linked and merged as of that day.
 
+    Without one, `possible_crm_id` is the account that would have been suggested on that day.
     Moments of unknown publishers give no row.
     """
     asked = store(salted_join(keys, moments.distinct(), ["publisher_id"], spread_by="match_key"))
-    records = mergeable(with_match_key(store(versions), keys).where("is_confirmed"))
-    by_key = (
-        records.groupBy(*MATCH_KEY, "since", "until")
+    records = mergeable(with_match_key(store(versions), keys))
+    periods = (
+        records.where("is_confirmed OR match_method = 'possible'")
+        .groupBy(*MATCH_KEY, "is_confirmed", "since", "until")
         .agg(*named(**MERGE_RULES))
-        .join(asked.select(*MATCH_KEY, "day").distinct(), list(MATCH_KEY))
-        .where("since <= day AND day < until")
-        .groupBy(*MATCH_KEY, "day")
+    )
+    by_key = (
+        periods_on_days(store(periods), asked.select(*MATCH_KEY, "day").distinct())
+        .groupBy(*MATCH_KEY, "day", "is_confirmed")
         .agg(*named(**MERGE_RULES))
     )
-    # `domain` sorts before `name`, and so wins if there are links of both kinds.
-    method = "coalesce(min(IF(survivor IS NULL, NULL, key_kind)), 'unmatched')"
+    confirmed = "FILTER (WHERE is_confirmed)"
+    merged = named(
+        **{name: f"{rule} {confirmed}" for name, rule in MERGE_RULES.items()},
+        # `domain` sorts before `name`, and so wins if there are links of both kinds.
+        crm_match_method=f"coalesce(min(key_kind) {confirmed}, 'unmatched')",
+        suggested="min(survivor) FILTER (WHERE NOT is_confirmed)",
+    )
     return (
         salted_join(asked, by_key, [*MATCH_KEY, "day"], "left", spread_by="publisher_id")
         .groupBy("publisher_id", "day")
-        .agg(*named(**MERGE_RULES, crm_match_method=method))
+        .agg(*merged)
         .select(
             "publisher_id",
             "day",
@@ -64,5 +72,12 @@ def crm_on_days(moments: DataFrame, versions: DataFrame, keys: DataFrame) -> Dat
             "survivor.account_type",
             "active_arr",
             "last_worked.account_owner",
+            *named(possible_crm_id="IF(survivor IS NULL, suggested.crm_id, NULL)"),
         )
     )
+
+
+def periods_on_days(periods: DataFrame, days: DataFrame) -> DataFrame:
+    """Each period of a match key, once for every `day` of that key which it covers."""
+    joined = salted_join(periods, days, MATCH_KEY, spread_by="struct(since, until)")
+    return joined.where("since <= day AND day < until")

@@ -47,8 +47,8 @@ def signal_conversion(market: Market, deals: DataFrame) -> DataFrame:
 def motion_conversion(market: Market, deals: DataFrame, versions: DataFrame) -> DataFrame:
     """`signal_conversion` split by the sales motion that the CRM called for as the month began.
 
-    Today's CRM would count every prospect that was won as an existing customer. Only confirmed
-    links are rebuilt, so a publisher that had no more than a possible account is new business.
+    Today's CRM would count every prospect that was won as an existing customer. So all three
+    matching tiers are applied to the accounts as they stood on the eve of each month.
 
     Args:
         versions: The accounts' `daily_versions`. Before the first, no publisher has an account.
@@ -56,7 +56,7 @@ def motion_conversion(market: Market, deals: DataFrame, versions: DataFrame) ->
     eve = named(day="date_sub(as_of_date, 1)")
     monthly = store(_deals_with_signals(market, deals).select("*", *eve))
     accounts = crm_on_days(monthly.select("publisher_id", "day"), versions, market.publisher_keys)
-    motion = sales_motion(has_only_possible_account="false")
+    motion = sales_motion("possible_crm_id IS NOT NULL")
     return (
         monthly.join(accounts, ["publisher_id", "day"], "left")
         .groupBy(*named(signal="coalesce(signal, 'none')", sales_motion=motion))

@@ -22,7 +22,7 @@ def deals_with_crm(deals: DataFrame, versions: DataFrame, keys: DataFrame) -> Da
     accounts = crm_on_days(dated.select("publisher_id", "day"), versions, keys)
     joined = salted_join(dated, accounts, ["publisher_id", "day"], "left", spread_by="deal_id")
     own = ("deal_id", "publisher_id", "day AS opened_date", "outcome", "amount")
-    return joined.selectExpr(*own, *accounts.drop("publisher_id", "day").columns)
+    return joined.selectExpr(*own, *accounts.drop("publisher_id", "day", "possible_crm_id").columns)
 
 
 def arr_bridge(versions: DataFrame, keys: DataFrame, month_ends: Sequence[date]) -> DataFrame:

@@ -1,19 +1,12 @@
 -- Every publisher's merged account on each past day on which it had one.
-WITH changes AS (
-    SELECT *, 0 AS feed FROM {{staged_changes change_feed=change_archive}}
-    UNION ALL
-    SELECT *, 1 FROM {{staged_changes}}
-), accounts AS (
-    SELECT * FROM {{past_days}} JOIN changes ON updated_at::DATE <= day
-    QUALIFY change_kind = 'upsert' AND 1 = row_number() OVER (
-        PARTITION BY day, crm_id ORDER BY updated_at DESC, change_id DESC, feed DESC
-    )
-), shared AS (
+WITH shared AS (
     SELECT publisher_id, key_kind, accounts.*
-    FROM accounts JOIN {{publisher_keys}} ON key_kind = 'domain' AND match_key = company_domain
+    FROM {{past_accounts}} accounts
+    JOIN {{publisher_keys}} ON key_kind = 'domain' AND match_key = company_domain
     UNION ALL
     SELECT publisher_id, key_kind, accounts.*
-    FROM accounts JOIN {{publisher_keys}} ON key_kind = 'name' AND match_key = account_name_key
+    FROM {{past_accounts}} accounts
+    JOIN {{publisher_keys}} ON key_kind = 'name' AND match_key = account_name_key
 ), matches AS (
     FROM shared QUALIFY key_kind = min(key_kind) OVER (PARTITION BY day, crm_id)
 )
