@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from callsheet.functions.expressions import literal, named
 from callsheet.operators.graph import connected_components
 from callsheet.operators.matching import MATCH_KEY, account_keys, is_holding_company, with_match_key
+from callsheet.operators.reviews import latest_verdicts
 from callsheet.operators.skew import salted_join
 from callsheet.operators.typos import one_edit_candidates
 from callsheet.sources.scratch import store
@@ -96,11 +97,7 @@ def match_tier_precision(
     reviews: DataFrame, accounts: DataFrame, keys: DataFrame, crm: DataFrame
 ) -> DataFrame:
     """How often people agreed with each matching tier; tier `none` holds the pairs all missed."""
-    verdicts = (
-        reviews.where("is_same_company IS NOT NULL")
-        .groupBy("crm_id", "publisher_id")
-        .agg(*named(is_same="max_by(is_same_company, struct(reviewed_at, review_id))"))
-    )
+    verdicts = latest_verdicts(reviews)
     keyed = with_match_key(accounts, keys).select("crm_id", "match_method", *MATCH_KEY)
     shared = _key_holders(keys, crm).selectExpr("*", "true AS shares_key")
     matches = "shares_key AND (match_method <> 'possible' OR survivor IS NULL)"

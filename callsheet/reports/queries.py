@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.operators import account_changes
 from callsheet.operators.past_crm import daily_versions
+from callsheet.operators.reviews import reviewed_crm
 from callsheet.operators.staging import stage_deals, stage_reports, stage_reviews
 from callsheet.params import DEFAULTS, FOLLOW_UP_DATE, Params
 from callsheet.plans.market import Market
@@ -93,6 +94,13 @@ def match_tier_precision(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def apply_match_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Each publisher's account, ARR and sales motion before and after people's verdicts."""
+    reviews = stage_reviews(read_table(spark, folder, "match_reviews"))
+    market = Market.from_parquet(spark, folder)
+    return reviewed_crm(reviews, market.accounts, market.publisher_keys, market.crm)
+
+
 def company_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts and publishers grouped by any chain of shared domains or names."""
     market = Market.from_parquet(spark, folder)

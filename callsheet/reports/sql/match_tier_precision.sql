@@ -1,12 +1,5 @@
-WITH verdicts AS (
-    SELECT trim(crm_id) AS crm_id, trim(publisher_id) AS publisher_id,
-           last(is_same_company ORDER BY reviewed_at, review_id) AS is_same
-    FROM match_reviews
-    WHERE is_same_company IS NOT NULL
-    GROUP BY 1, 2
-)
 SELECT ifnull(match_method, 'none') AS match_method, count(*) AS reviewed_pairs,
        count(*) FILTER (is_same) AS same_pairs, same_pairs / reviewed_pairs AS same_rate,
-       same_pairs / nullif((SELECT count(*) FROM verdicts WHERE is_same), 0) AS share_of_same
-FROM verdicts LEFT JOIN {{account_matches}} USING (crm_id, publisher_id)
+       same_pairs / nullif((SELECT count(*) FROM {{review_verdicts}} WHERE is_same), 0) AS share_of_same
+FROM {{review_verdicts}} LEFT JOIN {{account_matches}} USING (crm_id, publisher_id)
 GROUP BY 1
