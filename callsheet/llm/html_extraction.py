@@ -5,7 +5,7 @@ and salt and then per host, so pages are never shuffled to learn a wrapper, howe
 host. Salts and order follow from the pages' contents, so partitioning does not change a wrapper.
 
 The wrapper says which texts are the template's own, which slots hold links, and where a host's
-varying prose lies. Names such as `nav` or `sidebar` rule out furniture that varies too.
+varying prose lies. From that, `articles` finds the region that holds each page's article.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,15 +20,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from callsheet.functions.expressions import named
-from callsheet.llm.markup import PROSE_TAGS, TEXT, Node, parse_page
+from callsheet.llm.articles import TEMPLATE_PAGES, Layout, without_furniture
+from callsheet.llm.markup import TEXT, parse_page
 from callsheet.llm.words import limit_batches
 from callsheet.llm.wrappers import (
     Term,
     from_bytes,
     generalise,
     label_paths,
-    match_children,
-    members,
     to_bytes,
     without_paths,
     wrapper_of,
@@ -37,14 +36,6 @@ from callsheet.operators.skew import salted_join
 from callsheet.session import shuffle_partitions
 from callsheet.sources.scratch import store
 
-# A text is part of the template once this many distinct pages have it, none has another in its
-# place, and they are at least this share of the pages that have the region around it.
-TEMPLATE_PAGES = 3
-TEMPLATE_SHARE = 0.5
-
-# Elements that an article is written with. Any other element is a region of the page.
-_WRITING_TAGS = PROSE_TAGS | frozenset("caption figcaption table td th tr".split())
-
 _HOST = r"""
     lower(regexp_extract(coalesce(url, ''), r'^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:\s]*)'))
 """
@@ -68,6 +59,8 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     References are decoded, white space inside a block becomes one space, and blocks are joined by
     a blank line. Null or articleless html gives empty text. A page without a host, or whose host
     has no wrapper, is its own wrapper. Repeated rows each come back, and no rows give no rows.
+    Of regions that weigh the same, the first counts. Other columns are not read and may have any
+    name. A page may have any length and depth, and needs about a kilobyte of memory for each tag.
 
     Args:
         host_wrappers: What `infer_wrappers` returned for an earlier crawl; by default they are
@@ -78,11 +71,11 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
-        layout_of = lru_cache(_HOSTS_AT_ONCE)(lambda wrapper: _Layout(from_bytes(wrapper)))
+        layout_of = lru_cache(_HOSTS_AT_ONCE)(lambda wrapper: Layout(from_bytes(wrapper)))
 
         def main_text(html: pa.StringScalar, wrapper: pa.BinaryScalar) -> str:
-            page = _without_furniture(parse_page(html.as_py() or ""))
-            layout = layout_of(wrapper.as_py()) if wrapper.is_valid else _Layout(wrapper_of(page))
+            page = without_furniture(parse_page(html.as_py() or ""))
+            layout = layout_of(wrapper.as_py()) if wrapper.is_valid else Layout(wrapper_of(page))
             return layout.main_text(page)
 
         return pa.array(map(main_text, htmls, wrappers), pa.string())
@@ -115,8 +108,8 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's `wrapper`, its label `paths`, and a digest of its texts as its `content`."""
 
     def outline(host: str, html: str) -> tuple:
-        page = _without_furniture(parse_page(html))
-        texts = "\n".join(node.text for node in _descendants(page) if node.tag == TEXT)
+        page = without_furniture(parse_page(html))
+        texts = "\n".join(node.text for node in page.walk() if node.tag == TEXT)
         term = wrapper_of(page)
         return host, xxh3_128_digest(texts.encode()), to_bytes(term), sorted({*label_paths(term)})
 
@@ -156,124 +149,3 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for some in batched(rows, _HOSTS_AT_ONCE):
         yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
-
-
-def _without_furniture(node: Node, in_article: bool = False) -> Node:
-    """Empty the elements that are furniture, leaving their tags to align pages by.
-
-    One that holds the main element, or a headline with paragraphs, is only misnamed. The headline
-    in an article's own header is kept.
-    """
-    if node.is_furniture:
-        inside = list(_descendants(node))
-        tags = [inner.tag for inner in inside]
-        if "main" not in tags and not ("h1" in tags and ("article" in tags or tags.count("p") > 2)):
-            node.children = [inner for inner in inside if in_article and inner.tag == "h1"]
-    for child in node.children:
-        _without_furniture(child, in_article or node.tag in ("article", "main"))
-    return node
-
-
-def _descendants(node: Node) -> Iterator[Node]:
-    for child in node.children:
-        yield child
-        yield from _descendants(child)
-
-
-class _Layout:
-    """Reads the article off the pages that one wrapper accepts."""
-
-    def __init__(self, wrapper: Term) -> None:
-        self.wrapper = wrapper
-        # On a host that shows one article throughout, being constant is no sign of a template.
-        texts = _template_texts(wrapper, wrapper) if _has_slots(wrapper) else ()
-        self.template = set(map(id, texts))
-        # Weighed once, so that a page does not pay for walking the other layouts of its host.
-        self.weights: dict[int, int] = {}
-        for term in _innermost_first(wrapper):
-            self.weights[id(term)] = self._prose(term)
-
-    def main_text(self, page: Node) -> str:
-        """The blocks of the page's main region, after the headline if that stands before it."""
-        headline, region = [], [(page, self.wrapper)]
-        while len(region) == 1 and region[0][0].tag != "article":
-            children = list(match_children(*region[0]))
-            if (inner := self._main_term(children)) is None:
-                break
-            region = [(child, term) for child, term in children if term is inner]
-            first = next(at for at, (_, term) in enumerate(children) if term is inner)
-            headline = [b for b in self._blocks(children[:first]) if b[0] == "h1"][-1:] or headline
-        blocks = list(self._blocks(region))
-        if not any(tag == "h1" for tag, _ in blocks):
-            blocks = headline + blocks
-        return "\n\n".join(text for _, text in blocks)
-
-    def _main_term(self, children: list[tuple[Node, Term]]) -> Term | None:
-        """The term among siblings that holds the article, unless they make it up together."""
-        weighed = [
-            (self._prose(term) / term.pages, child, term)
-            for child, term in {id(term): (child, term) for child, term in children}.values()
-        ]
-        declared = [entry for entry in weighed if _declares_article(entry[1])]
-        if declared:
-            return max(declared, key=lambda entry: entry[0])[2]
-        if any(weight and child.tag == "p" for weight, child, _ in weighed):
-            return None
-        total = sum(weight for weight, *_ in weighed)
-        for weight, child, term in weighed:
-            if weight > 0.6 * total and child.tag != TEXT and child.tag not in PROSE_TAGS:
-                return term
-        return None
-
-    def _blocks(self, nodes: Iterable[tuple[Node, Term]], parent: str = "") -> Iterator[tuple]:
-        """The tag and text of each block that is content."""
-        for node, term in nodes:
-            if node.tag != TEXT:
-                yield from self._blocks(match_children(node, term), node.tag)
-            elif self._is_content(term) or (parent == "h1" and _is_headline(term)):
-                yield parent, node.text
-
-    def _prose(self, term: Term) -> int:
-        """The characters of content that all pages had inside a term."""
-        if id(term) in self.weights:
-            return self.weights[id(term)]
-        if term.label == TEXT:
-            return term.prose if self._is_content(term) else 0
-        return term.prose + sum(map(self._prose, term.body))
-
-    def _is_content(self, text: Term) -> bool:
-        return id(text) not in self.template and text.prose >= text.linked
-
-
-def _template_texts(term: Term, region: Term) -> Iterator[Term]:
-    """The constant texts inside a term that belong to their region, and not to a few articles."""
-    needed = max(TEMPLATE_PAGES, TEMPLATE_SHARE * region.pages)
-    for inner in members(term):
-        if inner.label != TEXT:
-            is_writing = inner.label.partition(".")[0] in _WRITING_TAGS
-            yield from _template_texts(inner, region if is_writing else inner)
-        elif inner.constant is not None and inner.pages >= needed:
-            yield inner
-
-
-def _innermost_first(term: Term) -> Iterator[Term]:
-    for inner in term.body:
-        yield from _innermost_first(inner)
-    yield term
-
-
-def _is_headline(text: Term) -> bool:
-    """A headline may be a link, or the same on all pages; a site's name is both."""
-    return text.constant is None or text.prose >= text.linked
-
-
-def _declares_article(node: Node) -> bool:
-    """Whether a node is or holds an article or main element that is not furniture."""
-    is_article = node.tag in ("article", "main") and not node.is_furniture
-    return is_article or any(map(_declares_article, node.children))
-
-
-def _has_slots(term: Term) -> bool:
-    if term.label == TEXT:
-        return term.constant is None and term.prose >= term.linked
-    return term.prose > 0 or any(map(_has_slots, term.body))

@@ -1,32 +1,49 @@
 """HTML as a balanced stream of block tags and texts, however broken the markup.
 
 Inline tags dissolve into the text around them, and what is never shown is skipped. Omitted end
-tags are supplied, so the stream nests and can be held as a tree.
+tags are supplied, so the stream nests and can be held as a tree, of any depth.
 """
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 TEXT = "#text"
 
 # Tags whose content is running text, and the other tags that begin and end a block.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol dl li dt dd figure".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | frozenset("p pre blockquote ul ol dl li dt dd figure".split())
 _BLOCK_TAGS = PROSE_TAGS | frozenset(
     """address article aside caption center details dialog div fieldset figcaption footer form
     header hgroup main menu nav section summary table td th tr""".split()
 )
 
-# Tags, roles, and words in class names and ids, that mark the furniture around an article.
+# The tags and the roles that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer form header label menu nav object select svg
     video""".split()
 )
+_FURNITURE_ROLES = frozenset(
+    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search
+    toolbar""".split()
+)
+
+# Words in class names and ids that name furniture, and words that only say what sort of box it is
+# or where it stands. A name marks furniture if it has nothing else: `cookie-bar`, not
+# `cookie-recipe`.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
+    comment comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
+    sharing sidebar signup social sponsor sponsored subscribe toolbar""".split()
+)
+_BOX_WORDS = frozenset(
+    """alert area article articles bar block body bottom box button buttons col column container
+    content entry form global google icons inline inner item items label left link links list main
+    message mobile outer page panel post posts primary reader right secondary section side site slot
+    sticky stories text thread tools top unit user widget wrap wrapper""".split()
 )
 
 # For a start tag, the open elements that it ends, besides a paragraph or heading.
@@ -38,10 +55,7 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-_HOLDS_NO_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
-
-# Below this depth blocks become siblings instead of children, as in browsers. No text is lost.
-_MAX_DEPTH = 100
+_HOLDS_NO_BLOCKS = HEADING_TAGS | {"p"}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -58,20 +72,31 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _STATE_CLASS = re.compile(r"(?<![^\s_-])(?:has|with|no|is|tag|category)[-_]\S*")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Node:
     """A block element, or with the tag `#text` a block of text of which `linked` is in links.
 
-    The `label` is the tag with its first class or its id, and is what pages are aligned by.
+    The `label` is the tag with its first class or its id, and is what pages are aligned by. An
+    element `is_suspect` if one of its names has a word for furniture among others. Its `role` is
+    the one it states, or else its tag.
     """
 
     tag: str
     label: str
     is_furniture: bool = False
+    is_suspect: bool = False
+    role: str = ""
     children: list["Node"] = field(default_factory=list)
     text: str = ""
     linked: int = 0
 
+    def walk(self) -> Iterator["Node"]:
+        """This node and all inside it, in page order."""
+        ahead = [self]
+        while ahead:
+            yield (node := ahead.pop())
+            ahead += reversed(node.children)
+
 
 def parse_page(page: str) -> Node:
     """The blocks of a whole page, under one root."""
@@ -95,9 +120,11 @@ class _Reader:
 
     def __init__(self) -> None:
         self.path = [Node("body", "body")]
+        self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked = 0
         self.in_link = False
+        self.in_code = False
         self.muting: list[str] = []
 
     def add_text(self, raw: str) -> None:
@@ -116,12 +143,11 @@ class _Reader:
         if tag in _BLOCK_TAGS:
             self.end_block()
             while self.path[-1].tag in _HOLDS_NO_BLOCKS or self.path[-1].tag in _ENDS.get(tag, ()):
-                self.path.pop()
-                self.in_link = False
-            del self.path[_MAX_DEPTH:]
-            node = Node(tag, *_describe(tag, attributes))
+                self._leave()
+            node = Node(tag, *self._describe(tag, attributes))
             self.path[-1].children.append(node)
             self.path.append(node)
+            self.open_tags[tag] += 1
         elif tag == "hr":
             self.end_block()
         elif tag == "br":
@@ -130,38 +156,60 @@ class _Reader:
             return
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
-        elif tag in self.muting or (not self.muting and _describe(tag, attributes)[1]):
+        elif tag == "code":
+            self.in_code = True
+        elif tag in self.muting or (not self.muting and self._describe(tag, attributes)[1]):
             self.muting.append(tag)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
-            for depth in range(len(self.path) - 1, 0, -1):
-                if self.path[depth].tag == tag:
-                    del self.path[depth:]
-                    self.in_link = False
-                    break
+            still_open = self.open_tags[tag] - 1
+            while 0 <= still_open < self.open_tags[tag]:
+                self._leave()
         elif tag in self.muting:
             self.muting.pop()
         elif tag == "a":
             self.in_link = False
-
-
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, and whether it says of itself that it is furniture or hidden."""
-    if not attributes or tag in ("html", "body", "main"):
-        return tag, tag in _FURNITURE_TAGS
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
-    words = [re.findall("[a-z]+", name) for name in _STATE_CLASS.sub("", names).split()]
-    is_furniture = (
-        tag in _FURNITURE_TAGS
-        or not all(map(_FURNITURE_WORDS.isdisjoint, words))
-        or "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or "display:none" in values.get("style", "").replace(" ", "")
-    )
-    return ".".join([tag, *words[0]]) if words else tag, is_furniture
+        elif tag == "code":
+            self.in_code = False
+
+    def _leave(self) -> None:
+        self.open_tags[self.path.pop().tag] -= 1
+        self.in_link = self.in_code = False
+
+    def _describe(self, tag: str, attributes: str) -> tuple[str, bool, bool, str]:
+        """An element's label, whether it is furniture or hidden, if it is suspect, and its role."""
+        if not attributes or tag in ("html", "body", "main"):
+            return tag, tag in _FURNITURE_TAGS, False, tag
+        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+        classes, ids = (_names(values.get(kind, "")) for kind in ("class", "id"))
+        label = ".".join([tag, *next(iter(classes + ids), ())])
+        # Names in code are those of its syntax, such as `comment`.
+        names = () if self.in_code or self.open_tags["pre"] else _telling_names(tag, classes, ids)
+        rests = [{*words} - _FURNITURE_WORDS for words in names if _FURNITURE_WORDS & {*words}]
+        role = values.get("role", tag)
+        is_furniture = (
+            tag in _FURNITURE_TAGS
+            or role in _FURNITURE_ROLES
+            or any(rest <= _BOX_WORDS for rest in rests)
+            or "hidden" in values
+            or values.get("aria-hidden") == "true"
+            or "display:none" in values.get("style", "").replace(" ", "")
+        )
+        return label, is_furniture, bool(rests), tag if tag == "article" else role
+
+
+def _names(attribute: str) -> list[list[str]]:
+    """The words of each name, without what only tells a state, as in `has-sidebar`."""
+    return [re.findall("[a-z]+", name) for name in _STATE_CLASS.sub("", attribute).split()]
+
+
+def _telling_names(tag: str, classes: list[list[str]], ids: list[list[str]]) -> list[list[str]]:
+    """The names that say what an element is. Headings and sections take their ids from titles."""
+    if tag in HEADING_TAGS:
+        return [words for words in classes if "header" not in words]
+    return classes + [words for words in ids if tag != "section" or "comments" in words]
 
 
 def _decoded(raw: str) -> str:

@@ -9,15 +9,16 @@ wrappers are generalised by aligning them and resolving each mismatch:
 - if such a term is like the nearest sibling of its label, their stretch becomes a repeated group.
 
 The result accepts all that either did, so wrappers of separate pages can be combined in any order.
+Nothing here uses Python's call stack for nesting, so markup may be nested to any depth.
 """
 
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Container, Iterator, Sequence
+from collections.abc import Callable, Container, Generator, Iterator, Sequence
 from itertools import pairwise
 from operator import add
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -28,6 +29,9 @@ REPEAT = "#repeat"
 # More like siblings than this on one page are a list, without waiting for a mismatch.
 _MAX_FIXED_SIBLINGS = 8
 
+# A recursive function written as a generator: it yields its inner calls and is sent their results.
+_Call = Generator[Generator, Any, Any]
+
 
 class Term(NamedTuple):
     """An element, a text or a repeated group, with what the `pages` that have it held there.
@@ -50,39 +54,19 @@ class Term(NamedTuple):
 
 def wrapper_of(node: Node) -> Term:
     """The wrapper of a single page, with its runs of paragraphs and list items already folded."""
-    if node.tag == TEXT:
-        checksum = zlib.crc32(node.text.encode())
-        return Term(TEXT, prose=len(node.text) - node.linked, linked=node.linked, constant=checksum)
-    return Term(node.label, _fold([wrapper_of(child) for child in node.children], []))
 
+    def wrap(node: Node) -> _Call:
+        terms = []
+        for child in node.children:
+            terms.append(_text_term(child) if child.tag == TEXT else (yield wrap(child)))
+        return Term(node.label, (yield from _fold(terms, [])))
 
-def generalise(one: Term, other: Term, pages: Callable[[int, int], int] = add) -> Term:
-    """The term that accepts what either of two terms with the same label does.
+    return _text_term(node) if node.tag == TEXT else _run(wrap(node))
 
-    Args:
-        pages: How page counts combine: `add` for terms from different pages, `max` from the same.
-    """
-    body = ()
-    if one.body or other.body:
-        terms, sides, groups = [], [], defaultdict(list)
-        for left, right in _align(members(one), members(other)):
-            for side, term in enumerate((left, right)):
-                if term and term.group:
-                    groups[side, term.group].append(len(terms))
-            both = left and right and generalise(left, right, pages)
-            terms.append(both or (left or right)._replace(optional=True))
-            sides.append(bool(left) + 2 * bool(right))
-        body = _fold(terms, list(groups.values()), sides if pages is add else ())
-    return Term(
-        one.label,
-        body,
-        one.optional or other.optional,
-        pages(one.pages, other.pages),
-        one.prose + other.prose,
-        one.linked + other.linked,
-        one.constant if one.constant == other.constant else None,
-        one.group or other.group,
-    )
+
+def generalise(one: Term, other: Term) -> Term:
+    """The term that accepts what either of two terms from different pages, with one label, does."""
+    return _run(_generalise(one, other, add))
 
 
 def members(term: Term) -> list[Term]:
@@ -103,68 +87,137 @@ def match_children(node: Node, term: Term) -> Iterator[tuple[Node, Term]]:
         if len(offered) == 1:
             matched |= dict.fromkeys(places, offered[0])
         elif offered:
-            found = [wrapper_of(node.children[at]) for at in places]
+            found = [_top_of(node.children[at]) for at in places]
             pairs = _matches(found, offered, repeating=True)
             matched |= {places[own]: offered[other] for own, other in pairs}
     for at, child in enumerate(node.children):
         yield child, matched.get(at) or wrapper_of(child)
 
 
+def innermost_first(term: Term) -> list[Term]:
+    """All terms of a wrapper, each after those inside it."""
+    backwards, ahead = [], [term]
+    while ahead:
+        backwards.append(ahead.pop())
+        ahead += backwards[-1].body
+    return backwards[::-1]
+
+
 def size(term: Term) -> int:
     """The number of terms in a wrapper."""
-    return 1 + sum(map(size, term.body))
+    return len(innermost_first(term))
 
 
-def label_paths(term: Term, path: int = 0) -> Iterator[int]:
+def label_paths(term: Term) -> Iterator[int]:
     """For each element and text inside a term, a hash of the labels that lead to it."""
-    for inner in members(term):
-        inner_path = _extended(path, inner)
-        yield inner_path
-        yield from label_paths(inner, inner_path)
+    ahead = [(term, 0)]
+    while ahead:
+        outer, path = ahead.pop()
+        for inner in members(outer):
+            ahead.append((inner, _extended(path, inner)))
+            yield ahead[-1][1]
 
 
-def without_paths(term: Term, paths: Container[int], path: int = 0) -> Term:
+def without_paths(term: Term, paths: Container[int]) -> Term:
     """The term without those at some `label_paths`. Their prose goes to the element around them."""
 
-    def kept(terms: Sequence[Term]) -> Iterator[Term]:
-        for inner in terms:
+    def prune(term: Term, path: int) -> _Call:
+        kept, left_out = [], 0
+        for inner in term.body:
             if inner.label == REPEAT:
-                if body := tuple(kept(inner.body)):
-                    yield inner._replace(body=body)
-            elif (inner_path := _extended(path, inner)) not in paths:
-                yield without_paths(inner, paths, inner_path)
-
-    def prose(term: Term) -> int:
-        return (term.prose if term.prose >= term.linked else 0) + sum(map(prose, term.body))
+                group = yield prune(inner, path)
+                kept += [group._replace(prose=0)] if group.body else []
+                left_out += group.prose
+            elif (inner_path := _extended(path, inner)) in paths:
+                left_out += sum(t.prose for t in innermost_first(inner) if t.prose >= t.linked)
+            else:
+                kept.append((yield prune(inner, inner_path)))
+        return term._replace(body=tuple(kept), prose=term.prose + left_out)
 
-    left_out = sum(prose(inner) for inner in members(term) if _extended(path, inner) in paths)
-    return term._replace(body=tuple(kept(term.body)), prose=term.prose + left_out)
+    return _run(prune(term, 0))
 
 
 def as_pattern(term: Term) -> str:
     """The wrapper as a regular expression, where `"` is a constant text and `_` a slot."""
-    inside = "".join(map(as_pattern, term.body))
-    if term.label == REPEAT:
-        return f"({inside})+"
-    if term.label == TEXT:
-        pattern = "_" if term.constant is None else '"'
-    else:
-        pattern = f"<{term.label}>{inside}</>"
-    return f"({pattern})?" if term.optional else pattern
+    patterns: list[str] = []
+    for inner in innermost_first(term):
+        inside = "".join(_pop(patterns, len(inner.body)))
+        if inner.label == REPEAT:
+            pattern = f"({inside})+"
+        elif inner.label == TEXT:
+            pattern = "_" if inner.constant is None else '"'
+        else:
+            pattern = f"<{inner.label}>{inside}</>"
+        patterns.append(f"({pattern})?" if inner.optional else pattern)
+    return patterns.pop()
 
 
 def to_bytes(term: Term) -> bytes:
-    """A wrapper as a column value."""
-    return zlib.compress(json.dumps(term).encode())
+    """A wrapper as a column value: a flat list of terms, each with the length of its body."""
+    flat = [(label, len(body), *rest) for label, body, *rest in innermost_first(term)]
+    return zlib.compress(json.dumps(flat).encode())
 
 
 def from_bytes(stored: bytes) -> Term:
     """Undo `to_bytes`."""
+    terms: list[Term] = []
+    for label, inside, *rest in json.loads(zlib.decompress(stored)):
+        terms.append(Term(label, _pop(terms, inside), *rest))
+    return terms.pop()
 
-    def rebuild(label: str, body: list, *rest: int | None) -> Term:
-        return Term(label, tuple(rebuild(*inner) for inner in body), *rest)
 
-    return rebuild(*json.loads(zlib.decompress(stored)))
+def _run(call: _Call) -> Any:
+    """The result of a recursive call, worked out on a stack of its own."""
+    stack, result = [call], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as returned:
+            stack.pop()
+            result = returned.value
+    return result
+
+
+def _pop(stack: list, count: int) -> tuple:
+    start = len(stack) - count
+    top, stack[start:] = tuple(stack[start:]), ()
+    return top
+
+
+def _text_term(node: Node) -> Term:
+    checksum = zlib.crc32(node.text.encode())
+    return Term(TEXT, prose=len(node.text) - node.linked, linked=node.linked, constant=checksum)
+
+
+def _top_of(node: Node) -> Term:
+    """As much of a node's wrapper as aligning looks at."""
+    return Term(node.label, tuple(Term(child.label) for child in node.children))
+
+
+def _generalise(one: Term, other: Term, pages: Callable[[int, int], int]) -> _Call:
+    """`pages` combines page counts: `add` for terms from different pages, `max` from the same."""
+    body = ()
+    if one.body or other.body:
+        terms, sides, groups = [], [], defaultdict(list)
+        for left, right in _align(members(one), members(other)):
+            for side, term in enumerate((left, right)):
+                if term and term.group:
+                    groups[side, term.group].append(len(terms))
+            both = left and right and (yield _generalise(left, right, pages))
+            terms.append(both or (left or right)._replace(optional=True))
+            sides.append(bool(left) + 2 * bool(right))
+        body = yield from _fold(terms, list(groups.values()), sides if pages is add else ())
+    return Term(
+        one.label,
+        body,
+        one.optional or other.optional,
+        pages(one.pages, other.pages),
+        one.prose + other.prose,
+        one.linked + other.linked,
+        one.constant if one.constant == other.constant else None,
+        one.group or other.group,
+    )
 
 
 def _extended(path: int, term: Term) -> int:
@@ -233,9 +286,7 @@ def _repeats(terms: list[Term]) -> Iterator[Sequence[int]]:
                 yield pair
 
 
-def _fold(
-    terms: list[Term], groups: list[list[int]], sides: Sequence[int] = ()
-) -> tuple[Term, ...]:
+def _fold(terms: list[Term], groups: list[list[int]], sides: Sequence[int] = ()) -> _Call:
     """Turn each stretch over which a list, or a group known by its places, extends into a group.
 
     Args:
@@ -253,7 +304,7 @@ def _fold(
             continue
         side = sides[at] if sides else 1
         if earlier := stretch.get(term.label):
-            both = generalise(earlier, term, max if seen_on[term.label] & side else add)
+            both = yield _generalise(earlier, term, max if seen_on[term.label] & side else add)
             seen_on[term.label] |= side
             stretch[term.label] = both._replace(optional=earlier.optional and term.optional)
         else:

@@ -3,12 +3,14 @@
 import random
 import re
 from functools import reduce
+from html.parser import HTMLParser
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from callsheet.llm import queries
 from callsheet.llm.html_extraction import extract_main_text, infer_wrappers
 from callsheet.llm.markup import TEXT, parse_page
 from callsheet.llm.wrappers import as_pattern, from_bytes, generalise, size, to_bytes, wrapper_of
@@ -43,6 +45,62 @@ ARTICLES = [
     ("<p>cut &#" + "9" * 5_000 + "; off <a href='", "cut \N{REPLACEMENT CHARACTER} off"),
 ]
 
+# Articles that are easily cut short. Each text with a `+` is part of the article, and `#` stands
+# for the page's number, so texts without it are the same on all pages of a host.
+BODIES = [
+    "<div>" * 120 + "<article><h1>+T#</h1><p>+one#<p>+two#</article>",
+    "<article><h1>+T#</h1>" + "<div><p>+one level deeper#</p>" * 1_500 + "</article>",
+    "<article class='post comments-open'><h1>+T#</h1><p>+one#<p>+two#</article>",
+    "<div class='post comments-open'><p>+one#</div>",
+    "<main><section><p>+one#</section><section><p>+two, at length#<p>+three#</section></main>",
+    "<main><div class=a><h1>+T#</h1><p>+one, at great length#</div><div><p>+two#</div></main>",
+    "<div><div class=lead><p>+one#</div><div class=rest>" + "<p>+more#" * 50 + "</div></div>",
+    "<section><h1>+T#</h1><p>+one, at great length#</section><section><p>+two#</section>",
+    "<main><h1>+T#</h1><p>+lead#</p><article><p>+the body, at great length#</article></main>",
+    "<article><h1>+T#</h1><h2>+Ingredients</h2><ul><li>+salt</ul><p>+one#</article>",
+    "<div><h1>+T#</h1><p>+one#<h2>+Notes</h2><table><tr><th>+Size<tr><td>+large</table></div>",
+    """<article><section id=social-policy><p>+one#</section><div id=related-work><p>+two#</div>
+    <section id=cookies><header><h2 id=menu class=section-header>+Cookies</h2></header></section>
+    <section id=comments><p>A comment#</section><div class=share-buttons>Share#</div></article>""",
+    """<article><pre>+x <span class=hljs-comment>+a#</span> <span class=comment>+b</span></pre>
+    <p>+see <code><span class="token comment">+c</span></code></article>""",
+    "<article><h2><a href=/m>+Methods</a></h2><p>+one#<p><a href=/s>+Source#</a></article>",
+    "<div><h1><a href=/>+T#</a></h1><h2><a href=/m>+Methods</a></h2><p>+one#</div>",
+    "<div class=story>+loose text#<br><br>+and more#<div><p>+one#</div></div>",
+    "<table><tr><td><a href=/>Home</a><td><h1>+T#</h1>+loose text#</table>",
+    "<div class=sidebar-wrap><main><p>+one#</main></div>",
+    """<article><header><h1>+T#</h1></header><p>+one#</article>
+    <div class=related-posts><article><h1>Another#</h1><p>A teaser, at length#</article></div>""",
+]
+FURNISHED = """<header><h1>Site</h1><p>Tagline</header><ul><li><a href=/>Home#</a></ul>
+    <div class="cookie-bar"><p>Accept?</div><div class=ad-slot-#>Buy#</div>{}
+    <div class=comment-list><article><p>A reader's long, long, long comment#</article></div>
+    <div role=complementary><p>Read on#</div><form><p>Subscribe#</form>
+    <footer><p>Rights#</footer>"""
+
+
+class ArticleReader(HTMLParser):
+    """The headings and paragraphs of a page's `article` element, by the standard library alone."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.blocks, self.is_inside = [], False
+        self.feed(page or "")
+        self.text = "\n\n".join(filter(None, (" ".join(block.split()) for block in self.blocks)))
+
+    def handle_starttag(self, tag, attributes):
+        self.is_inside |= tag == "article"
+        if tag in ("article", "h1", "p"):
+            self.blocks.append("")
+        self.handle_data(" " * (tag == "br"))
+
+    def handle_endtag(self, tag):
+        self.is_inside &= tag != "article"
+
+    def handle_data(self, data):
+        if self.is_inside:
+            self.blocks[-1] += data
+
 
 def wrapper_from(*pages):
     return reduce(generalise, (wrapper_of(parse_page(page)) for page in pages))
@@ -123,6 +181,25 @@ def test_single_pages_with_odd_markup_and_odd_urls(spark):
     assert rows_of(extract_main_text(pages)) == [(*row[:2], text) for row, text in zip(rows, texts)]
 
 
+def test_an_article_is_whole_and_bare_however_many_pages_its_host_has(spark):
+    rows, articles = [], []
+    for site, body in enumerate(BODIES):
+        for pages in (1, 2, 3, 7):
+            for number in range(pages):
+                html = re.sub(r"(?<!&)#", str(number), FURNISHED.format(body))
+                rows.append((len(rows), f"//site{site}-{pages}.test", html))
+                articles.append((site, " ".join(re.findall(r"\+[^<]*", html)).split()))
+    found = texts_of(frame(spark, PAGES, rows))
+    assert [(site, text.split()) for (site, _), text in zip(articles, found)] == articles
+
+
+def test_the_sample_pages_give_what_an_independent_reader_finds(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    pages = rows_of(queries.read_input(spark, folder, "pages"), "page_id", "url", "html")
+    texts = [(page_id, url, ArticleReader(html).text) for page_id, url, html in pages]
+    assert rows_of(queries.page_texts(spark, folder)) == [(*row, len(row[2])) for row in texts]
+
+
 def test_a_template_without_any_names_is_learned_from_its_host(spark, as_at_scale):
     htmls, articles = zip(*unnamed_site(40))
     urls = ["https://Big.test/a", "http://user@big.test:8080?b", "big.test/c#d"]
