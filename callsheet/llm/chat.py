@@ -9,6 +9,7 @@ rendering which does not begin with the one before. The earlier rendering then b
 of its own, so every answer is trained on once, in the context in which it was given.
 """
 
+import sys
 from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
@@ -22,10 +23,14 @@ from callsheet.llm.words import limit_batches
 from callsheet.operators.ordering import number_rows
 from callsheet.sources.scratch import store
 
+# Rendering every prefix costs the square of the number of turns that are rendered together.
+TURNS_PER_PART = 512
+
+_BOUNDS = ("start", "text_start", "text_end", "end")
 _SPAN = pa.struct(
     {
         "role": pa.string(),
-        **dict.fromkeys(("start", "text_start", "text_end", "end"), pa.int64()),
+        **dict.fromkeys(_BOUNDS, pa.int64()),
         "has_loss": pa.bool_(),
     }
 )
@@ -39,25 +44,37 @@ def format_conversations(
     template: ChatTemplate = INSTRUCTION_TEMPLATE,
     *,
     loss_roles: Collection[str] = ("assistant",),
-    turns_per_part: int = 512,
 ) -> DataFrame:
     """Render the rows (`conv_id`, `turn`, `role`, `text`) of each conversation in order of turn.
 
-    A conversation normally gives one row: `conv_id`, its `text`, and the `spans` of its turns. A
-    span has the `role`, whether it `has_loss`, and in code points from 0 the turn's `start` and
-    `end` and its text's `text_start` and `text_end`. There are further rows in two cases, ordered
-    by `part` and `example`: where the conversation `is_split` for its length, and where the
-    template `rewrites_history`. Every turn is in exactly one row's spans.
+    A conversation of any length gives one row: `conv_id`, its `text`, and the `spans` of its turns.
+    A span has the `role`, whether it `has_loss`, and in code points from 0 the turn's `start` and
+    `end` and its text's `text_start` and `text_end`. Only where the template `rewrites_history` are
+    there further rows, numbered by `example`. Every turn is in exactly one row's spans.
 
     Null roles and texts are empty. Null turns come last, and ties go by role and then text.
     Repeated rows are repeated turns, rows without an id form one conversation, and no rows give
-    no rows.
+    no rows. Other columns are not read and may have any name. A row needs about ten times its size
+    in memory; for conversations too large for that, use `format_in_parts`.
+    """
+    turns_per_part = TURNS_PER_PART if template.is_stateless else sys.maxsize
+    parts = format_in_parts(turns, template, loss_roles=loss_roles, turns_per_part=turns_per_part)
+    return join_parts(parts)
 
-    Args:
-        turns_per_part: A longer conversation is rendered in parts of this many turns, as separate
-            tasks. A part's text begins with all earlier turns, which have no spans there. Only if
-            the template `is_stateless` does a part hold just its own stretch of the whole text,
-            which bounds memory and the quadratic cost of rendering every prefix.
+
+def format_in_parts(
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    *,
+    loss_roles: Collection[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """Like `format_conversations`, but a long conversation `is_split` into a row per `part`.
+
+    Parts are rendered by separate tasks. If the template `is_stateless`, a part holds just its own
+    stretch of the whole text, so no row or task grows with a conversation. Such a stretch is no
+    training example by itself: stream the parts in order, or use `join_parts`. With any other
+    template, a part's text begins with all earlier turns, which have no spans there.
     """
     limit_batches(turns)
 
@@ -77,6 +94,23 @@ def format_conversations(
     )
 
 
+def join_parts(parts: DataFrame) -> DataFrame:
+    """Put the stretches that a stateless template gave together again, moving their spans along."""
+    columns = ("conv_id", "example", "text", "spans", "rewrites_history")
+    offset = "sum(length(text)) OVER (PARTITION BY conv_id ORDER BY part) - length(text)"
+    bounds = ", ".join(f"span.{bound} + offset AS {bound}" for bound in _BOUNDS)
+    span = f"struct(span.role AS role, {bounds}, span.has_loss AS has_loss)"
+    moved = f"transform(spans, span -> {span})"
+    joined = (
+        parts.where("is_split")
+        .select("*", *named(offset=offset))
+        .groupBy("conv_id", "example", "rewrites_history")
+        .agg(*named(parts=f"sort_array(collect_list(struct(part, text, {moved} AS spans)))"))
+        .select("*", *named(text="array_join(parts.text, '')", spans="flatten(parts.spans)"))
+    )
+    return parts.where("NOT is_split").select(*columns).union(joined.select(*columns))
+
+
 def render_incrementally(
     turns: Sequence[Turn],
     template: ChatTemplate,

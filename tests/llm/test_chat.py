@@ -7,7 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from callsheet.llm.chat import format_conversations, render_incrementally
+from callsheet.llm import queries
+from callsheet.llm.chat import format_conversations, format_in_parts, render_incrementally
+from callsheet.llm.chat_digests import read_back
 from callsheet.llm.chat_templates import (
     CONTROL_STRINGS,
     INSTRUCTION_TEMPLATE,
@@ -17,7 +19,9 @@ from callsheet.llm.chat_templates import (
     parse_instructions,
     unescape,
 )
+from callsheet.sql_definitions import sql_definition
 from tests.builders import frame, rows_of
+from tests.comparison import assert_matches_sql
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
@@ -77,7 +81,7 @@ def test_odd_rows_are_ordered_and_long_conversations_split(spark, as_at_scale):
     ]
     clashing = {name: F.lit("own") for name in ("part", "entry", "conversation", "turns", "count")}
     turns = frame(spark, TURNS, rows).repartition(3).withColumns(clashing)
-    formatted = format_conversations(turns, turns_per_part=10)
+    formatted = format_in_parts(turns, turns_per_part=10)
     parts = rows_of(formatted, "conv_id", "part", "is_split", "text")
     numbered = [("assistant", str(turn)) for turn in range(23)]
     assert [(*row[:3], parse_instructions(row[3])) for row in parts] == [
@@ -97,7 +101,7 @@ def test_a_split_conversation_keeps_its_context_and_its_rewrites(spark, forgets)
     # Made up. The first cut follows an answer whose reasoning may be dropped.
     said = [Turn("system", "be brief"), *[Turn("user", "a?"), Turn("assistant", "(hm)b")] * 4]
     turns = frame(spark, TURNS, [(1, at, *turn) for at, turn in enumerate(said)])
-    formatted = format_conversations(turns, ChatTemplate(render), turns_per_part=3)
+    formatted = format_in_parts(turns, ChatTemplate(render), turns_per_part=3)
     rows = formatted.orderBy("part", "example").collect()
     seen = [row.text[: span.end] for row in rows for span in row.spans]
     assert seen == [render(said[: at + 1]) for at in range(len(said))]
@@ -107,5 +111,25 @@ def test_a_split_conversation_keeps_its_context_and_its_rewrites(spark, forgets)
     assert next(row.rewrites_history for row in rows if row.part == 1) == forgets
 
 
+@pytest.mark.parametrize("is_stateless", [True, False])
+def test_a_conversation_of_any_length_is_one_row_so_no_answer_lacks_its_prompt(spark, is_stateless):
+    template = INSTRUCTION_TEMPLATE._replace(is_stateless=is_stateless)
+    sizes = {1: 2, 2: 513, None: 1_030}
+    said = [Turn(("assistant", "user")[at % 2], f"t{at} 😀") for at in range(1_030)]
+    rows = [(conv_id, at, *said[at]) for conv_id, size in sizes.items() for at in range(size)]
+    assert rows_of(format_conversations(frame(spark, TURNS, rows), template)) == [
+        (conv_id, 0, *next(render_incrementally(said[:size], template, ["assistant"])))
+        for conv_id, size in sizes.items()
+    ]
+
+
+def test_what_is_read_back_is_the_input_whether_or_not_it_was_split(spark, sample):
+    digests = queries.conversation_digests(spark, sample)
+    statement = sql_definition("conversation_digests")
+    assert_matches_sql(digests.drop("formatted_chars"), statement, sample)
+    split = format_in_parts(queries.read_input(spark, sample, "conversations"), turns_per_part=3)
+    assert rows_of(read_back(split)) == rows_of(digests)
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_conversations(frame(spark, TURNS, [])).count() == 0
