@@ -22,7 +22,6 @@ from callsheet.llm.selection import uniform_draw
 from callsheet.llm.words import limit_batches, sums_between, text_chunks
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 BUCKET_BITS = 16
 NGRAM_BYTES = (2, 3, 5)
 
@@ -43,22 +42,27 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(
-    labelled: DataFrame, examples_per_language: int = 20_000, seed: int = 0
+    labelled: DataFrame,
+    examples_per_language: int = 20_000,
+    seed: int = 0,
+    max_languages: int = 256,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have both a language and a letter.
 
     Args:
         examples_per_language: Of a language with more rows, a random sample of about this size is
             used. `doc_id` serves only to draw it.
+        max_languages: Guards against a `lang` column that holds something else. Raise it for more
+            languages; fitting needs about 3 MB of memory for each.
 
     Raises:
-        ValueError: If there are more than `MAX_LANGUAGES`, which bounds the size of the model.
+        ValueError: If there are more languages than that.
     """
     limit_batches(labelled)
     usable = labelled.select("doc_id", "text", "lang").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
-    sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"more than {max_languages} languages; raise max_languages")
     if not sizes:
         return LanguageModel([], *np.empty((3, 0, 0)))
     rates = literals(examples_per_language / size for size in sizes.values())
@@ -78,7 +82,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     A text that is null or has no letter is `und` with score 0, as are all if the model knows no
     language. Ties go to the first language by code point. Each row is judged on its own, whatever
-    its `doc_id`, and no rows give no rows.
+    its `doc_id`, and no rows give no rows. Other columns are not read and may have any name. A text
+    needs about 100 times its size in memory.
 
     Args:
         min_lead: A row `is_ambiguous` unless its score exceeds the runner-up's by this much.

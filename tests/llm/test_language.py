@@ -1,12 +1,13 @@
 """Language identification on held-out texts, and the decoding beneath it."""
 
+import math
 import random
 import zlib
 
 import numpy as np
 import pytest
 
-from callsheet.llm import language, queries
+from callsheet.llm import queries
 from callsheet.llm.language import (
     codeword_scores,
     design_codewords,
@@ -79,10 +80,37 @@ def test_with_one_language_or_none_there_is_no_choice(spark, languages, expected
     assert identify_languages(documents(spark, []), model).count() == 0
 
 
-def test_an_unbounded_number_of_languages_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 8)
-    with pytest.raises(ValueError, match="more than 8 languages"):
-        train_language_model(documents(spark, labelled(1)))
+def test_scores_are_those_of_plain_python(spark, model):
+    def plain_scores(text):
+        data = f" {text.lower()} ".encode()
+        grams = (data[at : at + size] for size in (2, 3, 5) for at in range(len(data) - size + 1))
+        buckets = [int.from_bytes(g, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 48 for g in grams]
+        margins = [sum(bit[buckets]) / 4_096 / math.sqrt(3 * len(data)) for bit in model.weights]
+        odds = [
+            math.prod((1 + math.exp(-b * m)) ** -w for b, m, w in zip(codeword, margins, say))
+            for codeword, say in zip(model.codewords, model.reliability)
+        ]
+        return model.languages[odds.index(max(odds))], pytest.approx(max(odds) / sum(odds))
+
+    rows = [(at, text[: 5 + at]) for at, text, _ in labelled(5, each=5)]
+    predicted = rows_of(identify_languages(documents(spark, rows), model))
+    assert [row[1:3] for row in predicted] == [plain_scores(text) for _, text in rows]
+
+
+def test_a_tie_goes_to_the_first_language_and_is_flagged(spark):
+    twins = documents(spark, [(1, "same words", "a"), (2, "same words", "B")])
+    predicted = identify_languages(twins, train_language_model(twins))
+    assert rows_of(predicted) == [(doc_id, "B", 0.5, True) for doc_id in (1, 2)]
+
+
+def test_the_limit_on_languages_is_loud_and_can_be_raised(spark):
+    words = (chr(0x4E00 + 64 * at) + chr(0x4E01 + 64 * at) for at in range(260))
+    rows = [(at, f"{word} " * 30, f"l{at}") for at, word in enumerate(words)]
+    docs = documents(spark, rows, partitions=1)
+    with pytest.raises(ValueError, match="more than 256 languages"):
+        train_language_model(docs)
+    predicted = identify_languages(docs, train_language_model(docs, max_languages=260))
+    assert rows_of(predicted, "doc_id", "lang_pred") == [(at, name) for at, _, name in rows]
 
 
 def test_held_out_labels_never_reach_the_model(spark, tmp_path):
