@@ -2,7 +2,9 @@
 
 Two bag-of-n-grams generative models are fitted over hashed buckets, one to examples of the text
 that is wanted and one to the whole raw corpus. A document's importance weight is the ratio of its
-likelihoods, and Gumbel top-k samples documents by that weight without replacement.
+likelihoods, and Gumbel top-k samples documents by that weight without replacement. The paper cuts
+texts into examples of one length. Here texts stay whole, and a longer one's log ratio is scaled to
+that length, so that length alone moves no document up or down.
 
 The n-grams are those of words and those of word shapes: case, digits, punctuation, and whether a
 word repeats the one before. Words tell topics apart. Shapes expose junk whose words are all rare.
@@ -49,22 +51,24 @@ def resample_by_importance(
     target: DataFrame,
     keep: int | None = None,
     *,
-    tolerance: float = 0.5,
+    share: float = 0.85,
+    example_words: int = 128,
     smoothing: float = 30.0,
     seed: int = 0,
 ) -> Selection:
     """Sample the documents that read like the `text` of the target examples.
 
-    The report has `doc_id`, `n_words`, `log_weight`, `gumbel_key` and `kept` for every row. A null
-    or wordless text has no key and is never kept. Rows equal in id and text share one draw, and
-    stay or go together. Without target examples all weights are equal. No rows give no rows.
-    Texts are only scanned, never shuffled.
+    The report has `doc_id`, `n_words`, `log_weight`, `gumbel_key` and `kept` for every row, and the
+    rows with the k largest keys are kept. A null or wordless text has no key and is never kept.
+    Rows equal in id and text share one draw, so they tie, and all stay if one is among the k.
+    Without target examples all weights are equal, and the sample is uniform. No rows give no rows.
+    Other columns pass through under any name. Texts are only scanned, never shuffled, and one needs
+    about 30 times its size in memory.
 
     Args:
-        keep: The size of the sample. Plausible documents compete for its places, and others get
-            only those left over. By default it is just large enough for every plausible one.
-        tolerance: A document is plausible unless the target model finds it less likely than the
-            raw model does by more than this many nats a word.
+        keep: The size of the sample, k.
+        share: Without `keep`, k is this share of the documents that have words.
+        example_words: The length to which a longer text's log ratio, over all its words, is scaled.
         smoothing: How often the raw corpus must show an n-gram for its ratio to count half.
     """
     limit_batches(docs)
@@ -79,7 +83,8 @@ def resample_by_importance(
             buckets, offsets = _ngram_buckets(chunk)
             sizes.append(np.diff(offsets))
             totals.append(sums_between(ratios.value[buckets].sum(axis=0), offsets))
-        columns = [np.concatenate(sizes), np.concatenate(totals) * _NAT_FRACTION]
+        n_words, log_ratios = np.concatenate(sizes), np.concatenate(totals) * _NAT_FRACTION
+        columns = [n_words, log_ratios * example_words / np.maximum(n_words, example_words)]
         return pa.StructArray.from_arrays(columns, ["n_words", "log_weight"])
 
     noise = f"-ln(-ln({uniform_draw('importance', seed)}))"
@@ -92,7 +97,7 @@ def resample_by_importance(
     scores = store(
         weighed.drop("document", "text").withColumn("serial", F.monotonically_increasing_id())
     )
-    sampled = _top_k_test(scores, keep, tolerance)
+    sampled = _top_k_test(scores, keep, share)
     return Selection(
         scores.drop("serial").select("*", *named(kept=sampled)),
         weighed.where(sampled).select("document.*"),
@@ -108,20 +113,16 @@ def labelled_examples(docs: DataFrame, ids: DataFrame, max_examples: int = 200_0
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
-def _top_k_test(scores: DataFrame, keep: int | None, tolerance: float) -> str:
-    """An expression that holds for the rows with the largest keys, plausible ones first."""
-    plausible = f"(log_weight >= {literal(-tolerance)} * n_words)"
-    if keep is None:
-        return f"n_words > 0 AND {plausible}"
-    keyed = scores.where("gumbel_key IS NOT NULL")
-    size = min(keyed.count(), keep)
+def _top_k_test(scores: DataFrame, keep: int | None, share: float) -> str:
+    """An expression that holds for the rows with the k largest keys."""
+    keys = scores.where("gumbel_key IS NOT NULL").select("gumbel_key", "serial")
+    candidates = keys.count()
+    size = min(candidates, round(share * candidates) if keep is None else keep)
     if size <= 0:
         return "false"
-    keys = keyed.select("gumbel_key", "serial", *named(plausible=plausible))
-    ranked = number_rows(keys, [F.desc("plausible"), F.desc("gumbel_key"), "serial"], "place")
+    ranked = number_rows(keys, [F.desc("gumbel_key"), "serial"], "place")
     last = ranked.where(f"place = {size}L").first()
-    high_enough = f"coalesce(gumbel_key >= {literal(last.gumbel_key)}, false)"
-    return f"n_words > 0 AND ({plausible} {'AND' if last.plausible else 'OR'} {high_enough})"
+    return f"(gumbel_key >= {literal(last.gumbel_key)}) IS TRUE"
 
 
 def _log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float) -> np.ndarray:

@@ -1,7 +1,8 @@
 """The operators with production settings, over a folder of `<table>.parquet` inputs.
 
-The inputs are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `pages`
-(page_id, url, html) and `embeddings` (vec_id, embedding).
+The inputs are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
+`pages` (page_id, url, html), `embeddings` (vec_id, embedding, label) and `conversations` (conv_id,
+turn, role, text).
 """
 
 import os
@@ -11,21 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import literals, named
+from callsheet.llm.chat import format_in_parts
+from callsheet.llm.chat_digests import read_back
 from callsheet.llm.embedding_dedup import dedup_embeddings
 from callsheet.llm.exact_dedup import dedup_exact
+from callsheet.llm.hard_negatives import mine_hard_negatives
 from callsheet.llm.html_extraction import extract_main_text
 from callsheet.llm.language import identify_languages, train_language_model
+from callsheet.llm.manifest import build_manifest
 from callsheet.llm.mixing import mix_sources
 from callsheet.llm.packing import pack_pieces
 from callsheet.llm.quality import labelled_examples, resample_by_importance
 from callsheet.llm.selection import Selection
+from callsheet.llm.sharding import write_shards
 from callsheet.llm.simhash import dedup_simhash
 from callsheet.llm.substring_dedup import remove_repeated_passages
 from callsheet.llm.tokenizing import tokenize_pieces
 from callsheet.llm.words import single_spaced
 from callsheet.operators.ordering import number_rows
 from callsheet.sources.files import escaped
+from callsheet.sources.scratch import store
 
+SHARDS = 8
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -57,6 +65,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return select_quality(read_input(spark, folder), folder).report
 
 
+def conversation_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every conversation's turns and loss text, as read back from its formatted text."""
+    return read_back(format_in_parts(read_input(spark, folder, "conversations")))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near copies."""
     report = select_distinct(read_input(spark, folder)).report
@@ -89,11 +102,44 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", *digest)
 
 
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Triples of an anchor, a positive and a hard negative, for training an embedding model."""
+    return training_triples(read_input(spark, folder, "embeddings"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies after a shuffle into shards, and its size and checksum there.
+
+    The shards follow the `law` of equal `rows`. Unlike shards chosen by key, they are dealt afresh
+    when one is added, so a document has no `grown_shard`.
+    """
+    stored = write_shards(read_input(spark, folder), SHARDS, from_files=True)
+    return stored.selectExpr(
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 1L AS size",
+        "coalesce(crc32(text), 0) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in a stored Merkle manifest, with a subtree per language."""
+    return store(build_manifest(read_input(spark, folder)))
+
+
 def select_quality(docs: DataFrame, folder: str) -> Selection:
-    """Resample documents towards those of the folder that are labelled as good."""
+    """Resample documents towards those labelled as good, keeping the share that the labels pass.
+
+    The labelled documents are taken for a fair sample. Without any, all documents with words stay.
+    """
     spark = docs.sparkSession
-    good = read_input(spark, folder, "labels").where("quality = 1")
-    return resample_by_importance(docs, labelled_examples(read_input(spark, folder), good))
+    labels = read_input(spark, folder, "labels")
+    (good_share,) = labels.selectExpr("coalesce(avg(int(quality = 1)), 1)").first()
+    examples = labelled_examples(read_input(spark, folder), labels.where("quality = 1"))
+    return resample_by_importance(docs, examples, share=good_share)
 
 
 def select_distinct(docs: DataFrame) -> Selection:
@@ -109,6 +155,11 @@ def select_mix(docs: DataFrame, cycle: Sequence[int] = (5, 2, 1)) -> Selection:
     return mix_sources(docs, weights, volume=1.5, max_epochs=2)
 
 
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """For every hundredth id five positives, each with five negatives scoring 80% to 100% of it."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
 def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Token ids in pieces that fit a sequence, each with a checksum for loaders to verify.
 

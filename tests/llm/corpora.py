@@ -2,6 +2,7 @@
 
 import random
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +68,11 @@ def smallest_reachable(ids: list, links: list[tuple[int, int]]) -> list:
             for at in joined:
                 groups[at] = joined
     return [min({ids[at] for at in group} - {None}, default=None) for group in groups]
+
+
+def plain_draw(purpose: str, seed: int, doc_id: int, text: str) -> float:
+    """A document's uniform draw, without Spark."""
+    state, numbers = 42, (number.to_bytes(8, "little") for number in (seed, doc_id))
+    for part in (purpose.encode(), *numbers, text.encode()):
+        state = xxhash.xxh64_intdigest(part, state)
+    return ((state >> 12) + 0.5) / 2**52

@@ -1,14 +1,18 @@
 """Importance resampling keeps prose that it never saw, and drops junk."""
 
+import math
 import random
+from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
+import xxhash
 
 from callsheet.llm import queries
 from callsheet.llm.quality import labelled_examples, resample_by_importance
 from tests.builders import rows_of
-from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, prose
+from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, plain_draw, prose
 
 # Ways to corrupt prose on purpose.
 JUNK = [
@@ -19,6 +23,40 @@ JUNK = [
 ]
 
 
+def mixed(number):
+    number %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        number = (number ^ number >> shift) * factor % 2**64
+    return number ^ number >> 31
+
+
+def buckets_of(text):
+    """The buckets of each word, its shape, and the pair of either with the one before."""
+
+    def kind(byte):
+        letter = "a" if byte > 127 else chr(byte)
+        group = "A" * letter.isupper() + "a" * letter.islower() + "0" * letter.isdigit()
+        return ord(group or letter)
+
+    before = (0, 0)
+    for word in (text or "").encode().split():
+        head, tail = (int.from_bytes(word[at : at + 8], "little") for at in (0, 8))
+        own = mixed(mixed(mixed(len(word)) ^ head) ^ tail)
+        own = xxhash.xxh64_intdigest(word) if len(word) > 16 else own
+        shape = bytes([own == before[0], *map(kind, (word[0], word[-2:][0], word[-1]))])
+        now = own, mixed(int.from_bytes(shape))
+        yield from (gram >> 48 for gram in (*now, *(mixed(3 * a + b) for a, b in zip(before, now))))
+        before = now
+
+
+def plain_weights(texts, examples):
+    raw, wanted = (Counter(chain(*map(buckets_of, side))) for side in (texts, examples))
+    scale = raw.total() / wanted.total()
+    ratio = {b: math.log((scale * wanted[b] + 30) / (hits + 30)) for b, hits in raw.items()}
+    ratios = ([ratio[b] for b in buckets_of(text)] for text in texts)
+    return np.array([sum(own) * 128 / max(len(own) / 4, 128) for own in ratios])
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     rng = random.Random(3)
@@ -28,7 +66,7 @@ def corpus(spark):
 
 
 def test_unseen_prose_stays_and_junk_and_wordless_rows_go(corpus):
-    report, kept = resample_by_importance(corpus, corpus.where("doc_id BETWEEN 0 AND 79"))
+    report, kept = resample_by_importance(corpus, corpus.where("doc_id BETWEEN 0 AND 79"), 205)
     assert report.count() == corpus.count()
     chosen = rows_of(report.where("kept"), "doc_id")
     ids = {doc_id for (doc_id,) in chosen}
@@ -49,7 +87,22 @@ def test_a_sample_is_the_top_k_of_weights_with_gumbel_noise(corpus):
     assert np.std(keys - weights) == pytest.approx(np.pi / 6**0.5, abs=0.25)
 
 
-def test_short_junk_cannot_take_the_place_of_a_long_plausible_text(spark):
+def test_weights_and_samples_are_those_of_plain_python_and_the_seed_moves_the_border(corpus):
+    docs, target = (corpus.where(f"doc_id BETWEEN 0 AND {last}") for last in (399, 79))
+    rows = rows_of(docs, "doc_id", "text")
+    weights = plain_weights([text for _, text in rows], [text for _, text in rows[:80]])
+    samples = []
+    for seed in (0, 1):
+        report, kept = resample_by_importance(docs, target, share=0.5, seed=seed)
+        found = [weight for _, weight in rows_of(report, "doc_id", "log_weight")]
+        assert found == pytest.approx(weights, abs=0.005)
+        keys = weights - np.log(-np.log([plain_draw("importance", seed, *row) for row in rows]))
+        samples.append({rows[at][0] for at in np.argsort(-keys)[: len(rows) // 2]})
+        assert rows_of(kept, "doc_id") == sorted(zip(samples[-1]))
+    assert samples[0] != samples[1] and max(samples[0] | samples[1]) <= 200
+
+
+def test_short_junk_cannot_take_the_place_of_a_long_clean_text(spark):
     rng = random.Random(5)
     clean = [(number, prose(rng, 150)) for number in range(200)]
     # Made up: scraps of prose, corrupted on purpose.
@@ -57,18 +110,14 @@ def test_short_junk_cannot_take_the_place_of_a_long_plausible_text(spark):
     docs = documents(spark, [*clean, (200, prose(rng, 20_000)), *junk])
     target = docs.where("doc_id < 10")
 
-    report, kept = resample_by_importance(docs, target)
-    weights = dict(rows_of(report, "doc_id", "log_weight"))
-    assert -0.5 * 20_000 < weights[200] < max(weights[doc_id] for doc_id, _ in junk) < -0.5 * 10
-    plausible = {(number,) for number in range(201)}
-    assert set(rows_of(kept, "doc_id")) == plausible
     for keep in (201, 205):
         chosen = rows_of(resample_by_importance(docs, target, keep).documents, "doc_id")
-        assert len(chosen) == keep and set(chosen) >= plausible
+        assert len(chosen) == keep and set(chosen) >= set(zip(range(201)))
 
 
-def test_without_examples_every_document_with_words_stays(spark):
-    report = resample_by_importance(documents(spark, ODD_ROWS), documents(spark, [])).report
+def test_without_examples_all_weights_are_equal_and_only_wordless_rows_have_no_place(spark):
+    docs, nothing = documents(spark, ODD_ROWS), documents(spark, [])
+    report = resample_by_importance(docs, nothing, share=1).report
     for _, n_words, log_weight, _, kept in rows_of(report):
         assert (log_weight, kept) == (0, n_words > 0)
 
@@ -76,14 +125,23 @@ def test_without_examples_every_document_with_words_stays(spark):
 def test_labels_that_were_held_out_are_predicted(spark, data_root):
     folder = str(data_root / "sf0.1")
     docs, labels = (queries.read_input(spark, folder, name) for name in ("documents", "labels"))
-    target = labelled_examples(docs, labels.where("quality = 1 AND doc_id % 2 = 0"), 1_000)
+    known = labels.where("doc_id % 2 = 0")
+    target = labelled_examples(docs, known.where("quality = 1"), 1_000)
     assert target.count() == 1_000
-    report = resample_by_importance(docs, target).report
+    (good_share,) = known.selectExpr("avg(quality)").first()
+    report = resample_by_importance(docs, target, share=good_share).report
     judged = report.join(labels.where("doc_id % 2 = 1"), "doc_id")
     shares = judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")
     assert dict(shares.collect()) == pytest.approx({0: 0, 1: 1}, abs=0.01)
 
 
+def test_the_query_keeps_the_largest_keys_in_the_share_that_the_labels_pass(spark, sample):
+    report = rows_of(queries.quality_scores(spark, sample).dropna(), "gumbel_key", "kept")
+    labels = rows_of(queries.read_input(spark, sample, "labels"), "quality")
+    size = round(np.mean(labels) * len(report))
+    assert [kept for _, kept in report] == [False] * (len(report) - size) + [True] * size
+
+
 def test_no_rows_give_no_rows(spark, corpus):
     results = resample_by_importance(documents(spark, []), corpus)
     assert [result.count() for result in results] == [0, 0]
