@@ -53,7 +53,7 @@ def dedup_embeddings(
     `kept` (that id is its own). No pair below the threshold is linked. A vector that is null, empty
     or zero, or has a null or non-finite component, links with nothing, and vectors of different
     lengths never link. Repeated rows link with each other. A null id names no component and is not
-    kept. No rows give no rows.
+    kept. No rows give no rows. Other columns are not read and may have any name.
 
     Args:
         recall: The share of pairs right at the threshold to find. More are found of closer ones.

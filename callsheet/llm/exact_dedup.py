@@ -20,6 +20,7 @@ def dedup_exact(docs: DataFrame, salts: int | None = None) -> Selection:
     The report has `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` for every row. Null
     text is empty, and a null id comes after all others. Repeated rows are copies like any other:
     each is counted and reported, and exactly one row of a group is kept. No rows give no rows.
+    Other columns pass through under any name. One text needs a few times its size in memory.
 
     Args:
         salts: Into how many parts a group of copies may be split. The default, one per shuffle

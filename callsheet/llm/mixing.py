@@ -41,7 +41,8 @@ def mix_sources(
     input's rows, each as many times as it has copies. Reruns agree, however rows are partitioned.
 
     A null source is a source. Null text has no words, and a wordless document gets the certain
-    copies only. Rows equal in id and text share one draw. No rows give no rows.
+    copies only. Rows equal in id and text share one draw, so they tie and are sampled together. No
+    rows give no rows. Other columns pass through under any name, and a text need only fit a row.
 
     Args:
         weights: Rows of `source` and `weight`. Weights of one source add up; a source without a

@@ -38,7 +38,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row, by its `length`, a `sequence_id` from 0 and a gapless `offset` there.
 
     All other columns are carried along, except earlier ones of those two names. Repeated rows each
-    get a place, reruns agree, and no rows give no rows.
+    get a place, reruns agree, and no rows give no rows. Rows of equal length take that length's
+    places in the order of a hash of their columns.
 
     Raises:
         ValueError: If a length is null, or not from 1 to the capacity.

@@ -8,7 +8,7 @@ import pytest
 from callsheet.llm.mixing import mix_sources
 from callsheet.llm.queries import select_mix
 from tests.builders import frame, rows_of
-from tests.llm.corpora import ODD_ROWS, assert_untouched, documents
+from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, plain_draw
 
 WEIGHTS = "source STRING, weight DOUBLE"
 
@@ -61,6 +61,20 @@ def test_a_sample_has_a_fixed_size_and_odds_that_follow_document_size(spark):
     assert long_odds / short_odds == pytest.approx(31 / 16, rel=0.15)
 
 
+def test_each_band_takes_the_lowest_pareto_ranks_of_plain_python(spark):
+    rows, weights = sized({"only": 600}), frame(spark, WEIGHTS, [("only", 1.0)])
+    report = mix_sources(documents(spark, rows), weights, volume=1.4).report
+    copies, bands = dict(rows_of(report, "doc_id", "copies")), {}
+    for doc_id, text, *_ in filter(lambda row: row[1], rows):
+        size, draw = len(text.split()), plain_draw("mix", 0, doc_id, text)
+        bands.setdefault(size.bit_length(), []).append((doc_id, size, draw))
+    assert set(copies.values()) == {1, 2} and len(bands) > 5
+    for band in bands.values():
+        ranked = sorted((u / (1 - u) / size, copies[doc_id]) for doc_id, size, u in band)
+        counts = [count for _, count in ranked]
+        assert counts == sorted(counts, reverse=True)
+
+
 def test_odd_rows_are_repeated_as_the_report_says(spark):
     texts = {"unweighted": "a b", "negative": "a b", "wordless": None, "twice": "a b"}
     rows = [(at, text, None, source) for at, (source, text) in enumerate(texts.items())]
