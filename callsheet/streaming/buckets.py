@@ -37,7 +37,8 @@ class Buckets:
     def may_hold(self, wanted: DataFrame) -> Column:
         """A filter that passes at least the rows with these rows' keys.
 
-        Spark prunes partitions by its buckets. Files are sorted by key, so its keys skip row groups.
+        Spark prunes partitions by its buckets. Files are sorted by key, so its keys skip row
+        groups.
         """
         keys = self.assign(wanted.select(self.key).distinct())
         named = keys.take(MAX_NAMED_KEYS + 1)

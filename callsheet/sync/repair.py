@@ -24,7 +24,7 @@ STALE, MISSING = "stale", "missing_in_crm"
 
 @dataclass(frozen=True)
 class Repair:
-    """What a repair found, the CSV list of ids that the CRM lacks, and the run that sent the rest."""
+    """What a repair found, the ids that the CRM lacks as CSV, and the run that sent the rest."""
 
     findings: DataFrame
     missing_ids: CsvExport

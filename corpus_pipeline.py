@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept, and the input folder. All but
-the last return the columns they were given. Nulls, empty texts, repeated rows and empty tables are
-handled as each operator in `callsheet.llm` describes.
+the last return the columns they were given, untouched and whatever their names; the last reads only
+`doc_id` and `text`. Null and wordless texts go in the first stage. Rows equal in id and text tie
+there and stay or go together, and the second stage keeps one. Of equal or near texts the smallest
+id stays, a null id counting as the largest. A null source is a source, long texts are used whole,
+and no rows give no rows. Each operator in `callsheet.llm` says what it does with such rows on its
+own.
 """
 
 import argparse
