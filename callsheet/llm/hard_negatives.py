@@ -132,10 +132,10 @@ def _searcher(rows: DataFrame, tiling: Tiling) -> Callable[..., DataFrame]:
     stripes = max(1, math.ceil(row_count / tiling.rows), to_fill_cluster)
 
     def dealt(side: DataFrame, first: str, count: int, step: int) -> DataFrame:
-        every_tile = f"explode(sequence({first}, {first} + {(count - 1) * step}L, {step}))"
+        every_tile = f"explode(sequence(int({first}), int({first}) + {(count - 1) * step}, {step}))"
         copies = side.drop("is_anchor").select("*", *named(tile=every_tile))
         # Both sides come from one table, and Spark tells them apart only by fresh column names.
-        return copies.toDF(*copies.columns).repartition(shuffle_partitions(rows), "tile")
+        return copies.toDF(*copies.columns).repartitionById(shuffle_partitions(rows), "tile")
 
     def search(anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
         def search_tile(block: pa.Table, stripe: pa.Table) -> pa.Table:
