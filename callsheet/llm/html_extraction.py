@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     a blank line. Null or articleless html gives empty text. A page without a host, or whose host
     has no wrapper, is its own wrapper. Repeated rows each come back, and no rows give no rows.
     Of regions that weigh the same, the first counts. Other columns are not read and may have any
-    name. A page may have any length and depth, and needs about a kilobyte of memory for each tag.
+    name. A page may have any length and depth, and needs about a kilobyte of memory an element.
 
     Args:
         host_wrappers: What `infer_wrappers` returned for an earlier crawl; by default they are

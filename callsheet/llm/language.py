@@ -83,7 +83,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     A text that is null or has no letter is `und` with score 0, as are all if the model knows no
     language. Ties go to the first language by code point. Each row is judged on its own, whatever
     its `doc_id`, and no rows give no rows. Other columns are not read and may have any name. A text
-    needs about 100 times its size in memory.
+    needs about 70 times its size in memory.
 
     Args:
         min_lead: A row `is_ambiguous` unless its score exceeds the runner-up's by this much.

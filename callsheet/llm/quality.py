@@ -63,7 +63,7 @@ def resample_by_importance(
     Rows equal in id and text share one draw, so they tie, and all stay if one is among the k.
     Without target examples all weights are equal, and the sample is uniform. No rows give no rows.
     Other columns pass through under any name. Texts are only scanned, never shuffled, and one needs
-    about 30 times its size in memory.
+    about 25 times its size in memory.
 
     Args:
         keep: The size of the sample, k.

@@ -36,7 +36,7 @@ def dedup_simhash(
     smallest id in the group, for every row. Null and wordless texts have fingerprint zero and are
     linked like any other. A null id comes after all others. Exactly one row of each group stays,
     also of repeated rows. No rows give no rows. Other columns pass through under any name. One text
-    needs about 30 times its size in memory.
+    needs about 15 times its size in memory.
 
     Args:
         max_distance: The number of bits in which linked fingerprints may differ.

@@ -52,7 +52,7 @@ def remove_repeated_passages(
     that share an id are ordered by a checksum of their text, so repeated rows all get the result
     that one would. No rows give no rows. Windows count as equal if their 64-bit hashes agree within
     a group; for any one window a false match has a chance near 1e-13, whatever the corpus's size.
-    Other columns are not read and may have any name. One text needs about 30 times its size in
+    Other columns are not read and may have any name. One text needs about 20 times its size in
     memory.
 
     Args:

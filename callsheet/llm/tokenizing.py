@@ -31,7 +31,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     `start` (the document's ids before it), `length`, and `token_ids` as little-endian 32-bit
     numbers. Null and empty texts are the end id alone. Every row gets its own pieces, also when
     its id is null or repeated. No rows give no rows. Other columns are not read and may have any
-    name. One text needs about 30 times its size in memory.
+    name. One text needs about 10 times its size in memory.
 
     Args:
         tokenizer_file: A JSON file of the `tokenizers` library, on the submitting machine.

@@ -24,10 +24,11 @@ def single_spaced(text: str) -> str:
 
 
 def limit_batches(texts: DataFrame) -> None:
-    """Have the session hand Python 2 MB of rows at a time, unless the user has chosen a size.
+    """Have a session that sets no size hand Python 2 MB of rows at a time.
 
     At the default of 64 MB, the JVM and every worker each keep hundreds of megabytes outside the
-    heap. The setting stays, because results are computed only after an operator has returned.
+    heap. `session_builder` sets the size, so its sessions are never changed. In any other the
+    setting stays, because results are computed only after an operator has returned.
     """
     if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
         texts.sparkSession.conf.set(_BATCH_SETTING, "2m")

@@ -18,7 +18,9 @@ from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, prose
 
 def write_inputs(spark, folder, rows):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    labels = [*((doc_id, 1) for doc_id in range(40)), (None, 1), (41, None)]
+    # About one label in a hundred says junk. Only forty of the good documents are in the folder.
+    good = [*range(40), *range(1_000, 1_070), None]
+    labels = [*((doc_id, 1) for doc_id in good), (41, None), (1_070, 0)]
     frame(spark, "doc_id BIGINT, quality BIGINT", labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -40,13 +40,18 @@ def test_a_matrix_is_exact_for_a_trillion_rows():
     assert chi_square(matrix, 10**9 / 8) == pytest.approx(999 * 7, rel=0.06)
 
 
-def test_where_a_row_lands_has_nothing_to_do_with_where_it_was(spark, tmp_path):
+def test_where_a_row_lands_follows_from_the_seed_and_not_from_where_it_was(
+    spark, tmp_path, configure
+):
     spark.range(40_000, numPartitions=5).write.parquet(str(tmp_path / "ordered"))
-    ordered = spark.read.parquet(str(tmp_path / "ordered"))
-    first, again, other = (
-        rows_of(write_shards(ordered, 4, seed=seed, from_files=True)) for seed in (0, 0, 1)
-    )
-    assert first == again != other
+
+    def shuffled(seed, cores):
+        configure("spark.sql.leafNodeDefaultParallelism", cores)
+        ordered = spark.read.parquet(str(tmp_path / "ordered"))
+        return rows_of(write_shards(ordered, 4, seed=seed, from_files=True))
+
+    first = shuffled(seed=0, cores=8)
+    assert first == shuffled(seed=0, cores=1) != shuffled(seed=1, cores=8)
     ids, shard, slot = np.array(first).T
     place = 10_000 * shard + slot
     for one, two in ((ids, place), (place[:-1], place[1:])):
