@@ -58,7 +58,9 @@ def read_raw_csv(
     if not parts:
         parts = [read_records(spark, [path], multiline=False)]
     elif others := set(map(_plain_path, lines.inputFiles())).difference(*unsplittable):
-        parts.append(read_records(spark, sorted(others), multiline=False))
+        rest = read_records(spark, sorted(others), multiline=False)
+        # Empty files have no header, and lack nothing.
+        parts += [rest] if rest.columns else []
     missing = [column for column in columns if any(column not in part.columns for part in parts)]
     if missing:
         raise MissingColumnError(f"{path} lacks the columns: {', '.join(missing)}")

@@ -221,8 +221,12 @@ def test_each_file_of_a_folder_is_read_in_the_way_that_it_needs(spark, tmp_path)
         ("one\rtwo", "y"),
         ("x", "y"),
     ]
+
+
+def test_a_line_of_blanks_is_a_value_and_an_empty_file_is_passed_over(spark, tmp_path):
     (tmp_path / "blanks.csv").write_text("a\n  \nx\n")
-    assert rows_of(read_raw_csv(spark, str(tmp_path / "blanks.csv"), ["a"])) == [("  ",), ("x",)]
+    (tmp_path / "empty.csv").touch()
+    assert rows_of(read_raw_csv(spark, str(tmp_path), ["a"])) == [("  ",), ("x",)]
 
 
 @pytest.mark.parametrize("multiline", [True, False])
