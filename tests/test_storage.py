@@ -99,6 +99,17 @@ def test_spark_prunes_every_scan_of_a_lookup_by_bucket_and_key(
     assert {("k1", 3), ("k2", 1)} < set(rows_of(near("k1", "k2"))) and near("k1", "k2").count() < 80
 
 
+def test_a_partitioned_table_keeps_its_rows_through_folds(spark, tmp_path, pairs):
+    buckets = Buckets(spark, str(tmp_path), "key", expected_bytes=0)
+    layout = Partitioning("bucket", "key", buckets.assign(pairs()).schema)
+    for changes in ([], [], [("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]):
+        table = KeyedTable(spark, str(tmp_path), ["key", "bucket"], layout)
+        table.fold_size = 2
+        table.upsert(buckets.assign(pairs(*changes)))
+    assert rows_of(table.read(), "key", "value") == [("a", 2), ("b", 1), ("c", 3)]
+    assert len(table.folders()) == 2
+
+
 def test_a_path_is_never_taken_for_a_pattern(spark, tmp_path, pairs):
     folder = str(tmp_path / "run[1] {a, b}*")
     StoredTable(spark, folder).replace(pairs(("a", 1)))
