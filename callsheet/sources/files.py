@@ -3,6 +3,7 @@
 import json
 import re
 from contextlib import suppress
+from pathlib import Path
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -63,7 +64,7 @@ class Location:
     def write(self, text: str = "", *, overwrite: bool = False) -> None:
         """Create the file; unless told to overwrite, raise `FileExistsError` if it is there."""
         try:
-            stream = self._system.create(self._path, overwrite)
+            stream = self._system.create(self._path, overwrite or self._reserve_on_disk())
             stream.write(text.encode())
             stream.close()
         except Py4JJavaError as error:
@@ -75,6 +76,19 @@ class Location:
         """Delete the file, or the folder with all that it holds."""
         self._system.delete(self._path, True)
 
+    def _reserve_on_disk(self) -> bool:
+        """Create the file in one step if it lies on a disk or a mount, and say whether it does.
+
+        There, Hadoop first looks and then creates, so several writers can all find it absent.
+        """
+        uri = self._system.makeQualified(self._path).toUri()
+        if uri.getScheme() != "file":
+            return False
+        file = Path(uri.getPath())
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.touch(exist_ok=False)
+        return True
+
 
 class Notes:
     """A numbered series of small JSON documents. Adding one is how a job commits to something."""
