@@ -1,6 +1,6 @@
 """Calendar arithmetic that does not depend on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from callsheet.functions.expressions import literal
 
@@ -8,6 +8,13 @@ from callsheet.functions.expressions import literal
 OPEN_END = literal(date.max)
 
 
+def days_from(first: date, last: date) -> list[date]:
+    """Every day of a range, both ends included."""
+    if last < first:
+        raise ValueError(f"the range of dates ends on {last}, before it starts on {first}")
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 def next_anniversary(start: str, today: str) -> str:
     """The first anniversary of `start` on or after `today`; the start day itself is none.
 

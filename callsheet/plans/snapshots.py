@@ -1,12 +1,13 @@
 """Daily snapshots of the call list, for judging signals later by what became of them."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.functions.dates import days_from
 from callsheet.functions.expressions import literal, literals
 from callsheet.operators.performance import MEASURES
 from callsheet.operators.scoring import publisher_scores
@@ -40,7 +41,7 @@ class CallListHistory:
 
     def read(self, first: date, last: date) -> DataFrame:
         """The stored snapshots of a range of dates, both ends included."""
-        partitions = map(self._partition, _days(first, last))
+        partitions = map(self._partition, days_from(first, last))
         folders = [folder for partition in partitions for folder in partition.folders()]
         if not folders:
             raise FileNotFoundError(f"no snapshot from {first} to {last} in {self.folder}")
@@ -51,7 +52,7 @@ class CallListHistory:
 
         With `redo`, every date in the range is replaced. Dates outside it are never touched.
         """
-        days = [day for day in _days(first, last) if redo or not self._partition(day).exists()]
+        days = [day for day in days_from(first, last) if redo or not self._partition(day).exists()]
         if days:
             market = market.as_of(last)
             profiles = materialize(_undated_facts(market))
@@ -69,12 +70,6 @@ class CallListHistory:
         self._partition(day).replace(lists.where(f"as_of_date = {literal(day)}"))
 
 
-def _days(first: date, last: date) -> list[date]:
-    if last < first:
-        raise ValueError(f"the range of dates ends on {last}, before it starts on {first}")
-    return [first + timedelta(days) for days in range((last - first).days + 1)]
-
-
 def _undated_facts(market: Market) -> DataFrame:
     """Performance and CRM data have no history, so they are the same on every date."""
     motion = sales_motion("possible_crm_id IS NOT NULL")

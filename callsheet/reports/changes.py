@@ -1,11 +1,11 @@
 """What changed over time, and why: the accounts behind deals, ARR, mismatches, synced fields."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date
-from itertools import pairwise
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from callsheet.functions.dates import days_from
 from callsheet.functions.expressions import first_match, literal, literals, named
 from callsheet.functions.text import clean_text
 from callsheet.operators.frames import constant_rows, union_all
@@ -80,20 +80,27 @@ def mismatch_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def field_churn(payloads: Mapping[date, DataFrame]) -> DataFrame:
-    """For each day after the first and each synced field, the records resent because of it."""
-    days = sorted(payloads)
+def field_churn(payloads: DataFrame, first: date, last: date) -> DataFrame:
+    """For each day after the first and each synced field, the records resent because of it.
+
+    Args:
+        payloads: The records of every day from first to last, each with its `as_of_date`. On a day
+            without a record, all of an account's fields count as null.
+    """
+    days = days_from(first + timedelta(1), last)
     record = f"struct({', '.join(CRM_FIELDS)})"
+    roles = f"stack(2, as_of_date, {record}, NULL, date_add(as_of_date, 1), NULL, {record})"
     differs = ", ".join(f"NOT now.{field} <=> before.{field}" for field in CRM_FIELDS)
-    compared = union_all(
-        payloads[day]
-        .select("crm_id", *named(now=record))
-        .join(payloads[day_before].select("crm_id", *named(before=record)), "crm_id", "full")
-        .select(*named(as_of_date=literal(day), changes=f"array({differs})"))
-        for day_before, day in pairwise(days)
-    ).selectExpr("*", "size(array_remove(changes, false)) AS causes")
+    compared = (
+        payloads.selectExpr("crm_id", f"{roles} AS (as_of_date, now, before)")
+        .where(f"as_of_date BETWEEN {literal(days[0])} AND {literal(last)}")
+        .groupBy("crm_id", "as_of_date")
+        .agg(*named(now="any_value(now, true)", before="any_value(before, true)"))
+        .select("as_of_date", *named(changes=f"array({differs})"))
+        .selectExpr("*", "size(array_remove(changes, false)) AS causes")
+    )
     # A day on which nothing is resent still gets its rows.
-    every_day = constant_rows(compared.sparkSession, ["as_of_date"], [[day] for day in days[1:]])
+    every_day = constant_rows(compared.sparkSession, ["as_of_date"], [[day] for day in days])
     tallies = ", ".join(
         f"""struct(
             {literal(field)} AS field_name,

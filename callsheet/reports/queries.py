@@ -1,7 +1,6 @@
 """Ready-made reports. Each takes a session and the folder of input tables."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,6 @@ from callsheet.operators.staging import stage_deals, stage_reports, stage_review
 from callsheet.params import DEFAULTS, FOLLOW_UP_DATE, Params
 from callsheet.plans.market import Market
 from callsheet.plans.queries import follow_up_market, scratch_warehouse
-from callsheet.plans.warehouse import STAGED_TABLES
 from callsheet.reports import (
     backtests,
     changes,
@@ -26,8 +24,7 @@ from callsheet.reports import (
 )
 from callsheet.session import concurrently
 from callsheet.sources.inputs import read_table
-from callsheet.sources.scratch import store
-from callsheet.sync.payload import sync_payload
+from callsheet.sync.history import daily_payloads
 
 
 def publisher_profile(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
@@ -142,16 +139,9 @@ def sync_field_churn(
     spark: SparkSession, folder: str, last: date = DEFAULTS.as_of_date, days: int = 7
 ) -> DataFrame:
     """Which synced fields make a daily sync resend records, and how often each does so alone."""
-    undated = (*STAGED_TABLES, "int_publisher_crm")
-    warehouse = scratch_warehouse(spark, Market.from_parquet(spark, folder), undated)
-    market = warehouse.market()
-    market.crm = warehouse.read("int_publisher_crm")
-
-    def payload(day: date) -> tuple[date, DataFrame]:
-        return day, store(sync_payload(*market.as_of(day).business_tables()))
-
-    daily = (partial(payload, last - timedelta(back)) for back in range(days))
-    return changes.field_churn(dict(concurrently(spark, *daily)))
+    first = last - timedelta(days - 1)
+    payloads = daily_payloads(Market.from_parquet(spark, folder), first, last)
+    return changes.field_churn(payloads, first, last)
 
 
 def ranking_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from itertools import combinations
 
+from callsheet.operators.frames import union_all
 from callsheet.operators.past_crm import periods_on_days
 from callsheet.reports import changes, queries
 from callsheet.reports.routing import route_call_list
@@ -122,9 +123,13 @@ def test_a_field_is_the_sole_cause_only_if_nothing_else_changed(spark):
 
     before = payload(("a", "Alpha"), ("b", "Alpha"), ("unlinked", "Alpha"), ("same", "Alpha"))
     after = payload(("a", "Beta"), ("b", "Alpha"), ("b", "Beta"), ("same", "Alpha"))
-    days = {date(2026, 9, day): rows for day, rows in enumerate([before, after, after], 1)}
+    days = union_all(
+        rows.selectExpr("*", f"make_date(2026, 9, {day}) AS as_of_date")
+        for day, rows in enumerate([before, after, after], 1)
+    )
+    counted = changes.field_churn(days, date(2026, 9, 1), date(2026, 9, 3))
     columns = ("field_name", "changed_records", "sole_cause_records", "resent_records")
-    churn = rows_of(changes.field_churn(days), "as_of_date", *columns)
+    churn = rows_of(counted, "as_of_date", *columns)
     assert [row[1:] for row in churn if row[2]] == [
         ("app_count", 2, 0, 3),
         ("current_mmps", 3, 1, 3),
