@@ -3,9 +3,11 @@
 1. Every vector is list-decoded to its filters.
 2. Vectors with the same best filters are measured against one of them, and those that all but
    coincide with it form a bundle under that head. A huge group of copies becomes a few heads.
-3. Heads are joined on their filters. A filter's rows are verified by matrix products, in tiles if
-   it is crowded, and a pair counts only in the first filter that it shares.
-4. By the triangle inequality two bundles are mostly linked throughout or not at all. Those on the
+3. Heads are joined on their filters, in tiles if a filter is crowded. They travel as sketches of a
+   byte a component, whose error bound rules out the heads that can have no partner in a tile.
+4. Only the others fetch their vectors and are verified by matrix products. A pair counts only in
+   the first filter that it shares.
+5. By the triangle inequality two bundles are mostly linked throughout or not at all. Those on the
    border are verified member by member, again in tiles.
 
 A tile reports a count and one edge per row, never its pairs.
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from callsheet.functions.expressions import literal, named
 from callsheet.llm.cap_filters import CapFilters, design_filters, list_decode, unit_rows
 from callsheet.llm.components import local_components, smallest_in_component
+from callsheet.llm.sketches import sketch_vectors, sketched_directions
 from callsheet.operators.skew import salted_join
 from callsheet.sources.scratch import store
 
@@ -79,7 +82,8 @@ def dedup_embeddings(
             )
         )
     )
-    by_bundle = store(_verify(_filter_tiles(bundles, tile_rows), cosine))
+    candidates = store(_screen(_filter_tiles(bundles, tile_rows), cosine))
+    by_bundle = store(_verify(_with_vectors(candidates, bundles), cosine))
     border = by_bundle.where("links IS NULL")
     by_member = store(_verify(_border_tiles(border, bundles, members, tile_rows), cosine))
 
@@ -163,7 +167,9 @@ def _bundle(decoded: DataFrame, max_radius: float) -> DataFrame:
 
 def _filter_tiles(bundles: DataFrame, tile_rows: int) -> DataFrame:
     """Each head in each of its filters. A crowded filter has blocks, and a tile for every two."""
-    postings = bundles.selectExpr("*", "explode(filters) AS cap")
+    sketch = F.arrow_udf(sketch_vectors, "binary")("embedding").alias("sketch")
+    sketched = bundles.where("filters IS NOT NULL").select("head", "radius", "filters", sketch)
+    postings = sketched.selectExpr("head", "radius", "sketch", "explode(filters) AS cap")
     crowded = store(postings.groupBy("cap").count().where(f"count > {tile_rows}"))
     blocks = f"coalesce(ceil(count / {tile_rows}), 1)"
     return (
@@ -177,19 +183,37 @@ def _filter_tiles(bundles: DataFrame, tile_rows: int) -> DataFrame:
         )
         .select(
             "head",
-            "weight",
             "radius",
-            "embedding",
+            "sketch",
             *named(
-                node="head",
                 tile="array(cap, least(block, facing), greatest(block, facing))",
                 side="int(sign(block - facing))",
-                earlier="filter(filters, other -> other < cap)",
             ),
         )
     )
 
 
+def _screen(tiles: DataFrame, cosine: float) -> DataFrame:
+    """The `head`, `tile` and `side` of every row whose bundle may link with one that it faces."""
+    limit = math.acos(cosine) + _ANGLE_SLACK
+
+    def screen(tile: pa.Table) -> pa.Table:
+        units, errors = sketched_directions(tile["sketch"].to_pylist())
+        reach = tile["radius"].to_numpy() + errors
+        pairs, cosines = _pairs_within(units, tile["side"].to_numpy(), limit + 2 * reach.max())
+        may_link = np.arccos(cosines.clip(-1, 1)) <= limit + reach[pairs].sum(axis=0)
+        return tile.select(["head", "tile", "side"]).take(np.unique(pairs[:, may_link]))
+
+    return tiles.groupBy("tile").applyInArrow(screen, "head long, tile array<long>, side int")
+
+
+def _with_vectors(candidates: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The screened rows with all that their verification needs."""
+    earlier = "filter(filters, other -> other < tile[0])"
+    fetched = candidates.join(bundles.drop("component_id"), "head")
+    return fetched.select("*", *named(node="head", earlier=earlier)).drop("filters")
+
+
 def _border_tiles(
     border: DataFrame, bundles: DataFrame, members: DataFrame, tile_rows: int
 ) -> DataFrame:
@@ -228,13 +252,8 @@ def _verify(tiles: DataFrame, cosine: float) -> DataFrame:
             tile[name].to_numpy() for name in ("node", "head", "weight", "radius", "side")
         )
         units = unit_rows(_matrix(tile["embedding"].combine_chunks()))
-        lefts, rights = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-        cosines = units[lefts] @ units[rights].T
-        rows, columns = np.nonzero(cosines >= math.cos(limit + 2 * radii.max() + _ANGLE_SLACK))
-        pairs, cosines = np.stack([lefts[rows], rights[columns]]), cosines[rows, columns]
-        counts_here = (sides[pairs[0]] != 0) | (pairs[0] < pairs[1])
-        if counts_here.any():
-            counts_here[counts_here] = ~_met_before(tile["earlier"], pairs[:, counts_here])
+        pairs, cosines = _pairs_within(units, sides, limit + 2 * radii.max() + _ANGLE_SLACK)
+        counts_here = ~_met_before(tile["earlier"], pairs) if len(cosines) else np.zeros(0, bool)
         reach = radii[pairs].sum(axis=0)
         linked = cosines >= np.where(reach > 0, np.cos(limit - reach), cosine)
         in_reach = (reach > 0) & (cosines >= np.cos(limit + reach))
@@ -254,6 +273,18 @@ def _verify(tiles: DataFrame, cosine: float) -> DataFrame:
     return tiles.groupBy("tile").applyInArrow(verify, _FINDINGS)
 
 
+def _pairs_within(
+    units: np.ndarray, sides: np.ndarray, angle: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a tile that face each other within an angle, each pair once, and the cosines."""
+    lefts, rights = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    cosines = units[lefts] @ units[rights].T
+    rows, columns = np.nonzero(cosines >= (math.cos(angle) if angle < math.pi else -math.inf))
+    pairs = np.stack([lefts[rows], rights[columns]])
+    once = (sides[pairs[0]] != 0) | (pairs[0] < pairs[1])
+    return pairs[:, once], cosines[rows, columns][once]
+
+
 def _met_before(earlier: pa.ChunkedArray, pairs: np.ndarray) -> np.ndarray:
     """For each pair of rows, whether their lists of earlier filters overlap."""
     rows, places = np.unique(pairs, return_inverse=True)

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from callsheet.llm import embedding_dedup
 from callsheet.llm.cap_filters import design_filters, list_decode, unit_rows
 from callsheet.llm.components import local_components
 from callsheet.llm.embedding_dedup import dedup_embeddings
+from callsheet.llm.sketches import sketch_vectors, sketched_directions
 from tests.builders import rows_of
 from tests.llm.corpora import smallest_reachable
 
@@ -63,6 +65,36 @@ def test_nearly_all_pairs_above_the_threshold_link_and_none_below(spark):
     assert found.sum() >= 0.98 * links.sum()
 
 
+@pytest.mark.parametrize("dimension", [1, 2, 64, 768, 70_000])
+def test_a_sketch_is_never_further_off_than_its_bound(dimension):
+    random = np.random.default_rng(5)
+    # Beside one large component, all the others are rounded away by as much as is possible.
+    worst = np.r_[127, np.full(dimension - 1, 0.4999)]
+    vectors = np.vstack([random.normal(size=(20, dimension)) ** 3, worst, 1e300 * worst])
+    sketches = sketch_vectors(pa.array(list(vectors))).to_pylist()
+    units, errors = sketched_directions(sketches)
+    assert {len(sketch) for sketch in sketches} == {dimension}
+    assert (np.arccos((units * unit_rows(vectors)).sum(axis=1).clip(max=1)) <= errors).all()
+
+
+def test_screening_fetches_few_vectors_and_loses_no_link(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    lone, firsts = (unit_rows(random.normal(size=(rows, 64))) for rows in (1000, 100))
+    vectors = np.vstack([lone, firsts, at_cosine(random, firsts, 0.900001)]).astype(np.float32)
+    rows = table(spark, range(len(vectors)), list(vectors))
+    screen, fetched_shares = embedding_dedup._screen, []
+
+    def let_all_through(tiles, cosine):
+        fetched_shares.append(screen(tiles, cosine).count() / tiles.count())
+        return tiles.select("head", "tile", "side")
+
+    screened = rows_of(dedup_embeddings(rows))
+    monkeypatch.setattr(embedding_dedup, "_screen", let_all_through)
+    assert screened == rows_of(dedup_embeddings(rows))
+    assert sum(row[1] for row in screened) >= 194
+    assert fetched_shares[0] < 0.1
+
+
 def test_large_groups_tight_loose_and_on_the_border_are_counted_exactly(spark, as_at_scale):
     random = np.random.default_rng(3)
     centres = unit_rows(random.normal(size=(2, 32)))
