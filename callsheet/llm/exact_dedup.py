@@ -9,6 +9,9 @@ from callsheet.session import shuffle_partitions
 
 _DIGEST = "sha2(content, 256)"
 
+# A salt's ids are held in one value, which this keeps from growing with the table.
+_PARTITIONS_PER_SALT = 16
+
 
 def dedup_exact(docs: DataFrame, salts: int | None = None) -> Selection:
     """Of texts that are equal once each run of white space is one space, keep the smallest id.
@@ -23,8 +26,8 @@ def dedup_exact(docs: DataFrame, salts: int | None = None) -> Selection:
     Other columns pass through under any name. One text needs a few times its size in memory.
 
     Args:
-        salts: Into how many parts a group of copies may be split. The default, one per shuffle
-            partition, holds every part to a task's fair share of the ids.
+        salts: Into how many parts a group of copies may be split; by default one per shuffle
+            partition. More are used if a part would otherwise draw on over 16 input partitions.
     """
     texts = with_whole_row(docs, "doc_id", "text").select(
         "document", "doc_id", *named(content=single_spaced("text"))
@@ -39,8 +42,10 @@ def _salt_groups(texts: DataFrame, salts: int) -> DataFrame:
     All rows of a partition have one salt, so the partial aggregate leaves one row per content.
     """
     member = "struct(doc_id IS NULL AS is_anonymous, doc_id)"
+    used_up = f"spark_partition_id() DIV {salts * _PARTITIONS_PER_SALT} * {salts}"
+    salt = f"int({used_up} + spark_partition_id() % {salts})"
     return (
-        texts.select("*", *named(text_sha256=_DIGEST, salt=f"spark_partition_id() % {salts}"))
+        texts.select("*", *named(text_sha256=_DIGEST, salt=salt))
         .groupBy("text_sha256", "salt", "content")
         .agg(
             *named(

@@ -36,12 +36,22 @@ def by_hand(rows):
             yield doc_id, ids[0], len(ids), place == 0, hashlib.sha256(content).hexdigest()
 
 
-@pytest.mark.parametrize(("partitions", "salts"), [(1, None), (7, 3), (7, None)])
+@pytest.mark.parametrize(("partitions", "salts"), [(1, None), (7, 3), (7, None), (40, 1)])
 def test_the_report_is_the_same_however_copies_are_spread(spark, partitions, salts):
     report = dedup_exact(documents(spark, ROWS, partitions), salts).report
     assert_same_rows(rows_of(report), list(by_hand(ROWS)))
 
 
+def test_the_ids_gathered_under_one_salt_do_not_grow_with_the_table(spark):
+    def largest_part(partitions):
+        copies = spark.range(10 * partitions, numPartitions=partitions).selectExpr(
+            "id AS doc_id", "struct(id) AS document", "'hot' AS content"
+        )
+        return exact_dedup._salt_groups(copies, salts=2).selectExpr("max(size(members))").first()[0]
+
+    assert [largest_part(partitions) for partitions in (8, 32, 150)] == [40, 160, 160]
+
+
 def test_one_untouched_row_of_each_text_stays(spark):
     docs = documents(spark, ROWS)
     kept = dedup_exact(docs).documents
