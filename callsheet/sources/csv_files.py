@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.operators.frames import union_all
-from callsheet.session import estimated_bytes
-from callsheet.sources.files import escaped
+from callsheet.sources.csv_pieces import cut_between_records
+from callsheet.sources.files import escaped, plain_path
 
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -25,6 +24,9 @@ CSV_WRITE_OPTIONS = {
 
 BYTES_PER_TASK = 2**26
 
+# Cutting a file into pieces copies it, which is not worth while if one task parses it in seconds.
+LARGE_FILE_BYTES = 2**30
+
 # A line that Spark's splittable reader takes just as its whole-file reader does. Every quote that
 # opens a value closes it on the same line; counting quotes would not show that, as in `5" disk,"a`.
 # There is no CR before its end, where that reader would cut, and it is not all blanks, which that
@@ -46,18 +48,19 @@ def read_raw_csv(
     exception is a last value that is quoted only for ending in CR; that CR counts as line end.
 
     Many tasks first scan the lines, to prove file by file that no record spans two. Such a file is
-    then parsed by many tasks, however large it is. Spark must parse any other in one task, so its
-    rows are dealt out before more work is done on them. The values are the same either way.
+    then parsed by many tasks, however large it is. Spark must parse any other in one task. A large
+    one is therefore first cut into pieces (`csv_pieces`), unless its quoting is broken, and the
+    rows of the rest are dealt out before more work is done. The values are the same in every case.
 
     Args:
         multiline: False promises that no value holds a line break, and saves the scan.
     """
     lines = spark.read.text(escaped(path), lineSep="\n")
     unsplittable = _unsplittable_files(lines) if multiline else []
-    parts = [_dealt_out(read_records(spark, files), files) for files in unsplittable]
+    parts = [_read_unsplittable(spark, sizes) for sizes in unsplittable]
     if not parts:
         parts = [read_records(spark, [path], multiline=False)]
-    elif others := set(map(_plain_path, lines.inputFiles())).difference(*unsplittable):
+    elif others := set(map(plain_path, lines.inputFiles())).difference(*unsplittable):
         rest = read_records(spark, sorted(others), multiline=False)
         # Empty files have no header, and lack nothing.
         parts += [rest] if rest.columns else []
@@ -94,27 +97,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def _unsplittable_files(lines: DataFrame) -> list[list[str]]:
-    """The files with a line that is no whole record, which are some of those Spark has listed.
+def _unsplittable_files(lines: DataFrame) -> list[dict[str, int]]:
+    """The sizes of the files with a line that is no whole record: some of those Spark has listed.
 
     They come in at most two groups, since the parser takes a header's CR for part of its last name.
     """
     ends_in_cr = F.when(F.col("_metadata.file_block_start") == 0, F.col("value").endswith("\r"))
-    files = lines.groupBy("_metadata.file_path").agg(
+    files = lines.groupBy("_metadata.file_path", "_metadata.file_size").agg(
         F.bool_and(F.col("value").rlike(_WHOLE_RECORD)).alias("is_splittable"),
         F.first(ends_in_cr, ignorenulls=True).alias("header_has_cr"),
     )
     groups = files.where("NOT is_splittable").groupBy("header_has_cr")
-    listed = groups.agg(F.collect_list("file_path")).collect()
-    return [sorted(map(_plain_path, uris)) for _, uris in listed]
-
-
-def _dealt_out(records: DataFrame, files: list[str]) -> DataFrame:
-    size = estimated_bytes(records.sparkSession.read.text([escaped(file) for file in files]))
-    tasks = math.ceil(size / BYTES_PER_TASK)
-    return records.repartition(tasks) if tasks > len(files) else records
-
-
-def _plain_path(uri: str) -> str:
-    """A file's path, the same whether or not its URI spells out an empty host."""
-    return unquote(uri.replace(":///", ":/", 1))
+    listed = groups.agg(F.collect_list(F.struct("file_path", "file_size"))).collect()
+    return [{plain_path(uri): size for uri, size in sorted(sizes)} for _, sizes in listed]
+
+
+def _read_unsplittable(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
+    large = [file for file, size in sizes.items() if size > LARGE_FILE_BYTES]
+    pieces = cut_between_records(spark, large) if large else {}
+    paths = [path for file in sizes for path in pieces.get(file, [file])]
+    tasks = math.ceil(sum(sizes[file] for file in sizes.keys() - pieces) / BYTES_PER_TASK)
+    tasks += sum(map(len, pieces.values()))
+    records = read_records(spark, paths)
+    return records.repartition(tasks) if tasks > len(paths) else records

@@ -5,6 +5,7 @@ import re
 from contextlib import suppress
 from pathlib import Path
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ def escaped(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def plain_path(uri: str) -> str:
+    """A file's path, the same whether or not its URI spells out an empty host."""
+    return unquote(uri.replace(":///", ":/", 1))
+
+
 class Location:
     """A file or a folder, which need not exist."""
 
