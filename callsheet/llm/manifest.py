@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from callsheet.functions.expressions import named
+from callsheet.functions.expressions import literal, named
 from callsheet.operators.ordering import number_rows
 from callsheet.operators.skew import salted_join
-from callsheet.sources.scratch import store
+from callsheet.sources.scratch import scratch_scope, store
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -67,16 +67,9 @@ def build_manifest(
     may have any name. Texts are hashed as they are scanned and never shuffled; one needs about
     three times its size in memory.
     """
-    if shape.fanout < 2:
-        raise ValueError("the fanout must be at least 2")
-    tree = F.struct(F.col(group_by).alias("group")).alias("tree")
-    hashed = named(leaf=leaf_digest(fields), serial="monotonically_increasing_id()")
-    leaves = store(docs.select("doc_id", tree, *hashed))
-    leaves = _placed(leaves, ["doc_id", "leaf", "serial"], shape)
+    leaves = _row_leaves(docs, fields, group_by, shape)
     partitions = _butterfly(leaves, shape)
-
-    subroots = partitions.where("part = 0").select(*named(subtree="tree", leaf="node", tree="0"))
-    groups = _placed(subroots, ["subtree"], shape)
+    groups = _group_leaves(partitions, shape)
     crown = _with_proofs(groups, _butterfly(groups, shape), shape).selectExpr(
         "subtree AS tree", "proof AS crown_proof", "node AS root"
     )
@@ -87,8 +80,28 @@ def build_manifest(
     return proven.select("doc_id", "tree.group", "position", "leaf", "proof", "subroot", "root")
 
 
+def dataset_root(
+    docs: DataFrame,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    group_by: str = "lang",
+    shape: TreeShape = TreeShape(),
+) -> str | None:
+    """The root that `build_manifest` gives these rows, without their proofs; None for no rows.
+
+    Proofs show that rows belong to a dataset, but not that they are all of it. An equal root does:
+    it also changes if a row is taken out together with its entry, or a repeated row loses a copy.
+    """
+    with scratch_scope(docs.sparkSession):
+        partitions = _butterfly(_row_leaves(docs, fields, group_by, shape), shape)
+        top = _butterfly(_group_leaves(partitions, shape), shape).select("node").first()
+    return top.node if top else None
+
+
 def verify_manifest(
-    manifest: DataFrame, docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS
+    manifest: DataFrame,
+    docs: DataFrame,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    trusted_root: str | None = None,
 ) -> DataFrame:
     """Check a dataset against a stored manifest, by folding each row's leaf through its proof.
 
@@ -97,7 +110,12 @@ def verify_manifest(
     now has other content, or `missing`. Each distinct row that stands for no entry is added as
     `unlisted`. Identical rows vouch for each other, and a row without an id cannot be `altered`.
     Only differences are joined to the proofs, so while they are few no proof is shuffled.
+
+    Args:
+        trusted_root: The root as its publisher announced it. Without it, each entry is held to the
+            root that it names itself, which whoever can rewrite the manifest can rewrite too.
     """
+    root = "root" if trusted_root is None else literal(trusted_root.lower())
     listed = manifest.selectExpr("doc_id", "leaf", "true AS is_listed")
     found = docs.select("doc_id", *named(leaf=leaf_digest(fields), is_listed="false"))
     differences = store(
@@ -119,7 +137,7 @@ def verify_manifest(
     return (
         entries.unionByName(unlisted.withColumn("status", F.lit("unlisted")), True)
         .select("*", *named(folded_root=folded_root("found_leaf", "proof")))
-        .select("*", *named(verified="(folded_root = root) IS TRUE"))
+        .select("*", *named(verified=f"(folded_root = {root}) IS TRUE"))
     )
 
 
@@ -141,6 +159,23 @@ def proof_digest(proof: str) -> str:
     return f"sha2(array_join(transform({proof}, step -> step.before || step.after), ''), 256)"
 
 
+def _row_leaves(
+    docs: DataFrame, fields: Sequence[str], group_by: str, shape: TreeShape
+) -> DataFrame:
+    """The rows as the placed leaves of their groups' trees."""
+    if shape.fanout < 2:
+        raise ValueError("the fanout must be at least 2")
+    tree = F.struct(F.col(group_by).alias("group")).alias("tree")
+    hashed = named(leaf=leaf_digest(fields), serial="monotonically_increasing_id()")
+    return _placed(store(docs.select("doc_id", tree, *hashed)), ["doc_id", "leaf", "serial"], shape)
+
+
+def _group_leaves(partitions: DataFrame, shape: TreeShape) -> DataFrame:
+    """The groups' roots as the placed leaves of the one tree above them."""
+    subroots = partitions.where("part = 0").select(*named(subtree="tree", leaf="node", tree="0"))
+    return _placed(subroots, ["subtree"], shape)
+
+
 def _placed(leaves: DataFrame, order: Sequence[str], shape: TreeShape) -> DataFrame:
     """Add each leaf's `position` in its `tree`, and the `part` that it falls into."""
     numbered = number_rows(leaves, order, "place", ["tree"])
