@@ -4,7 +4,7 @@ Vectors are quantised and packed into bit planes once. The anchors are cut into
 into stripes, and a task scores one block against one stripe with subset-sum tables (`bit_planes`).
 Both sides of a task are bounded, whatever the labels, and nothing is broadcast. A task passes on
 only its own best rows, from which Spark picks the best overall. One such search finds the
-positives, and a second the negatives that score just below each of them.
+positives, scoring only pairs of one label, and a second the negatives just below each of them.
 """
 
 import math
@@ -162,17 +162,44 @@ def _best_in_tile(
     if not (len(block) and len(stripe)):
         return
     stripe = stripe.sort_by("vec_id")
-    ids, candidates = stripe["vec_id"].to_numpy(), PackedRows(stripe["planes"].to_pylist())
     both_sides = pa.concat_arrays([*block["label"].chunks, *stripe["label"].chunks])
-    own_labels, labels = np.split(both_sides.dictionary_encode().indices.to_numpy(), [len(block)])
+    codes = np.split(both_sides.dictionary_encode().indices.to_numpy(), [len(block)])
+    block, stripe = (
+        side.drop_columns("label").append_column("label", pa.array(labels)).combine_chunks()
+        for side, labels in zip((block, stripe), codes, strict=True)
+    )
+    if same_label:
+        anchors_of, rows_of = map(_places_by_label, codes)
+        for label in anchors_of.keys() & rows_of.keys():
+            anchors, rows = block.take(anchors_of[label]), stripe.take(rows_of[label])
+            yield from _best_rows(anchors, rows, count, differing_in="vec_id")
+    else:
+        yield from _best_rows(block, stripe, count, differing_in="label")
+
+
+def _places_by_label(labels: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each label stands, in ascending order."""
+    order = np.argsort(labels, kind="stable")
+    distinct, starts = np.unique(labels[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:]), strict=True))
 
+
+def _best_rows(
+    block: pa.Table, rows: pa.Table, count: int, differing_in: str
+) -> Iterator[pa.RecordBatch]:
+    """Per anchor and band, the best of the rows that differ from the anchor in a column."""
+    ids, marks = rows["vec_id"].to_numpy(), rows[differing_in].to_numpy()
+    candidates = PackedRows(rows["planes"].to_pylist())
     for start in range(0, len(block), _ANCHORS_AT_ONCE):
         anchors, hits = block.slice(start, _ANCHORS_AT_ONCE).to_pylist(), []
         all_scores = candidates.scores([unpack_planes(anchor["planes"]) for anchor in anchors])
-        for anchor, label, scores in zip(anchors, own_labels[start:], all_scores):
-            fits = (labels == label) & (ids != anchor["vec_id"]) if same_label else labels != label
+        for anchor, scores in zip(anchors, all_scores, strict=True):
+            # Most rows lie below every band, and are looked at only this once.
+            near = np.flatnonzero(scores >= min(band["low"] for band in anchor["bands"]))
+            near = near[marks[near] != anchor[differing_in]]
+            near_scores = scores[near]
             for number, band in enumerate(anchor["bands"]):
-                inside = np.flatnonzero(fits & (scores >= band["low"]) & (scores <= band["high"]))
+                inside = near[(near_scores >= band["low"]) & (near_scores <= band["high"])]
                 asked = anchor["serial"], anchor["vec_id"], number
                 hits += [(*asked, ids[at], scores[at]) for at in _highest(scores, inside, count)]
         if hits:

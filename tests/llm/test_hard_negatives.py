@@ -102,6 +102,13 @@ def test_odd_rows_and_ties_are_mined_as_by_brute_force(spark, as_at_scale, tilin
     assert rows_of(mined(spark, rows, tiling=tiling, **options)) == expected
 
 
+def test_a_hot_label_beside_many_rare_ones_is_mined_as_by_brute_force(spark, as_at_scale):
+    rng = random.Random(12)
+    labels = ["hot"] * 250 + [str(rng.randrange(90)) for _ in range(200)]
+    rows = [(at, [rng.uniform(-1, 1) for _ in range(3)], label) for at, label in enumerate(labels)]
+    assert rows_of(mined(spark, rows, tiling=Tiling(rows=100))) == brute_force(rows)
+
+
 def test_the_query_agrees_with_its_sql_and_forms_no_product(spark, data_root, plan_of):
     folder = str(data_root / "sf0.1")
     triples = queries.hard_negatives(spark, folder)
