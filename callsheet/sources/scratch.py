@@ -39,7 +39,7 @@ def store(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "table")
     _made_in_scope.get([]).append(folder)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=PARQUET_CODEC)
     return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(escaped(folder))
 
 

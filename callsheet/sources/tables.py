@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from callsheet.functions.expressions import named
 from callsheet.sources.csv_files import CSV_WRITE_OPTIONS, read_records
 from callsheet.sources.files import Location, escaped
+from callsheet.sources.scratch import PARQUET_CODEC
 
 _WRITE_NAME = r"v(\d+)-(?:(full)|part|fold(\d+))-[0-9a-f]+"
 _FULL = math.inf
@@ -26,6 +27,7 @@ _FULL = math.inf
 # With room for a few of them in a page, a value of megabytes that many rows share is stored once
 # per row group. Sizes are checked often, so that such rows cannot pile up in the writer.
 _PARQUET_OPTIONS = {
+    "compression": PARQUET_CODEC,
     "parquet.page.size": 2**25,
     "parquet.dictionary.page.size": 2**24,
     "parquet.page.size.row.check.min": 2,
