@@ -46,6 +46,17 @@ GOLDEN_COLUMNS = (
     *_POSSIBLE_ACCOUNT,
 )
 
+# What the golden table shows of an app that no signal, flag, rank or count is derived from.
+APP_DESCRIPTION = (
+    "app_name",
+    "app_domain",
+    "app_category",
+    "publisher_name",
+    "publisher_domain",
+    "platforms",
+    *(f"{platform}_{measure}" for platform in PLATFORMS for measure in MEASURES),
+)
+
 CALL_LIST_COLUMNS = (
     "rank",
     "signal",

@@ -28,6 +28,15 @@ from callsheet.sources.inputs import read_table
 from callsheet.sources.scratch import materialize, scratch_folder, store
 from callsheet.sources.tables import StoredTable
 
+# What sales motions, mismatch flags and the sync need of a publisher's CRM account.
+LINK_COLUMNS = (
+    "publisher_id",
+    "crm_id",
+    "account_type",
+    "possible_crm_id",
+    "possible_account_type",
+)
+
 
 class BusinessTables(NamedTuple):
     """The golden table and the call list of one build."""
@@ -63,7 +72,7 @@ class Market:
     def as_of(self, day: date) -> Self:
         """The same sources on another day. The CRM links do not depend on it and are shared."""
         other = type(self)(self.staged, replace(self.params, as_of_date=day))
-        for name in ("_hot_keys", "publisher_keys", "matches", "crm", "stored_crm"):
+        for name in ("_hot_keys", "publisher_keys", "matches", "crm", "stored_crm", "links"):
             if name in vars(self):
                 setattr(other, name, getattr(self, name))
         return other
@@ -186,6 +195,11 @@ class Market:
         keys = matching.publisher_keys(self.apps)
         return duplicates.publisher_crm(self.accounts, keys, self._hot_keys[1])
 
+    @cached_property
+    def links(self) -> DataFrame:
+        """`crm`, stored with all but the `LINK_COLUMNS` left null."""
+        return store(blanked(self.crm, self.crm.drop(*LINK_COLUMNS).columns))
+
     @cached_property
     def publishers(self) -> DataFrame:
         """`rollup` with `crm`, the sales motion and the mismatch flag."""
@@ -260,6 +274,27 @@ class Market:
         golden = self.golden_apps(publishers.join(duplicate_ids, "publisher_id", "left"))
         return BusinessTables(golden, self.call_list(publishers))
 
+    def sync_tables(self, *days: date) -> list[BusinessTables]:
+        """The business tables of each day, with all their rows but only what a sync needs of them.
+
+        `APP_DESCRIPTION` and the accounts' details are null. All days share one set of CRM links.
+        """
+        spark, markets = self.apps.sparkSession, [self.as_of(day) for day in days]
+        for market in markets:
+            market._hot_keys = self._hot_keys
+
+        def product_side(market: Market) -> DataFrame:
+            market.store_app_facts(blank=marts.APP_DESCRIPTION)
+            return store(market.rollup)
+
+        def tables(market: Market, facts: DataFrame) -> BusinessTables:
+            publishers = signals.with_crm_status(facts, links)
+            return BusinessTables(market.golden_apps(publishers), market.call_list(publishers))
+
+        sides = (partial(product_side, market) for market in markets)
+        links, *rollups = concurrently(spark, lambda: self.links, *sides)
+        return concurrently(spark, *(partial(tables, *day) for day in zip(markets, rollups)))
+
     def _app_facts_with(self, vendors: DataFrame) -> DataFrame:
         pivot = performance.platform_pivot(self.staged("app_performance"))
         return self.apps_with(self.staged("app_category"), pivot, vendors)

@@ -66,10 +66,17 @@ class Sandbox:
         )
 
 
-def sync_inputs(spark: SparkSession, folder: str) -> tuple[Sandbox, BusinessTables]:
-    """A sandbox, and the business tables to push into it."""
+def sync_inputs(
+    spark: SparkSession, folder: str, *later_days: date
+) -> tuple[Sandbox, *tuple[BusinessTables, ...]]:
+    """A sandbox, and the tables to push into it on the default date and on any later days."""
     market = Market.from_parquet(spark, folder)
-    return tuple(concurrently(spark, lambda: Sandbox(spark, folder), market.business_tables))
+    sandbox, tables = concurrently(
+        spark,
+        lambda: Sandbox(spark, folder),
+        lambda: market.sync_tables(DEFAULTS.as_of_date, *later_days),
+    )
+    return sandbox, *tables
 
 
 def sync_payload(spark: SparkSession, folder: str) -> DataFrame:
