@@ -5,10 +5,14 @@ period before they meet the days asked about, and those days are made distinct p
 that still has many periods is salted, so each task compares only a share of them with its days.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from callsheet.functions.dates import OPEN_END
-from callsheet.functions.expressions import named
+from callsheet.functions.expressions import literal, literals, named
 from callsheet.operators.account_changes import last_changes
 from callsheet.operators.duplicates import MERGE_RULES, mergeable
 from callsheet.operators.frames import union_all
@@ -35,24 +39,20 @@ def daily_versions(*feeds: DataFrame) -> DataFrame:
     return stage_accounts(days.where("change_kind = 'upsert'"), keep=["since", "until"])
 
 
-def crm_on_days(moments: DataFrame, versions: DataFrame, keys: DataFrame) -> DataFrame:
+def crm_on_days(
+    moments: DataFrame | Collection[date], versions: DataFrame, keys: DataFrame
+) -> DataFrame:
     """For each distinct `publisher_id` and `day`, the account linked and merged as of that day.
 
     Without one, `possible_crm_id` is the account that would have been suggested on that day.
     Moments of unknown publishers give no row.
+
+    Args:
+        moments: The pairs asked about, or a few days on which every publisher is asked about.
     """
-    asked = store(salted_join(keys, moments.distinct(), ["publisher_id"], spread_by="match_key"))
     records = mergeable(with_match_key(store(versions), keys))
-    periods = (
-        records.where("is_confirmed OR match_method = 'possible'")
-        .groupBy(*MATCH_KEY, "is_confirmed", "since", "until")
-        .agg(*named(**MERGE_RULES))
-    )
-    by_key = (
-        periods_on_days(store(periods), asked.select(*MATCH_KEY, "day").distinct())
-        .groupBy(*MATCH_KEY, "day", "is_confirmed")
-        .agg(*named(**MERGE_RULES))
-    )
+    records = records.where("is_confirmed OR match_method = 'possible'")
+    find_offers = _offers_at_moments if isinstance(moments, DataFrame) else _offers_on_days
     confirmed = "FILTER (WHERE is_confirmed)"
     merged = named(
         **{name: f"{rule} {confirmed}" for name, rule in MERGE_RULES.items()},
@@ -61,7 +61,7 @@ def crm_on_days(moments: DataFrame, versions: DataFrame, keys: DataFrame) -> Dat
         suggested="min(survivor) FILTER (WHERE NOT is_confirmed)",
     )
     return (
-        salted_join(asked, by_key, [*MATCH_KEY, "day"], "left", spread_by="publisher_id")
+        find_offers(moments, records, keys)
         .groupBy("publisher_id", "day")
         .agg(*merged)
         .select(
@@ -81,3 +81,43 @@ def periods_on_days(periods: DataFrame, days: DataFrame) -> DataFrame:
     """Each period of a match key, once for every `day` of that key which it covers."""
     joined = salted_join(periods, days, MATCH_KEY, spread_by="struct(since, until)")
     return joined.where("since <= day AND day < until")
+
+
+def _offers_at_moments(moments: DataFrame, records: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each moment at least once, with the merged records that its publisher's keys then had."""
+    asked = store(salted_join(keys, moments.distinct(), ["publisher_id"], spread_by="match_key"))
+    periods = store(_merged_per_period(records, *MATCH_KEY))
+    by_key = (
+        periods_on_days(periods, asked.select(*MATCH_KEY, "day").distinct())
+        .groupBy(*MATCH_KEY, "day", "is_confirmed")
+        .agg(*named(**MERGE_RULES))
+    )
+    return salted_join(asked, by_key, [*MATCH_KEY, "day"], "left", spread_by="publisher_id")
+
+
+def _offers_on_days(days: Collection[date], records: DataFrame, keys: DataFrame) -> DataFrame:
+    """The same for every publisher on each of the days, without shuffling a row per day.
+
+    Both ends of a period move up to the next of the days, which leaves any key or publisher only a
+    few distinct periods. They are dealt out to days after the last shuffle.
+    """
+    days = sorted(set(days))
+
+    def moved_up(end: str) -> Column:
+        steps = " ".join(f"WHEN {end} <= {literal(day)} THEN {literal(day)}" for day in days)
+        return F.expr(f"CASE {steps} ELSE {OPEN_END} END")
+
+    rounded = records.withColumns({end: moved_up(end) for end in ("since", "until")})
+    by_key = _merged_per_period(rounded.where("since < until"), *MATCH_KEY)
+    offers = salted_join(keys, by_key, MATCH_KEY, spread_by="publisher_id")
+    everyone = keys.select("publisher_id").distinct()
+    return (
+        union_all([_merged_per_period(offers, "publisher_id", "key_kind"), everyone])
+        .repartition("publisher_id")
+        .selectExpr("*", f"explode(array({literals(days)})) AS day")
+        .where("since IS NULL OR (since <= day AND day < until)")
+    )
+
+
+def _merged_per_period(records: DataFrame, *keys: str) -> DataFrame:
+    return records.groupBy(*keys, "is_confirmed", "since", "until").agg(*named(**MERGE_RULES))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from callsheet.functions.dates import days_from
-from callsheet.functions.expressions import first_match, literal, literals, named
+from callsheet.functions.expressions import first_match, literal, named
 from callsheet.functions.text import clean_text
 from callsheet.operators.frames import constant_rows, union_all
 from callsheet.operators.past_crm import crm_on_days
@@ -27,7 +27,6 @@ def deals_with_crm(deals: DataFrame, versions: DataFrame, keys: DataFrame) -> Da
 
 def arr_bridge(versions: DataFrame, keys: DataFrame, month_ends: Sequence[date]) -> DataFrame:
     """From each month end to the next, the publishers whose ARR began, grew, shrank or ended."""
-    moments = keys.selectExpr("publisher_id", f"explode(array({literals(month_ends)})) AS day")
     movement = first_match(
         {
             "unchanged": "closing = opening",
@@ -38,7 +37,7 @@ def arr_bridge(versions: DataFrame, keys: DataFrame, month_ends: Sequence[date])
         }
     )
     return (
-        crm_on_days(moments, versions, keys)
+        crm_on_days(month_ends, versions, keys)
         .selectExpr("publisher_id", "day", "coalesce(active_arr, 0) AS closing")
         .selectExpr("*", "lag(closing) OVER (PARTITION BY publisher_id ORDER BY day) AS opening")
         .where("opening <> 0 OR (opening = 0 AND closing <> 0)")
