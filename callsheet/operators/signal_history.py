@@ -84,10 +84,12 @@ def _counters(
         .select(*_MOMENT, "recent_switch_days", *named(**counters))
     )
     asked = moments.selectExpr("*", each_threshold, "true AS is_asked")
+    sums = {name: f"sum({name})" for name in counters}
     daily = (
-        union_all([steps, asked])
+        union_all([steps.groupBy(*_MOMENT, "recent_switch_days").agg(*named(**sums)), asked])
+        .repartition("publisher_id")
         .groupBy(*_MOMENT, "recent_switch_days")
-        .agg(*named(is_asked="bool_or(is_asked)", **{name: f"sum({name})" for name in counters}))
+        .agg(*named(is_asked="bool_or(is_asked)", **sums))
     )
     so_far = "OVER (PARTITION BY publisher_id, recent_switch_days ORDER BY as_of_date)"
     totals = named(**{name: f"coalesce(sum({name}) {so_far}, 0)" for name in counters})

@@ -1,7 +1,8 @@
 """The vendors of every publisher on each day of a range, from one pass over the install history.
 
 Spans are clipped to the range and aggregated before they are dealt out to days. Most apps stay
-where they are throughout, so it is footprints, not apps, that are multiplied by the days.
+where they are throughout, so it is footprints, not apps, that are multiplied by the days, and that
+happens only after their last shuffle.
 """
 
 from datetime import date
@@ -48,6 +49,7 @@ def daily_footprints(
         stays.where("first_day <= last_day")
         .groupBy("publisher_id", "mmp", "first_day", "last_day")
         .agg(*named(**_FOOTPRINT))
+        .repartition("publisher_id")
         .selectExpr("*", "explode(sequence(0, datediff(last_day, first_day))) AS days_on")
         .groupBy("publisher_id", *named(as_of_date="date_add(first_day, days_on)"), "mmp")
         .agg(*named(**_FOOTPRINT))

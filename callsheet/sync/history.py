@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.dates import days_from
 from callsheet.functions.expressions import literals, named
+from callsheet.operators.frames import union_all
 from callsheet.operators.performance import MEASURES
 from callsheet.operators.scoring import publisher_scores
 from callsheet.operators.signal_history import signals_on_dates
 from callsheet.operators.signals import with_crm_status
+from callsheet.operators.skew import find_hot_keys
 from callsheet.operators.vendor_history import daily_footprints, daily_vendors
-from callsheet.plans.market import Market
+from callsheet.plans.market import LINK_COLUMNS, Market
 from callsheet.session import concurrently
 from callsheet.sources.scratch import store
 from callsheet.sync.payload import BEST_LISTED, CURRENT_VENDORS, RECORD_COLUMNS
@@ -25,15 +27,20 @@ def daily_payloads(market: Market, first: date, last: date) -> DataFrame:
     The install history is read once, and all days are ranked in one sort. Performance and CRM data
     have no history, so every day has the same accounts. The market's own date plays no part.
     """
-    publishers = _daily_publishers(market.as_of(last), first, last)
-    listed = publishers.where("signal IS NOT NULL").select(*_MOMENT, *MEASURES)
-    ranks = publisher_scores(listed, market.params, within=["as_of_date"]).select(*_MOMENT, "rank")
-    # A publisher gets a row for each of its vendors, and its apps are counted on the first.
-    by_vendor = (
-        publishers.where("crm_id IS NOT NULL")
-        .join(ranks, _MOMENT, "left")
-        .selectExpr("*", "posexplode_outer(mmps) AS (place, current_mmp)")
+    sources = market.as_of(last)
+    spans, sizes, crm = concurrently(
+        market.apps.sparkSession,
+        lambda: store(sources.spans),
+        lambda: store(sources.publisher_totals.drop("app_count")),
+        lambda: store(sources.crm.select(*LINK_COLUMNS).where("crm_id IS NOT NULL")),
     )
+    facts = _daily_publishers(sources, spans, sizes, first, last)
+    publishers = with_crm_status(facts, crm).where("crm_id IS NOT NULL")
+    if not find_hot_keys(crm, "crm_id").pieces:
+        # An account's days are nearly alike, so together they take little room in a shuffle.
+        publishers = publishers.repartition("crm_id")
+    # A publisher gets a row for each of its vendors, and its apps are counted on the first.
+    by_vendor = publishers.selectExpr("*", "posexplode_outer(mmps) AS (place, current_mmp)")
     accounts = by_vendor.groupBy("as_of_date", "crm_id").agg(
         *named(
             best=f"{BEST_LISTED} FILTER (WHERE rank IS NOT NULL)",
@@ -48,22 +55,22 @@ def daily_payloads(market: Market, first: date, last: date) -> DataFrame:
     return accounts.select("*", "best.*").select("as_of_date", *RECORD_COLUMNS)
 
 
-def _daily_publishers(market: Market, first: date, last: date) -> DataFrame:
-    """Every publisher on every day, stored with what its account shows and what it is ranked by."""
+def _daily_publishers(
+    market: Market, spans: DataFrame, sizes: DataFrame, first: date, last: date
+) -> DataFrame:
+    """Every publisher on every day, with its signal, its vendors and its rank."""
     each_day = f"explode(array({literals(days_from(first, last))})) AS as_of_date"
-    links = ("publisher_id", "crm_id", "account_type", "possible_crm_id", "possible_account_type")
-    spans, sizes, crm = concurrently(
-        market.apps.sparkSession,
-        lambda: store(market.spans),
-        lambda: store(market.publisher_totals.drop("app_count")),
-        lambda: store(market.crm.select(*links)),
+    moments = sizes.repartition("publisher_id").selectExpr("publisher_id", each_day)
+    signals = store(
+        signals_on_dates(moments, spans, market.apps, market.params).select(
+            *_MOMENT, "signal", "next_renewal_date", "app_count", "home_app_count"
+        )
     )
-    moments = sizes.selectExpr("publisher_id", each_day)
+    listed = signals.where("signal IS NOT NULL").join(sizes, "publisher_id")
+    listed = store(listed.select(*_MOMENT, *MEASURES))
+    ranks = publisher_scores(listed, market.params, within=["as_of_date"]).select(*_MOMENT, "rank")
     vendors = daily_vendors(daily_footprints(spans, market.app_totals, first, last, market.params))
-    facts = (
-        signals_on_dates(moments, spans, market.apps, market.params)
-        .join(vendors, _MOMENT, "left")
-        .fillna(0, ["current_mmp_count"])
-        .join(sizes, "publisher_id")
-    )
-    return store(with_crm_status(facts, crm))
+    # Each side has at most one row per moment, so one shuffle by publisher lines all three up.
+    sides = union_all([signals, vendors, ranks]).repartition("publisher_id")
+    facts = {name: f"any_value({name}, true)" for name in sides.drop(*_MOMENT).columns}
+    return sides.groupBy(*_MOMENT).agg(*named(**facts)).fillna(0, ["current_mmp_count"])
