@@ -115,13 +115,8 @@ def sync_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_next_run(spark: SparkSession, folder: str) -> DataFrame:
     """What the sync after this one has to send when nothing but the calendar has moved."""
-
-    def first_run() -> SyncRun:
-        sandbox, tables = sync_inputs(spark, folder)
-        return sandbox.sync(tables)
-
-    later = Market.from_parquet(spark, folder).as_of(FOLLOW_UP_DATE)
-    run, later_tables = concurrently(spark, first_run, later.business_tables)
+    sandbox, tables, later_tables = sync_inputs(spark, folder, FOLLOW_UP_DATE)
+    run = sandbox.sync(tables)
     changes = payload.sync_changes(payload.sync_payload(*later_tables), run.state.read())
     unsent = run.batches.read().join(run.pending(), "batch_id")
     rejected = unsent.selectExpr("id AS crm_id", "attempt")
