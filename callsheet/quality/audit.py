@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from callsheet.functions.expressions import literal, named
 from callsheet.operators.frames import union_all
+from callsheet.session import estimated_bytes, shuffle_partitions
 
 # What, besides the app, should identify a row of each source.
 SOURCE_GRAIN = {
@@ -14,11 +15,17 @@ SOURCE_GRAIN = {
     "sdk_installs": ("mmp", "install_date"),
 }
 
+# Ids compress so well that a task needs many times their stored size to group them. The most tasks
+# matter only for sources whose size Spark cannot estimate.
+BYTES_PER_TASK = 8 * 2**20
+_MOST_TASKS_PER_PARTITION = 32
+
 
 def source_key_audit(staged: Callable[[str], DataFrame]) -> DataFrame:
     """Per source: ids of unknown apps, known apps without a row, and apps with repeated keys.
 
-    All sources meet in one aggregation by app, in which rows without an id form one group.
+    All sources meet in one aggregation by app, in which rows without an id form one group. Larger
+    sources get more tasks for it, not larger ones.
     """
     sightings = [staged("app_identification").selectExpr("app_id", "true AS is_known")]
     totals = {"is_known": "count(is_known) > 0"}
@@ -35,7 +42,10 @@ def source_key_audit(staged: Callable[[str], DataFrame]) -> DataFrame:
         }
         findings += [f"{literal(source)}, {literal(kind)}, {n}" for kind, n in row_counts.items()]
 
-    per_app = union_all(sightings).groupBy("app_id").agg(*named(**totals))
+    seen = union_all(sightings)
+    fewest, wanted = shuffle_partitions(seen), estimated_bytes(seen) // BYTES_PER_TASK
+    tasks = min(max(wanted, fewest), _MOST_TASKS_PER_PARTITION * fewest)
+    per_app = seen.repartition(tasks, "app_id").groupBy("app_id").agg(*named(**totals))
     listed = per_app.selectExpr(
         "app_id",
         f"stack({len(findings)}, {', '.join(findings)}) AS (source_name, finding, row_count)",
