@@ -81,7 +81,8 @@ def sync_inputs(
 
 def sync_payload(spark: SparkSession, folder: str) -> DataFrame:
     """The ten product facts that the CRM should show on every linked account."""
-    return payload.sync_payload(*Market.from_parquet(spark, folder).business_tables())
+    (tables,) = Market.from_parquet(spark, folder).sync_tables(DEFAULTS.as_of_date)
+    return payload.sync_payload(*tables)
 
 
 def sync_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
