@@ -82,6 +82,14 @@ def app_installs(timeline: DataFrame) -> DataFrame:
     return timeline.groupBy("app_id").agg(*named(installs=f"sort_array(collect_list({install}))"))
 
 
+def installed_by(apps: DataFrame, day: date) -> DataFrame:
+    """Cut the apps' `installs` at a day. They are null for an app that had none by then."""
+    age = f"-unix_date({literal(day)})"
+    kept = f"filter(installs, seen -> seen.age >= {age})"
+    cut = f"IF(element_at(installs, -1).age >= {age}, {kept}, NULL) AS installs"
+    return apps.selectExpr(*apps.drop("installs").columns, cut)
+
+
 def unfolded_installs(apps: DataFrame) -> DataFrame:
     """A row for each of the apps' `installs`, with its `span_end` and its rank among them."""
     entry = f"""struct(

@@ -1,6 +1,6 @@
 """How the operators fit together."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import replace
 from datetime import date
 from functools import cache, cached_property, partial
@@ -63,6 +63,7 @@ class Market:
         self.params = params
         self.stored_crm: DataFrame | None = None
         self._by_publisher: Clustered | None = None
+        self._facts_as_of = params.as_of_date
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, params: Params = DEFAULTS) -> Self:
@@ -77,6 +78,19 @@ class Market:
                 setattr(other, name, getattr(self, name))
         return other
 
+    def earlier(self, params: Params) -> Self:
+        """The same sources under other settings, as of this day or one before it.
+
+        Beyond what `as_of` shares, stored app facts are reused, less the installs made since.
+        """
+        if params.as_of_date > self.params.as_of_date:
+            raise ValueError(f"{params.as_of_date} is after {self.params.as_of_date}")
+        other = self.as_of(params.as_of_date)
+        other.params = params
+        if self._by_publisher:
+            other._use_app_facts(self._by_publisher, self._facts_as_of)
+        return other
+
     def stored(self) -> Self:
         """The same market, staged and linked to the CRM once, for builds as of several days."""
         spark = self.apps.sparkSession
@@ -239,8 +253,12 @@ class Market:
         """
         facts = self._app_facts_with(history.app_installs(self.timeline))
         facts = blanked(facts.drop("publisher_name_key"), blank)
-        self._by_publisher = Clustered(facts, self.hot_publishers, spread_by="app_id")
-        self.rollup = union_all(self._rollup_of(apps) for apps, _ in self._by_publisher.parts())
+        stored = Clustered(facts, self.hot_publishers, spread_by="app_id")
+        self._use_app_facts(stored, self.params.as_of_date)
+
+    def store_rollup(self) -> None:
+        """Compute `rollup` just once, for a job that needs both business tables."""
+        self.rollup = store(self.rollup)
 
     def golden_apps(
         self, publishers: DataFrame | None = None, hot: HotKeys | None = None
@@ -256,7 +274,7 @@ class Market:
             switched = history.with_switches(apps, self.params)
             return marts.golden_apps(switched, owners, self.params, keys)
 
-        return union_all(of_part(*part) for part in self._by_publisher.parts(hot))
+        return union_all(of_part(*part) for part in self._stored_apps(hot))
 
     def call_list(self, publishers: DataFrame | None = None) -> DataFrame:
         """The ranked call list; `publishers` may be a stored copy of that table."""
@@ -299,6 +317,15 @@ class Market:
         pivot = performance.platform_pivot(self.staged("app_performance"))
         return self.apps_with(self.staged("app_category"), pivot, vendors)
 
+    def _use_app_facts(self, stored: Clustered, as_of: date) -> None:
+        self._by_publisher, self._facts_as_of = stored, as_of
+        self.rollup = union_all(self._rollup_of(apps) for apps, _ in self._stored_apps())
+
+    def _stored_apps(self, also_hot: HotKeys | None = None) -> Iterator[tuple[DataFrame, HotKeys]]:
+        day = self.params.as_of_date
+        for apps, hot in self._by_publisher.parts(also_hot):
+            yield (history.installed_by(apps, day) if day < self._facts_as_of else apps), hot
+
     def _rollup_of(self, apps: DataFrame) -> DataFrame:
         """The rollup of some publishers, from the stored facts of all their apps."""
         spans = history.install_spans(history.unfolded_installs(apps))

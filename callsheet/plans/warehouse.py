@@ -14,7 +14,6 @@ from callsheet.operators.contracts import VENDOR_STATE_COLUMNS
 from callsheet.operators.frames import union_all
 from callsheet.operators.ordering import sorted_with_lookup
 from callsheet.operators.rollup import MAIN_VENDOR_COLUMNS
-from callsheet.operators.signals import with_crm_status
 from callsheet.operators.skew import heavy_keys
 from callsheet.operators.staging import STAGE_EXTRACT
 from callsheet.params import DEFAULTS, Params
@@ -23,7 +22,6 @@ from callsheet.session import concurrently
 from callsheet.sources.csv_files import read_raw_csv
 from callsheet.sources.files import Notes
 from callsheet.sources.schemas import EXTRACT_COLUMNS
-from callsheet.sources.scratch import store
 from callsheet.sources.tables import CsvExport, KeyedTable, StoredTable
 
 # The key by which each table's rows are replaced. Installs are only ever added to.
@@ -41,6 +39,7 @@ TABLE_KEYS = {
 }
 TABLE_NAMES = tuple(TABLE_KEYS)
 STAGED_TABLES = tuple(f"stg_{extract}" for extract in EXTRACT_COLUMNS)
+SUPPORTING_TABLES = tuple(name for name in TABLE_NAMES if name not in BusinessTables._fields)
 
 # A list of this many duplicate ids weighs about as much as all the rest of a golden row.
 IDS_PER_ROW = 50
@@ -104,12 +103,15 @@ class Warehouse:
 
     def build(
         self, sources: Market, names: Collection[str] = TABLE_NAMES, duplicate_ids: bool = True
-    ) -> None:
+    ) -> Market:
         """Replace all tables at once. Storing a staged extract converts, and so checks, each value.
 
         Args:
             names: The tables to store, if not all. What only the others need is not computed.
             duplicate_ids: Whether to fill in `crm_duplicate_ids`, which can be very long.
+
+        Returns:
+            The market behind the tables, from which more can be derived without repeating the work.
         """
         draft = self._open({})
 
@@ -126,17 +128,17 @@ class Warehouse:
         wants_apps = "golden_apps" in names or "int_app_mmp" in names
 
         def product_side() -> DataFrame:
-            if not wants_apps:
-                return market.rollup
-            market.store_app_facts()
-            return store(market.rollup)
+            if wants_apps:
+                market.store_app_facts()
+                market.store_rollup()
+            return market.rollup
 
         def crm_side() -> DataFrame:
             blanked = {} if duplicate_ids else {"crm_duplicate_ids": F.expr("string(NULL)")}
             return keep("int_publisher_crm", market.crm.withColumns(blanked))
 
-        rollup, crm = concurrently(self.spark, product_side, crm_side)
-        publishers = with_crm_status(rollup, crm)
+        rollup, market.crm = concurrently(self.spark, product_side, crm_side)
+        publishers = market.publishers
 
         def store_apps() -> None:
             if wants_apps:
@@ -151,6 +153,7 @@ class Warehouse:
         concurrently(self.spark, store_apps, store_calls, store_vendors)
         self.tables = draft
         self.commit(sources.params)
+        return market
 
     def export(self) -> None:
         """Replace the CSV copies: apps by publisher and id, and the call list by rank."""
