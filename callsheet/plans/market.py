@@ -25,7 +25,7 @@ from callsheet.operators.staging import STAGE_EXTRACT
 from callsheet.params import DEFAULTS, Params
 from callsheet.session import concurrently
 from callsheet.sources.inputs import read_table
-from callsheet.sources.scratch import materialize, scratch_folder, store
+from callsheet.sources.scratch import materialize, scratch_folder, store, store_by
 from callsheet.sources.tables import StoredTable
 
 # What sales motions, mismatch flags and the sync need of a publisher's CRM account.
@@ -257,8 +257,11 @@ class Market:
         self._use_app_facts(stored, self.params.as_of_date)
 
     def store_rollup(self) -> None:
-        """Compute `rollup` just once, for a job that needs both business tables."""
-        self.rollup = store(self.rollup)
+        """Compute `rollup` just once, for a job that needs both business tables.
+
+        It is kept in the buckets of the stored apps, and so meets them again without a shuffle.
+        """
+        self.rollup = store_by(self.rollup, "publisher_id")
 
     def golden_apps(
         self, publishers: DataFrame | None = None, hot: HotKeys | None = None
