@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tests.builders import HOME, account, app, market_of, rows_of
+from callsheet.operators.skew import find_hot_keys, per_key
+from callsheet.quality.gate import stored_summary
+from tests.builders import HOME, account, app, frame, market_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -31,3 +33,24 @@ def test_only_the_crm_side_travels_to_the_golden_rows(stored_market, plan_of):
     golden = stored_market.golden_apps()
     assert shuffled_columns(plan_of(golden)) & {"crm_id", "contract_starts", "app_id"} == {"crm_id"}
     assert rows_of(golden, "crm_id", "contract_start_date") == [("1", "2020-10-01")] * 2
+
+
+def test_the_summary_is_grouped_by_publisher_where_it_lies(stored_market, plan_of):
+    summary = stored_summary(stored_market.golden_apps(), stored_market.params)
+    sizes = summary.groupBy("publisher_id").sum("apps")
+    assert "Exchange" not in plan_of(sizes)
+    assert sizes.collect() == [("P", 2)]
+
+
+def test_work_per_key_is_exact_and_leaves_a_hot_key_spread_out(spark):
+    members = [("big", n % 40) for n in range(80)] + [("small", 1), ("small", 2), (None, 1)]
+    rows = frame(spark, "team STRING, day BIGINT", members)
+
+    def daily(part):
+        return part.groupBy("team", "day").count()
+
+    counted = per_key(rows, ["team"], find_hot_keys(rows, "team"), daily)
+    assert rows_of(counted) == rows_of(daily(rows))
+    places = set(counted.selectExpr("team", "spark_partition_id()").collect())
+    teams = [team for team, _ in places]
+    assert teams.count("small") == 1 and teams.count("big") > 4
