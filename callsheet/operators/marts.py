@@ -147,16 +147,22 @@ def allocate_arr(apps: DataFrame, publishers: DataFrame, hot: HotKeys | None = N
     )
 
 
-def publisher_opportunities(publishers: DataFrame, params: Params) -> DataFrame:
+def publisher_opportunities(
+    publishers: DataFrame, params: Params, scores: DataFrame | None = None
+) -> DataFrame:
     """The call list: the publishers that have a signal, ranked by size among themselves.
 
     Args:
         publishers: The rollup with CRM status.
+        scores: The `publisher_scores` of those with a signal, if known. The publishers are then
+            read only once, and stay where they are.
     """
     shown = [name for name in publishers.columns if name in (*CALL_LIST_COLUMNS, "active_arr")]
-    listed = materialize(publishers.where("signal IS NOT NULL").selectExpr(*shown))
-    # Ranking shuffles its rows more than once, so it gets only what it needs.
-    scores = publisher_scores(listed.select("publisher_id", *MEASURES), params)
+    listed = publishers.where("signal IS NOT NULL").selectExpr(*shown)
+    if scores is None:
+        listed = materialize(listed)
+        # Ranking shuffles its rows more than once, so it gets only what it needs.
+        scores = publisher_scores(listed.select("publisher_id", *MEASURES), params)
     dated = listed.join(scores.select("publisher_id", *SCORE_COLUMNS), "publisher_id").select(
         "*", *named(as_of_date=literal(params.as_of_date), publisher_active_arr="active_arr")
     )

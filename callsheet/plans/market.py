@@ -64,6 +64,7 @@ class Market:
         self.stored_crm: DataFrame | None = None
         self._by_publisher: Clustered | None = None
         self._facts_as_of = params.as_of_date
+        self._is_rollup_stored = False
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, params: Params = DEFAULTS) -> Self:
@@ -262,6 +263,7 @@ class Market:
         It is kept in the buckets of the stored apps, and so meets them again without a shuffle.
         """
         self.rollup = store_by(self.rollup, "publisher_id")
+        self._is_rollup_stored = True
 
     def golden_apps(
         self, publishers: DataFrame | None = None, hot: HotKeys | None = None
@@ -290,6 +292,8 @@ class Market:
 
     def call_list(self, publishers: DataFrame | None = None) -> DataFrame:
         """The ranked call list; `publishers` may be a stored copy of that table."""
+        if publishers is None and self._is_rollup_stored:
+            return marts.publisher_opportunities(self.publishers, self.params, self.scores)
         publishers = self.publishers if publishers is None else publishers
         return marts.publisher_opportunities(publishers, self.params)
 

@@ -147,7 +147,7 @@ class Warehouse:
 
         def store_calls() -> None:
             if "publisher_opportunities" in names:
-                keep("publisher_opportunities", market.call_list(publishers))
+                keep("publisher_opportunities", market.call_list())
 
         store_vendors = partial(keep, "int_publisher_mmp", main_vendors_of(rollup))
         concurrently(self.spark, store_apps, store_calls, store_vendors)

@@ -54,3 +54,9 @@ def test_work_per_key_is_exact_and_leaves_a_hot_key_spread_out(spark):
     places = set(counted.selectExpr("team", "spark_partition_id()").collect())
     teams = [team for team, _ in places]
     assert teams.count("small") == 1 and teams.count("big") > 4
+
+
+def test_ranks_travel_to_the_listed_publishers(stored_market, plan_of):
+    calls = stored_market.call_list()
+    assert shuffled_columns(plan_of(calls)) & {"rank", "mmp_mix"} == {"rank"}
+    assert rows_of(calls, "rank", "publisher_id", "crm_id") == [(1, "P", "1")]
