@@ -6,6 +6,7 @@ import pytest
 
 from callsheet.operators.skew import find_hot_keys, per_key
 from callsheet.quality.gate import stored_summary
+from callsheet.quality.rules import vendor_headcounts
 from tests.builders import HOME, account, app, frame, market_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
@@ -60,3 +61,10 @@ def test_ranks_travel_to_the_listed_publishers(stored_market, plan_of):
     calls = stored_market.call_list()
     assert shuffled_columns(plan_of(calls)) & {"rank", "mmp_mix"} == {"rank"}
     assert rows_of(calls, "rank", "publisher_id", "crm_id") == [(1, "P", "1")]
+
+
+def test_headcounts_shuffle_installs_apps_and_moves_once_each(spark, plan_of):
+    market = market_of(spark, **SOURCES)
+    headcounts = vendor_headcounts(market.staged("sdk_installs"), market.apps)
+    assert plan_of(headcounts).count(") Exchange\n") == 3
+    assert rows_of(headcounts, "day", "headcount") == [("2020-10-01", 1), ("2021-05-01", 2)]
