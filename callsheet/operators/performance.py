@@ -1,6 +1,7 @@
 """Per-platform performance folded to one row per app. A sum over no values is null, not 0."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callsheet.functions.expressions import literal, literals, named
 from callsheet.functions.text import repeated
@@ -52,7 +53,22 @@ def platform_pivot(performance: DataFrame) -> DataFrame:
     )
 
 
+def without_implied_totals(apps: DataFrame) -> DataFrame:
+    """Blank the totals that only repeat the platform columns, for a shuffle or a stored copy."""
+    return apps.withColumns({m: F.expr(f"nullif({m}, {_platform_sum(m)})") for m in MEASURES})
+
+
+def with_implied_totals(apps: DataFrame) -> DataFrame:
+    """Undo `without_implied_totals`."""
+    return apps.withColumns({m: F.expr(f"coalesce({m}, {_platform_sum(m)})") for m in MEASURES})
+
+
 def publisher_totals(apps: DataFrame, totals: DataFrame) -> DataFrame:
     """The number of apps and the summed measures of every publisher."""
     measured = apps.join(totals, "app_id", "left")
     return measured.groupBy("publisher_id").agg(*named(app_count="count(*)", **MEASURE_SUMS))
+
+
+def _platform_sum(measure: str) -> str:
+    both = ", ".join(f"{platform}_{measure}" for platform in PLATFORMS)
+    return f"coalesce(try_add({both}), {both})"

@@ -253,7 +253,7 @@ class Market:
             blank: Columns of `app_facts` that the job never reads, which are left null.
         """
         facts = self._app_facts_with(history.app_installs(self.timeline))
-        facts = blanked(facts.drop("publisher_name_key"), blank)
+        facts = performance.without_implied_totals(blanked(facts.drop("publisher_name_key"), blank))
         stored = Clustered(facts, self.hot_publishers, spread_by="app_id")
         self._use_app_facts(stored, self.params.as_of_date)
 
@@ -339,7 +339,8 @@ class Market:
 
     def _stored_apps(self, also_hot: HotKeys | None = None) -> Iterator[tuple[DataFrame, HotKeys]]:
         day = self.params.as_of_date
-        for apps, hot in self._by_publisher.parts(also_hot):
+        for stored, hot in self._by_publisher.parts(also_hot):
+            apps = performance.with_implied_totals(stored)
             yield (history.installed_by(apps, day) if day < self._facts_as_of else apps), hot
 
     def _rollup_of(self, apps: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from callsheet.operators import performance
 from callsheet.operators.skew import find_hot_keys, per_key
 from callsheet.quality.gate import stored_summary
 from callsheet.quality.rules import vendor_headcounts
@@ -68,3 +69,19 @@ def test_headcounts_shuffle_installs_apps_and_moves_once_each(spark, plan_of):
     headcounts = vendor_headcounts(market.staged("sdk_installs"), market.apps)
     assert plan_of(headcounts).count(") Exchange\n") == 3
     assert rows_of(headcounts, "day", "headcount") == [("2020-10-01", 1), ("2021-05-01", 2)]
+
+
+def test_totals_are_carried_only_where_the_platforms_do_not_imply_them(spark):
+    measured = [
+        ("both", "iOS", "1", None, "0.25"),
+        ("both", "Android", "2", "5", "0.50"),
+        ("none", "iOS"),
+        ("web", "iOS", "1"),
+        ("web", "Web", "4", "7"),
+    ]
+    staged = market_of(spark, app_performance=measured).staged("app_performance")
+    pivot = performance.platform_pivot(staged)
+    carried = performance.without_implied_totals(pivot)
+    assert rows_of(carried, *performance.MEASURES) == [(5, 7, None), *[(None, None, None)] * 2]
+    restored = performance.with_implied_totals(carried)
+    assert (restored.dtypes, rows_of(restored)) == (pivot.dtypes, rows_of(pivot))
