@@ -20,7 +20,7 @@ from callsheet.operators import (
     signals,
 )
 from callsheet.operators.frames import blanked, union_all
-from callsheet.operators.skew import Clustered, HotKeys
+from callsheet.operators.skew import Clustered, HotKeys, find_hot_keys, per_key
 from callsheet.operators.staging import STAGE_EXTRACT
 from callsheet.params import DEFAULTS, Params
 from callsheet.session import concurrently
@@ -134,6 +134,17 @@ class Market:
         """Distinct installs up to the as-of date, of known and unknown apps."""
         return history.install_timeline(self.staged("sdk_installs"), self.params.as_of_date)
 
+    @cached_property
+    def app_installs(self) -> DataFrame:
+        """The timeline as one row per app."""
+        installs, day = self.staged("sdk_installs"), self.params.as_of_date
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            return history.app_installs(history.install_timeline(rows, day))
+
+        hot_apps = find_hot_keys(installs.where("app_id IS NOT NULL"), "app_id")
+        return per_key(installs, ["app_id"], hot_apps, gathered)
+
     @cached_property
     def spans(self) -> DataFrame:
         """The periods that known apps spent on each vendor."""
@@ -252,7 +263,7 @@ class Market:
         Args:
             blank: Columns of `app_facts` that the job never reads, which are left null.
         """
-        facts = self._app_facts_with(history.app_installs(self.timeline))
+        facts = self._app_facts_with(self.app_installs)
         facts = performance.without_implied_totals(blanked(facts.drop("publisher_name_key"), blank))
         stored = Clustered(facts, self.hot_publishers, spread_by="app_id")
         self._use_app_facts(stored, self.params.as_of_date)

@@ -85,3 +85,9 @@ def test_totals_are_carried_only_where_the_platforms_do_not_imply_them(spark):
     assert rows_of(carried, *performance.MEASURES) == [(5, 7, None), *[(None, None, None)] * 2]
     restored = performance.with_implied_totals(carried)
     assert (restored.dtypes, rows_of(restored)) == (pivot.dtypes, rows_of(pivot))
+
+
+def test_installs_reach_their_app_in_one_shuffle(spark, plan_of):
+    gathered = market_of(spark, sdk_installs=[("a", HOME, "2020-10-01")] * 2).app_installs
+    assert plan_of(gathered).count(") Exchange\n") == 1
+    assert rows_of(gathered, "app_id", "installs.copies") == [("a", [2])]
