@@ -118,7 +118,12 @@ def per_key(
         hot: Hot keys over some of the key's columns.
     """
     ordinary = work(rows.where(f"NOT ({hot.is_hot})").repartition(*key))
-    return ordinary.unionByName(work(rows.where(hot.is_hot))) if hot.pieces else ordinary
+    if not hot.pieces:
+        return ordinary
+    # Spark may plan a join on the partitioning that both sides of a union share, and then fail
+    # because the union did not keep it. Coalescing hides that partitioning and moves no row.
+    apart = work(rows.where(hot.is_hot)).coalesce(max(shuffle_partitions(rows), 2))
+    return ordinary.unionByName(apart)
 
 
 def salted_join(

@@ -91,3 +91,10 @@ def test_installs_reach_their_app_in_one_shuffle(spark, plan_of):
     gathered = market_of(spark, sdk_installs=[("a", HOME, "2020-10-01")] * 2).app_installs
     assert plan_of(gathered).count(") Exchange\n") == 1
     assert rows_of(gathered, "app_id", "installs.copies") == [("a", [2])]
+
+
+def test_headcounts_include_an_app_with_very_many_installs(spark):
+    installs = [("a", HOME, "2020-10-01")] * 20 + SOURCES["sdk_installs"]
+    market = market_of(spark, **SOURCES | {"sdk_installs": installs})
+    headcounts = vendor_headcounts(market.staged("sdk_installs"), market.apps)
+    assert rows_of(headcounts, "day", "headcount") == [("2020-10-01", 1), ("2021-05-01", 2)]
